@@ -14,7 +14,7 @@ PANEL_HEIGHT = 190
 
 def draw_comparison(tables: Outputs, sites: DataFrame, folder: str) -> DataFrame:
     """Draw each plant's ``months``, ``profile``, ``years`` and ``scatter``, and list the files."""
-    names = sites.select("site_id", F.coalesce("site_name", "site_id").alias("plant"))
+    names = sites.select("site_id", m.site_label().alias("plant"))
     plants = tables.read("fits").join(names, "site_id")
     sides = _sides(plants)
     months = sides.join(tables.read("year_overlay"), ["source", "source_id"])

@@ -22,7 +22,7 @@ def draw_fleet(tables: Outputs, sites: DataFrame, folder: str, today: date) -> D
     listed = tables.read("chart_list")
     kind = F.coalesce(*(F.when(F.col("kind") == k, label) for k, label in KIND_LABELS.items()))
     charts = listed.join(sites.select("site_id", "site_name"), "site_id", "left").withColumns(
-        {"panel": F.lit(0), "subject": F.concat_ws(": ", _site_label(), kind)}
+        {"panel": F.lit(0), "subject": F.concat_ws(": ", m.site_label(), kind)}
     )
     drawings = [
         _placeholders(charts.where("placeholder")),
@@ -35,10 +35,6 @@ def draw_fleet(tables: Outputs, sites: DataFrame, folder: str, today: date) -> D
     return listed.join(draw(drawings, folder), "chart_name")
 
 
-def _site_label() -> Column:
-    return F.coalesce("site_name", "site_id")
-
-
 def _name(chart: str, keys: list[str]) -> Column:
     site, kind = (F.col(name) if name in keys else F.lit(None) for name in SERIES)
     return F.concat_ws("_", site, F.lit(chart), kind)
@@ -63,7 +59,7 @@ def _timeline(timeline: DataFrame, today: date) -> m.Drawing:
     now = m.in_years(F.lit(today))
     row = -F.col("timeline_position")
     since = F.coalesce(clock.month_label("start_date"), F.lit("an unknown date"))
-    caption = F.format_string("%s, since %s", _site_label(), since)
+    caption = F.format_string("%s, since %s", m.site_label(), since)
     n_rows = F.greatest("n_plants", F.lit(1))
     panel = m.panels(
         _into(timeline.agg(F.count("*").alias("n_plants")), "timeline", []),
@@ -87,7 +83,7 @@ def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date
         .join(sites.select("site_id", "site_name"), "site_id")
         .join(hues, "site_id", "left")
     )
-    label = F.when(F.col("hue").isNull(), "Other sites").otherwise(_site_label())
+    label = F.when(F.col("hue").isNull(), "Other sites").otherwise(m.site_label())
     keys = F.struct(F.col("hue").isNull(), "hue", m.key(label, colour).alias("key"))
     legends = shares.groupBy("chart_name").agg(F.sort_array(F.collect_set(keys))["key"].alias("keys"))
     stacks = m.panels(
@@ -101,7 +97,7 @@ def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date
     year, total = F.col("year"), F.col("total_mwh")
     across, upward = (year - HALF_BAR, year + HALF_BAR), (F.col("stack_bottom"), F.col("stack_top"))
     shares = shares.where(F.col("mwh") != 0)
-    tip = F.format_string("%s, %d: %.3f MWh", _site_label(), year, "mwh")
+    tip = F.format_string("%s, %d: %.3f MWh", m.site_label(), year, "mwh")
     pale = F.when(F.col("is_partial"), 0.55)
     totals = _into(tables.read("annual_totals"), "annual_overview", ["kind"])
     total_text = F.format_string("%.1f%s", total, F.when(F.col("is_partial"), " *").otherwise(""))

@@ -8,6 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.functions.numbers import clamp
+from sunledger.functions.text import strip
+
 # Colours: for distinct things, in this order; for amounts, from little to much; and for the rest.
 CATEGORIES = ("#2a78d6", "#eb6834", "#1baf7a", "#eda100", "#e87ba4", "#008300", "#4a3aa7", "#e34948")
 RAMP = (
@@ -33,6 +36,11 @@ class Drawing(NamedTuple):
     marks: list[DataFrame]
 
 
+def site_label() -> Column:
+    """A site's name, or its id if the name is blank."""
+    return F.coalesce(F.nullif(strip("site_name"), F.lit("")), "site_id")
+
+
 def in_years(day: Column) -> Column:
     """A date as a year with a fraction."""
     return F.year(day) + (F.dayofyear(day) - 1) / 366
@@ -40,7 +48,7 @@ def in_years(day: Column) -> Column:
 
 def shade(share: Column) -> Column:
     """The colour of the ramp for a share from 0 to 1."""
-    step = F.floor(F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)) * (len(RAMP) - 1) + 0.5)
+    step = F.floor(clamp(share, 0.0, 1.0) * (len(RAMP) - 1) + 0.5)
     return F.get(F.lit(list(RAMP)), step.cast("int"))
 
 

@@ -1,5 +1,7 @@
 """Short arrays, such as the hours of a day."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def collect_dense(index: ColumnOrName, value: ColumnOrName, length: int) -> Colu
     )
 
 
+def literal_matrix(rows: list[list[float] | None]) -> Column:
+    """A small matrix as one constant, rather than one expression per number."""
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
+
+
 def array_sum(values: ColumnOrName) -> Column:
     """The sum of the non-null elements."""
     zero = F.lit(0.0)

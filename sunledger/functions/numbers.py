@@ -42,6 +42,12 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return column(dividend) / F.when(is_finite(divisor) & (divisor > 0), divisor)
 
 
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The value, brought within the limits. Null stays null."""
+    value = column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """How many whole times the divisor fits, for integers and for intervals."""
     return F.call_function("div", column(dividend), F.lit(divisor))

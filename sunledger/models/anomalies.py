@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.conventions import PRODUCTION, SLOTS_PER_HOUR
 from sunledger.functions import clock
 from sunledger.functions.arrays import array_sum, collect_dense
-from sunledger.functions.numbers import ratio
+from sunledger.functions.numbers import clamp, ratio
 from sunledger.operators.cleaning import of_kind
 from sunledger.operators.energy import full_days
 from sunledger.operators.ordering import with_position
@@ -86,8 +86,7 @@ def _with_normals(hours: DataFrame) -> DataFrame:
         return F.coalesce(on_working_days.over(in_month), on_working_days.over(in_any_month))
 
     def brightness(name: str) -> Column:
-        relative = ratio(name, f"normal_{name}")
-        return F.when(relative > MAX_BRIGHTNESS, MAX_BRIGHTNESS).when(relative >= 0, relative)
+        return clamp(ratio(name, f"normal_{name}"), 0.0, MAX_BRIGHTNESS)
 
     return (
         hours.withColumns({"normal_kw": normal("kw"), "normal_sun": normal("sun")})

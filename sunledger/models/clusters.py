@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES
-from sunledger.functions.arrays import array_sum
+from sunledger.functions.arrays import array_sum, literal_matrix
 from sunledger.operators.energy import full_days
 from sunledger.operators.profiles import day_curves
 from sunledger.sources.folders import materialize
@@ -58,7 +58,7 @@ def profile_clusters(readings: DataFrame, k: int = CLUSTERS, seed: int = 7) -> C
             F.array(*(F.avg(F.col("shape")[hour]) for hour in range(24))).alias("mean_shape"),
         )
         means = {row.cluster: row.mean_shape for row in clusters.collect()}
-        by_cluster = _literal([means.get(number, centre) for number, centre in enumerate(centres)])
+        by_cluster = literal_matrix([means.get(number, centre) for number, centre in enumerate(centres)])
         days = days.withColumn("distance", _distance(by_cluster[F.col("cluster")]))
         misfit = _worst_fit(days) if len(means) < k else None
         if misfit is None:
@@ -66,17 +66,13 @@ def profile_clusters(readings: DataFrame, k: int = CLUSTERS, seed: int = 7) -> C
         centres = [*means.values(), misfit]
 
 
-def _literal(shapes: list[Shape]) -> Column:
-    return F.from_json(F.lit(str(shapes)), "array<array<double>>")
-
-
 def _distance(centre: Column) -> Column:
     squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
     return F.sqrt(array_sum(squares))
 
 
 def _nearest(centres: list[Shape]) -> Column:
-    ranked = F.transform(_literal(centres), lambda centre, i: F.struct(_distance(centre), i.alias("i")))
+    ranked = F.transform(literal_matrix(centres), lambda centre, i: F.struct(_distance(centre), i.alias("i")))
     return F.array_min(ranked)["i"]
 
 

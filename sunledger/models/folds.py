@@ -1,38 +1,46 @@
-"""Cross-fitting: score every row with a linear model that never saw the rows of its site."""
+"""Cross-fitting: score every row with a linear model that never saw the rows of its site.
+
+A linear model needs only the sums of products of its terms. One pass collects these per fold, and
+each fold's model is solved from the other folds' sums, so many folds cost no more than few.
+"""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.session import concurrently
+from sunledger.functions.arrays import literal_matrix
 
-FOLDS = 5
+FOLDS = 256
 
 
 def fold_of(site: Column) -> Column:
     """The fold that all rows of a site share."""
-    return F.pmod(F.xxhash64(site), F.lit(FOLDS))
+    return F.pmod(F.xxhash64(site), F.lit(FOLDS)).cast("int")
 
 
 def cross_fitted_score(
-    rows: DataFrame, features: Sequence[str], fit: Callable[[DataFrame], Model | None]
+    rows: DataFrame, features: Sequence[str], fit: Callable[[np.ndarray], np.ndarray | None]
 ) -> Column:
     """The linear score of a row under the model trained on the other folds' labelled rows.
 
-    ``rows`` has a ``fold``, a nullable ``label`` and the feature columns. ``fit`` returns an MLlib
-    linear model, or ``None`` if there is nothing to learn from; that fold's score is then null.
+    ``rows`` has a ``fold``, a ``weight``, a nullable ``label`` and the feature columns. ``fit``
+    gets the weighted mean products of ``(1, *features, label)`` as a matrix, and returns the
+    coefficients of ``(1, *features)``. Where it returns ``None``, or there are no rows to train on,
+    the score is null.
     """
-    labelled = rows.where(F.col("label").isNotNull()).withColumn(
-        "features", array_to_vector(F.array(*features))
-    )
-    trainings = (partial(fit, labelled.where(F.col("fold") != fold)) for fold in range(FOLDS))
-    score = F.lit(None).cast("double")
-    for fold, model in enumerate(concurrently(rows.sparkSession, *trainings)):
-        if model is not None:
-            terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-            score = F.when(F.col("fold") == fold, sum(terms) + model.intercept).otherwise(score)
-    return score
+    terms = ["1", *features, "label"]
+    products = ", ".join(f"sum(weight * {a} * {b})" for a in terms for b in terms)
+    by_fold = rows.where(F.col("label").isNotNull()).groupBy("fold").agg(F.expr(f"array({products})"))
+    sums = np.zeros((FOLDS, len(terms), len(terms)))
+    for fold, values in by_fold.collect():
+        sums[fold].flat = values
+
+    models = []
+    for fold in range(FOLDS):
+        others = np.delete(sums, fold, axis=0).sum(axis=0)
+        model = fit(others / others[0, 0]) if others[0, 0] else None
+        models.append(None if model is None else model.tolist())
+    coefficients = literal_matrix(models)[F.col("fold")]
+    return sum(coefficients[index] * F.expr(term) for index, term in enumerate(terms[:-1]))

@@ -1,37 +1,46 @@
-"""Tomorrow's hourly power of every series, tested on each day of its history."""
+"""Tomorrow's hourly power of every series, tested on each day of its history.
+
+The recent weeks give the shape of a day in this season. Weather tends to last, so that shape is
+scaled part of the way towards how good the last day was.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES, SLOTS_PER_HOUR
+from sunledger.functions.arrays import array_sum
+from sunledger.functions.numbers import clamp, ratio
 from sunledger.operators.energy import full_days
 from sunledger.operators.profiles import day_curves
 
 MIN_HISTORY_DAYS = 7
-
-# The weight of the mean over so many preceding full days. The last day knows the weather, and the
-# longer means know the season without its noise.
-MEAN_WEIGHTS = {1: 0.25, 7: 0.3, 21: 0.45}
+SEASON_DAYS = 21
+WEATHER_PERSISTENCE = 0.6
+# A day with more than this many times the usual energy is a spike rather than weather.
+MAX_LEVEL = 3.0
 
 
 def day_ahead_forecast(readings: DataFrame) -> DataFrame:
     """Per full day and hour: the actual power, the previous full day's, and the forecast."""
     history = Window.partitionBy(*SERIES, "hour").orderBy("reading_date")
-    forecast = sum(
-        weight * F.avg("actual_kw").over(history.rowsBetween(-days, -1))
-        for days, weight in MEAN_WEIGHTS.items()
-    )
+    recent = history.rowsBetween(-SEASON_DAYS, -1)
+    last_level = ratio(F.lag("day_kwh").over(history), F.avg("day_kwh").over(recent))
+    surprise = F.coalesce(clamp("last_level", 0.0, MAX_LEVEL) - 1, F.lit(0.0))
+    forecast = F.greatest("usual_kw", F.lit(0.0)) * (1 + WEATHER_PERSISTENCE * surprise)
     return (
         full_days(day_curves(readings, F.avg("kwh") * SLOTS_PER_HOUR))
-        .select(*SERIES, "reading_date", F.posexplode("curve").alias("hour", "actual_kw"))
+        .withColumn("day_kwh", array_sum("curve"))
+        .select(*SERIES, "reading_date", "day_kwh", F.posexplode("curve").alias("hour", "actual_kw"))
         .fillna(0.0, ["actual_kw"])
         .withColumns(
             {
                 "baseline_kw": F.lag("actual_kw").over(history),
-                "forecast_kw": F.greatest(forecast, F.lit(0.0)),
+                "usual_kw": F.avg("actual_kw").over(recent),
+                "last_level": last_level,
                 "n_earlier": F.row_number().over(history) - 1,
             }
         )
         .where(F.col("n_earlier") >= MIN_HISTORY_DAYS)
-        .drop("n_earlier")
+        .withColumn("forecast_kw", forecast)
+        .select(*SERIES, "reading_date", "hour", "actual_kw", "baseline_kw", "forecast_kw")
     )

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import INJECTION, PRODUCTION
-from sunledger.functions.numbers import is_finite, ratio
+from sunledger.functions.numbers import clamp, is_finite, ratio
 from sunledger.models.folds import cross_fitted_score, fold_of
 from sunledger.operators.catalog import with_location
 from sunledger.operators.cleaning import of_kind
@@ -19,6 +19,7 @@ from sunledger.sources.folders import materialize
 PLAUSIBLE_YIELD = (0.4, 1.3)
 
 FEATURES = ("sun", "winter_sun", "surplus", "usual_surplus")
+RIDGE = 1e-2
 
 
 def _building_days(
@@ -53,7 +54,7 @@ def _with_features(days: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` and the ``label``, all per kWp. Implausible days get no label."""
     sun = F.col("sun")
     lowest, highest = (sun * limit for limit in PLAUSIBLE_YIELD)
-    surplus = F.least(F.greatest(ratio("injection_kwh", "kwp"), F.lit(0.0)), highest)
+    surplus = clamp(ratio("injection_kwh", "kwp"), 0.0, highest)
     output = ratio("measured_kwh", "kwp")
     is_plausible = output.between(lowest, highest) & (F.col("measured_kwh") >= F.col("injection_kwh"))
     own = Window.partitionBy("installation_id")
@@ -72,10 +73,9 @@ def _with_features(days: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> LinearRegressionModel | None:
-    if not training.agg(F.min("label") < F.max("label")).first()[0]:
-        return None
-    return LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(training)
+def _ridge_regression(products: np.ndarray) -> np.ndarray:
+    terms = products[:-1, :-1]
+    return np.linalg.solve(terms + RIDGE * np.eye(len(terms)), products[:-1, -1])
 
 
 def gross_production_estimate(
@@ -83,7 +83,7 @@ def gross_production_estimate(
 ) -> DataFrame:
     """Each day's estimated production, never below its surplus, beside any measured production."""
     days = materialize(_with_features(_building_days(readings, samples, sites, installations)))
-    estimate = F.col("kwp") * cross_fitted_score(days, FEATURES, _fit)
+    estimate = F.col("kwp") * cross_fitted_score(days, FEATURES, _ridge_regression)
     return days.select(
         "installation_id",
         "reading_date",

@@ -6,12 +6,13 @@ dull days, because the building's own load is taken off first.
 
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.conventions import INJECTION, KINDS, PRODUCTION, SERIES
 from sunledger.functions import clock
+from sunledger.functions.numbers import clamp
 from sunledger.models.folds import cross_fitted_score, fold_of
 from sunledger.operators.energy import full_days
 from sunledger.sources.folders import materialize
@@ -20,14 +21,18 @@ MIN_DAYS = 7
 LATITUDE = 46.5
 AXIAL_TILT = 23.44
 
-FEATURES = ("usual_cover", "dull_day_cover", "cover_spread", "onset")
+FEATURES = ("usual_cover", "dull_day_cover", "dawn_to_dusk_share", "onset")
+# A day's output lasts from dawn to dusk if it covers this much of the daylight.
+DAWN_TO_DUSK = 0.93
+# Keeps a feature that happens to be constant in a small fleet from deciding everything.
+MIN_VARIANCE = 1e-3
 
 
 def _daylight_share(day: Column, latitude: float) -> Column:
     """The share of a day on which the sun is up, by the sunrise equation."""
     declination = -math.radians(AXIAL_TILT) * F.cos((F.dayofyear(day) + 10) * (2 * math.pi / 365))
     cosine = -math.tan(math.radians(latitude)) * F.tan(declination)
-    return F.acos(F.greatest(F.least(cosine, F.lit(0.99)), F.lit(-1.0))) / math.pi
+    return F.acos(clamp(cosine, -1.0, 0.99)) / math.pi
 
 
 def curve_features(readings: DataFrame, latitude: float = LATITUDE) -> DataFrame:
@@ -43,33 +48,34 @@ def curve_features(readings: DataFrame, latitude: float = LATITUDE) -> DataFrame
         F.sqrt(F.min(positive) / F.max(positive)).alias("onset"),
     )
     daylight = F.col("n_readings") * _daylight_share(F.col("day"), latitude)
-    cover = F.least(F.col("n_positive") / daylight, F.lit(1.0))
-    covers = F.col("covers")
+    cover = F.when(F.col("n_positive") > 0, F.least(F.col("n_positive") / daylight, F.lit(1.0)))
     return (
         full_days(days)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_days"),
-            F.percentile(F.when(cover > 0, cover), [0.2, 0.5, 0.8]).alias("covers"),
+            F.median(cover).alias("usual_cover"),
+            F.percentile(cover, 0.2).alias("dull_day_cover"),
+            F.avg((cover > DAWN_TO_DUSK).cast("int")).alias("dawn_to_dusk_share"),
             F.coalesce(F.median("onset"), F.lit(1.0)).alias("onset"),
         )
         .where(F.col("n_days") >= MIN_DAYS)
-        .withColumns(
-            {
-                "usual_cover": covers[1],
-                "dull_day_cover": covers[0],
-                "cover_spread": covers[2] - covers[0],
-            }
-        )
-        .drop("covers")
         .fillna(0.0)
     )
 
 
-def _fit(training: DataFrame) -> LogisticRegressionModel | None:
-    if not training.agg(F.min("label") < F.max("label")).first()[0]:
+def _discriminant(products: np.ndarray) -> np.ndarray | None:
+    """The log-odds of production by linear discriminant analysis, given both kinds."""
+    share = products[0, -1]
+    if not 0 < share < 1:
         return None
-    return LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    production = products[1:-1, -1] / share
+    injection = (products[1:-1, 0] - products[1:-1, -1]) / (1 - share)
+    between = share * np.outer(production, production) + (1 - share) * np.outer(injection, injection)
+    within = products[1:-1, 1:-1] - between + MIN_VARIANCE * np.eye(len(FEATURES))
+    weights = np.linalg.solve(within, production - injection)
+    intercept = math.log(share / (1 - share)) - weights @ (production + injection) / 2
+    return np.r_[intercept, weights]
 
 
 def series_kind_classifier(readings: DataFrame, latitude: float = LATITUDE) -> DataFrame:
@@ -77,9 +83,10 @@ def series_kind_classifier(readings: DataFrame, latitude: float = LATITUDE) -> D
     series = materialize(
         curve_features(readings.where(F.col("kind").isin(*KINDS)), latitude)
         .withColumn("label", (F.col("kind") == PRODUCTION).cast("double"))
+        .withColumn("weight", F.lit(1.0))
         .withColumn("fold", fold_of(F.col("site_id")))
     )
-    log_odds = F.coalesce(cross_fitted_score(series, FEATURES, _fit), F.lit(0.0))
+    log_odds = F.coalesce(cross_fitted_score(series, FEATURES, _discriminant), F.lit(0.0))
     predicted = F.when(F.col("p_production") >= 0.5, PRODUCTION).otherwise(INJECTION)
     return series.withColumn("p_production", 1 / (1 + F.exp(-log_odds))).select(
         *SERIES, "n_days", "p_production", predicted.alias("predicted_kind")

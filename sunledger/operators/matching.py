@@ -1,7 +1,5 @@
 """Suggest whose meter unidentified data comes from. Rankings are exact, without listing all pairs."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -124,13 +122,13 @@ def match_by_daily_energy(
     matches = (
         tiled.repartition(readings.sparkSession.sparkContext.defaultParallelism, *tile)
         .groupBy(*tile)
-        .applyInPandas(partial(_match_tile, top), _MATCH_SCHEMA)
+        .applyInPandas(lambda series: _match_tile(series, top), _MATCH_SCHEMA)
     )
     ranked = _best(matches, ["site_id"], [F.desc("score"), "production_site_id"], top)
     return ranked.select("site_id", "match_rank", "production_site_id", "n_days", "correlation")
 
 
-def _match_tile(top: int, tile: pd.DataFrame) -> pd.DataFrame:
+def _match_tile(tile: pd.DataFrame, top: int) -> pd.DataFrame:
     plants = tile[tile["kind"] == PRODUCTION].sort_values("site_id")
     calendar = np.unique(np.concatenate(tile["days"].to_list()))
     energy = np.full((len(plants), len(calendar)), np.nan)

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sunledger.sources.files import scanned_name, scanned_position
+from sunledger.sources.files import SPLIT_START, scanned_name, scanned_position
 
 # Position, from 1, of the fields that matter: start date, start time and energy. Header names
 # vary with the encoding and are never looked at.
@@ -33,24 +33,36 @@ class Exports(NamedTuple):
     rows: DataFrame
 
 
-def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Exports:
-    """The CSV files of a folder, in any mix of UTF-8 and Latin-1, as tables or as streams.
+def scan_folder(spark: SparkSession, folder: str) -> Exports:
+    """The CSV files of a folder, in any mix of UTF-8 and Latin-1.
 
-    A file of zero bytes counts as not delivered.
+    A file of zero bytes counts as not delivered yet.
     """
-    reader = reader.option("pathGlobFilter", _CSV_FILES)
-    files = reader.format("binaryFile").schema(_LISTING_SCHEMA).load(folder)
-    rows = reader.csv(folder, EXPORT_SCHEMA, header=True, encoding="ISO-8859-1", **CSV_DIALECT)
-    return Exports(
-        files.select(scanned_name().alias("file_name")),
-        rows.select(
-            scanned_name().alias("file_name"),
-            scanned_position().alias("line_no"),
-            *(_decoded(name).alias(name) for name in FIELD_POSITIONS),
-        ),
+    return Exports(list_files(spark.read, folder), number_lines(read_fields(spark.read, folder)))
+
+
+def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``file_name`` of each CSV file, without reading it."""
+    reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
+    return reader.load(folder, pathGlobFilter=_CSV_FILES).select(scanned_name().alias("file_name"))
+
+
+def read_fields(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The fields that matter of each line, with its ``file_name`` and ``split_start``."""
+    options = {**CSV_DIALECT, "header": True, "encoding": "ISO-8859-1", "pathGlobFilter": _CSV_FILES}
+    return reader.csv(folder, EXPORT_SCHEMA, **options).select(
+        scanned_name().alias("file_name"),
+        F.col(SPLIT_START).alias("split_start"),
+        *(_decoded(name).alias(name) for name in FIELD_POSITIONS),
     )
 
 
+def number_lines(fields: DataFrame) -> DataFrame:
+    """Add ``line_no`` to a batch of :func:`read_fields` that has not been shuffled."""
+    line_no = scanned_position("split_start").alias("line_no")
+    return fields.select("file_name", line_no, *FIELD_POSITIONS)
+
+
 def _decoded(field: str) -> Column:
     """A field that was read as Latin-1, which takes any byte, re-read as UTF-8 if it is that."""
     as_utf8 = F.try_validate_utf8(F.encode(field, "ISO-8859-1").cast("string"))

@@ -18,6 +18,7 @@ from sunledger.sources.folders import make_folder, materialize, qualified
 _AWKWARD_NAME = r"^\z|^[_.]|^escaped~|[/:\\\p{Cntrl}]"
 _ESCAPE_PREFIX = "escaped~"
 
+SPLIT_START = "_metadata.file_block_start"
 _ROW_IN_TASK = (1 << 33) - 1
 
 
@@ -35,14 +36,14 @@ def scanned_name() -> Column:
     return F.coalesce(F.when(is_escaped, unescaped), name)
 
 
-def scanned_position() -> Column:
+def scanned_position(split_start: str = SPLIT_START) -> Column:
     """In a file scan, a number that grows from line to line, however the file is split.
 
     A split has fewer lines than bytes, so counting on from a multiple of its byte offset never
     reaches the numbers of the next split.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return F.shiftleft("_metadata.file_block_start", 16) + row_in_task
+    return F.shiftleft(split_start, 16) + row_in_task
 
 
 def join_lines(lines: DataFrame, keys: list, order: list) -> DataFrame:

@@ -74,7 +74,7 @@ class Inputs:
     def exports(self) -> Exports:
         """The raw meter exports."""
         if exists(self.spark, self.export_folder):
-            return scan_folder(self.spark.read, self.export_folder)
+            return scan_folder(self.spark, self.export_folder)
         return scan_archive(self.table("export_files"), self.table("export_lines"))
 
     def irradiance_lines(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +13,28 @@ from pyspark.sql.types import StructType
 from sunledger.sources import folders
 
 BUCKETS_SETTING = "spark.sunledger.buckets"
-CORES_PER_BUCKET = 4
-
-BY_MONTH = ("year", "month")
-BY_YEAR = ("year",)
 
 # Each entry selects partitions by some or all of their columns, e.g. {"year": 2023, "bucket": 4}.
 Scope = list[dict[str, int]]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The periods of a table's partitions, and how its number of buckets follows the cluster."""
+
+    periods: tuple[str, ...]
+    cores_per_bucket: int = 8
+    buckets: int | None = None
+
+
+# Deliveries touch all sites but few months. Exports replace few sites but all their years.
+MONTHLY = Layout(("year", "month"))
+YEARLY = Layout(("year",))
+BY_SITE = Layout(("year",), cores_per_bucket=1)
+
+
 class Store:
-    """A table partitioned by period and by a hash bucket of its first key column.
+    """A table partitioned by a hash bucket of its first key column and by the period of ``time``.
 
     Files are sorted by the key, so one site or one period is read without touching the rest.
     There must be only one writer at a time.
@@ -34,51 +47,53 @@ class Store:
         schema: str,
         key: Sequence[str],
         time: str | None = None,
-        periods: Sequence[str] = BY_MONTH,
-        buckets: int | None = None,
+        layout: Layout = MONTHLY,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
         self.key = list(key)
         self._time = time
-        self._partition_by = [*(periods if time else ()), "bucket"]
-        self._wanted_buckets = buckets
+        self._layout = layout
+        self._partition_by = [*(layout.periods if time else ()), "bucket"]
         self._data = f"{path}/data"
         self._pending = f"{path}/_pending"
 
     @cached_property
     def buckets(self) -> int:
-        """The number of hash buckets. It grows with the cluster and is fixed on first use."""
+        """The number of hash buckets, which is fixed on first use."""
         note = f"{self.path}/_buckets"
-        if not folders.read_note(self.spark, note):
-            by_cores = max(1, self.spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
-            wanted = self._wanted_buckets or self.spark.conf.get(BUCKETS_SETTING, None) or by_cores
-            folders.write_note(self.spark, note, str(wanted))
-        return int(folders.read_note(self.spark, note))
-
-    def companion(self, path: str, schema: str, key: Sequence[str], time: str | None = None) -> "Store":
+        if fixed := folders.read_note(self.spark, note):
+            return int(fixed)
+        by_cores = self.spark.sparkContext.defaultParallelism // self._layout.cores_per_bucket
+        wanted = self._layout.buckets or self.spark.conf.get(BUCKETS_SETTING, None) or by_cores or 1
+        folders.write_note(self.spark, note, str(wanted))
+        return int(wanted)
+
+    def companion(self, path: str, schema: str, key: list[str], time: str | None = None) -> Self:
         """A table whose partitions line up with this one's, for rows derived from it."""
-        return Store(self.spark, path, schema, key, time, self._partition_by[:-1], self.buckets)
+        layout = replace(self._layout, buckets=self.buckets)
+        return type(self)(self.spark, path, schema, key, time, layout)
 
     def exists(self) -> bool:
         """Whether the table has been written to the end at least once."""
         return folders.is_finished(self.spark, self._data)
 
     def read(self, scope: Scope | None = None) -> DataFrame:
-        """All rows, or those of the partitions in scope."""
+        """All rows, or those in scope. A half-written table raises ``UnfinishedOutput``."""
         return self._scan(scope).select(self.columns)
 
     def current(self, scope: Scope | None = None) -> DataFrame:
-        """:meth:`read` for the table's writer: after :meth:`recover`, and empty before any write."""
+        """:meth:`read` for the table's writer: after :meth:`recover`, and empty at first."""
         self.recover()
         return self.read(scope) if self.exists() else folders.no_rows(self.spark, self.schema)
 
     def lookup(self, first_key: str) -> DataFrame:
         """The rows with this value in the first key column, read from its bucket alone."""
-        in_bucket = F.col("bucket") == self._bucket_of(F.lit(first_key))
-        return self._scan().where(in_bucket & (F.col(self.key[0]) == first_key)).select(self.columns)
+        bucket = self._scan().where(F.col("bucket") == self._bucket_of(F.lit(first_key)))
+        return bucket.where(F.col(self.key[0]) == first_key).select(self.columns)
 
     def scope_of(self, rows: DataFrame) -> Scope:
         """The partitions that the rows fall in, as far as their columns tell."""
@@ -91,10 +106,10 @@ class Store:
         self.recover()
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._data)
 
-    def derive(self, rows: DataFrame) -> None:
+    def put_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions they fall in, without staging.
 
-        This suits rows computed from another table, which a rerun after a stop can compute again.
+        This suits rows computed from another table, which a rerun after a stop computes again.
         """
         if self.exists():
             self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self._data)
@@ -107,21 +122,21 @@ class Store:
         ``combine`` reduces stored and new rows together to one row per key. If it is indifferent
         to order and repeats, then so is the table.
         """
-        rows = rows.select(self.columns)
+        rows = self._conform(rows)
         scope = self.scope_of(rows)
         self.rewrite(scope, combine(self.current(scope).unionByName(rows)), may_vacate=False)
         return scope
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, in place of any stored rows with the same key."""
-        rows = folders.materialize(rows.select(self.columns))
+        rows = folders.materialize(self._conform(rows))
         self.replace(rows.select(self.key), rows, may_vacate=False)
 
     def replace(self, keys: DataFrame, rows: DataFrame, may_vacate: bool = True) -> None:
         """Drop the stored rows that match ``keys`` and add ``rows``, which must match them too."""
         scope = self.scope_of(keys)
         kept = self.current(scope).join(keys, keys.columns, "left_anti")
-        self.rewrite(scope, kept.unionByName(rows.select(self.columns)), may_vacate)
+        self.rewrite(scope, kept.unionByName(self._conform(rows)), may_vacate)
 
     def rewrite(self, scope: Scope, rows: DataFrame, may_vacate: bool = True) -> None:
         """Make the rows the whole content of the partitions in scope.
@@ -135,7 +150,7 @@ class Store:
             self.overwrite(rows)
         elif scope:
             stage = folders.ScratchFolder(self.spark, self.path)
-            staged = folders.materialize(rows.select(self.columns), stage.path)
+            staged = folders.materialize(self._conform(rows), stage.path)
             vacated = self._vacated(scope, staged) if may_vacate else []
             change = {"stage": stage.name, "vacated": vacated}
             folders.write_note(self.spark, self._pending, json.dumps(change))
@@ -149,13 +164,21 @@ class Store:
             return
         change = json.loads(note)
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{change['stage']}")
-        self.derive(staged)
+        self.put_partitions(staged)
         nothing = staged.drop(*self._partition_by).limit(0)
         for partition in change["vacated"]:
             folder = "/".join(f"{name}={partition[name]:d}" for name in self._partition_by)
             nothing.write.mode("overwrite").parquet(f"{self._data}/{folder}")
         folders.write_note(self.spark, self._pending, "")
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns. Another type, such as a stamp with a zone, would be misread later."""
+        rows = rows.select(self.columns)
+        found, declared = rows.schema.simpleString(), self._fields.simpleString()
+        if found != declared:
+            raise TypeError(f"{self.path} holds {declared}, not {found}")
+        return rows
+
     def _scan(self, scope: Scope | None = None) -> DataFrame:
         if not self.exists() or folders.read_note(self.spark, self._pending):
             raise folders.UnfinishedOutput(self.path)
@@ -167,13 +190,13 @@ class Store:
         if not scope:
             return F.lit(False)
         names = [name for name in self._partition_by if name in scope[0]]
-        values = {", ".join(str(partition[name]) for name in names) for partition in scope}
+        values = {", ".join(f"{partition[name]:d}" for name in names) for partition in scope}
         return F.expr(f"({', '.join(names)}) IN ({', '.join(f'({v})' for v in sorted(values))})")
 
     def _vacated(self, scope: Scope, staged: DataFrame) -> Scope:
-        before = self._scan(scope).select(self._partition_by).distinct()
-        after = staged.withColumns(self._placement(self.columns)).select(self._partition_by)
-        return [partition.asDict() for partition in before.subtract(after.distinct()).collect()]
+        before = self._scan(scope).select(self._partition_by).distinct().collect()
+        after = {tuple(partition.values()) for partition in self.scope_of(staged)}
+        return [partition.asDict() for partition in before if tuple(partition) not in after]
 
     def _bucket_of(self, first_key: Column) -> Column:
         return F.pmod(F.xxhash64(first_key), F.lit(self.buckets)).cast("int")
@@ -189,20 +212,22 @@ class Store:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        placed = rows.select(self.columns).withColumns(self._placement(self.columns))
+        placed = self._conform(rows).withColumns(self._placement(self.columns))
         spread = placed.hint("rebalance", *self._partition_by)
         ordered = spread.sortWithinPartitions(*self._partition_by, *self.key)
         return ordered.write.mode("overwrite").partitionBy(*self._partition_by)
 
 
-def widened(scope: Scope, *names: str) -> Scope:
-    """The scope by these columns alone, for instance whole buckets or whole months."""
-    return [{name: partition[name] for name in names} for partition in scope]
+def whole_buckets(scope: Scope) -> Scope:
+    """The scope widened to all periods of its buckets."""
+    return [{"bucket": bucket} for bucket in {partition["bucket"] for partition in scope}]
 
 
-def readings_store(spark: SparkSession, path: str, extra_columns: str = "") -> Store:
+def readings_store(
+    spark: SparkSession, path: str, extra_columns: str = "", layout: Layout = BY_SITE
+) -> Store:
     """A store of clean readings, one per series and stamp, optionally with further columns."""
     schema = "site_id string, kind string, ts timestamp_ntz, kwh double"
     if extra_columns:
         schema = f"{schema}, {extra_columns}"
-    return Store(spark, path, schema, key=["site_id", "kind", "ts"], time="ts")
+    return Store(spark, path, schema, ["site_id", "kind", "ts"], "ts", layout)

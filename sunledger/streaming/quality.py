@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES
 from sunledger.operators import cleaning, completeness
-from sunledger.sources.store import BY_YEAR, Scope, Store, widened
+from sunledger.sources.store import YEARLY, Scope, Store, whole_buckets
 
 
 class Presence:
@@ -15,12 +15,12 @@ class Presence:
 
     def __init__(self, spark: SparkSession, folder: str):
         key = [*SERIES, "block_start"]
-        self.store = Store(spark, f"{folder}/presence", self.SCHEMA, key, "block_start", BY_YEAR)
+        self.store = Store(spark, f"{folder}/presence", self.SCHEMA, key, "block_start", YEARLY)
 
     def update(self, batch: DataFrame) -> Scope:
         """Take in one micro-batch, and return the buckets of the series that it has rows for."""
         blocks = completeness.presence(cleaning.valid(batch))
-        return widened(self.store.merge(blocks, completeness.merge_presence), "bucket")
+        return whole_buckets(self.store.merge(blocks, completeness.merge_presence))
 
 
 class Completeness:
@@ -36,7 +36,7 @@ class Completeness:
     def update(self, batch: DataFrame) -> None:
         """Take in one micro-batch."""
         spans = completeness.spans(self.presence.store.read(self.presence.update(batch)))
-        self.table.derive(spans.withColumn("grade", completeness.grade(F.col("pct_missing"))))
+        self.table.put_partitions(spans.withColumn("grade", completeness.grade(F.col("pct_missing"))))
 
     def result(self) -> DataFrame:
         """One row per series with readings."""
