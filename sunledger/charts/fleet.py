@@ -9,6 +9,7 @@ from sunledger.charts import marks as m
 from sunledger.charts.svg import HATCHED, draw
 from sunledger.conventions import INJECTION, PRODUCTION, SEASONS, SERIES, SLOTS_PER_HOUR
 from sunledger.functions import clock
+from sunledger.functions.numbers import sum_of_mwh
 from sunledger.operators.catalog import DISPLAY_ORDER
 from sunledger.sources.outputs import Outputs
 
@@ -72,17 +73,19 @@ def _timeline(timeline: DataFrame, today: date) -> m.Drawing:
     return m.Drawing([panel], [bars, m.marks(plants, "caption", (now,), (row + 0.4,), text=caption)])
 
 
-def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date) -> m.Drawing:
-    """Stacked bars. The first sites have a colour of their own, and all further ones share grey."""
-    first_sites = sites.orderBy(*DISPLAY_ORDER).limit(len(m.CATEGORIES))
+def _hues(overview: DataFrame) -> DataFrame:
+    """Number the largest sites in display order, so that each has one colour in both overviews."""
+    sizes = overview.groupBy(*DISPLAY_ORDER).agg(sum_of_mwh("mwh").alias("mwh"))
+    largest = sizes.orderBy(F.desc("mwh"), "site_id").limit(len(m.CATEGORIES))
     in_order = F.sort_array(F.collect_list(F.struct(*DISPLAY_ORDER)))["site_id"]
-    hues = first_sites.agg(F.posexplode(in_order).alias("hue", "site_id"))
+    return largest.agg(F.posexplode(in_order).alias("hue", "site_id"))
+
+
+def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date) -> m.Drawing:
+    """Stacked bars. The largest sites have a colour of their own, and all others share grey."""
+    overview = tables.read("annual_overview").join(sites, "site_id")
     colour = F.coalesce(F.get(F.lit(list(m.CATEGORIES)), "hue"), F.lit(m.MUTED))
-    shares = (
-        _into(tables.read("annual_overview"), "annual_overview", ["kind"])
-        .join(sites.select("site_id", "site_name"), "site_id")
-        .join(hues, "site_id", "left")
-    )
+    shares = _into(overview, "annual_overview", ["kind"]).join(_hues(overview), "site_id", "left")
     label = F.when(F.col("hue").isNull(), "Other sites").otherwise(m.site_label())
     keys = F.struct(F.col("hue").isNull(), "hue", m.key(label, colour).alias("key"))
     legends = shares.groupBy("chart_name").agg(F.sort_array(F.collect_set(keys))["key"].alias("keys"))

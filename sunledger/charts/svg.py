@@ -40,10 +40,13 @@ def draw(drawings: list[Drawing], folder: str) -> DataFrame:
         content = F.lit(markup).cast("binary").alias("content")
         return rows.select(file_name, F.lit(layer).alias("layer"), "panel", content)
 
-    scales = laid_out.select(*_PANEL, "top", "height", "x_axis", "y_axis")
+    scales = {"x0": _x, "x1": _x, "y0": _y, "y1": _y}
+    placed = all_marks.join(laid_out, _PANEL).withColumns(
+        {corner: scale(F.col(corner)) for corner, scale in scales.items()}
+    )
     everything = (
         pieces(laid_out, _FRAME_LAYER, F.concat_ws("", head, *_frame()))
-        .unionByName(pieces(all_marks.join(scales, _PANEL), F.col("layer"), _mark()))
+        .unionByName(pieces(placed, F.col("layer"), _mark()))
         .unionByName(pieces(laid_out.where(is_first), _CLOSING_LAYER, "</svg>\n"))
     )
     written = write_files(everything, ["layer", "panel", "content"], folder)
@@ -144,7 +147,8 @@ def _frame() -> list[Column]:
 
 
 def _mark() -> Column:
-    x0, x1, y0, y1 = _x(F.col("x0")), _x(F.col("x1")), _y(F.col("y0")), _y(F.col("y1"))
+    """The markup of a mark whose corners are in pixels."""
+    x0, x1, y0, y1 = map(F.col, ("x0", "x1", "y0", "y1"))
     shape, colour, text = F.col("shape"), F.col("colour"), F.col("text")
     tip = F.concat(F.lit("<title>"), _escaped(text), F.lit("</title>"))
     box = {

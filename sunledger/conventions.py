@@ -1,5 +1,7 @@
 """Keys, units and thresholds that all jobs share."""
 
+from collections.abc import Collection, Mapping
+
 # A series is one meter's readings: gross output (production) or surplus sent to the grid
 # (injection).
 SERIES = ["site_id", "kind"]
@@ -15,7 +17,8 @@ SLOTS_PER_DAY = 24 * SLOTS_PER_HOUR
 KWH_PER_MWH = 1000
 
 # Months of each season.
-SEASONS = {
+Seasons = Mapping[str, Collection[int]]
+SEASONS: Seasons = {
     "winter": (12, 1, 2),
     "spring": (3, 4, 5),
     "summer": (6, 7, 8),

@@ -7,7 +7,7 @@ the session's zone and move the hour that is skipped in spring, so none of them
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sunledger.conventions import SEASONS, SLOT_MINUTES, SLOTS_PER_HOUR
+from sunledger.conventions import SEASONS, SLOT_MINUTES, SLOTS_PER_HOUR, Seasons
 from sunledger.functions import ColumnOrName, column
 from sunledger.functions.numbers import whole_quotient
 
@@ -36,10 +36,10 @@ def year_label(ts: ColumnOrName) -> Column:
     return F.substring(day_of(ts).cast("string"), 1, 4)
 
 
-def season_of(ts: ColumnOrName) -> Column:
+def season_of(ts: ColumnOrName, seasons: Seasons = SEASONS) -> Column:
     """The name of the season that a stamp or date lies in."""
-    season_by_month = {month: season for season, months in SEASONS.items() for month in months}
-    return F.element_at(F.lit([season_by_month[month] for month in range(1, 13)]), F.month(ts))
+    by_month = {month: season for season, months in seasons.items() for month in months}
+    return F.element_at(F.lit([by_month.get(month) for month in range(1, 13)]), F.month(ts))
 
 
 def slot_of_day(ts: ColumnOrName) -> Column:
@@ -72,14 +72,7 @@ def slot_start(number: ColumnOrName) -> Column:
     return F.expr(_GRID_ORIGIN) + slots(column(number))
 
 
-def possible_stamp(
-    year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column
-) -> Column:
-    """The stamp with these parts, given as digits; null if no calendar and clock show it."""
-    year, month, day, hour, minute, second = (
-        part.try_cast("int") for part in (year, month, day, hour, minute, second)
-    )
-    # Spark itself would accept the year 0 and a 60th second.
-    return F.try_make_timestamp_ntz(
-        F.nullif(year, F.lit(0)), month, day, hour, minute, F.nullif(second, F.lit(60))
-    )
+def possible_stamp(year: Column, month: Column, day: Column, time: Column) -> Column:
+    """The stamp with these digits and this ``h:m`` or ``h:m:s``; null if no clock ever shows it."""
+    text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
+    return F.when(year != "0000", text.try_cast("timestamp_ntz"))

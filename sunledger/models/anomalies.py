@@ -33,9 +33,9 @@ def production_anomalies(readings: DataFrame, samples: DataFrame, sites: DataFra
     curves = full_days(day_curves(of_kind(readings, PRODUCTION), F.avg("kwh") * SLOTS_PER_HOUR))
     located = curves.join(sites.select("site_id", "location_id"), "site_id", "left")
     hours = materialize(_with_normals(_sunlit_hours(located, samples)))
-    days = _scored(_with_expectation(hours))
+    days = _scored(_with_expectation(hours)).withColumn("kind", F.lit(PRODUCTION))
     order = [F.desc("score"), "site_id", "reading_date"]
-    return with_position(days, "attention_rank", [], order)
+    return with_position(days, "attention_rank", ["kind"], order).drop("kind")
 
 
 def _centre_hour(curve: str) -> Column:

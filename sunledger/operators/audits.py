@@ -84,13 +84,6 @@ def clock_change_audit(rows: DataFrame) -> DataFrame:
 def implausible_readings(readings: DataFrame) -> DataFrame:
     """The readings that are negative, positive at night, off the quarter hour or far too large."""
     kwh = F.col("kwh")
-    high_levels = order_statistic(
-        readings.where(kwh > 0),
-        SERIES,
-        "kwh",
-        lambda n: [whole_quotient(n * SPIKE_PERCENTILE + 99, 100)],
-    )
-    is_odd = F.col("is_negative") | F.col("is_night") | F.col("is_off_grid")
     flagged = readings.select(
         *_STAMP,
         "kwh",
@@ -98,10 +91,17 @@ def implausible_readings(readings: DataFrame) -> DataFrame:
         ((kwh > 0) & F.hour("ts").isin(*NIGHT_HOURS)).alias("is_night"),
         (clock.slot_phase("ts") != clock.slots(0)).alias("is_off_grid"),
     )
+    is_odd = F.col("is_negative") | F.col("is_night") | F.col("is_off_grid")
+    candidates = materialize(flagged.where((kwh > 0) | is_odd))
+    high_levels = order_statistic(
+        candidates.where(kwh > 0),
+        SERIES,
+        "kwh",
+        lambda n: [whole_quotient(n * SPIKE_PERCENTILE + 99, 100)],
+    )
     is_spike = F.coalesce(kwh > SPIKE_FACTOR * F.col("statistic"), F.lit(False))
     return (
-        flagged.where(is_odd | (kwh > 0))
-        .join(materialize(high_levels), SERIES, "left")
+        candidates.join(materialize(high_levels), SERIES, "left")
         .select(*flagged.columns, is_spike.alias("is_spike"))
         .where(is_odd | F.col("is_spike"))
     )
@@ -167,7 +167,7 @@ def sunny_zero_days(site_days: DataFrame) -> DataFrame:
 
 def catalog_audit(sites: DataFrame, installations: DataFrame, rows: DataFrame) -> DataFrame:
     """Where the site catalog, the fact sheets and the valid deliveries contradict one another."""
-    measured = rows.groupBy(*SERIES).agg(F.min("ts").alias("first_ts"))
+    measured = materialize(rows.groupBy(*SERIES).agg(F.min("ts").alias("first_ts")))
     starts = measured.groupBy("site_id").agg(clock.month_label(F.min("first_ts")).alias("start"))
     series = catalogued_series(sites).select(*SERIES, "file_id", "online_since")
     users = series.groupBy("file_id").agg(F.count("*").alias("n_users"))

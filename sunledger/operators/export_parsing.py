@@ -25,14 +25,7 @@ def _is_dated() -> Column:
 def _with_values(stripped: DataFrame) -> DataFrame:
     """Add ``ts`` and ``kwh``, each null where its text is unusable."""
     day, time = F.col("date_text"), F.col("time_text")
-    stamp = clock.possible_stamp(
-        day.substr(7, 4),
-        day.substr(4, 2),
-        day.substr(1, 2),
-        F.substring_index(time, ":", 1),
-        F.substring_index(F.substring_index(time, ":", 2), ":", -1),
-        F.substring_index(time, ":", -1),
-    )
+    stamp = clock.possible_stamp(day.substr(7, 4), day.substr(4, 2), day.substr(1, 2), time)
     well_shaped = day.rlike(DATE_SHAPE + r"\z") & time.rlike(TIME_SHAPE + r"\z")
     kwh = decimal_number(F.replace(F.col("value_text"), F.lit(","), F.lit(".")))
     values = F.struct(F.when(well_shaped, stamp).alias("ts"), kwh.alias("kwh"))

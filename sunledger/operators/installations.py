@@ -52,7 +52,8 @@ def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = Fals
     """
     period, period_of = ("reading_date", clock.day_of) if daily else ("month_start", clock.month_of)
     readings = readings.select(*SERIES, "ts", "kwh")
-    others = readings.toDF("other_site", "other_kind", "ts", "other_kwh")
+    # Readings compress so well that Spark would take millions of them for a broadcast's worth.
+    others = readings.toDF("other_site", "other_kind", "ts", "other_kwh").hint("merge")
     injection, production = (
         F.when(F.col("kind") == kind, F.col("kwh")).otherwise(F.col("other_kwh"))
         for kind in (INJECTION, PRODUCTION)

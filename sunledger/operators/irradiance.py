@@ -21,11 +21,12 @@ WH_PER_KWH = 1000
 def _recognised(lines: DataFrame) -> DataFrame:
     """The stripped lines with ``is_sample`` and, where the stamp is possible, its ``ts``."""
     text = F.col("text")
-    parts = (text.substr(start, length) for start, length in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2)))
+    time = F.concat(text.substr(10, 2), F.lit(":"), text.substr(12, 2))
+    stamp = clock.possible_stamp(text.substr(1, 4), text.substr(5, 2), text.substr(7, 2), time)
     return (
         lines.select("location_id", "line_no", strip("line_text").alias("text"))
         .withColumn("is_sample", text.rlike(SAMPLE_SHAPE))
-        .withColumn("ts", clock.possible_stamp(*parts, F.lit(0)))
+        .withColumn("ts", stamp)
     )
 
 

@@ -5,24 +5,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.conventions import SEASONS, SERIES, SLOTS_PER_DAY, SLOTS_PER_HOUR
+from sunledger.conventions import SEASONS, SERIES, SLOTS_PER_DAY, SLOTS_PER_HOUR, Seasons
 from sunledger.functions import clock
 from sunledger.functions.arrays import collect_dense
 from sunledger.functions.numbers import KWH_DECIMALS
+from sunledger.operators.periods import fill_days
 
 # The colour scale of a heatmap ends at this quantile of its positive cells, or at 1 without any.
 SCALE_QUANTILE = 0.98
 EMPTY_SCALE = 1.0
 
 
-def typical_day(readings: DataFrame) -> DataFrame:
+def typical_day(readings: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
     """Mean power in kW per series and quarter hour, one column per season; 0 where unmeasured."""
-    placed = readings.select(
-        *SERIES, clock.slot_of_day("ts").alias("slot"), clock.season_of("ts").alias("season"), "kwh"
+    placed = readings.withColumns(
+        {"slot": clock.slot_of_day("ts"), "season": clock.season_of("ts", seasons)}
     )
     power = [
         (F.avg(F.when(F.col("season") == season, F.col("kwh"))) * SLOTS_PER_HOUR).alias(season)
-        for season in SEASONS
+        for season in seasons
     ]
     return (
         placed.groupBy(*SERIES, "slot")
@@ -31,7 +32,7 @@ def typical_day(readings: DataFrame) -> DataFrame:
         .agg(collect_dense("slot", "power", SLOTS_PER_DAY).alias("day"))
         .select(*SERIES, F.posexplode("day").alias("slot", "power"))
         .select(*SERIES, "slot", "power.*")
-        .fillna(0.0, list(SEASONS))
+        .fillna(0.0, list(seasons))
     )
 
 
@@ -62,24 +63,29 @@ def heatmap_year(annual: DataFrame, today: date) -> DataFrame:
     return annual.groupBy(*SERIES).agg(_shown_year(F.col("mwh"), today).alias("year"))
 
 
-def heatmap(readings: DataFrame, today: date) -> DataFrame:
-    """Mean kWh per hour for every observed day of the year that :func:`heatmap_year` chooses."""
+def heatmap(readings: DataFrame, today: date, dense_days: bool = False) -> DataFrame:
+    """Mean kWh per hour for every observed day of the year that :func:`heatmap_year` chooses.
+
+    With ``dense_days``, the days in between get their 24 empty cells too.
+    """
     series = Window.partitionBy(*SERIES)
     year_kwh = F.round(F.sum("kwh").over(Window.partitionBy(*SERIES, "year")), KWH_DECIMALS)
-    return (
+    days = (
         day_curves(readings, F.avg("kwh"))
         .repartition(*SERIES)
         .withColumn("year", F.year("reading_date"))
         .withColumn("year_kwh", year_kwh)
         .withColumn("shown_year", _shown_year(F.col("year_kwh"), today).over(series))
         .where(F.col("year") == F.col("shown_year"))
-        .select(
-            *SERIES,
-            "year",
-            F.month("reading_date").alias("month"),
-            F.dayofyear("reading_date").alias("day_of_year"),
-            F.posexplode("curve").alias("hour", "mean_kwh"),
-        )
+        .select(*SERIES, "reading_date", "curve")
+    )
+    empty_day = F.array_repeat(F.lit(None).cast("double"), 24)
+    return (fill_days(days, SERIES) if dense_days else days).select(
+        *SERIES,
+        F.year("reading_date").alias("year"),
+        F.month("reading_date").alias("month"),
+        F.dayofyear("reading_date").alias("day_of_year"),
+        F.posexplode(F.coalesce("curve", empty_day)).alias("hour", "mean_kwh"),
     )
 
 

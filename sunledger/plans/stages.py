@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from sunledger.sources.folders import read_note, write_note
+from sunledger.sources.folders import read_note, tidy, write_note
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,8 @@ def run_stages(
 def _attempt(name: str, stage: Callable[[], object]) -> StageOutcome:
     started = time.monotonic()
     try:
-        stage()
+        with tidy():
+            stage()
     except Exception as error:
         log.exception("stage %s failed", name)
         return StageOutcome(name, "failed", time.monotonic() - started, error)

@@ -71,9 +71,21 @@ def _decoded(field: str) -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The archived lines below the headers, with the three fields that matter added."""
-    fields = F.from_csv("line_text", EXPORT_SCHEMA, CSV_DIALECT)
+    separator, last = CSV_DIALECT["sep"], max(_FIELD_NAMES)
+    padded = F.concat("line_text", F.lit(separator * last))
+    plain = [
+        F.substring_index(F.substring_index(padded, separator, position), separator, -1).alias(name)
+        for name, position in FIELD_POSITIONS.items()
+    ]
+    parsed = F.transform(
+        F.array(F.from_csv("line_text", EXPORT_SCHEMA, CSV_DIALECT)),
+        lambda row: F.struct(*(F.concat_ws("", row[name]).alias(name) for name in FIELD_POSITIONS)),
+    )
+    # Only a line with quotes needs the CSV parser, which is several times slower.
+    is_quoted = F.col("line_text").contains(CSV_DIALECT["quote"])
+    fields = F.when(is_quoted, parsed).otherwise(F.array(F.struct(*plain)))
     # Behind a generator the line is split once, rather than again for every filter on a field.
-    split = lines.where(F.col("line_no") != 1).select("*", F.inline(F.array(fields)))
+    split = lines.where(F.col("line_no") != 1).select("*", F.inline(fields))
     return split.select(*lines.columns, *FIELD_POSITIONS)
 
 

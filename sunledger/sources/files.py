@@ -1,11 +1,13 @@
 """Folders of individually named files: their names, the order of their lines, and writing them."""
 
+import io
 import itertools
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ _ESCAPE_PREFIX = "escaped~"
 SPLIT_START = "_metadata.file_block_start"
 _ROW_IN_TASK = (1 << 33) - 1
 
+_BUFFER_BYTES = 1 << 20
+
 
 def stored_name(name: ColumnOrName) -> Column:
     """The name under which a file is safe to store inside a folder; most names stay as they are."""
@@ -74,10 +78,10 @@ def _stream_to_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         file_system, base = fs.LocalFileSystem(), folder.removeprefix("file:")
     else:
         file_system, base = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    pieces = (row for batch in batches for row in zip(*map(np.asarray, batch.columns)))
     for (file_name, stored), group in itertools.groupby(pieces, itemgetter(0, 1)):
         draft = f"{base}/_writing-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None) as stream:
+        with io.BufferedWriter(file_system.open_output_stream(draft), _BUFFER_BYTES) as stream:
             n_bytes = sum(stream.write(content) for _, _, content in group)
         file_system.move(draft, f"{base}/{stored}")
         yield pa.record_batch(

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +17,63 @@ class UnfinishedOutput(RuntimeError):
     """A table was asked for that no job has written to the end."""
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+class ScratchTable:
+    """Rows written to a newly named folder, which only this object can remove again."""
+
+    def __init__(self, rows: DataFrame, parent: str):
+        self._spark = rows.sparkSession
+        self.name = f"scratch-{uuid.uuid4().hex}"
+        self._path = f"{parent}/{self.name}"
+        rows.write.mode("errorifexists").parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder that was written."""
+        file_system, location = _locate(self._spark, self._path)
+        file_system.delete(location, True)
+
+
+_temporaries: ContextVar[list[ScratchTable]] = ContextVar("temporaries")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="sunledger-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sunledger-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to a new shared folder and continue from there.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and continue from there.
 
     The result is computed once and outlives any executor. Its true size is known too, so Spark
     broadcasts it in a join only if it is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    path = path or work_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = ScratchTable(rows, shared_folder(rows.sparkSession))
+    _temporaries.get([]).append(table)
+    return table.rows
+
+
+@contextmanager
+def tidy() -> Iterator[None]:
+    """Remove on leaving what :func:`materialize` wrote meanwhile. No result may still need it."""
+    made: list[ScratchTable] = []
+    token = _temporaries.set(made)
+    try:
+        yield
+    finally:
+        _temporaries.reset(token)
+        for table in made:
+            table.remove()
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -93,17 +132,3 @@ def read_note(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return content[:-1].decode() if content.endswith(b"\n") else ""
-
-
-class ScratchFolder:
-    """A newly named folder, which only the object that named it can remove."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
-        self.name = f"_scratch-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-
-    def remove(self) -> None:
-        """Delete the folder with what was written into it."""
-        file_system, location = _locate(self._spark, self.path)
-        file_system.delete(location, True)

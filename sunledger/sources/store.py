@@ -59,6 +59,7 @@ class Store:
         self._layout = layout
         self._partition_by = [*(layout.periods if time else ()), "bucket"]
         self._data = f"{path}/data"
+        self._staging = f"{path}/_staging"
         self._pending = f"{path}/_pending"
 
     @cached_property
@@ -149,9 +150,8 @@ class Store:
         if not self.exists():
             self.overwrite(rows)
         elif scope:
-            stage = folders.ScratchFolder(self.spark, self.path)
-            staged = folders.materialize(self._conform(rows), stage.path)
-            vacated = self._vacated(scope, staged) if may_vacate else []
+            stage = folders.ScratchTable(self._conform(rows), self._staging)
+            vacated = self._vacated(scope, stage.rows) if may_vacate else []
             change = {"stage": stage.name, "vacated": vacated}
             folders.write_note(self.spark, self._pending, json.dumps(change))
             self.recover()
@@ -163,7 +163,7 @@ class Store:
         if not note:
             return
         change = json.loads(note)
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{change['stage']}")
+        staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{change['stage']}")
         self.put_partitions(staged)
         nothing = staged.drop(*self._partition_by).limit(0)
         for partition in change["vacated"]:

@@ -57,6 +57,19 @@ def test_the_colour_scale_interpolates_between_positive_cells(spark, cells, uppe
     assert (scale.p98, scale.has_missing) == (pytest.approx(upper_end), True)
 
 
+def test_seasons_can_be_defined_freely(spark):
+    readings = series({"2023-01-01": 1.0, "2023-04-01": 3.0, "2023-07-01": 9.0})
+    day = profiles.typical_day(readings, {"heating": (1, 2, 3, 4), "holidays": (8,)})
+    assert tuples(day, "slot", "heating", "holidays")[0] == (0, 8.0, 0.0)
+
+
+def test_a_dense_heatmap_has_empty_cells_for_unobserved_days(spark):
+    cells = profiles.heatmap(series({"2023-01-01": 1.0, "2023-01-03": 2.0}), TODAY, dense_days=True)
+    assert cells.count() == 3 * 24
+    midnights = tuples(cells.where("hour = 0"), "day_of_year", "mean_kwh")
+    assert midnights == [(1, 1.0), (2, None), (3, 2.0)]
+
+
 def test_the_heatmap_matrix_has_a_column_for_every_day(spark):
     cells = profiles.heatmap(series({"2020-12-31 05:00": 1.0, "2020-12-31 05:30": 2.0}), TODAY)
     matrix = profiles.heatmap_matrix(cells)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import cleaning, completeness
 from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
+from sunledger.session import concurrently
 from sunledger.sources import folders
 from sunledger.sources.outputs import Outputs
 from sunledger.sources.store import BUCKETS_SETTING, Store, readings_store
@@ -25,7 +26,7 @@ def test_replacing_a_series_leaves_none_of_its_rows_on_disk(spark, store, tmp_pa
     store.replace(frame(*ROOF), series({"2022-01-01": 4.0}))
     on_disk = spark.read.parquet(str(tmp_path / "data"))
     assert tuples(on_disk, "site_id", "kwh") == [("barn", 3.0), ("roof", 4.0)]
-    assert not list(tmp_path.glob("_scratch*"))
+    assert not list(tmp_path.glob("_staging/*"))
 
 
 def test_stamps_with_a_zone_are_refused(store):
@@ -121,6 +122,16 @@ def test_a_torn_note_reads_as_empty(spark, tmp_path):
     assert notes == ["", "128", ""]
 
 
+def test_tidying_removes_only_what_was_materialized_meanwhile(spark):
+    shared = Path(folders.shared_folder(spark))
+    earlier = folders.materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with folders.tidy():
+        concurrently(spark, lambda: folders.materialize(earlier))
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+
+
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = (Path(folders.work_folder(spark, "step")) for _ in range(2))
     assert first != second
