@@ -12,9 +12,6 @@ from sunledger.operators.cleaning import of_kind
 from sunledger.operators.energy import daily_totals, full_days
 from sunledger.sources.folders import materialize
 
-# An outage that more series than this share is widespread, such as a failure of the grid.
-WIDESPREAD_SERIES = 50
-
 MIN_SHARED_DAYS = 7
 CORRELATION_DECIMALS = 6
 SERIES_PER_TILE = 256
@@ -31,50 +28,39 @@ def _best(rows: DataFrame, keys: list[str], order: list, top: int) -> DataFrame:
     return rows.withColumn("match_rank", rank).where(F.col("match_rank") <= top)
 
 
-def match_by_outages(
-    orphan_outages: DataFrame,
-    series_outages: DataFrame,
-    top: int = 3,
-    widespread: int = WIDESPREAD_SERIES,
-) -> DataFrame:
+def match_by_outages(orphans: DataFrame, candidates: DataFrame, top: int = 3) -> DataFrame:
     """For each orphan ``file_name``, the series whose set of outage dates is most like its own.
 
-    A series that shares a local outage with an orphan is scored directly. Among series with the
-    same widespread outages, those with the fewest outages overall score at least as well as the
-    rest against any orphan, so only these need to be paired through widespread outages.
+    Both arguments hold outages. A failure of the whole grid must not pair every orphan with every
+    series, so each series lists its outages from the most to the least widespread, and is found
+    through the last one that it shares with an orphan. Of the series whose lists agree up to that
+    outage, those with the fewest outages in all score at least as well as the rest, so only these
+    are paired through it.
     """
     gap = F.struct(clock.day_of("gap_start").alias("start"), clock.day_of("gap_end").alias("end"))
-    orphan_gaps = orphan_outages.select("file_name", gap.alias("gap"))
-    series_gaps = series_outages.select(*SERIES, gap.alias("gap"))
-    reach = (
-        series_gaps.groupBy("gap")
-        .agg((F.count("*") > widespread).alias("is_widespread"))
-        .join(orphan_gaps.select("gap").distinct(), "gap")
-    )
+    orphan_gaps = orphans.select("file_name", gap.alias("gap"))
+    series_gaps = candidates.select(*SERIES, gap.alias("gap"))
+    reach = series_gaps.groupBy("gap").count().join(orphan_gaps.select("gap").distinct(), "gap")
 
-    # An outage lasts two days, so these sets hold at most 183 entries per year.
+    # An outage lasts two days, so a list gains at most 183 entries per year.
+    shareable = F.collect_list(F.when(F.col("count").isNotNull(), F.struct("count", "gap")))
     series = materialize(
         series_gaps.join(reach, "gap", "left")
         .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n_gaps"),
-            F.collect_list(F.when(~F.col("is_widespread"), F.col("gap"))).alias("local"),
-            F.sort_array(F.collect_list(F.when(F.col("is_widespread"), F.col("gap")))).alias("wide"),
-        )
+        .agg(F.count("*").alias("n_gaps"), F.sort_array(shareable, asc=False)["gap"].alias("gaps"))
     )
-    leaders = _best(series, ["wide"], ["n_gaps", *SERIES], top)
-    offers = series.select(*SERIES, F.explode("local").alias("gap")).unionByName(
-        leaders.select(*SERIES, F.explode("wide").alias("gap"))
+    steps = series.select("*", F.posexplode("gaps").alias("index", "gap")).select(
+        *SERIES, "n_gaps", "gap", F.slice("gaps", 1, F.col("index") + 1).alias("so_far")
     )
+    offers = _best(steps, ["so_far"], ["n_gaps", *SERIES], top)
     shortlist = orphan_gaps.join(offers, "gap").select("file_name", *SERIES).distinct()
 
-    orphans = orphan_gaps.groupBy("file_name").agg(F.collect_list("gap").alias("own"))
-    n_shared = F.array_size(F.array_intersect("own", F.concat("local", "wide"))).cast("bigint")
+    own = orphan_gaps.groupBy("file_name").agg(F.collect_list("gap").alias("own"))
     n_either = F.array_size("own") + F.col("n_gaps") - F.col("n_shared")
     scored = (
         shortlist.join(series, SERIES)
-        .join(orphans, "file_name")
-        .withColumn("n_shared", n_shared)
+        .join(own, "file_name")
+        .withColumn("n_shared", F.array_size(F.array_intersect("own", "gaps")).cast("bigint"))
         .withColumn("similarity", F.col("n_shared") / n_either)
     )
     ranked = _best(scored, ["file_name"], [F.desc("similarity"), *SERIES], top)

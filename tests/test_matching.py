@@ -34,7 +34,7 @@ def test_outage_matches_stay_exact_when_outages_are_widespread(spark):
     for name, own in orphans.items():
         scores = sorted((-len(own & its) / len(own | its), s) for s, its in fleet.items() if own & its)
         expected += [(name, rank, s, -score) for rank, (score, s) in enumerate(scores[:3], start=1)]
-    matches = matching.match_by_outages(table("file_name", orphans), table("site_id", fleet), widespread=7)
+    matches = matching.match_by_outages(table("file_name", orphans), table("site_id", fleet))
     assert tuples(matches, "file_name", "match_rank", "site_id", "similarity") == expected
 
 
