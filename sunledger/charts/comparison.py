@@ -49,7 +49,8 @@ def _sides(plants: DataFrame) -> DataFrame:
         F.lit(m.ENERGY),
     )
     side = "struct<panel: int, source: string, source_id: string, title: string, hue: string>"
-    return plants.select("site_id", "n_missing", F.inline(F.array(sunshine.cast(side), production.cast(side))))
+    sides = F.array(sunshine.cast(side), production.cast(side))
+    return plants.select("site_id", "n_missing", F.inline(sides))
 
 
 def _time_series(months: DataFrame) -> m.Drawing:
@@ -68,9 +69,8 @@ def _time_series(months: DataFrame) -> m.Drawing:
     )
     tip = F.format_string("%d-%02d: %.3f", "year", "month", "amount")
     across = (start + 0.015, start + 0.07)
-    return m.Drawing(
-        [panels], [m.marks(months, "bar", across, (0, F.col("amount")), colour=F.col("hue"), text=tip)]
-    )
+    bars = m.marks(months, "bar", across, (0, F.col("amount")), colour=F.col("hue"), text=tip)
+    return m.Drawing([panels], [bars])
 
 
 def _profile(means: DataFrame) -> m.Drawing:
@@ -78,7 +78,8 @@ def _profile(means: DataFrame) -> m.Drawing:
     title = F.format_string("%s, mean of the years", "title")
     panels = m.panels(means.where(month == 1), title, height=PANEL_HEIGHT, x_axis=m.month_axis())
     tip = F.format_string("%.3f", mean)
-    bars = m.marks(means, "bar", (month - 0.17, month + 0.17), (0, mean), colour=F.col("hue"), text=tip)
+    across = (month - 0.17, month + 0.17)
+    bars = m.marks(means, "bar", across, (0, mean), colour=F.col("hue"), text=tip)
     return m.Drawing([panels], [bars])
 
 
@@ -95,18 +96,21 @@ def _overlay(months: DataFrame) -> m.Drawing:
 
 
 def _scatter(plants: DataFrame, tables: Outputs) -> m.Drawing:
-    pairs = plants.select("site_id", "chart_name", "panel").join(tables.read("irradiance_pairs"), "site_id")
+    charts = plants.select("site_id", "chart_name", "panel")
+    pairs = charts.join(tables.read("irradiance_pairs"), "site_id")
     pairs = m.with_year_colour(pairs.withColumn("year", F.year("month_start")))
     fit = F.when(F.col("r2").isNull(), "No fit").otherwise(F.format_string("R² = %.3f", "r2"))
+    counts = F.format_string("%d months paired, %d without readings.", "n_pairs", "n_excluded")
     panels = m.panels(
         plants.join(pairs.groupBy("chart_name").agg(m.year_legend()), "chart_name", "left"),
         F.format_string("%s: monthly MWh against sunshine in kWh/m²", "plant"),
         height=360,
         legend=F.col("legend"),
-        note=F.format_string("%s; %d months paired, %d without readings.", fit, "n_pairs", "n_excluded"),
+        note=F.concat_ws("; ", fit, counts),
     )
     ends = (F.col("min_kwh_m2"), F.col("max_kwh_m2"))
-    line = m.marks(plants, "line", ends, tuple(F.col("intercept") + F.col("slope") * x for x in ends))
+    fitted = tuple(F.col("intercept") + F.col("slope") * x for x in ends)
+    line = m.marks(plants, "line", ends, fitted)
     point = (F.col("kwh_m2"),), (F.col("mwh"),)
     tip = clock.month_label("month_start")
     dots = m.marks(pairs, "dot", *point, colour=F.col("colour"), text=tip, layer=2)

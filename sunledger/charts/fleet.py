@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.charts import marks as m
 from sunledger.charts.svg import HATCHED, draw
 from sunledger.conventions import INJECTION, PRODUCTION, SEASONS, SERIES, SLOTS_PER_HOUR
-from sunledger.functions import clock
+from sunledger.functions import clock, look_up
 from sunledger.functions.numbers import sum_of_mwh
 from sunledger.operators.catalog import DISPLAY_ORDER
 from sunledger.sources.outputs import Outputs
@@ -21,7 +21,7 @@ HALF_BAR = 0.2
 def draw_fleet(tables: Outputs, sites: DataFrame, folder: str, today: date) -> DataFrame:
     """Draw every chart of ``chart_list``, and return that list with ``file_name, n_bytes``."""
     listed = tables.read("chart_list")
-    kind = F.coalesce(*(F.when(F.col("kind") == k, label) for k, label in KIND_LABELS.items()))
+    kind = look_up(KIND_LABELS, "kind")
     charts = listed.join(sites.select("site_id", "site_name"), "site_id", "left").withColumns(
         {"panel": F.lit(0), "subject": F.concat_ws(": ", m.site_label(), kind)}
     )
@@ -70,7 +70,8 @@ def _timeline(timeline: DataFrame, today: date) -> m.Drawing:
     )
     start = m.in_years(F.col("start_date"))
     bars = m.marks(plants, "bar", (start, now), (row + 0.1, row + 0.4), colour=m.ENERGY)
-    return m.Drawing([panel], [bars, m.marks(plants, "caption", (now,), (row + 0.4,), text=caption)])
+    captions = m.marks(plants, "caption", (now,), (row + 0.4,), text=caption)
+    return m.Drawing([panel], [bars, captions])
 
 
 def _hues(overview: DataFrame) -> DataFrame:
@@ -84,11 +85,11 @@ def _hues(overview: DataFrame) -> DataFrame:
 def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date) -> m.Drawing:
     """Stacked bars. The largest sites have a colour of their own, and all others share grey."""
     overview = tables.read("annual_overview").join(sites, "site_id")
-    colour = F.coalesce(F.get(F.lit(list(m.CATEGORIES)), "hue"), F.lit(m.MUTED))
+    colour = F.coalesce(F.get(F.lit(m.CATEGORIES), "hue"), F.lit(m.MUTED))
     shares = _into(overview, "annual_overview", ["kind"]).join(_hues(overview), "site_id", "left")
     label = F.when(F.col("hue").isNull(), "Other sites").otherwise(m.site_label())
-    keys = F.struct(F.col("hue").isNull(), "hue", m.key(label, colour).alias("key"))
-    legends = shares.groupBy("chart_name").agg(F.sort_array(F.collect_set(keys))["key"].alias("keys"))
+    keys = F.collect_set(F.struct(F.col("hue").isNull(), "hue", m.key(label, colour).alias("key")))
+    legends = shares.groupBy("chart_name").agg(F.sort_array(keys)["key"].alias("keys"))
     stacks = m.panels(
         charts.join(legends, "chart_name"),
         F.format_string("Annual %s by site (MWh)", "subject"),
@@ -108,6 +109,7 @@ def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date
     marks = [
         m.marks(shares, "bar", across, upward, colour=colour, text=tip, opacity=pale),
         m.marks(shares.where("has_gap"), "bar", across, upward, colour=HATCHED, text=tip, layer=2),
+        # Bars without height give empty years their room, so that both panels line up.
         m.marks(totals, "bar", across, (0,)),
         m.marks(totals, "label", (year,), (total,), text=total_text, layer=3),
     ]
@@ -124,7 +126,8 @@ def _sunshine(tables: Outputs, totals: DataFrame) -> m.Drawing:
     text = F.when(sun.isNull(), "unknown").otherwise(F.format_string("%.0f", sun))
     panel = m.panels(known, "Annual sunshine, mean of the locations (kWh/m²)", height=150)
     bars = m.marks(years, "bar", (year - HALF_BAR, year + HALF_BAR), (0, height), colour=m.SUNSHINE)
-    return m.Drawing([panel], [bars, m.marks(years, "label", (year,), (height,), text=text, layer=2)])
+    labels = m.marks(years, "label", (year,), (height,), text=text, layer=2)
+    return m.Drawing([panel], [bars, labels])
 
 
 def _monthly(months: DataFrame, charts: DataFrame) -> m.Drawing:

@@ -12,11 +12,11 @@ from sunledger.functions.numbers import clamp
 from sunledger.functions.text import strip
 
 # Colours: for distinct things, in this order; for amounts, from little to much; and for the rest.
-CATEGORIES = ("#2a78d6", "#eb6834", "#1baf7a", "#eda100", "#e87ba4", "#008300", "#4a3aa7", "#e34948")
+CATEGORIES = "#2a78d6 #eb6834 #1baf7a #eda100 #e87ba4 #008300 #4a3aa7 #e34948".split()
 RAMP = (
-    *("#cde2fb", "#b7d3f6", "#9ec5f4", "#86b6ef", "#6da7ec", "#5598e7", "#3987e5"),
-    *("#2a78d6", "#256abf", "#1c5cab", "#184f95", "#104281", "#0d366b"),
-)
+    "#cde2fb #b7d3f6 #9ec5f4 #86b6ef #6da7ec #5598e7 #3987e5 "
+    "#2a78d6 #256abf #1c5cab #184f95 #104281 #0d366b"
+).split()
 ENERGY, SUNSHINE = CATEGORIES[:2]
 MUTED = "#b5b4ad"
 INK = "#52514e"
@@ -49,7 +49,7 @@ def in_years(day: Column) -> Column:
 def shade(share: Column) -> Column:
     """The colour of the ramp for a share from 0 to 1."""
     step = F.floor(clamp(share, 0.0, 1.0) * (len(RAMP) - 1) + 0.5)
-    return F.get(F.lit(list(RAMP)), step.cast("int"))
+    return F.get(F.lit(RAMP), step.cast("int"))
 
 
 def axis(low: Value, high: Value, ticks: dict[float, str]) -> Column:
@@ -149,10 +149,11 @@ def year_legend() -> Column:
 
 
 def lines(rows: DataFrame, x: str, y: str, by: str, x_unit: float = 1.0) -> DataFrame:
-    """One line in its ``colour`` per value of ``by``, broken wherever a whole ``x`` has no ``y``."""
+    """One line in its ``colour`` per value of ``by``, broken where a whole ``x`` has no ``y``."""
     next_point = Window.partitionBy("chart_name", "panel", by).orderBy(x).rangeBetween(1, 1)
     across = (F.col(x) * x_unit, (F.col(x) + 1) * x_unit)
-    return marks(rows, "line", across, (F.col(y), F.max(y).over(next_point)), colour=F.col("colour"))
+    upward = (F.col(y), F.max(y).over(next_point))
+    return marks(rows, "line", across, upward, colour=F.col("colour"))
 
 
 def year_lines(rows: DataFrame, value: str) -> list[DataFrame]:

@@ -102,8 +102,8 @@ def _y(value: Column) -> Column:
 def _element(name: str, body: Column | None = None, **attributes: Value) -> Column:
     """One line of markup. Attributes whose value is null are left out."""
     pairs = [
-        F.concat(F.lit(f' {attribute.replace("_", "-")}="'), F.lit(value).cast("string"), F.lit('"'))
-        for attribute, value in attributes.items()
+        F.concat(F.lit(f' {key.replace("_", "-")}="'), F.lit(value).cast("string"), F.lit('"'))
+        for key, value in attributes.items()
     ]
     with_body = F.concat(F.lit(">"), F.lit(body), F.lit(f"</{name}>\n"))
     return F.concat_ws("", F.lit(f"<{name}"), *pairs, F.coalesce(with_body, F.lit("/>\n")))
@@ -112,7 +112,7 @@ def _element(name: str, body: Column | None = None, **attributes: Value) -> Colu
 def _escaped(text: Column) -> Column:
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.regexp_replace(text, r"[\p{Cntrl}￾￿]", " ")
+    return F.regexp_replace(text, r"[\p{Cntrl}\x{FFFE}\x{FFFF}]", " ")
 
 
 def _text(text: Column, x: Value, y: Value, **attributes: Value) -> Column:
@@ -159,9 +159,10 @@ def _mark() -> Column:
     }
     anchor = F.when(shape == "caption", "end").otherwise("middle")
     line = _element("line", x1=x0, y1=y0, x2=x1, y2=y1, stroke=colour, stroke_width=2)
+    dot = _element("circle", tip, cx=x0, cy=y0, r=4, fill=colour, stroke=_SURFACE)
     return (
         F.when(shape == "bar", _element("rect", tip, **box, fill=colour, opacity=F.col("opacity")))
         .when(shape == "line", line)
-        .when(shape == "dot", _element("circle", tip, cx=x0, cy=y0, r=4, fill=colour, stroke=_SURFACE))
+        .when(shape == "dot", dot)
         .otherwise(_text(text, x0, _pixels(y0 - 5), text_anchor=anchor))
     )

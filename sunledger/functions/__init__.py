@@ -1,5 +1,7 @@
 """Column expressions, all built from Spark's own functions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def look_up(table: Mapping, key: ColumnOrName) -> Column:
+    """The value that a small constant table has for the key; null if it has none."""
+    return F.coalesce(*(F.when(column(key) == known, value) for known, value in table.items()))

@@ -125,8 +125,9 @@ def _scored(hours: DataFrame) -> DataFrame:
     # Days with unknown weather deviate more, and are measured against one another.
     alike = Window.partitionBy("site_id", "is_informed")
     deviation = ratio("deviation_kwh", F.greatest("normal_kwh", "expected_kwh"))
+    usual_deviation = F.median(deviation).over(alike) + NOISE_FLOOR
     # A plant that never produced has no normal curve, which is notable in itself.
-    score = F.coalesce(deviation / (F.median(deviation).over(alike) + NOISE_FLOOR), F.lit(NOTABLE_SCORE))
+    score = F.coalesce(deviation / usual_deviation, F.lit(NOTABLE_SCORE))
     net_share = ratio(F.col("actual_kwh") - F.col("expected_kwh"), "deviation_kwh")
     finding = (
         F.when(F.col("score") < NOTABLE_SCORE, "normal")

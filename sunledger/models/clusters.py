@@ -58,7 +58,7 @@ def profile_clusters(readings: DataFrame, k: int = CLUSTERS, seed: int = 7) -> C
             F.array(*(F.avg(F.col("shape")[hour]) for hour in range(24))).alias("mean_shape"),
         )
         means = {row.cluster: row.mean_shape for row in clusters.collect()}
-        by_cluster = literal_matrix([means.get(number, centre) for number, centre in enumerate(centres)])
+        by_cluster = literal_matrix([means.get(cluster) for cluster in range(len(centres))])
         days = days.withColumn("distance", _distance(by_cluster[F.col("cluster")]))
         misfit = _worst_fit(days) if len(means) < k else None
         if misfit is None:
@@ -72,8 +72,10 @@ def _distance(centre: Column) -> Column:
 
 
 def _nearest(centres: list[Shape]) -> Column:
-    ranked = F.transform(literal_matrix(centres), lambda centre, i: F.struct(_distance(centre), i.alias("i")))
-    return F.array_min(ranked)["i"]
+    def candidate(centre: Column, cluster: Column) -> Column:
+        return F.struct(_distance(centre), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(literal_matrix(centres), candidate))["cluster"]
 
 
 def _worst_fit(days: DataFrame) -> Shape | None:

@@ -32,7 +32,8 @@ def cross_fitted_score(
     """
     terms = ["1", *features, "label"]
     products = ", ".join(f"sum(weight * {a} * {b})" for a in terms for b in terms)
-    by_fold = rows.where(F.col("label").isNotNull()).groupBy("fold").agg(F.expr(f"array({products})"))
+    labelled = rows.where(F.col("label").isNotNull())
+    by_fold = labelled.groupBy("fold").agg(F.expr(f"array({products})"))
     sums = np.zeros((FOLDS, len(terms), len(terms)))
     for fold, values in by_fold.collect():
         sums[fold].flat = values

@@ -30,7 +30,7 @@ def day_ahead_forecast(readings: DataFrame) -> DataFrame:
     return (
         full_days(day_curves(readings, F.avg("kwh") * SLOTS_PER_HOUR))
         .withColumn("day_kwh", array_sum("curve"))
-        .select(*SERIES, "reading_date", "day_kwh", F.posexplode("curve").alias("hour", "actual_kw"))
+        .select("*", F.posexplode("curve").alias("hour", "actual_kw"))
         .fillna(0.0, ["actual_kw"])
         .withColumns(
             {

@@ -28,16 +28,16 @@ def _building_days(
     """The well-measured injection days of the installations with one building and a known size."""
     site_ids = F.get("buildings", 0)["site_ids"]
     kwp = F.col("brief.kwp")
-    single = installations.where((F.array_size("buildings") == 1) & is_finite(kwp) & (kwp > 0)).select(
+    is_single = (F.array_size("buildings") == 1) & is_finite(kwp) & (kwp > 0)
+    single = installations.where(is_single).select(
         "installation_id",
         kwp,
         site_ids[INJECTION].alias("site_id"),
         site_ids[PRODUCTION].alias("production_site"),
     )
     days = materialize(full_days(daily_totals(readings)))
-    injection, production = (
-        of_kind(days, kind).select("site_id", "reading_date", "kwh") for kind in (INJECTION, PRODUCTION)
-    )
+    injection = of_kind(days, INJECTION).select("site_id", "reading_date", "kwh")
+    production = of_kind(days, PRODUCTION).select("site_id", "reading_date", "kwh")
     return (
         with_location(single, sites)
         .join(injection.withColumnRenamed("kwh", "injection_kwh"), "site_id")
@@ -56,7 +56,7 @@ def _with_features(days: DataFrame) -> DataFrame:
     lowest, highest = (sun * limit for limit in PLAUSIBLE_YIELD)
     surplus = clamp(ratio("injection_kwh", "kwp"), 0.0, highest)
     output = ratio("measured_kwh", "kwp")
-    is_plausible = output.between(lowest, highest) & (F.col("measured_kwh") >= F.col("injection_kwh"))
+    is_plausible = output.between(lowest, highest) & (output >= surplus)
     own = Window.partitionBy("installation_id")
     surplus_per_sun = ratio(F.sum(surplus).over(own), F.sum(sun).over(own))
     return days.withColumns(

@@ -71,8 +71,8 @@ def _discriminant(products: np.ndarray) -> np.ndarray | None:
         return None
     production = products[1:-1, -1] / share
     injection = (products[1:-1, 0] - products[1:-1, -1]) / (1 - share)
-    between = share * np.outer(production, production) + (1 - share) * np.outer(injection, injection)
-    within = products[1:-1, 1:-1] - between + MIN_VARIANCE * np.eye(len(FEATURES))
+    means = share * np.outer(production, production) + (1 - share) * np.outer(injection, injection)
+    within = products[1:-1, 1:-1] - means + MIN_VARIANCE * np.eye(len(FEATURES))
     weights = np.linalg.solve(within, production - injection)
     intercept = math.log(share / (1 - share)) - weights @ (production + injection) / 2
     return np.r_[intercept, weights]

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES, SLOTS_PER_HOUR
-from sunledger.functions import clock
+from sunledger.functions import clock, look_up
 from sunledger.functions.numbers import ratio, whole_quotient
 from sunledger.operators.catalog import catalogued_series, named_series
 from sunledger.operators.ordering import order_statistic
+from sunledger.operators.packing import per_stamp
 from sunledger.sources.folders import materialize
 
 # Clocks change in this hour of the last Sunday of these months.
@@ -27,12 +28,8 @@ _STAMP = [*SERIES, "ts"]
 
 def reading_conflicts(rows: DataFrame) -> DataFrame:
     """Among valid deliveries, the stamps that came with differing values."""
-    conflicts = materialize(
-        rows.groupBy(*_STAMP)
-        .agg((F.min("kwh") < F.max("kwh")).alias("differs"))
-        .where("differs")
-        .select(*_STAMP)
-    )
+    extremes = per_stamp(rows, SERIES, lowest="min(kwh)", highest="max(kwh)")
+    conflicts = materialize(extremes.where(F.col("lowest") < F.col("highest")).select(*_STAMP))
     return (
         rows.join(conflicts, _STAMP, "left_semi")
         .select(*_STAMP, "reading_id", "kwh")
@@ -62,7 +59,6 @@ def clock_change_audit(rows: DataFrame) -> DataFrame:
     in_hour = F.hour("ts") == CLOCK_CHANGE_HOUR
     is_kept = in_hour & (F.col("pass_no") == 1)
     is_second_pass = in_hour & (F.col("received_at") == F.col("first_received_at"))
-    season = F.coalesce(*(F.when(F.month(day) == month, name) for month, name in CLOCK_CHANGES.items()))
     return (
         rows.withColumn("change_date", clock.day_of("ts"))
         .where(is_change_day)
@@ -72,7 +68,7 @@ def clock_change_audit(rows: DataFrame) -> DataFrame:
         .withColumn("first_received_at", F.lag("received_at").over(arrival))
         .groupBy(*SERIES, "change_date")
         .agg(
-            season.alias("clock_change"),
+            look_up(CLOCK_CHANGES, F.month(day)).alias("clock_change"),
             F.count_if(is_kept).alias("n_kept"),
             F.sum(F.when(is_kept, F.col("kwh")).otherwise(0.0)).alias("kept_kwh"),
             F.count_if(is_second_pass).alias("n_second_pass"),
@@ -156,10 +152,10 @@ def sunny_zero_days(site_days: DataFrame) -> DataFrame:
     """The sunny days on which a reporting plant produced nothing, valued at its usual yield."""
     is_alive = F.col("max_kwh") > 0
     plant = Window.partitionBy("site_id")
-    usual_yield = ratio(*(F.sum(F.when(is_alive, F.col(name))).over(plant) for name in ("kwh", "sun")))
+    kwh, sun = (F.sum(F.when(is_alive, F.col(name))).over(plant) for name in ("kwh", "sun"))
     return (
         site_days.where(F.col("sun") >= SUNNY_KWH_M2)
-        .withColumn("lost_kwh", F.col("sun") * usual_yield)
+        .withColumn("lost_kwh", F.col("sun") * ratio(kwh, sun))
         .where(~is_alive)
         .select("site_id", "reading_date", F.col("sun").alias("kwh_m2"), "lost_kwh")
     )

@@ -1,11 +1,15 @@
 """From deliveries to readings: one valid value per series and stamp."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.conventions import COMPARISON_YEARS, SERIES
 from sunledger.functions import clock
 from sunledger.functions.numbers import is_finite
+from sunledger.operators.packing import per_stamp
 
 CALENDAR_COLUMNS = "year int, month int, day_of_year int, hour int, slot int, season string"
 
@@ -25,13 +29,8 @@ def invalid(deliveries: DataFrame) -> DataFrame:
 
 
 def keep_first(rows: DataFrame) -> DataFrame:
-    """Per series and stamp, the ``kwh`` and ``reading_id`` of the row that arrived first.
-
-    As an aggregate this folds copies before the shuffle, however often a stamp was sent.
-    """
-    return rows.groupBy(*SERIES, "ts").agg(
-        F.min_by("kwh", "reading_id").alias("kwh"), F.min("reading_id").alias("reading_id")
-    )
+    """Per series and stamp, the ``kwh`` and ``reading_id`` of the valid row that arrived first."""
+    return per_stamp(rows, SERIES, kwh="min_by(kwh, reading_id)", reading_id="min(reading_id)")
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:
@@ -70,6 +69,12 @@ def of_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.join(sites.select("site_id"), "site_id", "left_semi")
 
 
+def split_at(rows: DataFrame, value: Column, cuts: Sequence) -> list[DataFrame]:
+    """The rows in consecutive parts by a non-null value. Each ascending cut starts a new part."""
+    reached = [F.lit(True), *(value >= cut for cut in cuts), F.lit(False)]
+    return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
+
+
 def year_range(readings: DataFrame, years: tuple[int, int] = COMPARISON_YEARS) -> DataFrame:
     """The readings from the first year to the last, both included.
 

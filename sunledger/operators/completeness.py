@@ -101,15 +101,16 @@ def gap_runs(blocks: DataFrame, min_slots: int = 1, keys: list[str] = SERIES) ->
         (F.col("first_ts") + clock.slots(F.col("expected"))).alias("grid_end"),
     )
     in_order = Window.partitionBy(*keys, "phase").orderBy("block_start")
+    resumes = F.coalesce(F.lead(_stamp_at(_lowest_bit())).over(in_order), "grid_end")
     on_grid = (
         blocks.withColumn("phase", clock.slot_phase("block_start"))
         .join(grids, [*keys, "phase"])
-        .withColumn("resumes", F.coalesce(F.lead(_stamp_at(_lowest_bit())).over(in_order), "grid_end"))
+        .withColumn("resumes", resumes)
     )
 
     # Most blocks cannot hold a long enough gap, and only their last reading can open one.
     holes = _highest_bit() - _lowest_bit() + 1 - F.bit_count("mask")
-    set_bits = F.filter(F.sequence(F.lit(0), _highest_bit()), lambda bit: F.getbit("mask", bit) == 1)
+    set_bits = F.filter(F.sequence(F.lit(0), _highest_bit()), lambda i: F.getbit("mask", i) == 1)
     openers = F.when(holes >= min_slots, set_bits).otherwise(F.array(_highest_bit()))
     next_reading = F.coalesce(_stamp_at(F.get("openers", F.col("index") + 1)), "resumes")
     return (

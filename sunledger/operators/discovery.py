@@ -67,7 +67,8 @@ def unused_files(sites: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("picked").isNull(), "unknown_id")
         .when(~F.col("picked"), "shadowed")
     )
-    return files.join(known, "file_name", "left").select("file_name", reason.alias("reason")).dropna()
+    judged = files.join(known, "file_name", "left").select("file_name", reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def ingest_report(sources: DataFrame, readings: DataFrame) -> DataFrame:

@@ -28,14 +28,14 @@ def full_days(days: DataFrame) -> DataFrame:
 
 def daily_energy(readings: DataFrame) -> DataFrame:
     """Each day's energy and peak power, with the energy of its month so far."""
-    month_so_far = Window.partitionBy(*SERIES, clock.month_of("reading_date")).orderBy("reading_date")
+    month = Window.partitionBy(*SERIES, clock.month_of("reading_date"))
     return daily_totals(readings).select(
         *SERIES,
         "reading_date",
         "n_readings",
         "kwh",
         (F.col("max_kwh") * SLOTS_PER_HOUR).alias("peak_kw"),
-        F.sum("kwh").over(month_so_far).alias("month_to_date_kwh"),
+        F.sum("kwh").over(month.orderBy("reading_date")).alias("month_to_date_kwh"),
     )
 
 
@@ -97,11 +97,12 @@ def year_to_date_energy(readings: DataFrame, today: date) -> DataFrame:
     years = readings.groupBy(*SERIES, F.year("ts").alias("year")).agg(
         F.count(kwh).alias("n_readings"), sum_as_mwh(kwh).alias("mwh")
     )
+    change = F.col("mwh") - F.col("previous_mwh")
     return (
         fill_years(years, SERIES)
         .fillna(0, ["n_readings"])
         .withColumn("previous_mwh", F.lag("mwh").over(Window.partitionBy(*SERIES).orderBy("year")))
-        .withColumn("change_pct", ratio(100 * (F.col("mwh") - F.col("previous_mwh")), "previous_mwh"))
+        .withColumn("change_pct", ratio(100 * change, "previous_mwh"))
     )
 
 

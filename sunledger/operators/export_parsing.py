@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import clock
 from sunledger.functions.text import decimal_number, strip
+from sunledger.operators.packing import per_stamp
 from sunledger.sources.folders import materialize
 
 # The shapes of the start date (dd.mm.yyyy) and of the start time (h:m:s) in an export.
@@ -46,18 +47,14 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
 def file_readings(rows: DataFrame) -> DataFrame:
     """One reading per file and stamp, from the first usable line: ``file_name, ts, kwh``."""
-    return typed_rows(rows).groupBy("file_name", "ts").agg(F.min_by("kwh", "line_no").alias("kwh"))
+    return per_stamp(typed_rows(rows), ["file_name"], kwh="min_by(kwh, line_no)")
 
 
 def rejected_lines(rows: DataFrame) -> DataFrame:
     """Every row that gives no reading, with its ``line_text`` and the first reason that applies."""
+    stamps = per_stamp(typed_rows(rows), ["file_name"], first_line="min(line_no)", n="count(*)")
     # Repeated stamps are rare, so their list is normally small enough to spare the text a shuffle.
-    repeated = materialize(
-        typed_rows(rows)
-        .groupBy("file_name", "ts")
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("n_lines"))
-        .where(F.col("n_lines") > 1)
-    )
+    repeated = materialize(stamps.where(F.col("n") > 1))
     reason = (
         F.when(~F.coalesce(_is_dated(), F.lit(False)), "no_date")
         .when(F.col("ts").isNull(), "bad_timestamp")

@@ -8,6 +8,7 @@ from sunledger.functions import clock
 from sunledger.functions.numbers import ratio, steady_sum, sum_as_mwh
 from sunledger.operators.catalog import buildings, named_series
 from sunledger.operators.cleaning import of_kind
+from sunledger.operators.packing import pack
 from sunledger.sources.folders import materialize
 
 BUILDING = ["installation_id", "building_no"]
@@ -51,17 +52,20 @@ def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = Fals
     Only the stamps that both of a building's meters report are counted.
     """
     period, period_of = ("reading_date", clock.day_of) if daily else ("month_start", clock.month_of)
-    readings = readings.select(*SERIES, "ts", "kwh")
+    packs = pack(readings, SERIES, kwh="max(kwh)")
     # Readings compress so well that Spark would take millions of them for a broadcast's worth.
-    others = readings.toDF("other_site", "other_kind", "ts", "other_kwh").hint("merge")
+    others = packs.toDF("other_site", "other_kind", "pack_start", "other_kwh").hint("merge")
     injection, production = (
         F.when(F.col("kind") == kind, F.col("kwh")).otherwise(F.col("other_kwh"))
         for kind in (INJECTION, PRODUCTION)
     )
     totals = (
-        readings.join(materialize(_oriented_pairs(metered)), SERIES)
-        .join(others, ["other_site", "other_kind", "ts"])
-        .groupBy(*_PAIR, period_of("ts").alias(period))
+        packs.join(materialize(_oriented_pairs(metered)), SERIES)
+        .join(others, ["other_site", "other_kind", "pack_start"])
+        .withColumn(period, period_of("pack_start"))
+        .select(*_PAIR, period, "kind", F.inline(F.arrays_zip("kwh", "other_kwh")))
+        .where(F.col("kwh").isNotNull() & F.col("other_kwh").isNotNull())
+        .groupBy(*_PAIR, period)
         .agg(
             F.count("*").alias("n_stamps"),
             steady_sum(production).alias("production_kwh"),

@@ -81,7 +81,7 @@ def scan_samples(lines: DataFrame, formats: DataFrame) -> DataFrame:
 def with_energy(scanned: DataFrame) -> DataFrame:
     """Raise negative values to 0 and add the hour's energy, ``kwh_m2``. Null stays null."""
     clipped = F.when(F.col("irr_wm2") <= 0, 0.0).otherwise(F.col("irr_wm2"))
-    return scanned.withColumn("irr_wm2", clipped).withColumn("kwh_m2", F.col("irr_wm2") / WH_PER_KWH)
+    return scanned.withColumns({"irr_wm2": clipped, "kwh_m2": clipped / WH_PER_KWH})
 
 
 def hourly_samples(lines: DataFrame) -> DataFrame:

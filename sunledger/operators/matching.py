@@ -1,4 +1,4 @@
-"""Suggest whose meter unidentified data comes from. Rankings are exact, without listing all pairs."""
+"""Suggest whose meter unidentified data comes from, exactly and without listing all pairs."""
 
 import numpy as np
 import pandas as pd
@@ -80,11 +80,11 @@ def match_by_daily_energy(
     one group of meters with one group of plants and passes on only the best plants of each meter.
     """
     listed = of_kind(named_series(installations), INJECTION).select(*SERIES).distinct()
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("reading_date").alias("day"), "kwh")))
+    day = F.struct(F.unix_date("reading_date").alias("day"), "kwh")
     histories = (
         full_days(daily_totals(readings.where(F.col("kind").isin(*KINDS))))
         .groupBy(*SERIES)
-        .agg(history.alias("history"))
+        .agg(F.sort_array(F.collect_list(day)).alias("history"))
         .where(F.array_size("history") >= MIN_SHARED_DAYS)
         .join(listed, SERIES, "left_anti")
         .select(*SERIES, F.col("history.day").alias("days"), F.col("history.kwh").alias("kwh"))

@@ -51,9 +51,9 @@ def annual_quality_flags(grid: DataFrame, gaps: DataFrame, today: date) -> DataF
 def annual_stack(grid: DataFrame, sites: DataFrame) -> DataFrame:
     """Add where each site's share starts and ends when a year's sites are stacked in order."""
     ordered = grid.join(sites.select(*DISPLAY_ORDER), "site_id")
-    stacked = with_total_before(ordered, "stack_bottom", F.col("mwh"), ["kind", "year"], DISPLAY_ORDER)
-    stack_top = F.col("stack_bottom") + F.col("mwh")
-    return stacked.select(*grid.columns, "stack_bottom", stack_top.alias("stack_top"))
+    mwh = F.col("mwh")
+    stacked = with_total_before(ordered, "stack_bottom", mwh, ["kind", "year"], DISPLAY_ORDER)
+    return stacked.drop("site_order").withColumn("stack_top", F.col("stack_bottom") + mwh)
 
 
 def annual_overview(annual: DataFrame, gaps: DataFrame, sites: DataFrame, today: date) -> DataFrame:

@@ -48,7 +48,7 @@ def load_exports(sources: DataFrame, exports: Exports, store: Store) -> DataFram
 
 
 def load_irradiance(lines: DataFrame, reports: Outputs, strict: bool = False) -> DataFrame:
-    """The hourly samples of the usable files. Each file's status is written to ``irradiance_files``.
+    """The hourly samples of the usable files. Each file's status goes to ``irradiance_files``.
 
     With ``strict``, an unusable file raises ``ValueError`` instead of being passed over.
     """

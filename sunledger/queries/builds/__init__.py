@@ -66,7 +66,8 @@ def refresh_build(
     built = build.BuildFolder(spark, work_folder(spark, "build"))
     for day, deliveries in ((earlier, fleet.batches(earlier)[0]), (today, fleet.deliveries())):
         built.store.overwrite(clean_readings(deliveries))
-        build.build(spark, data_dir, built.folder, day, refresh=True, images=False).raise_on_failure()
+        report = build.build(spark, data_dir, built.folder, day, refresh=True, images=False)
+        report.raise_on_failure()
     return built.table_sizes()
 
 

@@ -1,10 +1,8 @@
 """What most queries start from."""
 
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sunledger.functions import clock
 from sunledger.operators import cleaning, comparison, completeness, energy, irradiance
@@ -20,8 +18,7 @@ class Fleet(Inputs):
 
     def batches(self, *cutoffs: date) -> list[DataFrame]:
         """The deliveries, split at the start of each of these dates of receipt."""
-        since = [F.lit(True), *(clock.day_of("received_at") >= day for day in cutoffs), F.lit(False)]
-        return [self.deliveries().where(begun & ~ended) for begun, ended in pairwise(since)]
+        return cleaning.split_at(self.deliveries(), clock.day_of("received_at"), cutoffs)
 
     def valid_rows(self) -> DataFrame:
         """The deliveries with a stamp and a finite value, repeats included."""
@@ -31,6 +28,10 @@ class Fleet(Inputs):
         """One reading per series and stamp."""
         return cleaning.clean_readings(self.deliveries())
 
+    def compared_readings(self) -> DataFrame:
+        """The readings of the comparison years. The other years are dropped before the shuffle."""
+        return cleaning.clean_readings(cleaning.year_range(self.deliveries()))
+
     def presence(self) -> DataFrame:
         """Which stamps each series has."""
         return completeness.presence(self.valid_rows())

@@ -105,7 +105,7 @@ def readings_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings of the years in which production is compared with sunshine."""
-    return cleaning.year_range(Fleet(spark, data_dir).readings())
+    return Fleet(spark, data_dir).compared_readings()
 
 
 def readings_upsert(

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.models import anomalies, clusters, forecast, gross_production, plant_yield, series_kind
+from sunledger.models import (
+    anomalies,
+    clusters,
+    forecast,
+    gross_production,
+    plant_yield,
+    series_kind,
+)
 from sunledger.queries.common import Fleet
 from sunledger.sources.folders import work_folder
 from sunledger.sources.outputs import Outputs

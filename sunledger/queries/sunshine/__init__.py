@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import comparison, energy, irradiance, overview
 from sunledger.plans.ingest import load_irradiance
 from sunledger.queries.common import Fleet
+from sunledger.session import concurrently
 from sunledger.sources.folders import materialize, work_folder
 from sunledger.sources.outputs import Outputs
 
@@ -43,31 +44,36 @@ def monthly_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_with_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's yearly production and sunshine, to tell a dull year from a weak plant."""
     fleet = Fleet(spark, data_dir)
-    annual = energy.annual_energy(fleet.readings())
-    return overview.annual_with_irradiance(annual, annual_irradiance(spark, data_dir), fleet.sites())
+    annual, sunshine = energy.annual_energy(fleet.readings()), annual_irradiance(spark, data_dir)
+    return overview.annual_with_irradiance(annual, sunshine, fleet.sites())
 
 
 def monthly_energy_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly production in the comparison years; null without data, zero without output."""
-    return comparison.monthly_production(Fleet(spark, data_dir).readings())
+    return comparison.monthly_production(Fleet(spark, data_dir).compared_readings())
 
 
-def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return monthly_energy_nullable(spark, data_dir), monthly_irradiance(spark, data_dir)
+def _months(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Monthly production and monthly sunshine, each computed once and both at the same time."""
+    return concurrently(
+        spark,
+        lambda: materialize(monthly_energy_nullable(spark, data_dir)),
+        lambda: materialize(monthly_irradiance(spark, data_dir)),
+    )
 
 
 def _fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison.site_fits(*_both_sides(spark, data_dir), Fleet(spark, data_dir).sites())
+    return comparison.site_fits(*_months(spark, data_dir), Fleet(spark, data_dir).sites())
 
 
 def irradiance_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's monthly production paired with its location's sunshine."""
-    return comparison.irradiance_pairs(*_both_sides(spark, data_dir), Fleet(spark, data_dir).sites())
+    return comparison.irradiance_pairs(*_months(spark, data_dir), Fleet(spark, data_dir).sites())
 
 
 def common_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's measured months within its location's irradiance record."""
-    return comparison.common_months(*_both_sides(spark, data_dir), Fleet(spark, data_dir).sites())
+    return comparison.common_months(*_months(spark, data_dir), Fleet(spark, data_dir).sites())
 
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +83,12 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of all plants and locations in one table, year against year."""
-    return comparison.year_overlay(comparison.monthly_series(*_both_sides(spark, data_dir)))
+    return comparison.year_overlay(comparison.monthly_series(*_months(spark, data_dir)))
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each calendar month across the years, for every plant and location."""
-    return comparison.monthly_climatology(comparison.monthly_series(*_both_sides(spark, data_dir)))
+    return comparison.monthly_climatology(comparison.monthly_series(*_months(spark, data_dir)))
 
 
 def irradiance_regression(spark: SparkSession, data_dir: str) -> DataFrame:

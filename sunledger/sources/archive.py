@@ -62,5 +62,6 @@ def _pieces(lines: DataFrame) -> DataFrame:
 
 def _encoded() -> Column:
     """The text in its file's encoding. What Latin-1 cannot hold stays UTF-8 and is not lost."""
-    in_latin_1 = (F.col("file_encoding") == "latin-1") & ~F.col("text").rlike(r"[^\x00-\xFF]")
-    return F.when(in_latin_1, F.encode("text", "ISO-8859-1")).otherwise(F.col("text").cast("binary"))
+    text = F.col("text")
+    in_latin_1 = (F.col("file_encoding") == "latin-1") & ~text.rlike(r"[^\x00-\xFF]")
+    return F.when(in_latin_1, F.encode(text, "ISO-8859-1")).otherwise(text.cast("binary"))

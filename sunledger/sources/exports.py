@@ -49,8 +49,8 @@ def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def read_fields(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The fields that matter of each line, with its ``file_name`` and ``split_start``."""
-    options = {**CSV_DIALECT, "header": True, "encoding": "ISO-8859-1", "pathGlobFilter": _CSV_FILES}
-    return reader.csv(folder, EXPORT_SCHEMA, **options).select(
+    options = {"header": True, "encoding": "ISO-8859-1", "pathGlobFilter": _CSV_FILES}
+    return reader.csv(folder, EXPORT_SCHEMA, **CSV_DIALECT, **options).select(
         scanned_name().alias("file_name"),
         F.col(SPLIT_START).alias("split_start"),
         *(_decoded(name).alias(name) for name in FIELD_POSITIONS),

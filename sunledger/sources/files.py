@@ -53,7 +53,8 @@ def scanned_position(split_start: str = SPLIT_START) -> Column:
 def join_lines(lines: DataFrame, keys: list, order: list) -> DataFrame:
     """Concatenate ``line_text`` per key into ``text``. The keys must bound a group's size."""
     ordered = F.sort_array(F.collect_list(F.struct(*order, "line_text")))["line_text"]
-    return lines.groupBy(*keys).agg(F.concat(F.array_join(ordered, "\n"), F.lit("\n")).alias("text"))
+    text = F.concat(F.array_join(ordered, "\n"), F.lit("\n"))
+    return lines.groupBy(*keys).agg(text.alias("text"))
 
 
 def write_files(pieces: DataFrame, order: list[str], folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.conventions import SEASONS
 from sunledger.sources.folders import UnfinishedOutput, is_finished, no_rows
 
 _SERIES = "site_id string, kind string"
@@ -13,7 +14,7 @@ SCHEMAS = {
     "monthly_totals": f"{_SERIES}, month_start date, n_readings bigint, mwh double",
     "monthly_energy": f"{_SERIES}, month_start date, mwh double",
     "annual_energy": f"{_SERIES}, year int, mwh double",
-    "typical_day": f"{_SERIES}, slot int, winter double, spring double, summer double, autumn double",
+    "typical_day": f"{_SERIES}, slot int, " + ", ".join(f"{season} double" for season in SEASONS),
     "heatmap": f"{_SERIES}, year int, month int, day_of_year int, hour int, mean_kwh double",
     "heatmap_year": f"{_SERIES}, year int",
     "completeness_json": f"""{_SERIES}, start_date date, end_date date, expected bigint,

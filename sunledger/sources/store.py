@@ -172,7 +172,7 @@ class Store:
         folders.write_note(self.spark, self._pending, "")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns. Another type, such as a stamp with a zone, would be misread later."""
+        """The table's columns. Another type, such as a zoned stamp, would be misread later."""
         rows = rows.select(self.columns)
         found, declared = rows.schema.simpleString(), self._fields.simpleString()
         if found != declared:

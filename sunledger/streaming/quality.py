@@ -36,7 +36,8 @@ class Completeness:
     def update(self, batch: DataFrame) -> None:
         """Take in one micro-batch."""
         spans = completeness.spans(self.presence.store.read(self.presence.update(batch)))
-        self.table.put_partitions(spans.withColumn("grade", completeness.grade(F.col("pct_missing"))))
+        grade = completeness.grade(F.col("pct_missing"))
+        self.table.put_partitions(spans.withColumn("grade", grade))
 
     def result(self) -> DataFrame:
         """One row per series with readings."""

@@ -9,6 +9,13 @@ from sunledger.sources.store import BUCKETS_SETTING
 from tests.support.awkward_fleet import awkward_tables
 from tests.support.tables import write_fleet
 
+# Thousands of tiny jobs: they end before the optimizing compiler pays off.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +24,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Short jobs end before the optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes exposes any expression that shifts wall-clock stamps.
             "spark.sql.session.timeZone": "Europe/Zurich",

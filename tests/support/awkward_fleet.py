@@ -65,6 +65,7 @@ def _sites() -> list[dict]:
         site("g", None, "headless", site_name="Rue Ete 1", online_since="2017-12", files=None),
         site("h", None, "headless", site_order=2**40, location_id="_gaps 1"),
         site("A", site_name="Elsewhere"),
+        site("tiny"),
     ]
 
 
@@ -90,7 +91,7 @@ def _deliveries() -> list[tuple]:
     rows = []
 
     def send(site_id: str, kind: str, ts: datetime | None, kwh: float | None, delay=DAY) -> None:
-        received = (ts or at("2023-01-01")).replace(hour=4, minute=0, second=0, microsecond=0) + delay
+        received = at(f"{ts:%F} 04:00" if ts else "2023-01-01") + delay
         rows.append((3 * len(rows) + 10, site_id, kind, ts, kwh, received))
 
     # Invalid rows that come first must not hide the valid ones of the same stamps.
@@ -133,8 +134,8 @@ def _deliveries() -> list[tuple]:
         ts += (missing + 1) * SLOT
         send("_e", "production", ts, 0.25)
     send("_e", "production", ts + timedelta(minutes=50), -0.125)
-    # Runs of one value: just long enough across midnight, too short, and cut by an off-grid reading.
-    for start, length in (("2020-12-31 23:00", 8), ("2021-01-02 10:00", 7), ("2021-01-03 10:00", 12)):
+    # Runs of one value: just long enough across midnight, too short, and cut by an odd stamp.
+    for start, length in (("2020-12-31 23", 8), ("2021-01-02 10", 7), ("2021-01-03 10", 12)):
         for index in range(length):
             send("_e", "injection", at(start) + index * SLOT, 0.75)
     send("_e", "injection", at("2021-01-03 11:20"), 0.75)
@@ -144,6 +145,7 @@ def _deliveries() -> list[tuple]:
     for index, kwh in enumerate((0.1, 0.2, -0.3)):
         send("h", "production", at("2023-07-01") + index * SLOT, kwh)
     send("g", "production", at("2024-02-29 03:59:59"), 2.0)
+    send("tiny", "production", at("2023-06-01 12:00"), 0.001)
     send("g", "injection", at("2016-06-01"), 0.0)
     send("stray", "injection", at("2020-03-29 02:15"), 1.0)
     for minute in (0, 7, 15):

@@ -11,7 +11,7 @@ WORKERS = 6
 def start_cases(
     request: pytest.FixtureRequest, check: Callable[[str], object]
 ) -> Iterator[dict[str, Future]]:
-    """In a fixture: start ``check`` for the ``name`` of every selected test that uses the fixture."""
+    """Start ``check`` for the ``name`` of every selected test that uses this fixture."""
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
     pool = ThreadPoolExecutor(WORKERS)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)

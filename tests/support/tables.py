@@ -14,6 +14,7 @@ from sunledger.sources.inputs import SCHEMAS
 
 SLOT = timedelta(minutes=15)
 READINGS = "site_id string, kind string, ts timestamp_ntz, kwh double"
+EXPORT_HEADER = "a;b;c;Date de début;Heure de début;Durée;Unité;h;État;Valeur"
 
 at = datetime.fromisoformat
 
@@ -29,7 +30,7 @@ def _arrow(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
 
 
 def frame(schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
-    """A DataFrame with this schema, or that of the input table of this name. Absent values are null."""
+    """A DataFrame with this schema, or this input table's. Values that are left out are null."""
     return SparkSession.active().createDataFrame(_arrow(schema, rows), _fields(schema))
 
 
@@ -67,6 +68,3 @@ def building(injection: str | None, production: str | None, label: str | None =
 def export_line(ts: datetime, kwh: float) -> str:
     """A well-formed line of a meter export."""
     return f"C1;M1;A-;{ts:%d.%m.%Y;%H:%M:%S};15;kWh;1;Mesuré;" + str(kwh).replace(".", ",")
-
-
-EXPORT_HEADER = "Contrat;Compteur;Registre;Date de début;Heure de début;Durée;Unité;x;État;Valeur"

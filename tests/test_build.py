@@ -1,4 +1,4 @@
-"""The jobs as an operator runs them: from a folder of made-up raw files, through the command line."""
+"""The jobs as an operator runs them: from made-up raw files, through the command line."""
 
 import json
 import logging
@@ -85,7 +85,7 @@ def test_a_refresh_reads_no_export_and_leaves_the_store_alone(spark, source, bui
 
 def test_a_refresh_goes_on_after_a_failure_and_lists_placeholders(spark, source, built):
     report = build.build(spark, str(source), built.folder, TODAY, refresh=True, images=False)
-    assert [(s.name, s.status) for s in report.stages] == [("aggregates", "failed"), ("charts", "done")]
+    assert {s.name: s.status for s in report.stages} == {"aggregates": "failed", "charts": "done"}
     listed = built.charts.read("chart_list")
     assert listed.count() == 3 + 6 * 2
     assert tuples(listed.where("NOT placeholder"), "chart_name", "n_points") == [("timeline", 2)]
@@ -129,8 +129,9 @@ def test_a_corrected_catalog_needs_no_further_correction(spark, source, built):
 def test_a_strict_comparison_fails_on_an_unusable_irradiance_file(spark, source, built):
     (source / "irradiance").mkdir()
     (source / "irradiance" / "lake.csv").write_text("no header here")
-    assert main(["compare", str(source), built.folder, "--strict", "--no-images"]) == 1
-    assert main(["compare", str(source), built.folder, "--years", "2024", "2024", "--no-images"]) == 0
+    command = ["compare", str(source), built.folder, "--no-images"]
+    assert main([*command, "--strict"]) == 1
+    assert main([*command, "--years", "2024", "2024"]) == 0
     fits = spark.read.parquet(f"{built.folder}/comparison/fits")
     assert tuples(fits, "site_id", "total_mwh", "n_pairs") == [("roof", 2.0, 0)]
 

@@ -38,7 +38,8 @@ def built(spark, awkward_fleet, tmp_path_factory) -> BuildFolder:
 
 
 def test_marks_are_scaled_to_their_panel(spark, tmp_path):
-    rows = frame("chart_name string, panel int, x int, y double", [("c", 0, 1, 5.0), ("c", 0, 2, -2.5)])
+    values = [("c", 0, 1, 5.0), ("c", 0, 2, -2.5)]
+    rows = frame("chart_name string, panel int, x int, y double", values)
     axes = {"x_axis": m.axis(0, 4, {}), "y_axis": m.axis(-5, 5, {0: "zero"})}
     panel = m.panels(rows.where("x = 1"), "a < b & c\x00", height=100, **axes)
     bars = m.marks(rows, "bar", (F.col("x"), F.col("x") + 1), (0, F.col("y")), colour="red")
@@ -50,14 +51,18 @@ def test_marks_are_scaled_to_their_panel(spark, tmp_path):
         [float(bar.get(name)) for name in ("x", "y", "width", "height")]
         for bar in elements(path, "rect[@fill='red']")
     ]
-    assert boxes == [[svg.LEFT + quarter, top, quarter, 50], [svg.LEFT + 2 * quarter, top + 50, quarter, 25]]
+    assert boxes == [
+        [svg.LEFT + quarter, top, quarter, 50],
+        [svg.LEFT + 2 * quarter, top + 50, quarter, 25],
+    ]
     assert texts(path) == ["a < b & c ", "zero"]
     assert listed.n_bytes == path.stat().st_size
 
 
 def test_every_listed_chart_is_a_well_formed_image(built):
     images = list(Path(built.image_folder).iterdir())
-    assert len(images) == built.reports.read("images").count() == built.charts.read("chart_list").count()
+    assert len(images) == built.reports.read("images").count()
+    assert len(images) == built.charts.read("chart_list").count()
     for image in images:
         assert_within_the_picture(image)
 
@@ -74,9 +79,8 @@ def test_a_heatmap_has_a_cell_for_every_measured_hour(built):
 
 
 def test_the_overview_marks_outages_and_shows_sunshine_for_production_only(built):
-    production, injection = (
-        Path(built.image_folder, f"annual_overview_{kind}.svg") for kind in ("production", "injection")
-    )
+    production = Path(built.image_folder, "annual_overview_production.svg")
+    injection = Path(built.image_folder, "annual_overview_injection.svg")
     flagged = built.charts.read("annual_overview").where("kind = 'production' AND has_gap")
     assert len(elements(production, f"rect[@fill='{svg.HATCHED}']")) == flagged.count()
     assert {"<Hall> & Co", "Other sites", "unknown"} <= set(texts(production))

@@ -30,7 +30,8 @@ def test_a_line_needs_three_pairs_and_r2_needs_varying_production(spark):
 
 
 def test_constant_sunshine_gives_no_line(spark):
-    assert tuples(fits([0.1, 0.1, 0.1], roof=[1, 2, 3]), "slope", "intercept", "r2") == [(None,) * 3]
+    fitted = fits([0.1, 0.1, 0.1], roof=[1, 2, 3])
+    assert tuples(fitted, "slope", "intercept", "r2") == [(None, None, None)]
 
 
 def test_missing_months_count_over_the_sunshine_and_excluded_ones_over_the_plant(spark):

@@ -55,7 +55,8 @@ def test_an_exact_tie_rounds_to_the_even_hundredth(spark):
         "id",
     )
     present = completeness.presence(rows.where("id NOT BETWEEN 1 AND site_id"))
-    assert tuples(completeness.completeness(present), "missing", "pct_missing") == [(1, 0.0), (3, 0.02)]
+    report = completeness.completeness(present)
+    assert tuples(report, "missing", "pct_missing") == [(1, 0.0), (3, 0.02)]
 
 
 def test_nine_years_of_meters_that_follow_the_clock(spark):
@@ -68,7 +69,10 @@ def test_nine_years_of_meters_that_follow_the_clock(spark):
         ("2018-02-05", True, 293_856, 264_448, 10.01),
         ("2022-06-24", False, 140_256, 140_240, 0.01),
     ]
-    outages = [(date(2019, 8, 1), date(2020, 3, 31), 244.0), (date(2020, 7, 1), date(2020, 8, 31), 62.0)]
+    outages = [
+        (date(2019, 8, 1), date(2020, 3, 31), 244.0),
+        (date(2020, 7, 1), date(2020, 8, 31), 62.0),
+    ]
     day = F.col("ts").cast("date")
     in_outage = day.between(*outages[0][:2]) | day.between(*outages[1][:2])
     readings = (
@@ -87,7 +91,8 @@ def test_nine_years_of_meters_that_follow_the_clock(spark):
 def runs_by_walking_the_grid(stamps: set[datetime]) -> list[tuple[datetime, datetime, int]]:
     first = min(stamps)
     grid = (first + step * SLOT for step in range((max(stamps) - first) // SLOT + 1))
-    runs = (list(run) for present, run in itertools.groupby(grid, stamps.__contains__) if not present)
+    stretches = itertools.groupby(grid, lambda slot: slot in stamps)
+    runs = (list(stretch) for present, stretch in stretches if not present)
     return [(run[0], run[-1], len(run)) for run in runs]
 
 
@@ -96,10 +101,11 @@ STEPS = st.one_of(
     st.integers(40, 100).map(lambda n: n * SLOT),
     st.sampled_from([timedelta(microseconds=1), timedelta(minutes=5), timedelta(minutes=10)]),
 )
+WALKS = st.lists(STEPS, max_size=40)
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(STEPS, max_size=40), min_size=25, max_size=25), st.sampled_from([1, 2, 45]))
+@given(st.lists(WALKS, min_size=25, max_size=25), st.sampled_from([1, 2, 45]))
 def test_gap_runs_equal_a_walk_along_the_grid(spark, walks, min_slots):
     fleet = {
         f"{number:02d}": list(itertools.accumulate(steps, initial=at("1969-12-31 11:15")))

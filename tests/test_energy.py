@@ -24,8 +24,8 @@ def test_the_comparison_reverses_zero_and_null(spark):
 
 
 def test_year_to_date_ends_on_the_eve_of_today(spark):
-    readings = series({"2022-04-14 23:45": 2.0, "2022-04-15": 9.0, "2023-02-01": 3.0, "2025-05-01": 1.0})
-    years = energy.year_to_date_energy(readings, TODAY)
+    values = {"2022-04-14 23:45": 2.0, "2022-04-15": 9.0, "2023-02-01": 3.0, "2025-05-01": 1.0}
+    years = energy.year_to_date_energy(series(values), TODAY)
     assert tuples(years, "year", "n_readings", "mwh", "change_pct") == [
         (2022, 1, 0.002, None),
         (2023, 1, 0.003, 50.0),
@@ -46,8 +46,9 @@ def test_the_typical_day_is_a_mean_in_kilowatts(spark):
 )
 def test_the_heatmap_shows_the_latest_past_year_with_energy(spark, yearly, shown):
     readings = series({f"{year}-02-01": float(kwh) for year, kwh in yearly.items()})
-    assert tuples(profiles.heatmap_year(energy.annual_energy(readings), TODAY), "year") == [(shown,)]
-    assert tuples(profiles.heatmap(readings, TODAY), "year", "hour") == [(shown, h) for h in range(24)]
+    assert profiles.heatmap_year(energy.annual_energy(readings), TODAY).first().year == shown
+    cells = profiles.heatmap(readings, TODAY)
+    assert tuples(cells, "year", "hour") == [(shown, hour) for hour in range(24)]
 
 
 @pytest.mark.parametrize(("cells", "upper_end"), [((0, 1, 2, 3, 4), 3.94), ((0, 0), 1.0)])

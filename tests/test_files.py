@@ -42,7 +42,11 @@ G(i): global irradiance (W/m²)
 
 
 def test_encodings_and_line_ends_do_not_change_the_readings(spark, tmp_path):
-    variants = {"a.csv": ("utf-8", "\n"), "b [1].CSV": ("utf-8-sig", "\r\n"), "c.csv": ("latin-1", "\r")}
+    variants = {
+        "a.csv": ("utf-8", "\n"),
+        "b [1].CSV": ("utf-8-sig", "\r\n"),
+        "c.csv": ("latin-1", "\r"),
+    }
     for name, (encoding, line_end) in variants.items():
         (tmp_path / name).write_text(EXPORT, encoding, newline=line_end)
     (tmp_path / "d.csv.bak").write_text(EXPORT, "utf-8")

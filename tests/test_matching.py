@@ -15,25 +15,21 @@ START = at("2023-01-01")
 def test_outage_matches_stay_exact_when_outages_are_widespread(spark):
     chance = random.Random(5)
 
-    def outage_sets(prefix: str, count: int) -> dict[str, set[int]]:
-        return {
-            f"{prefix}{i:03d}": {week for week in range(30) if chance.random() < (0.6 if week < 3 else 0.03)}
-            for i in range(count)
-        }
+    def outage_weeks() -> set[int]:
+        return {week for week in range(30) if chance.random() < (0.6 if week < 3 else 0.03)}
 
     def table(key: str, sets: dict[str, set[int]]):
-        rows = [
-            (name, "production", START + timedelta(weeks=week), START + timedelta(weeks=week, days=3))
-            for name, weeks in sets.items()
-            for week in weeks
-        ]
-        return frame(f"{key} string, kind string, gap_start timestamp_ntz, gap_end timestamp_ntz", rows)
-
-    orphans, fleet = outage_sets("file", 40), outage_sets("site", 200)
+        starts = [(name, START + timedelta(weeks=week)) for name in sets for week in sets[name]]
+        schema = f"{key} string, kind string, gap_start timestamp_ntz, gap_end timestamp_ntz"
+        return frame(schema, [(name, "production", ts, ts + 300 * SLOT) for name, ts in starts])
+
+    orphans = {f"file{i:03d}": outage_weeks() for i in range(40)}
+    fleet = {f"site{i:03d}": outage_weeks() for i in range(200)}
     expected = []
     for name, own in orphans.items():
-        scores = sorted((-len(own & its) / len(own | its), s) for s, its in fleet.items() if own & its)
-        expected += [(name, rank, s, -score) for rank, (score, s) in enumerate(scores[:3], start=1)]
+        scores = [(-len(own & its) / len(own | its), s) for s, its in fleet.items() if own & its]
+        for rank, (score, site_id) in enumerate(sorted(scores)[:3], start=1):
+            expected.append((name, rank, site_id, -score))
     matches = matching.match_by_outages(table("file_name", orphans), table("site_id", fleet))
     assert tuples(matches, "file_name", "match_rank", "site_id", "similarity") == expected
 
@@ -64,7 +60,8 @@ def test_tiles_find_the_same_plants_as_comparing_every_pair(spark):
             if len(x) >= 7 and len(set(x)) > 1 and len(set(y)) > 1:
                 r = np.corrcoef(x, y)[0, 1]
                 scores.append((-round(r, 6), plant, len(x), pytest.approx(r)))
-        expected += [(meter, rank, *best[1:]) for rank, best in enumerate(sorted(scores)[:3], start=1)]
+        for rank, (_, *match) in enumerate(sorted(scores)[:3], start=1):
+            expected.append((meter, rank, *match))
     matches = matching.match_by_daily_energy(
         frame(READINGS, readings), sites, frame("installations", []), tile_size=3
     )
@@ -77,10 +74,11 @@ def test_a_long_chain_and_a_large_star_collapse_in_few_passes(spark, monkeypatch
     monkeypatch.setattr(grouping, "materialize", lambda rows: passes.append(1) or materialize(rows))
     chain = [(f"chain{i + step:04d}", f"link{i}") for i in range(999) for step in (0, 1)]
     star = [(f"star{i:04d}", "hub") for i in range(1000)]
-    memberships = frame("node string, link string", [*chain, *star, ("alone", "own"), ("alone", "own")])
-    components = grouping.connected_components(memberships).selectExpr("left(node, 4) name", "label")
+    memberships = frame("node string, link string", chain + star + [("alone", "own")] * 2)
+    labels = grouping.connected_components(memberships)
+    components = labels.selectExpr("regexp_extract(node, '[a-z]+', 0) AS name", "label")
     assert tuples(components.groupBy("name", "label").count().drop("label")) == [
-        ("chai", 1000),
+        ("chain", 1000),
         ("star", 1000),
     ]
     assert len(passes) < 25

@@ -8,7 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.models import anomalies, clusters, forecast, gross_production, plant_yield, series_kind
+from sunledger.models import (
+    anomalies,
+    clusters,
+    forecast,
+    gross_production,
+    plant_yield,
+    series_kind,
+)
 from sunledger.queries.common import Fleet
 from sunledger.queries.statements import statement
 from sunledger.sources.folders import materialize
@@ -81,7 +88,8 @@ def test_a_change_point_is_found_and_a_tie_goes_to_the_earliest_split(spark):
 
 
 def test_degradation_pairs_the_same_date_of_consecutive_years(spark):
-    yields = {"2019-02-28": 10, "2020-02-28": 9, "2020-02-29": 1, "2021-02-28": 7.2, "2023-02-28": 1}
+    yields = {"2019-02-28": 10, "2020-02-28": 9, "2021-02-28": 7.2}
+    yields |= {"2020-02-29": 1, "2023-02-28": 1}
     days = frame(SITE_DAYS, [("roof", at(day).date(), 1.0, kwh) for day, kwh in yields.items()])
     assert tuples(plant_yield.degradation_rate(days)) == [("roof", 2, pytest.approx(0.85))]
 
@@ -98,7 +106,7 @@ def test_daily_production_is_predicted_from_the_training_days_alone(sample):
     assert_same(result.drop("predicted_kwh"), expected.to_arrow_table())
 
     held_out = result.toPandas()
-    errors = held_out[["predicted_kwh", "baseline_kwh"]].sub(held_out["actual_kwh"], axis=0).abs().sum()
+    errors = held_out.filter(like="kwh").sub(held_out["actual_kwh"], axis=0).abs().sum()
     assert errors["predicted_kwh"] <= errors["baseline_kwh"] / 2
     blind = plant_yield.daily_production_model(distorted(days, "day(reading_date) % 5 = 0"))
     assert_same(blind.drop("actual_kwh"), result.drop("actual_kwh"))
@@ -128,7 +136,8 @@ def test_the_forecast_covers_the_full_days_and_does_not_look_ahead(awkward):
     """)
     assert_same(result.drop("forecast_kw"), expected.to_arrow_table())
     changed = forecast.day_ahead_forecast(distorted(awkward.readings(), "date(ts) >= '2023-03-25'"))
-    assert_same(*(it.where("reading_date <= '2023-03-25'").drop("actual_kw") for it in (changed, result)))
+    until_then = "reading_date <= '2023-03-25'"
+    assert_same(*(hours.where(until_then).drop("actual_kw") for hours in (changed, result)))
 
 
 def test_clusters_are_tight_and_every_day_is_nearest_to_its_own(sample):
@@ -196,7 +205,7 @@ def estimate(fleet: Fleet, readings):
 def test_gross_production_is_far_nearer_to_the_truth_than_the_surplus(large):
     days = estimate(large, large.readings()).toPandas()
     assert (days["estimated_kwh"] >= days["injection_kwh"]).all()
-    errors = days[["estimated_kwh", "injection_kwh"]].sub(days["measured_kwh"], axis=0).abs().median()
+    errors = days.filter(like="kwh").sub(days["measured_kwh"], axis=0).abs().median()
     assert errors["estimated_kwh"] <= errors["injection_kwh"] / 4
 
 
@@ -204,9 +213,9 @@ def test_an_estimate_does_not_learn_from_its_own_meter_through_another_installat
     readings = materialize(awkward.readings())
     changed = distorted(readings, "site_id = 'a' AND kind = 'production'")
     own = "installation_id IN ('one', 'shared')"
-    before, after = (estimate(awkward, rows).where(own).drop("measured_kwh") for rows in (readings, changed))
+    before, after = (estimate(awkward, rows).where(own) for rows in (readings, changed))
     assert not before.where("estimated_kwh > injection_kwh").isEmpty()
-    assert_same(after, before)
+    assert_same(after.drop("measured_kwh"), before.drop("measured_kwh"))
 
 
 def test_without_production_meters_the_estimate_is_the_surplus(awkward):

@@ -12,7 +12,7 @@ from tests.support.tables import frame, tuples
 def test_running_totals_carry_across_ranges(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(3)
-    rows = [(chance.choice("aaabc"), chance.randrange(3), i, chance.randint(-9, 9)) for i in range(500)]
+    rows = [(chance.choice("aaabc"), i % 3, i, chance.randint(-9, 9)) for i in range(500)]
     table = frame("key string, tied int, id int, value int", rows)
     totals = ordering.with_total_before(table, "before", F.col("value"), ["key"], ["tied", "id"])
 

@@ -58,5 +58,6 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         ) GROUP BY ALL ORDER BY ALL
     """)
     assert sorted(map(tuple, queries.coverage_counts_approx(spark, folder).collect())) == [
-        (*row[:3], *(pytest.approx(count, rel=0.05) for count in row[3:])) for row in exact.fetchall()
+        (*row[:3], *(pytest.approx(count, rel=0.05) for count in row[3:]))
+        for row in exact.fetchall()
     ]

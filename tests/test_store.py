@@ -18,7 +18,8 @@ ROOF = "site_id string, kind string", [("roof", "production")]
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     store = readings_store(spark, str(tmp_path))
-    store.overwrite(series({"2020-01-01": 1.0, "2021-01-01": 2.0}).union(series({"2021-01-01": 3.0}, "barn")))
+    roof = series({"2020-01-01": 1.0, "2021-01-01": 2.0})
+    store.overwrite(roof.union(series({"2021-01-01": 3.0}, "barn")))
     return store
 
 
@@ -48,7 +49,8 @@ def test_a_stop_during_the_swap_is_noticed_and_completed(spark, store, tmp_path,
         raise InterruptedError
 
     monkeypatch.setattr(store, "put_partitions", stop_halfway)
-    both = frame("site_id string, ts timestamp_ntz", [(s, at("2021-06-01")) for s in ("roof", "barn")])
+    june = at("2021-06-01")
+    both = frame("site_id string, ts timestamp_ntz", [("roof", june), ("barn", june)])
     with pytest.raises(InterruptedError):
         store.replace(both, series({"2021-06-01": 4.0}))
 
@@ -70,7 +72,7 @@ def test_one_site_is_read_from_its_bucket_under_any_later_setting(spark, tmp_pat
     setting(BUCKETS_SETTING, "7")
     store = readings_store(spark, str(tmp_path))
     (own,) = store.scope_of(rows.where("site_id = 'c'"))
-    assert corrupt(f for f in tmp_path.rglob("*.parquet") if f.parent.name != f"bucket={own['bucket']}")
+    assert corrupt(tmp_path.glob(f"data/*/bucket=[!{own['bucket']}]/*.parquet"))
     assert tuples(store.lookup("c"), "site_id") == [("c",)]
 
 
@@ -82,7 +84,7 @@ def test_a_range_of_years_is_read_without_the_others(spark, tmp_path):
 
 
 def delivery(*rows: tuple[int, str, float, str]):
-    records = [(i, "roof", "production", at(ts), kwh, at(received)) for i, ts, kwh, received in rows]
+    records = [(i, "roof", "production", at(ts), kwh, at(day)) for i, ts, kwh, day in rows]
     return frame("meter_readings", records)
 
 
@@ -97,9 +99,10 @@ def test_revisions_win_in_any_order_and_any_number_of_times(spark, tmp_path):
 
 def test_monthly_totals_follow_late_rows_and_leave_other_months_alone(spark, tmp_path):
     totals = MonthlyTotals(spark, str(tmp_path))
-    totals.update(delivery((5, "2022-12-05", 1000.0, "2023-01-06"), (6, "2023-01-05", 1.0, "2023-01-06")))
+    early = delivery((5, "2022-12-05", 1e3, "2023-01-06"), (6, "2023-01-05", 1.0, "2023-01-06"))
+    totals.update(early)
     untouched = set(tmp_path.glob("*/data/year=2022/**/*.parquet"))
-    late = delivery((1, "2023-01-05", 2000.0, "2023-04-01"), (9, "2023-03-05", 3000.0, "2023-04-01"))
+    late = delivery((1, "2023-01-05", 2e3, "2023-04-01"), (9, "2023-03-05", 3e3, "2023-04-01"))
     for _ in range(2):
         totals.update(late)
         months = tuples(totals.table.read(), "month_start", "n_readings", "mwh")
@@ -108,7 +111,8 @@ def test_monthly_totals_follow_late_rows_and_leave_other_months_alone(spark, tmp
 
 
 def test_the_quality_report_is_plain_utf8_json(spark, tmp_path):
-    report = completeness.quality_report(completeness.presence(series({"2023-01-02": 1.0}, "été")))
+    blocks = completeness.presence(series({"2023-01-02": 1.0}, "été"))
+    report = completeness.quality_report(blocks)
     Outputs(spark, str(tmp_path)).write("completeness_json", report)
     text = "".join(file.read_text("utf-8") for file in tmp_path.glob("*/part-*.json"))
     assert "été" in text

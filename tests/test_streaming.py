@@ -20,10 +20,10 @@ def batch(*rows: tuple[int, str, float], site_id="roof", kind="production", rece
 
 
 def test_a_batch_that_dies_between_two_tables_is_neither_lost_nor_doubled(spark, tmp_path):
-    landing = str(tmp_path / "landing")
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
 
     def resume(job):
-        follow(job, delivery_stream(spark, landing), str(tmp_path / "checkpoint")).awaitTermination()
+        follow(job, delivery_stream(spark, landing), checkpoint).awaitTermination()
         return tuples(job.result(), "reading_date", "n_readings", "month_to_date_kwh")
 
     def die(rows):
@@ -74,7 +74,8 @@ def test_a_reading_waits_for_its_partner(spark, tmp_path):
 
 
 def test_a_lower_id_can_take_back_the_last_positive_reading(spark, tmp_path):
-    job = SilentMeters(spark, str(tmp_path), frame("sites", [site("roof", "a", "b")]), date(2023, 2, 3))
+    sites = frame("sites", [site("roof", "a", "b")])
+    job = SilentMeters(spark, str(tmp_path), sites, date(2023, 2, 3))
     job.update(batch((5, "2023-01-05", 1.0), (6, "2023-02-01", 1.0)))
     assert tuples(job.result(), "status") == [("live",), ("never",)]
     job.update(batch((1, "2023-02-01", 0.0)))
