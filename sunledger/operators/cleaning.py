@@ -13,6 +13,8 @@ from sunledger.operators.packing import per_stamp
 
 CALENDAR_COLUMNS = "year int, month int, day_of_year int, hour int, slot int, season string"
 
+_FIRST_ROW = {"kwh": "min_by(kwh, reading_id)", "reading_id": "min(reading_id)"}
+
 
 def _is_valid() -> Column:
     return F.col("ts").isNotNull() & F.col("kwh").isNotNull() & is_finite("kwh")
@@ -30,7 +32,18 @@ def invalid(deliveries: DataFrame) -> DataFrame:
 
 def keep_first(rows: DataFrame) -> DataFrame:
     """Per series and stamp, the ``kwh`` and ``reading_id`` of the valid row that arrived first."""
-    return per_stamp(rows, SERIES, kwh="min_by(kwh, reading_id)", reading_id="min(reading_id)")
+    return per_stamp(rows, SERIES, **_FIRST_ROW)
+
+
+def news_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The valid rows that :func:`keep_first` prefers to the stored ones.
+
+    ``stored_id`` is the id of the reading that a row displaces, and null for a new stamp.
+    """
+    marked = stored.withColumn("stored_id", F.col("reading_id"))
+    both = marked.unionByName(rows, allowMissingColumns=True)
+    winners = per_stamp(both, SERIES, **_FIRST_ROW, stored_id="min(stored_id)")
+    return winners.where(~F.equal_null("reading_id", "stored_id"))
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:

@@ -49,37 +49,97 @@ def merge_presence(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy(*SERIES, "block_start").agg(F.bit_or("mask").alias("mask"))
 
 
-def _lowest_bit() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(-F.col("mask")) - 1)
+def stretches(
+    blocks: DataFrame, min_gap: int = OUTAGE_SLOTS, keys: list[str] = SERIES
+) -> DataFrame:
+    """The blocks as ``first_ts, last_ts, present``, cut so that none hides ``min_gap`` slots."""
+    mask = F.col("mask")
+
+    def bits_without(neighbours: Column) -> Column:
+        lone = mask.bitwiseAND(F.bitwise_not(neighbours))
+        bits = F.sequence(F.lit(0), F.lit(BLOCK_SLOTS - 1))
+        return F.filter(bits, lambda bit: F.getbit(lone, bit) == 1)
+
+    def stretch(first: Column, last: Column, present: Column) -> Column:
+        return F.struct(
+            (F.col("block_start") + clock.slots(first)).alias("first_ts"),
+            (F.col("block_start") + clock.slots(last)).alias("last_ts"),
+            present.cast("bigint").alias("present"),
+        )
+
+    lowest, highest = F.bit_count(mask.bitwiseAND(-mask) - 1), F.length(F.bin(mask)) - 1
+    parts = F.array(stretch(lowest, highest, F.bit_count(mask)))
+    if min_gap < BLOCK_SLOTS:
+        runs = F.zip_with(
+            bits_without(F.shiftleft(mask, 1)),
+            bits_without(F.shiftright(mask, 1)),
+            lambda first, last: stretch(first, last, last - first + 1),
+        )
+        parts = F.when(highest - lowest + 1 - F.bit_count(mask) >= min_gap, runs).otherwise(parts)
+    return blocks.select(*keys, F.inline(parts))
 
 
-def _highest_bit() -> Column:
-    return F.length(F.bin("mask")) - 1
+def monthly_stretches(blocks: DataFrame) -> DataFrame:
+    """The :func:`stretches` joined up within each month, except across an outage.
+
+    That leaves about one row per series and month, and all that its span and outages depend on.
+    """
+    group = [*SERIES, "phase", "month"]
+    in_order = Window.partitionBy(*group).orderBy("first_ts")
+    n_missing = clock.slots_spanned(F.lag("last_ts").over(in_order), "first_ts") - 2
+    return (
+        stretches(blocks)
+        .withColumns({"phase": clock.slot_phase("first_ts"), "month": clock.month_of("first_ts")})
+        .withColumn("follows_outage", n_missing >= OUTAGE_SLOTS)
+        .withColumn("n_outages", F.count_if("follows_outage").over(in_order))
+        .groupBy(*group, "n_outages")
+        .agg(*_extent())
+        .drop("phase", "month", "n_outages")
+    )
 
 
-def _stamp_at(bit: Column) -> Column:
-    return F.col("block_start") + clock.slots(bit)
+def _extent() -> list[Column]:
+    ends = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    return [*ends, F.sum("present").alias("present")]
 
 
-def spans(blocks: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Per series: ``first_ts, last_ts, present, expected, missing, pct_missing``."""
+def spans(covered: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """Each series' stretches taken together, with ``expected, missing, pct_missing``."""
     pct_missing = rounded_quotient(100 * F.col("missing"), F.col("expected"), 2)
     return (
-        blocks.groupBy(*keys)
-        .agg(
-            F.min(_stamp_at(_lowest_bit())).alias("first_ts"),
-            F.max(_stamp_at(_highest_bit())).alias("last_ts"),
-            F.sum(F.bit_count("mask")).alias("present"),
-        )
+        covered.groupBy(*keys)
+        .agg(*_extent())
         .withColumn("expected", clock.slots_spanned("first_ts", "last_ts"))
         .withColumn("missing", F.col("expected") - F.col("present"))
         .withColumn("pct_missing", pct_missing.cast("double"))
     )
 
 
+def gaps_between(covered: DataFrame, min_slots: int, keys: list[str] = SERIES) -> DataFrame:
+    """The gaps of at least ``min_slots`` after the stretches that lie on their series' grid."""
+    grids = spans(covered, keys).select(
+        *keys,
+        clock.slot_phase("first_ts").alias("phase"),
+        (F.col("first_ts") + clock.slots(F.col("expected"))).alias("grid_end"),
+    )
+    in_order = Window.partitionBy(*keys, "phase").orderBy("first_ts")
+    resumes = F.coalesce(F.lead("first_ts").over(in_order), "grid_end")
+    return (
+        covered.withColumn("phase", clock.slot_phase("first_ts"))
+        .join(grids, [*keys, "phase"])
+        .select(
+            *keys,
+            (F.col("last_ts") + clock.slots(1)).alias("gap_start"),
+            (resumes - clock.slots(1)).alias("gap_end"),
+        )
+        .withColumn("n_slots", clock.slots_spanned("gap_start", "gap_end"))
+        .where(F.col("n_slots") >= min_slots)
+    )
+
+
 def completeness(blocks: DataFrame) -> DataFrame:
     """Each series' count of readings against its grid. Off-grid readings can exceed the grid."""
-    return spans(blocks).select(
+    return spans(stretches(blocks)).select(
         *SERIES,
         clock.day_of("first_ts").alias("start_date"),
         clock.day_of("last_ts").alias("end_date"),
@@ -91,39 +151,8 @@ def completeness(blocks: DataFrame) -> DataFrame:
 
 
 def gap_runs(blocks: DataFrame, min_slots: int = 1, keys: list[str] = SERIES) -> DataFrame:
-    """Every maximal run of at least ``min_slots`` missing slots: ``gap_start, gap_end, n_slots``.
-
-    The window sees only the blocks on a series' own grid, which are two per day at most.
-    """
-    grids = spans(blocks, keys).select(
-        *keys,
-        clock.slot_phase("first_ts").alias("phase"),
-        (F.col("first_ts") + clock.slots(F.col("expected"))).alias("grid_end"),
-    )
-    in_order = Window.partitionBy(*keys, "phase").orderBy("block_start")
-    resumes = F.coalesce(F.lead(_stamp_at(_lowest_bit())).over(in_order), "grid_end")
-    on_grid = (
-        blocks.withColumn("phase", clock.slot_phase("block_start"))
-        .join(grids, [*keys, "phase"])
-        .withColumn("resumes", resumes)
-    )
-
-    # Most blocks cannot hold a long enough gap, and only their last reading can open one.
-    holes = _highest_bit() - _lowest_bit() + 1 - F.bit_count("mask")
-    set_bits = F.filter(F.sequence(F.lit(0), _highest_bit()), lambda i: F.getbit("mask", i) == 1)
-    openers = F.when(holes >= min_slots, set_bits).otherwise(F.array(_highest_bit()))
-    next_reading = F.coalesce(_stamp_at(F.get("openers", F.col("index") + 1)), "resumes")
-    return (
-        on_grid.withColumn("openers", openers)
-        .select("*", F.posexplode_outer("openers").alias("index", "bit"))
-        .select(
-            *keys,
-            _stamp_at(F.col("bit") + 1).alias("gap_start"),
-            (next_reading - clock.slots(1)).alias("gap_end"),
-        )
-        .withColumn("n_slots", clock.slots_spanned("gap_start", "gap_end"))
-        .where(F.col("n_slots") >= min_slots)
-    )
+    """The maximal runs of ``min_slots`` or more missing slots: ``gap_start, gap_end, n_slots``."""
+    return gaps_between(stretches(blocks, min_slots, keys), min_slots, keys)
 
 
 def outages(blocks: DataFrame, keys: list[str] = SERIES) -> DataFrame:

@@ -16,6 +16,9 @@ from sunledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Up to this many series are loaded by naming their files. For more, all files are scanned.
+FEW_SOURCES = 1000
+
 
 def find_sources(sites: DataFrame, exports: Exports) -> DataFrame:
     """Settle which file each catalogued series is loaded from."""
@@ -24,7 +27,10 @@ def find_sources(sites: DataFrame, exports: Exports) -> DataFrame:
 
 def series_readings(sources: DataFrame, exports: Exports) -> DataFrame:
     """The clean readings of the ``sources``: ``site_id, kind, ts, kwh, file_name``."""
-    picked = file_readings(exports.rows).join(sources.select(*SERIES, "file_name"), "file_name")
+    found = sources.where(F.col("file_name").isNotNull()).select(*SERIES, "file_name")
+    if found.count() <= FEW_SOURCES:
+        exports = exports.only([row.file_name for row in found.collect()])
+    picked = file_readings(exports.rows).join(found, "file_name")
     return picked.select(*SERIES, "ts", "kwh", "file_name")
 
 

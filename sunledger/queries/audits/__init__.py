@@ -50,14 +50,14 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export with an unknown id, the catalogued series that share its outages."""
     fleet = Fleet(spark, data_dir)
-    sites, (files, rows) = fleet.sites(), fleet.exports()
+    sites, exports = fleet.sites(), fleet.exports()
     by_file = ["file_name"]
-    blocks = completeness.presence(export_parsing.typed_rows(rows), by_file)
+    blocks = completeness.presence(export_parsing.typed_rows(exports.rows), by_file)
     outages, sources, unused = concurrently(
         spark,
         lambda: materialize(completeness.outages(materialize(blocks), by_file)),
-        lambda: materialize(discovery.source_discovery(sites, files)),
-        lambda: materialize(discovery.unused_files(sites, files)),
+        lambda: materialize(discovery.source_discovery(sites, exports.files)),
+        lambda: materialize(discovery.unused_files(sites, exports.files)),
     )
     orphans = unused.where(F.col("reason") == "unknown_id")
     return matching.match_by_outages(outages.join(orphans, by_file), outages.join(sources, by_file))

@@ -1,6 +1,6 @@
 """Raw meter exports, from a folder of CSV files or from tables that archive their lines."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,24 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 _CSV_FILES = "*.[cC][sS][vV]"
 
 
-class Exports(NamedTuple):
-    """A set of export files.
-
-    ``files`` holds each ``file_name``. ``rows`` holds the lines below the headers as ``file_name,
-    line_no, date_text, time_text, value_text``, where ``line_no`` grows through a file.
-    """
+@dataclass(frozen=True)
+class Exports:
+    """A set of export files: each ``file_name``, and the fields of the lines below the headers."""
 
     files: DataFrame
-    rows: DataFrame
+    fields: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """``file_name, line_no, date_text, time_text, value_text``; numbers grow through a file."""
+        is_numbered = "line_no" in self.fields.columns
+        line_no = F.col("line_no") if is_numbered else scanned_position("split_start")
+        return self.fields.select("file_name", line_no.alias("line_no"), *FIELD_POSITIONS)
+
+    def only(self, names: list[str]) -> "Exports":
+        """The files of these names. In a folder, the others are not even opened."""
+        is_wanted = F.col("file_name").isin(names)
+        return Exports(self.files.where(is_wanted), self.fields.where(is_wanted))
 
 
 def scan_folder(spark: SparkSession, folder: str) -> Exports:
@@ -38,7 +47,7 @@ def scan_folder(spark: SparkSession, folder: str) -> Exports:
 
     A file of zero bytes counts as not delivered yet.
     """
-    return Exports(list_files(spark.read, folder), number_lines(read_fields(spark.read, folder)))
+    return Exports(list_files(spark.read, folder), read_fields(spark.read, folder))
 
 
 def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -57,12 +66,6 @@ def read_fields(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     )
 
 
-def number_lines(fields: DataFrame) -> DataFrame:
-    """Add ``line_no`` to a batch of :func:`read_fields` that has not been shuffled."""
-    line_no = scanned_position("split_start").alias("line_no")
-    return fields.select("file_name", line_no, *FIELD_POSITIONS)
-
-
 def _decoded(field: str) -> Column:
     """A field that was read as Latin-1, which takes any byte, re-read as UTF-8 if it is that."""
     as_utf8 = F.try_validate_utf8(F.encode(field, "ISO-8859-1").cast("string"))
@@ -91,4 +94,4 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def scan_archive(files: DataFrame, lines: DataFrame) -> Exports:
     """The exports held by the tables ``export_files`` and ``export_lines``."""
-    return Exports(files.select("file_name"), split_lines(lines).drop("line_text"))
+    return Exports(files.select("file_name"), split_lines(lines))

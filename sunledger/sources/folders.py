@@ -84,7 +84,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -105,6 +105,15 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files in a folder and their bytes; zeros if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

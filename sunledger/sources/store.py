@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that jobs update in place, one set of partitions at a time."""
 
 import json
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -14,6 +15,10 @@ from sunledger.sources import folders
 
 BUCKETS_SETTING = "spark.sunledger.buckets"
 
+# A partition is compacted once it has this many files more than its size calls for.
+SPARE_FILES = 32
+FILE_BYTES = 16 * 2**20
+
 # Each entry selects partitions by some or all of their columns, e.g. {"year": 2023, "bucket": 4}.
 Scope = list[dict[str, int]]
 
@@ -117,6 +122,23 @@ class Store:
         else:
             self.overwrite(rows)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are new, without rewriting anything."""
+        self.recover()
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        # Under the usual attempt id, Hadoop would also commit the files of a job that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).mode("append").options(**attempt).parquet(self._data)
+
+    def compact(self, scope: Scope) -> None:
+        """Rewrite those of the partitions that appending has left with many small files."""
+        sizes = ((part, *folders.usage(self.spark, self._folder_of(part))) for part in scope)
+        crowded = [part for part, files, size in sizes if files > size // FILE_BYTES + SPARE_FILES]
+        if crowded:
+            self.rewrite(crowded, self.current(crowded), may_vacate=False)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Scope:
         """Fold rows into the partitions they fall in, and return those partitions.
 
@@ -167,10 +189,13 @@ class Store:
         self.put_partitions(staged)
         nothing = staged.drop(*self._partition_by).limit(0)
         for partition in change["vacated"]:
-            folder = "/".join(f"{name}={partition[name]:d}" for name in self._partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self._data}/{folder}")
+            nothing.write.mode("overwrite").parquet(self._folder_of(partition))
         folders.write_note(self.spark, self._pending, "")
 
+    def _folder_of(self, partition: dict[str, int]) -> str:
+        levels = (f"{name}={partition[name]:d}" for name in self._partition_by)
+        return "/".join([self._data, *levels])
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns. Another type, such as a zoned stamp, would be misread later."""
         rows = rows.select(self.columns)

@@ -8,7 +8,7 @@ from sunledger.functions import clock
 from sunledger.operators.discovery import source_discovery
 from sunledger.plans.ingest import series_readings
 from sunledger.sources.archive import restore_exports
-from sunledger.sources.exports import Exports, list_files, number_lines, read_fields
+from sunledger.sources.exports import Exports, list_files, read_fields
 from sunledger.sources.folders import materialize
 from sunledger.sources.store import Store, readings_store
 from sunledger.streaming.runner import REPLAY_WAVES, follow, in_waves, stream_reader
@@ -32,8 +32,7 @@ class ExportIngest:
 
     def update(self, batch: DataFrame) -> None:
         """Replace the series that a file of this batch of :func:`export_stream` takes over."""
-        rows = number_lines(batch)
-        files = materialize(rows.groupBy("file_name").agg(F.count("line_no").alias("n_lines")))
+        files = materialize(batch.groupBy("file_name").agg(F.count("split_start").alias("n_lines")))
         current = self.sources.current().withColumnRenamed("file_name", "current")
         # A file's lines and its empty row may come in different batches, in either order.
         takes_over = (
@@ -49,7 +48,7 @@ class ExportIngest:
             .select(*SERIES, "file_name")
         )
         # The readings go first: a stop in between leaves the old source, and the batch is redone.
-        self.store.replace(changed.select(*SERIES), series_readings(changed, Exports(files, rows)))
+        self.store.replace(changed.select(*SERIES), series_readings(changed, Exports(files, batch)))
         self.sources.replace(changed.select(*SERIES), changed, may_vacate=False)
 
     def result(self) -> DataFrame:

@@ -3,39 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.conventions import SERIES
+from sunledger.conventions import OUTAGE_SLOTS, SERIES
 from sunledger.operators import cleaning, completeness
-from sunledger.sources.store import YEARLY, Scope, Store, whole_buckets
+from sunledger.sources.store import Scope, Store, whole_buckets
 
+_SERIES = "site_id string, kind string"
+_ENDS = "first_ts timestamp_ntz, last_ts timestamp_ntz"
 
-class Presence:
-    """Which stamps each series has had a valid row for."""
 
-    SCHEMA = "site_id string, kind string, block_start timestamp_ntz, mask bigint"
+class Coverage:
+    """Which stamps each series has had a valid row for, and the stretches that these form.
+
+    A batch touches the bits of its own months only. Of the rest of a series' history, the jobs
+    read just the stretches, about one row per month.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        schema = f"{_SERIES}, block_start timestamp_ntz, mask bigint"
         key = [*SERIES, "block_start"]
-        self.store = Store(spark, f"{folder}/presence", self.SCHEMA, key, "block_start", YEARLY)
+        self.presence = Store(spark, f"{folder}/presence", schema, key, time="block_start")
+        self.stretches = self.presence.companion(
+            f"{folder}/stretches",
+            f"{_SERIES}, {_ENDS}, present bigint",
+            [*SERIES, "first_ts"],
+            time="first_ts",
+        )
 
     def update(self, batch: DataFrame) -> Scope:
         """Take in one micro-batch, and return the buckets of the series that it has rows for."""
         blocks = completeness.presence(cleaning.valid(batch))
-        return whole_buckets(self.store.merge(blocks, completeness.merge_presence))
+        scope = self.presence.merge(blocks, completeness.merge_presence)
+        self.stretches.put_partitions(completeness.monthly_stretches(self.presence.read(scope)))
+        return whole_buckets(scope)
 
 
 class Completeness:
     """Each series' completeness and grade."""
 
-    SCHEMA = """site_id string, kind string, first_ts timestamp_ntz, last_ts timestamp_ntz,
-        expected bigint, present bigint, pct_missing double, grade string"""
+    SCHEMA = f"""{_SERIES}, {_ENDS}, expected bigint, present bigint, pct_missing double,
+        grade string"""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.presence = Presence(spark, folder)
-        self.table = self.presence.store.companion(f"{folder}/completeness", self.SCHEMA, SERIES)
+        self.coverage = Coverage(spark, folder)
+        self.table = self.coverage.stretches.companion(f"{folder}/grades", self.SCHEMA, SERIES)
 
     def update(self, batch: DataFrame) -> None:
         """Take in one micro-batch."""
-        spans = completeness.spans(self.presence.store.read(self.presence.update(batch)))
+        spans = completeness.spans(self.coverage.stretches.read(self.coverage.update(batch)))
         grade = completeness.grade(F.col("pct_missing"))
         self.table.put_partitions(spans.withColumn("grade", grade))
 
@@ -47,21 +61,21 @@ class Completeness:
 class GapAlerts:
     """An alert per outage, which late readings shrink, split or withdraw."""
 
-    SCHEMA = """site_id string, kind string, gap_start timestamp_ntz, gap_end timestamp_ntz,
-        n_slots bigint"""
+    SCHEMA = f"{_SERIES}, gap_start timestamp_ntz, gap_end timestamp_ntz, n_slots bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.presence = Presence(spark, folder)
+        self.coverage = Coverage(spark, folder)
         key = [*SERIES, "gap_start"]
-        self.table = self.presence.store.companion(f"{folder}/alerts", self.SCHEMA, key)
+        self.table = self.coverage.stretches.companion(f"{folder}/alerts", self.SCHEMA, key)
 
     def update(self, batch: DataFrame) -> None:
         """Take in one micro-batch.
 
         A late first reading can shift a series' whole grid, so all its alerts are derived again.
         """
-        buckets = self.presence.update(batch)
-        self.table.rewrite(buckets, completeness.outages(self.presence.store.read(buckets)))
+        buckets = self.coverage.update(batch)
+        covered = self.coverage.stretches.read(buckets)
+        self.table.rewrite(buckets, completeness.gaps_between(covered, OUTAGE_SLOTS))
 
     def result(self) -> DataFrame:
         """The standing alerts."""

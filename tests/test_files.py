@@ -9,6 +9,7 @@ import pytest
 from sunledger.operators import irradiance
 from sunledger.operators.discovery import source_discovery
 from sunledger.operators.export_parsing import file_readings
+from sunledger.plans import ingest
 from sunledger.sources import archive
 from sunledger.sources.exports import scan_folder
 from sunledger.sources.inputs import Inputs
@@ -66,6 +67,18 @@ def test_the_earlier_line_wins_across_splits(spark, tmp_path, setting):
     assert tuples(file_readings(rows), "ts", "kwh") == [(ts, 0.0) for ts in stamps]
 
 
+def test_naming_files_spares_the_others_and_gives_the_same_readings(spark, tmp_path, monkeypatch):
+    for name in ("a b.csv", "c.csv", "d.csv"):
+        (tmp_path / name).write_text(EXPORT, "utf-8")
+    exports = scan_folder(spark, str(tmp_path))
+    assert [it.rows.rdd.getNumPartitions() for it in (exports, exports.only(["a b.csv"]))] == [3, 1]
+
+    sources = ingest.find_sources(frame("sites", [site("roof", "a b", "absent")]), exports)
+    by_name = ingest.series_readings(sources, exports)
+    monkeypatch.setattr(ingest, "FEW_SOURCES", 0)
+    assert_same(ingest.series_readings(sources, exports), by_name)
+
+
 def test_restored_files_hold_their_lines_in_their_encoding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 3)
     codecs = {"utf-8": "utf-8", "utf-8-bom": "utf-8-sig", "latin-1": "latin-1"}

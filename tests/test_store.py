@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.operators import cleaning, completeness
-from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
+from sunledger.plans.incremental import FirstReadings, MonthlyTotals, RevisedReadings
 from sunledger.session import concurrently
 from sunledger.sources import folders
 from sunledger.sources.outputs import Outputs
@@ -60,6 +60,27 @@ def test_a_stop_during_the_swap_is_noticed_and_completed(spark, store, tmp_path,
     assert tuples(restarted.current(), "kwh") == [(1.0,), (2.0,), (3.0,), (4.0,)]
 
 
+def test_appending_does_not_revive_the_files_of_a_killed_job(store, tmp_path):
+    debris = tmp_path / "data/_temporary/0/task_1_0001_m_000000/year=2019/bucket=0"
+    series({"2019-01-01": 9.0}).write.parquet(str(debris))
+    store.append(series({"2021-02-01": 4.0}))
+    assert tuples(store.read(), "kwh") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+
+
+def test_new_stamps_are_appended_until_compaction_and_repeats_write_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def files_after(*days: int) -> set[Path]:
+        table.update(delivery(*((day, f"2023-01-0{day}", 1.0, "2023-02-01") for day in days)))
+        return set(tmp_path.glob("readings/data/**/*.parquet"))
+
+    monkeypatch.setattr("sunledger.sources.store.SPARE_FILES", 2)
+    table = FirstReadings(spark, str(tmp_path))
+    assert files_after(1) < files_after(1, 2) == files_after(1, 2)
+    assert len(files_after(3)) == 1
+    assert tuples(table.store.read(), "reading_id") == [(1,), (2,), (3,)]
+
+
 def corrupt(files) -> int:
     """Make Parquet files unreadable on purpose, so that a read which touches them fails."""
     return len([file.write_bytes(b"not parquet") for file in files])
