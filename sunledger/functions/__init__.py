@@ -13,6 +13,14 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(**columns: Column) -> Column:
+    """Select these costly columns from behind a generator.
+
+    The optimizer would otherwise copy their expressions into every later filter and aggregate.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def look_up(table: Mapping, key: ColumnOrName) -> Column:
     """The value that a small constant table has for the key; null if it has none."""
     return F.coalesce(*(F.when(column(key) == known, value) for known, value in table.items()))

@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from sunledger.functions import ColumnOrName
 
 
+def aggregate_by_index(aggregate: str, index: str, length: int) -> Column:
+    """An array with the SQL aggregate over a group's rows at each value of ``index``, from 0.
+
+    Unlike collecting values, this keeps a buffer of fixed size and runs as generated code.
+    """
+    elements = (f"{aggregate} FILTER (WHERE {index} = {i})" for i in range(length))
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def collect_map(key: ColumnOrName, value: ColumnOrName) -> Column:
     """Aggregate a group with distinct keys into a map. The keys must bound the group's size."""
     return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
-def collect_dense(index: ColumnOrName, value: ColumnOrName, length: int) -> Column:
-    """Aggregate a group into an array with each value at its index, from 0, and null elsewhere."""
-    # Passed as an argument the map is built once; inside the lambda it would be built per element.
-    return F.zip_with(
-        F.array_repeat(collect_map(index, value), length),
-        F.sequence(F.lit(0), F.lit(length - 1)),
-        lambda entries, position: F.try_element_at(entries, position),
-    )
-
-
 def literal_matrix(rows: list[list[float] | None]) -> Column:
     """A small matrix as one constant, rather than one expression per number."""
     return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")

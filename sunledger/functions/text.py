@@ -14,7 +14,9 @@ _DECIMAL_NUMBER = r"^[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space of any sort."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = column(text)
+    # Trimming by so many characters is slow, and most fields hold only visible ASCII.
+    return F.when(text.rlike(r"^[!-~]*+\z"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def comparable_name(text: ColumnOrName) -> Column:

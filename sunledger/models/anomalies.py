@@ -9,14 +9,14 @@ and the expected curve, as a multiple of what is usual for the plant.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.conventions import PRODUCTION, SLOTS_PER_HOUR
+from sunledger.conventions import PRODUCTION
 from sunledger.functions import clock
-from sunledger.functions.arrays import array_sum, collect_dense
+from sunledger.functions.arrays import aggregate_by_index, array_sum
 from sunledger.functions.numbers import clamp, ratio
 from sunledger.operators.cleaning import of_kind
 from sunledger.operators.energy import full_days
 from sunledger.operators.ordering import with_position
-from sunledger.operators.profiles import day_curves
+from sunledger.operators.profiles import power_curves
 from sunledger.sources.folders import materialize
 
 # No hour counts as more than this many times as bright as normal.
@@ -30,7 +30,7 @@ NOTABLE_SCORE = 4.0
 
 def production_anomalies(readings: DataFrame, samples: DataFrame, sites: DataFrame) -> DataFrame:
     """Every full day of every plant with its ``score``, ``finding`` and fleet-wide rank."""
-    curves = full_days(day_curves(of_kind(readings, PRODUCTION), F.avg("kwh") * SLOTS_PER_HOUR))
+    curves = full_days(power_curves(of_kind(readings, PRODUCTION)))
     located = curves.join(sites.select("site_id", "location_id"), "site_id", "left")
     hours = materialize(_with_normals(_sunlit_hours(located, samples)))
     days = _scored(_with_expectation(hours)).withColumn("kind", F.lit(PRODUCTION))
@@ -49,12 +49,10 @@ def _sunlit_hours(days: DataFrame, samples: DataFrame) -> DataFrame:
     Meters and irradiance files keep different clocks. The offset is learned from the week around
     each day, so it follows the clock changes.
     """
-    day, hour = clock.day_of("ts").alias("reading_date"), F.hour("ts").alias("hour")
     skies = (
-        samples.groupBy("location_id", day, hour)
-        .agg(F.avg("kwh_m2").alias("sun"))
-        .groupBy("location_id", "reading_date")
-        .agg(collect_dense("hour", "sun", 24).alias("sky"))
+        samples.withColumn("hour", F.hour("ts"))
+        .groupBy("location_id", clock.day_of("ts").alias("reading_date"))
+        .agg(aggregate_by_index("avg(kwh_m2)", "hour", 24).alias("sky"))
     )
     week = Window.partitionBy("site_id").orderBy("reading_date").rowsBetween(-3, 3)
     offset = F.round(F.percentile("day_offset", 0.5).over(week)).cast("int")

@@ -32,7 +32,7 @@ def day_shapes(readings: DataFrame) -> DataFrame:
     """For every full day with output, its ``shape``: each hour's share of the positive energy."""
     hourly = F.transform("curve", lambda kwh: F.coalesce(kwh, F.lit(0.0)))
     return (
-        full_days(day_curves(readings, F.sum(F.greatest("kwh", F.lit(0.0)))))
+        full_days(day_curves(readings, "sum(greatest(kwh, 0))"))
         .withColumn("curve", hourly)
         .withColumn("total", array_sum("curve"))
         .where(F.col("total") > 0)

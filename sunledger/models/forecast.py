@@ -7,11 +7,11 @@ scaled part of the way towards how good the last day was.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.conventions import SERIES, SLOTS_PER_HOUR
+from sunledger.conventions import SERIES
 from sunledger.functions.arrays import array_sum
 from sunledger.functions.numbers import clamp, ratio
 from sunledger.operators.energy import full_days
-from sunledger.operators.profiles import day_curves
+from sunledger.operators.profiles import power_curves
 
 MIN_HISTORY_DAYS = 7
 SEASON_DAYS = 21
@@ -28,7 +28,7 @@ def day_ahead_forecast(readings: DataFrame) -> DataFrame:
     surprise = F.coalesce(clamp("last_level", 0.0, MAX_LEVEL) - 1, F.lit(0.0))
     forecast = F.greatest("usual_kw", F.lit(0.0)) * (1 + WEATHER_PERSISTENCE * surprise)
     return (
-        full_days(day_curves(readings, F.avg("kwh") * SLOTS_PER_HOUR))
+        full_days(power_curves(readings))
         .withColumn("day_kwh", array_sum("curve"))
         .select("*", F.posexplode("curve").alias("hour", "actual_kw"))
         .fillna(0.0, ["actual_kw"])

@@ -8,7 +8,7 @@ from sunledger.functions import clock, look_up
 from sunledger.functions.numbers import ratio, whole_quotient
 from sunledger.operators.catalog import catalogued_series, named_series
 from sunledger.operators.ordering import order_statistic
-from sunledger.operators.packing import per_stamp
+from sunledger.operators.packing import pack, unpack
 from sunledger.sources.folders import materialize
 
 # Clocks change in this hour of the last Sunday of these months.
@@ -28,7 +28,7 @@ _STAMP = [*SERIES, "ts"]
 
 def reading_conflicts(rows: DataFrame) -> DataFrame:
     """Among valid deliveries, the stamps that came with differing values."""
-    extremes = per_stamp(rows, SERIES, lowest="min(kwh)", highest="max(kwh)")
+    extremes = unpack(pack(rows, SERIES, lowest="min(kwh)", highest="max(kwh)"))
     conflicts = materialize(extremes.where(F.col("lowest") < F.col("highest")).select(*_STAMP))
     return (
         rows.join(conflicts, _STAMP, "left_semi")

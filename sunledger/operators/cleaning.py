@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from sunledger.conventions import COMPARISON_YEARS, SERIES
 from sunledger.functions import clock
 from sunledger.functions.numbers import is_finite
-from sunledger.operators.packing import per_stamp
+from sunledger.operators.packing import pack, unpack
 
 CALENDAR_COLUMNS = "year int, month int, day_of_year int, hour int, slot int, season string"
 
-_FIRST_ROW = {"kwh": "min_by(kwh, reading_id)", "reading_id": "min(reading_id)"}
-
 
 def _is_valid() -> Column:
     return F.col("ts").isNotNull() & F.col("kwh").isNotNull() & is_finite("kwh")
@@ -30,20 +28,10 @@ def invalid(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~_is_valid())
 
 
-def keep_first(rows: DataFrame) -> DataFrame:
-    """Per series and stamp, the ``kwh`` and ``reading_id`` of the valid row that arrived first."""
-    return per_stamp(rows, SERIES, **_FIRST_ROW)
-
-
-def news_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The valid rows that :func:`keep_first` prefers to the stored ones.
-
-    ``stored_id`` is the id of the reading that a row displaces, and null for a new stamp.
-    """
-    marked = stored.withColumn("stored_id", F.col("reading_id"))
-    both = marked.unionByName(rows, allowMissingColumns=True)
-    winners = per_stamp(both, SERIES, **_FIRST_ROW, stored_id="min(stored_id)")
-    return winners.where(~F.equal_null("reading_id", "stored_id"))
+def keep_first(rows: DataFrame, **further: str) -> DataFrame:
+    """Packs of the ``kwh`` and ``reading_id`` of each stamp's first row, and further aggregates."""
+    first_row = {"kwh": "min_by(kwh, reading_id)", "reading_id": "min(reading_id)"}
+    return pack(rows, SERIES, **first_row, **further)
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:
@@ -63,13 +51,18 @@ def keep_latest(rows: DataFrame) -> DataFrame:
     )
 
 
+def clean_packs(deliveries: DataFrame) -> DataFrame:
+    """:func:`clean_readings` while still packed, which is the cheapest form to store them from."""
+    return keep_first(valid(deliveries)).drop("reading_id")
+
+
 def clean_readings(deliveries: DataFrame) -> DataFrame:
     """The readings that all analyses start from: ``site_id, kind, ts, kwh``.
 
     Invalid rows go first, so they never hide a valid one. The hour that is repeated in autumn
     keeps its first pass.
     """
-    return keep_first(valid(deliveries)).drop("reading_id")
+    return unpack(clean_packs(deliveries))
 
 
 def of_kind(rows: DataFrame, kind: str) -> DataFrame:
@@ -101,14 +94,13 @@ def year_range(readings: DataFrame, years: tuple[int, int] = COMPARISON_YEARS) -
 
 
 def calendar_features(readings: DataFrame) -> DataFrame:
-    """The readings with the keys in ``CALENDAR_COLUMNS`` added."""
-    return readings.withColumns(
-        {
-            "year": F.year("ts"),
-            "month": F.month("ts"),
-            "day_of_year": F.dayofyear("ts"),
-            "hour": F.hour("ts"),
-            "slot": clock.slot_of_day("ts"),
-            "season": clock.season_of("ts"),
-        }
-    )
+    """The readings with those keys of ``CALENDAR_COLUMNS`` added that they lack."""
+    keys = {
+        "year": F.year("ts"),
+        "month": F.month("ts"),
+        "day_of_year": F.dayofyear("ts"),
+        "hour": F.hour("ts"),
+        "slot": clock.slot_of_day("ts"),
+        "season": clock.season_of("ts"),
+    }
+    return readings.withColumns({name: keys[name] for name in keys if name not in readings.columns})

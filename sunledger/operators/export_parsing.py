@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions import clock
+from sunledger.functions import clock, computed_once
 from sunledger.functions.text import decimal_number, strip
-from sunledger.operators.packing import per_stamp
+from sunledger.operators.packing import pack, unpack
 from sunledger.sources.folders import materialize
 
 # The shapes of the start date (dd.mm.yyyy) and of the start time (h:m:s) in an export.
@@ -29,9 +29,7 @@ def _with_values(stripped: DataFrame) -> DataFrame:
     stamp = clock.possible_stamp(day.substr(7, 4), day.substr(4, 2), day.substr(1, 2), time)
     well_shaped = day.rlike(DATE_SHAPE + r"\z") & time.rlike(TIME_SHAPE + r"\z")
     kwh = decimal_number(F.replace(F.col("value_text"), F.lit(","), F.lit(".")))
-    values = F.struct(F.when(well_shaped, stamp).alias("ts"), kwh.alias("kwh"))
-    # Behind a generator the text is parsed once, rather than again for every filter on a value.
-    return stripped.select("*", F.inline(F.array(values)))
+    return stripped.select("*", computed_once(ts=F.when(well_shaped, stamp), kwh=kwh))
 
 
 def dated_rows(rows: DataFrame) -> DataFrame:
@@ -45,16 +43,16 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull())
 
 
-def file_readings(rows: DataFrame) -> DataFrame:
-    """One reading per file and stamp, from the first usable line: ``file_name, ts, kwh``."""
-    return per_stamp(typed_rows(rows), ["file_name"], kwh="min_by(kwh, line_no)")
+def file_packs(rows: DataFrame) -> DataFrame:
+    """Packs of one ``kwh`` per ``file_name`` and stamp, from the first usable line."""
+    return pack(typed_rows(rows), ["file_name"], kwh="min_by(kwh, line_no)")
 
 
 def rejected_lines(rows: DataFrame) -> DataFrame:
     """Every row that gives no reading, with its ``line_text`` and the first reason that applies."""
-    stamps = per_stamp(typed_rows(rows), ["file_name"], first_line="min(line_no)", n="count(*)")
+    stamps = pack(typed_rows(rows), ["file_name"], first_line="min(line_no)", n="count(*)")
     # Repeated stamps are rare, so their list is normally small enough to spare the text a shuffle.
-    repeated = materialize(stamps.where(F.col("n") > 1))
+    repeated = materialize(unpack(stamps).where(F.col("n") > 1))
     reason = (
         F.when(~F.coalesce(_is_dated(), F.lit(False)), "no_date")
         .when(F.col("ts").isNull(), "bad_timestamp")

@@ -54,15 +54,15 @@ def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = Fals
     period, period_of = ("reading_date", clock.day_of) if daily else ("month_start", clock.month_of)
     packs = pack(readings, SERIES, kwh="max(kwh)")
     # Readings compress so well that Spark would take millions of them for a broadcast's worth.
-    others = packs.toDF("other_site", "other_kind", "pack_start", "other_kwh").hint("merge")
+    others = packs.toDF("other_site", "other_kind", "ts", "other_kwh").hint("merge")
     injection, production = (
         F.when(F.col("kind") == kind, F.col("kwh")).otherwise(F.col("other_kwh"))
         for kind in (INJECTION, PRODUCTION)
     )
     totals = (
         packs.join(materialize(_oriented_pairs(metered)), SERIES)
-        .join(others, ["other_site", "other_kind", "pack_start"])
-        .withColumn(period, period_of("pack_start"))
+        .join(others, ["other_site", "other_kind", "ts"])
+        .withColumn(period, period_of("ts"))
         .select(*_PAIR, period, "kind", F.inline(F.arrays_zip("kwh", "other_kwh")))
         .where(F.col("kwh").isNotNull() & F.col("other_kwh").isNotNull())
         .groupBy(*_PAIR, period)

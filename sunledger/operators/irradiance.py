@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.conventions import FULL_DAY_SAMPLES
-from sunledger.functions import clock
+from sunledger.functions import clock, computed_once
 from sunledger.functions.numbers import steady_sum
 from sunledger.functions.text import decimal_number, strip
 from sunledger.operators.periods import fill_months, fill_years
@@ -18,25 +18,27 @@ SAMPLE_SHAPE = r"^\d{8}:\d{4},"
 WH_PER_KWH = 1000
 
 
-def _recognised(lines: DataFrame) -> DataFrame:
-    """The stripped lines with ``is_sample`` and, where the stamp is possible, its ``ts``."""
+def _stripped(lines: DataFrame) -> DataFrame:
+    return lines.select("location_id", "line_no", computed_once(text=strip("line_text")))
+
+
+def _is_sample() -> Column:
+    return F.col("text").rlike(SAMPLE_SHAPE)
+
+
+def _stamp() -> Column:
     text = F.col("text")
     time = F.concat(text.substr(10, 2), F.lit(":"), text.substr(12, 2))
-    stamp = clock.possible_stamp(text.substr(1, 4), text.substr(5, 2), text.substr(7, 2), time)
-    return (
-        lines.select("location_id", "line_no", strip("line_text").alias("text"))
-        .withColumn("is_sample", text.rlike(SAMPLE_SHAPE))
-        .withColumn("ts", stamp)
-    )
+    return clock.possible_stamp(text.substr(1, 4), text.substr(5, 2), text.substr(7, 2), time)
 
 
 def file_formats(lines: DataFrame) -> DataFrame:
     """Per file, in one pass: ``status, header_line, value_column, value_position``."""
     is_header = F.col("text").startswith(HEADER_PREFIX)
-    is_impossible = F.col("is_sample") & F.col("ts").isNull()
+    is_impossible = _stamp().isNull() & _is_sample()
     # Ordinary lines fold into one row per file before the header's text is carried along.
     notable = (
-        _recognised(lines)
+        _stripped(lines)
         .groupBy("location_id", F.when(is_header, F.col("text")).alias("header"))
         .agg(
             F.min(F.when(is_header, F.col("line_no"))).alias("header_line"),
@@ -68,13 +70,14 @@ def scan_samples(lines: DataFrame, formats: DataFrame) -> DataFrame:
     """The samples of all usable files as written: ``location_id, line_no, ts, irr_wm2``."""
     usable = formats.where(F.col("status") == "ok")
     field = F.try_element_at(F.split("text", ","), F.col("value_position"))
+    parsed = computed_once(ts=_stamp(), irr_wm2=decimal_number("field"))
     return (
-        _recognised(lines)
-        .where("is_sample")
+        _stripped(lines)
+        .where(_is_sample())
         .join(usable, "location_id")
         .where(F.col("line_no") > F.col("header_line"))
         .withColumn("field", strip(field))
-        .select("location_id", "line_no", "ts", decimal_number("field").alias("irr_wm2"))
+        .select("location_id", "line_no", parsed)
     )
 
 

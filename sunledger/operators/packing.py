@@ -1,48 +1,52 @@
-"""Grouping by stamp, with three hours of stamps to a shuffled row.
+"""Readings packed three hours to a row, for their way through a shuffle.
 
 Grouping by stamp hardly shrinks its input, and it scatters each day over all partitions. Packed,
-the keys are hashed and sent once per twelve readings, and neighbouring readings stay together, so
-the next aggregate can combine them before its own shuffle. A pack is an ordinary aggregate of fixed
-width: copies of a stamp are folded where they are read, however many there are.
+the keys are hashed, sent and sorted once per twelve readings, and neighbouring readings stay
+together, so the next aggregate can combine them before its own shuffle. A pack is an ordinary
+aggregate of fixed width: copies of a stamp are folded where they are read, however many there are.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sunledger.conventions import SLOTS_PER_HOUR
 from sunledger.functions import clock
+from sunledger.functions.arrays import aggregate_by_index
 
 PACK_SLOTS = 3 * SLOTS_PER_HOUR
 
 
 def pack(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
-    """Per key and ``pack_start``, an array for each named SQL aggregate.
+    """Per key and pack, its first slot as ``ts`` and an array for each named SQL aggregate.
 
-    Element ``i`` aggregates the rows whose ``ts`` lies exactly ``i`` slots after the pack's start.
-    Stamps off the quarter hour get packs of their own, and no pack reaches across midnight.
+    Element ``i`` aggregates the rows whose stamp lies exactly ``i`` slots after the pack's. Stamps
+    off the quarter hour get packs of their own, and no pack reaches across midnight.
     """
-
-    def by_place(aggregate: str) -> str:
-        return ", ".join(f"{aggregate} FILTER (WHERE place = {i})" for i in range(PACK_SLOTS))
-
+    arrays = (
+        aggregate_by_index(sql, "place", PACK_SLOTS).alias(name) for name, sql in aggregates.items()
+    )
     return (
         rows.withColumn("place", clock.slot_of_day("ts") % PACK_SLOTS)
-        .groupBy(*keys, (F.col("ts") - clock.slots(F.col("place"))).alias("pack_start"))
-        .agg(*(F.expr(f"array({by_place(sql)})").alias(name) for name, sql in aggregates.items()))
+        .withColumn("ts", F.col("ts") - clock.slots(F.col("place")))
+        .groupBy(*keys, "ts")
+        .agg(*arrays)
     )
 
 
-def per_stamp(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
-    """``rows.groupBy(*keys, "ts")`` with these SQL aggregates, the first of which is never null."""
-    first, *others = aggregates
+def unpack(packs: DataFrame) -> DataFrame:
+    """One row per stamp at which the first array has a value. Plain rows pass through."""
+    arrays = [field.name for field in packs.schema if isinstance(field.dataType, ArrayType)]
+    if not arrays:
+        return packs
+    first, *others = arrays
+    values = {
+        "ts": F.col("ts") + clock.slots(F.col("place")),
+        first: F.col("first_value"),
+        **{name: F.get(name, "place") for name in others},
+    }
     return (
-        pack(rows, keys, **aggregates)
-        .select(*keys, "pack_start", *others, F.posexplode_outer(first).alias("place", first))
-        .where(F.col(first).isNotNull())
-        .select(
-            *keys,
-            (F.col("pack_start") + clock.slots(F.col("place"))).alias("ts"),
-            first,
-            *(F.get(name, "place").alias(name) for name in others),
-        )
+        packs.select("*", F.posexplode_outer(first).alias("place", "first_value"))
+        .where(F.col("first_value").isNotNull())
+        .select(*(values[name].alias(name) if name in values else name for name in packs.columns))
     )

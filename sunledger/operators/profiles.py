@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import SEASONS, SERIES, SLOTS_PER_DAY, SLOTS_PER_HOUR, Seasons
 from sunledger.functions import clock
-from sunledger.functions.arrays import collect_dense
+from sunledger.functions.arrays import aggregate_by_index, collect_map
 from sunledger.functions.numbers import KWH_DECIMALS
 from sunledger.operators.periods import fill_days
 
@@ -29,29 +29,36 @@ def typical_day(readings: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
         placed.groupBy(*SERIES, "slot")
         .agg(F.struct(*power).alias("power"))
         .groupBy(*SERIES)
-        .agg(collect_dense("slot", "power", SLOTS_PER_DAY).alias("day"))
-        .select(*SERIES, F.posexplode("day").alias("slot", "power"))
+        .agg(collect_map("slot", "power").alias("by_slot"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
+        .withColumn("power", F.try_element_at("by_slot", "slot"))
         .select(*SERIES, "slot", "power.*")
         .fillna(0.0, list(seasons))
     )
 
 
-def day_curves(readings: DataFrame, hourly_value: Column) -> DataFrame:
+def day_curves(readings: DataFrame, hourly: str) -> DataFrame:
     """One row per series and ``reading_date`` with ``n_readings, kwh`` and a ``curve``.
 
-    The curve holds the aggregate ``hourly_value`` for each of the 24 hours, null where an hour has
-    no reading.
+    The curve holds the SQL aggregate ``hourly`` for each of the 24 hours, null where an hour has no
+    reading.
     """
-    hours = readings.groupBy(
-        *SERIES, clock.day_of("ts").alias("reading_date"), F.hour("ts").alias("hour")
-    ).agg(F.count("*").alias("n_readings"), F.sum("kwh").alias("kwh"), hourly_value.alias("value"))
-    return hours.groupBy(*SERIES, "reading_date").agg(
-        F.sum("n_readings").alias("n_readings"),
-        F.sum("kwh").alias("kwh"),
-        collect_dense("hour", "value", 24).alias("curve"),
+    return (
+        readings.withColumn("hour", F.hour("ts"))
+        .groupBy(*SERIES, clock.day_of("ts").alias("reading_date"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.sum("kwh").alias("kwh"),
+            aggregate_by_index(hourly, "hour", 24).alias("curve"),
+        )
     )
 
 
+def power_curves(readings: DataFrame) -> DataFrame:
+    """:func:`day_curves` of each hour's mean power in kW."""
+    return day_curves(readings, f"avg(kwh * {SLOTS_PER_HOUR})")
+
+
 def _shown_year(energy: Column, today: date) -> Column:
     """The latest past year with energy, else the latest with energy, else the latest of all."""
     has_energy = energy > 0
@@ -71,7 +78,7 @@ def heatmap(readings: DataFrame, today: date, dense_days: bool = False) -> DataF
     series = Window.partitionBy(*SERIES)
     year_kwh = F.round(F.sum("kwh").over(Window.partitionBy(*SERIES, "year")), KWH_DECIMALS)
     days = (
-        day_curves(readings, F.avg("kwh"))
+        day_curves(readings, "avg(kwh)")
         .repartition(*SERIES)
         .withColumn("year", F.year("reading_date"))
         .withColumn("year_kwh", year_kwh)

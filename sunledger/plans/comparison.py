@@ -10,6 +10,7 @@ from sunledger.conventions import COMPARISON_YEARS, PRODUCTION
 from sunledger.operators import comparison, irradiance
 from sunledger.operators.cleaning import of_kind
 from sunledger.operators.discovery import source_discovery
+from sunledger.operators.packing import unpack
 from sunledger.plans import ingest
 from sunledger.plans.stages import RunReport, run_stages
 from sunledger.session import concurrently
@@ -65,7 +66,7 @@ def _write_production(inputs: Inputs, tables: Outputs, years: tuple[int, int]) -
     sources = tables.write("production_sources", found)
     if missing := sources.where("NOT found").count():
         log.warning("%d production series without an export file", missing)
-    readings = ingest.series_readings(sources, exports)
+    readings = unpack(ingest.series_packs(sources, exports))
     tables.write("monthly_production", comparison.monthly_production(readings, years))
 
 

@@ -22,7 +22,7 @@ def correct_swapped_files(inputs: Inputs, built: BuildFolder) -> DataFrame:
     changed = corrected.where("swapped")
     if not changed.isEmpty():
         exports = inputs.exports()
-        readings = ingest.series_readings(ingest.find_sources(changed, exports), exports)
-        ingest.load_series(readings, built.store)
+        packs = ingest.series_packs(ingest.find_sources(changed, exports), exports)
+        ingest.load_series(packs, built.store)
     built.aggregates.write("annual_energy", energy.annual_energy(built.store.read()))
     return corrected

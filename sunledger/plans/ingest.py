@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sunledger.conventions import SERIES
 from sunledger.operators import irradiance
 from sunledger.operators.discovery import ingest_report, source_discovery
-from sunledger.operators.export_parsing import file_readings
+from sunledger.operators.export_parsing import file_packs
+from sunledger.operators.packing import unpack
 from sunledger.sources.exports import Exports
 from sunledger.sources.folders import materialize
 from sunledger.sources.outputs import Outputs
@@ -25,32 +26,32 @@ def find_sources(sites: DataFrame, exports: Exports) -> DataFrame:
     return materialize(source_discovery(sites, exports.files))
 
 
-def series_readings(sources: DataFrame, exports: Exports) -> DataFrame:
-    """The clean readings of the ``sources``: ``site_id, kind, ts, kwh, file_name``."""
+def series_packs(sources: DataFrame, exports: Exports) -> DataFrame:
+    """The clean readings of the ``sources``, in packs: ``site_id, kind, ts, kwh, file_name``."""
     found = sources.where(F.col("file_name").isNotNull()).select(*SERIES, "file_name")
     if found.count() <= FEW_SOURCES:
         exports = exports.only([row.file_name for row in found.collect()])
-    picked = file_readings(exports.rows).join(found, "file_name")
+    picked = file_packs(exports.rows).join(found, "file_name")
     return picked.select(*SERIES, "ts", "kwh", "file_name")
 
 
-def load_series(readings: DataFrame, store: Store) -> DataFrame:
-    """Replace in the store every series that has ``readings``, and keep all others.
+def load_series(packs: DataFrame, store: Store) -> DataFrame:
+    """Replace in the store every series that has ``packs``, and keep all others.
 
     So a series whose file is missing or unusable keeps what an earlier load gave it. Returns the
     loaded rows from disk, so that a caller need not parse them again.
     """
     if not store.exists():
-        store.overwrite(readings)
+        store.overwrite(packs)
         return store.read()
-    loaded = materialize(readings.select(store.columns))
+    loaded = materialize(packs.select(store.columns))
     store.replace(materialize(loaded.select(*SERIES).distinct()), loaded)
-    return loaded
+    return unpack(loaded)
 
 
 def load_exports(sources: DataFrame, exports: Exports, store: Store) -> DataFrame:
     """Load the ``sources`` into the store and return the ingest report. No file stops the load."""
-    return ingest_report(sources, load_series(series_readings(sources, exports), store))
+    return ingest_report(sources, load_series(series_packs(sources, exports), store))
 
 
 def load_irradiance(lines: DataFrame, reports: Outputs, strict: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import PRODUCTION, SERIES
 from sunledger.operators.catalog import catalogued_series
-from sunledger.operators.cleaning import clean_readings
+from sunledger.operators.cleaning import clean_packs
 from sunledger.plans import build, comparison
 from sunledger.plans.aggregates import summarize, write_aggregates
 from sunledger.plans.chart_tables import write_chart_tables
@@ -22,7 +22,7 @@ EARLIER_BUILD = date(2024, 1, 1)
 def _aggregated(fleet: Fleet, today: date) -> build.BuildFolder:
     """A new build folder with the typed deliveries stored and aggregated."""
     built = build.BuildFolder(fleet.spark, work_folder(fleet.spark, "build"))
-    built.store.overwrite(fleet.readings())
+    built.store.overwrite(fleet.packs())
     write_aggregates(built.store.read(), fleet, built.aggregates, today)
     return built
 
@@ -65,7 +65,7 @@ def refresh_build(
     fleet = Fleet(spark, data_dir)
     built = build.BuildFolder(spark, work_folder(spark, "build"))
     for day, deliveries in ((earlier, fleet.batches(earlier)[0]), (today, fleet.deliveries())):
-        built.store.overwrite(clean_readings(deliveries))
+        built.store.overwrite(clean_packs(deliveries))
         report = build.build(spark, data_dir, built.folder, day, refresh=True, images=False)
         report.raise_on_failure()
     return built.table_sizes()

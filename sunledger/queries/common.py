@@ -28,6 +28,10 @@ class Fleet(Inputs):
         """One reading per series and stamp."""
         return cleaning.clean_readings(self.deliveries())
 
+    def packs(self) -> DataFrame:
+        """The same readings in packs, for a store."""
+        return cleaning.clean_packs(self.deliveries())
+
     def compared_readings(self) -> DataFrame:
         """The readings of the comparison years. The other years are dropped before the shuffle."""
         return cleaning.clean_readings(cleaning.year_range(self.deliveries()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import cleaning, discovery, export_parsing
+from sunledger.operators.packing import unpack
 from sunledger.plans import incremental, ingest
 from sunledger.plans.build import BuildFolder, ingest_exports
 from sunledger.queries.common import Fleet
@@ -72,16 +73,16 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     exports = fleet.exports()
     sources = ingest.find_sources(fleet.sites(), exports)
-    return discovery.ingest_report(sources, ingest.series_readings(sources, exports))
+    return discovery.ingest_report(sources, unpack(ingest.series_packs(sources, exports)))
 
 
 def readings_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports over a store of the earlier deliveries, and show each row's origin."""
     fleet = Fleet(spark, data_dir)
     stored = store.readings_store(spark, work_folder(spark, "readings"), "origin string")
-    stored.overwrite(fleet.readings().withColumn("origin", F.lit("earlier")))
+    stored.overwrite(fleet.packs().withColumn("origin", F.lit("earlier")))
     exports = fleet.exports()
-    loaded = ingest.series_readings(ingest.find_sources(fleet.sites(), exports), exports)
+    loaded = ingest.series_packs(ingest.find_sources(fleet.sites(), exports), exports)
     ingest.load_series(loaded.withColumn("origin", F.lit("export")), stored)
     return stored.read()
 
@@ -98,8 +99,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean readings with their calendar keys, and read them back."""
-    stored = store.readings_store(spark, work_folder(spark, "readings"), cleaning.CALENDAR_COLUMNS)
-    stored.overwrite(calendar_features(spark, data_dir))
+    path, columns = work_folder(spark, "readings"), cleaning.CALENDAR_COLUMNS
+    stored = store.readings_store(spark, path, columns, complete=cleaning.calendar_features)
+    stored.overwrite(Fleet(spark, data_dir).packs())
     return stored.read()
 
 

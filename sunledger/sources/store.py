@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunledger.operators.packing import unpack
 from sunledger.sources import folders
 
 BUCKETS_SETTING = "spark.sunledger.buckets"
@@ -42,7 +43,8 @@ class Store:
     """A table partitioned by a hash bucket of its first key column and by the period of ``time``.
 
     Files are sorted by the key, so one site or one period is read without touching the rest.
-    There must be only one writer at a time.
+    Readings may be handed over in packs, and are then shuffled and sorted that way. ``complete``
+    adds the columns that follow from a row itself. There must be only one writer at a time.
     """
 
     def __init__(
@@ -53,6 +55,7 @@ class Store:
         key: Sequence[str],
         time: str | None = None,
         layout: Layout = MONTHLY,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
@@ -62,6 +65,7 @@ class Store:
         self.key = list(key)
         self._time = time
         self._layout = layout
+        self._complete = complete
         self._partition_by = [*(layout.periods if time else ()), "bucket"]
         self._data = f"{path}/data"
         self._staging = f"{path}/_staging"
@@ -196,13 +200,14 @@ class Store:
         levels = (f"{name}={partition[name]:d}" for name in self._partition_by)
         return "/".join([self._data, *levels])
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
         """The table's columns. Another type, such as a zoned stamp, would be misread later."""
-        rows = rows.select(self.columns)
-        found, declared = rows.schema.simpleString(), self._fields.simpleString()
+        rows = self._complete(unpack(rows))
+        found = rows.select(self.columns).schema.simpleString()
+        declared = self._fields.simpleString()
         if found != declared:
             raise TypeError(f"{self.path} holds {declared}, not {found}")
-        return rows
+        return rows.select(*dict.fromkeys([*self.columns, *further]))
 
     def _scan(self, scope: Scope | None = None) -> DataFrame:
         if not self.exists() or folders.read_note(self.spark, self._pending):
@@ -237,10 +242,13 @@ class Store:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        placed = self._conform(rows).withColumns(self._placement(self.columns))
+        placed = rows.withColumns(self._placement(self.columns))
         spread = placed.hint("rebalance", *self._partition_by)
-        ordered = spread.sortWithinPartitions(*self._partition_by, *self.key)
-        return ordered.write.mode("overwrite").partitionBy(*self._partition_by)
+        # Sorting packs first leaves the sort of their rows nothing to move.
+        order = [*self._partition_by, *self.key]
+        final = self._conform(spread.sortWithinPartitions(order), *self._partition_by)
+        writer = final.sortWithinPartitions(order).write.mode("overwrite")
+        return writer.partitionBy(self._partition_by)
 
 
 def whole_buckets(scope: Scope) -> Scope:
@@ -249,10 +257,10 @@ def whole_buckets(scope: Scope) -> Scope:
 
 
 def readings_store(
-    spark: SparkSession, path: str, extra_columns: str = "", layout: Layout = BY_SITE
+    spark: SparkSession, path: str, extra_columns: str = "", layout: Layout = BY_SITE, **options
 ) -> Store:
     """A store of clean readings, one per series and stamp, optionally with further columns."""
     schema = "site_id string, kind string, ts timestamp_ntz, kwh double"
     if extra_columns:
         schema = f"{schema}, {extra_columns}"
-    return Store(spark, path, schema, ["site_id", "kind", "ts"], "ts", layout)
+    return Store(spark, path, schema, ["site_id", "kind", "ts"], "ts", layout, **options)

@@ -8,7 +8,8 @@ import pytest
 
 from sunledger.operators import irradiance
 from sunledger.operators.discovery import source_discovery
-from sunledger.operators.export_parsing import file_readings
+from sunledger.operators.export_parsing import file_packs
+from sunledger.operators.packing import unpack
 from sunledger.plans import ingest
 from sunledger.sources import archive
 from sunledger.sources.exports import scan_folder
@@ -42,6 +43,10 @@ G(i): global irradiance (W/m²)
 """
 
 
+def file_readings(rows):
+    return unpack(file_packs(rows))
+
+
 def test_encodings_and_line_ends_do_not_change_the_readings(spark, tmp_path):
     variants = {
         "a.csv": ("utf-8", "\n"),
@@ -74,9 +79,9 @@ def test_naming_files_spares_the_others_and_gives_the_same_readings(spark, tmp_p
     assert [it.rows.rdd.getNumPartitions() for it in (exports, exports.only(["a b.csv"]))] == [3, 1]
 
     sources = ingest.find_sources(frame("sites", [site("roof", "a b", "absent")]), exports)
-    by_name = ingest.series_readings(sources, exports)
+    by_name = ingest.series_packs(sources, exports)
     monkeypatch.setattr(ingest, "FEW_SOURCES", 0)
-    assert_same(ingest.series_readings(sources, exports), by_name)
+    assert_same(ingest.series_packs(sources, exports), by_name)
 
 
 def test_restored_files_hold_their_lines_in_their_encoding(spark, tmp_path, monkeypatch):
