@@ -1,9 +1,10 @@
 """Rank the plant days that most deserve an operator's attention.
 
-A plant's normal curve is its median power per hour and calendar month. A day's expected curve is
-the normal one scaled, hour by hour, by how bright that hour was: according to the irradiance record
-and to the other plants of the location, whichever exist. The score is the energy between the actual
-and the expected curve, as a multiple of what is usual for the plant.
+A plant's normal curve is its median power per hour over the recent weeks, so a lasting fault stands
+out when it begins. A day's expected curve is the normal one scaled, hour by hour, by how bright
+that hour was: according to the irradiance record and to the other plants of the location, whichever
+exist. The score is the energy between the actual and the expected curve, as a multiple of what is
+usual for the plant.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +20,17 @@ from sunledger.operators.ordering import with_position
 from sunledger.operators.profiles import power_curves
 from sunledger.sources.folders import materialize
 
+# The normal curve spans so many full days before a day, and a few after it for a plant's start.
+NORMAL_DAYS = (-21, 3)
 # No hour counts as more than this many times as bright as normal.
 MAX_BRIGHTNESS = 4.0
 # The irradiance record weighs as much as this many neighbours.
 IRRADIANCE_WEIGHT = 3.0
+# Without irradiance, weather may explain anything from this share of a plant's normal power up to
+# this multiple of its power on bright days.
+WEATHER_RANGE = (0.25, 1.25)
 # Even the steadiest plant may be off by this share of a normal day.
-NOISE_FLOOR = 0.03
+NOISE_FLOOR = 0.05
 NOTABLE_SCORE = 4.0
 
 
@@ -75,19 +81,21 @@ def _sunlit_hours(days: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _with_normals(hours: DataFrame) -> DataFrame:
-    """Add ``normal_kw``, and how bright the hour was by the sun and by the plant's own output."""
-    in_any_month = Window.partitionBy("site_id", "hour")
-    in_month = Window.partitionBy("site_id", "hour", F.month("reading_date"))
+    """Add ``normal_kw, bright_kw``, and how bright the hour was by the sun and by own output."""
+    history = Window.partitionBy("site_id", "hour").orderBy("reading_date")
+    recently = history.rowsBetween(*NORMAL_DAYS)
+    ever = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def normal(name: str) -> Column:
         on_working_days = F.percentile(F.when(F.col("has_output"), F.col(name)), 0.5)
-        return F.coalesce(on_working_days.over(in_month), on_working_days.over(in_any_month))
+        return F.coalesce(on_working_days.over(recently), on_working_days.over(ever))
 
     def brightness(name: str) -> Column:
         return clamp(ratio(name, f"normal_{name}"), 0.0, MAX_BRIGHTNESS)
 
     return (
         hours.withColumns({"normal_kw": normal("kw"), "normal_sun": normal("sun")})
+        .withColumn("bright_kw", F.percentile("kw", 0.9).over(ever))
         .withColumn("by_sun", brightness("sun"))
         .withColumn("by_output", F.when(F.col("has_output"), brightness("kw")))
         .drop("sun", "normal_sun")
@@ -107,8 +115,12 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
     n_votes = F.coalesce(F.col("n_votes") - own_weight, zero)
     brightness = ratio(votes + sun_weight * F.coalesce("by_sun", zero), n_votes + sun_weight)
     expected = F.coalesce("normal_kw", zero) * F.coalesce(brightness, F.lit(1.0))
+    dullest = F.when(brightness.isNull(), expected * WEATHER_RANGE[0]).otherwise(expected)
+    brightest = F.greatest(expected, F.col("bright_kw") * WEATHER_RANGE[1])
+    is_informed = F.col("by_sun").isNotNull()
+    expected = F.when(is_informed, expected).otherwise(clamp("kw", dullest, brightest))
     return hours.join(neighbourhoods, same_hour, "left").withColumns(
-        {"expected_kw": expected, "is_informed": brightness.isNotNull()}
+        {"expected_kw": expected, "is_informed": is_informed}
     )
 
 
@@ -120,16 +132,17 @@ def _scored(hours: DataFrame) -> DataFrame:
         F.sum("normal_kw").alias("normal_kwh"),
         F.bool_or("is_informed").alias("is_informed"),
     )
-    # Days with unknown weather deviate more, and are measured against one another.
+    # Days without irradiance are judged by other rules, and measured against one another.
     alike = Window.partitionBy("site_id", "is_informed")
     deviation = ratio("deviation_kwh", F.greatest("normal_kwh", "expected_kwh"))
     usual_deviation = F.median(deviation).over(alike) + NOISE_FLOOR
-    # A plant that never produced has no normal curve, which is notable in itself.
-    score = F.coalesce(deviation / usual_deviation, F.lit(NOTABLE_SCORE))
+    # A day without output is notable however erratic the plant, and even if it has no normal curve.
+    is_dead = F.col("actual_kwh") <= 0
+    score = F.greatest(deviation / usual_deviation, F.when(is_dead, NOTABLE_SCORE).otherwise(0.0))
     net_share = ratio(F.col("actual_kwh") - F.col("expected_kwh"), "deviation_kwh")
     finding = (
         F.when(F.col("score") < NOTABLE_SCORE, "normal")
-        .when(F.col("actual_kwh") <= 0, "no_output")
+        .when(is_dead, "no_output")
         .when(net_share < -0.5, "low_output")
         .when(net_share > 0.5, "excess_output")
         .otherwise("odd_shape")

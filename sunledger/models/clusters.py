@@ -11,6 +11,7 @@ from sunledger.conventions import SERIES
 from sunledger.functions.arrays import array_sum, literal_matrix
 from sunledger.operators.energy import full_days
 from sunledger.operators.profiles import day_curves
+from sunledger.session import spread
 from sunledger.sources.folders import materialize
 
 CLUSTERS = 6
@@ -46,7 +47,10 @@ def profile_clusters(readings: DataFrame, k: int = CLUSTERS, seed: int = 7) -> C
     shapes = materialize(day_shapes(readings))
     centres = [[0.0] * 24]
     if not shapes.isEmpty():
-        features = shapes.select(array_to_vector(F.col("shape")).alias("features"))
+        # The seed picks starting points by position, so the rows need a fixed order.
+        day = [*SERIES, "reading_date"]
+        ordered = spread(shapes, day).sortWithinPartitions(day)
+        features = ordered.select(array_to_vector(F.col("shape")).alias("features"))
         model = KMeans(k=k, seed=seed, maxIter=200).fit(features)
         centres = [centre.tolist() for centre in model.clusterCenters()]
 

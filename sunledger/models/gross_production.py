@@ -19,7 +19,7 @@ from sunledger.sources.folders import materialize
 PLAUSIBLE_YIELD = (0.4, 1.3)
 
 FEATURES = ("sun", "winter_sun", "surplus", "usual_surplus")
-RIDGE = 1e-2
+RIDGE = 0.05
 
 
 def _building_days(
@@ -74,8 +74,9 @@ def _with_features(days: DataFrame) -> DataFrame:
 
 
 def _ridge_regression(products: np.ndarray) -> np.ndarray:
-    terms = products[:-1, :-1]
-    return np.linalg.solve(terms + RIDGE * np.eye(len(terms)), products[:-1, -1])
+    """With little to learn from, this shrinks to the plain yield per unit of sunshine."""
+    penalty = np.diag([0.0 if term == "sun" else RIDGE for term in ("intercept", *FEATURES)])
+    return np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1])
 
 
 def gross_production_estimate(

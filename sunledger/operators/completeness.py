@@ -22,6 +22,7 @@ from sunledger.conventions import (
 )
 from sunledger.functions import clock
 from sunledger.functions.numbers import rounded_quotient, sum_as_mwh, whole_quotient
+from sunledger.session import spread
 
 BLOCK_SLOTS = SLOTS_PER_DAY // 2
 SLOTS_PER_PIECE = 30 * SLOTS_PER_DAY
@@ -181,10 +182,9 @@ def missing_slots(runs: DataFrame) -> DataFrame:
     """One row per missing slot. Long gaps are cut up and spread out before they are unrolled."""
     last = F.col("n_slots") - 1
     pieces = runs.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(SLOTS_PER_PIECE))))
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
     steps = F.sequence("first", F.least(F.col("first") + SLOTS_PER_PIECE - 1, last))
     return (
-        pieces.repartition(tasks, *SERIES, "gap_start", "first")
+        spread(pieces, [*SERIES, "gap_start", "first"])
         .withColumn("step", F.explode(steps))
         .select(*SERIES, (F.col("gap_start") + clock.slots(F.col("step"))).alias("ts"))
     )
@@ -206,10 +206,10 @@ def grade(pct_missing: Column, limits: Mapping[str, float] = GRADE_LIMITS) -> Co
 
 
 def completeness_badge(series: DataFrame, report: DataFrame) -> DataFrame:
-    """The badge of each of ``series``, from the :func:`quality_report`; nulls without readings."""
+    """Add each series' badge from the :func:`quality_report`; nulls without readings."""
     pct_present = F.round(100 - F.col("pct_missing").cast("decimal(20,2)"), 1)
     return series.join(report, SERIES, "left").select(
-        *SERIES,
+        *series.columns,
         pct_present.cast("double").alias("pct_present"),
         grade(F.col("pct_missing")).alias("grade"),
         F.array_size("gaps").cast("bigint").alias("n_gaps"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.conventions import INJECTION, PRODUCTION, SERIES
 from sunledger.functions import clock
 from sunledger.operators.catalog import catalogued_series
+from sunledger.operators.packing import pack, unpack
 
 
 def _is_csv() -> Column:
@@ -98,14 +99,11 @@ def swapped_sites(readings: DataFrame) -> DataFrame:
 
     That is physically impossible, so their two files are assigned the wrong way round.
     """
-    injection, production = (
-        F.max(F.when(F.col("kind") == kind, F.col("kwh"))) for kind in (INJECTION, PRODUCTION)
-    )
+    sides = {kind: f"max(if(kind = '{kind}', kwh, NULL))" for kind in (INJECTION, PRODUCTION)}
     return (
-        readings.groupBy("site_id", "ts")
-        .agg(F.signum(injection - production).alias("vote"))
+        unpack(pack(readings, ["site_id"], **sides))
         .groupBy("site_id")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum(F.signum(F.col(INJECTION) - F.col(PRODUCTION))).alias("votes"))
         .where(F.col("votes") > 0)
         .select("site_id")
     )

@@ -7,9 +7,9 @@ from sunledger.conventions import FULL_DAY_READINGS, PRODUCTION, SERIES, SLOTS_P
 from sunledger.functions import clock
 from sunledger.operators.catalog import with_location
 from sunledger.operators.cleaning import of_kind
-from sunledger.operators.completeness import BLOCK_SLOTS
 from sunledger.operators.energy import daily_totals, full_days
 from sunledger.operators.ordering import exact_median
+from sunledger.operators.packing import per_slot
 from sunledger.operators.periods import fill_days
 from sunledger.sources.folders import materialize
 
@@ -17,26 +17,12 @@ MIN_PEERS = 3
 UNDERPERFORMANCE = 0.5
 
 
-def fleet_load_curve(readings: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Total power per kind and clock quarter hour, and how many series contribute to it.
-
-    The series are counted from their presence ``blocks``, which spares the readings the second
-    shuffle of a distinct count.
-    """
-    reporting = (
-        blocks.groupBy(*SERIES, clock.slot_number("block_start").alias("first_slot"))
-        .agg(F.bit_or("mask").alias("mask"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SLOTS - 1))))
-        .where(F.getbit("mask", "bit") == 1)
-        .select("kind", (F.col("first_slot") + F.col("bit")).alias("slot_no"), "bit")
-    )
-    return (
-        readings.select("kind", clock.slot_number("ts").alias("slot_no"), "kwh")
-        .unionByName(reporting, allowMissingColumns=True)
-        .groupBy("kind", "slot_no")
-        .agg(F.count("bit").alias("n_series"), (F.sum("kwh") * SLOTS_PER_HOUR).alias("kw"))
-        .select("kind", clock.slot_start("slot_no").alias("slot_start"), "n_series", "kw")
-    )
+def fleet_load_curve(readings: DataFrame) -> DataFrame:
+    """Total power per kind and clock quarter hour, and how many series contribute to it."""
+    placed = readings.withColumn("slot", clock.slot_number("ts"))
+    by_series = per_slot(placed, SERIES, kw=f"sum(kwh * {SLOTS_PER_HOUR})")
+    by_kind = per_slot(by_series, ["kind"], kw="sum(kw)", n_series="count(*)")
+    return by_kind.select("kind", clock.slot_start("slot").alias("slot_start"), "n_series", "kw")
 
 
 def fleet_daily_coverage(blocks: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from sunledger.functions import clock
 from sunledger.operators.catalog import named_series, with_location
 from sunledger.operators.cleaning import of_kind
 from sunledger.operators.energy import daily_totals, full_days
+from sunledger.session import spread
 from sunledger.sources.folders import materialize
 
 MIN_SHARED_DAYS = 7
@@ -106,9 +107,9 @@ def match_by_daily_energy(
     )
     tile = ["location_id", "meter_group", "plant_group"]
     matches = (
-        tiled.repartition(readings.sparkSession.sparkContext.defaultParallelism, *tile)
+        spread(tiled, tile)
         .groupBy(*tile)
-        .applyInPandas(lambda series: _match_tile(series, top), _MATCH_SCHEMA)
+        .applyInPandas(lambda members: _match_tile(members, top), _MATCH_SCHEMA)
     )
     ranked = _best(matches, ["site_id"], [F.desc("score"), "production_site_id"], top)
     return ranked.select("site_id", "match_rank", "production_site_id", "n_days", "correlation")

@@ -6,7 +6,7 @@ together, so the next aggregate can combine them before its own shuffle. A pack
 aggregate of fixed width: copies of a stamp are folded where they are read, however many there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,25 +23,41 @@ def pack(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
     Element ``i`` aggregates the rows whose stamp lies exactly ``i`` slots after the pack's. Stamps
     off the quarter hour get packs of their own, and no pack reaches across midnight.
     """
+    placed = rows.withColumn("place", clock.slot_of_day("ts") % PACK_SLOTS)
+    return _grouped(placed, keys, "ts", clock.slots(F.col("place")), aggregates)
+
+
+def unpack(packs: DataFrame) -> DataFrame:
+    """One row per stamp at which the first array has a value. Plain rows pass through."""
+    return _spread(packs, "ts", clock.slots(F.col("place")))
+
+
+def per_slot(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+    """Group by the keys and the number ``slot``, by way of packs.
+
+    The first of the named SQL aggregates must be null exactly where a slot has no rows.
+    """
+    placed = rows.withColumn("place", (F.col("slot") % PACK_SLOTS).cast("int"))
+    packs = _grouped(placed, keys, "slot", F.col("place"), aggregates)
+    return _spread(packs, "slot", F.col("place"))
+
+
+def _grouped(
+    placed: DataFrame, keys: list[str], time: str, offset: Column, aggregates: dict[str, str]
+) -> DataFrame:
     arrays = (
         aggregate_by_index(sql, "place", PACK_SLOTS).alias(name) for name, sql in aggregates.items()
     )
-    return (
-        rows.withColumn("place", clock.slot_of_day("ts") % PACK_SLOTS)
-        .withColumn("ts", F.col("ts") - clock.slots(F.col("place")))
-        .groupBy(*keys, "ts")
-        .agg(*arrays)
-    )
+    return placed.withColumn(time, F.col(time) - offset).groupBy(*keys, time).agg(*arrays)
 
 
-def unpack(packs: DataFrame) -> DataFrame:
-    """One row per stamp at which the first array has a value. Plain rows pass through."""
+def _spread(packs: DataFrame, time: str, offset: Column) -> DataFrame:
     arrays = [field.name for field in packs.schema if isinstance(field.dataType, ArrayType)]
     if not arrays:
         return packs
     first, *others = arrays
     values = {
-        "ts": F.col("ts") + clock.slots(F.col("place")),
+        time: F.col(time) + offset,
         first: F.col("first_value"),
         **{name: F.get(name, "place") for name in others},
     }

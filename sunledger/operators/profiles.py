@@ -9,6 +9,7 @@ from sunledger.conventions import SEASONS, SERIES, SLOTS_PER_DAY, SLOTS_PER_HOUR
 from sunledger.functions import clock
 from sunledger.functions.arrays import aggregate_by_index, collect_map
 from sunledger.functions.numbers import KWH_DECIMALS
+from sunledger.operators.packing import per_slot
 from sunledger.operators.periods import fill_days
 
 # The colour scale of a heatmap ends at this quantile of its positive cells, or at 1 without any.
@@ -21,18 +22,16 @@ def typical_day(readings: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
     placed = readings.withColumns(
         {"slot": clock.slot_of_day("ts"), "season": clock.season_of("ts", seasons)}
     )
-    power = [
-        (F.avg(F.when(F.col("season") == season, F.col("kwh"))) * SLOTS_PER_HOUR).alias(season)
+    by_season = [
+        F.try_element_at("means", F.struct(F.lit(season).alias("season"), "slot")).alias(season)
         for season in seasons
     ]
     return (
-        placed.groupBy(*SERIES, "slot")
-        .agg(F.struct(*power).alias("power"))
+        per_slot(placed, [*SERIES, "season"], kw=f"avg(kwh * {SLOTS_PER_HOUR})")
         .groupBy(*SERIES)
-        .agg(collect_map("slot", "power").alias("by_slot"))
+        .agg(collect_map(F.struct("season", "slot"), "kw").alias("means"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
-        .withColumn("power", F.try_element_at("by_slot", "slot"))
-        .select(*SERIES, "slot", "power.*")
+        .select(*SERIES, "slot", *by_season)
         .fillna(0.0, list(seasons))
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES, SLOTS_PER_HOUR
 from sunledger.functions import clock
+from sunledger.operators.packing import per_slot
 
 # 2^15 registers give a standard error of 0.6 % on a distinct count.
 HLL_BITS = 15
@@ -72,13 +73,10 @@ def power_quantiles(
 
 def fleet_profile_bands(readings: DataFrame, percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
     """Quantiles of power across all meters, per kind, season and quarter hour of the day."""
-    ranks = [percent / 100 for percent in percents]
-    keys = ["kind", clock.season_of("ts").alias("season"), clock.slot_of_day("ts").alias("slot")]
-    return (
-        readings.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx(_power(), ranks, PERCENTILE_ACCURACY).alias("quantiles"),
-        )
-        .select("kind", "season", "slot", "n_values", *_named_quantiles(percents))
+    ranks = ", ".join(str(percent / 100) for percent in percents)
+    placed = readings.withColumns(
+        {"season": clock.season_of("ts"), "slot": clock.slot_of_day("ts"), "kw": _power()}
     )
+    quantiles = f"percentile_approx(kw, array({ranks}), {PERCENTILE_ACCURACY})"
+    bands = per_slot(placed, ["kind", "season"], quantiles=quantiles, n_values="count(*)")
+    return bands.select("kind", "season", "slot", "n_values", *_named_quantiles(percents))

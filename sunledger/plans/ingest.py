@@ -35,17 +35,23 @@ def series_packs(sources: DataFrame, exports: Exports) -> DataFrame:
     return picked.select(*SERIES, "ts", "kwh", "file_name")
 
 
-def load_series(packs: DataFrame, store: Store) -> DataFrame:
-    """Replace in the store every series that has ``packs``, and keep all others.
+def load_series(packs: DataFrame, store: Store, series: DataFrame | None = None) -> DataFrame:
+    """Make the packs the whole content of these ``series`` in the store, and keep all others.
 
-    So a series whose file is missing or unusable keeps what an earlier load gave it. Returns the
-    loaded rows from disk, so that a caller need not parse them again.
+    By default these are the series that have a reading, so one whose file is missing or unusable
+    keeps what an earlier load gave it. Series that are new to the store are only appended. Returns
+    the loaded rows from disk, so that a caller need not parse them again.
     """
     if not store.exists():
         store.overwrite(packs)
         return store.read()
     loaded = materialize(packs.select(store.columns))
-    store.replace(materialize(loaded.select(*SERIES).distinct()), loaded)
+    series = (loaded if series is None else series).select(*SERIES).distinct()
+    stored = store.current(store.scope_of(series)).select(*SERIES).distinct()
+    known = materialize(stored.join(series, SERIES))
+    store.replace(known, loaded.join(known, SERIES, "left_semi"))
+    store.append(loaded.join(known, SERIES, "left_anti"))
+    store.compact(store.scope_of(loaded))
     return unpack(loaded)
 
 

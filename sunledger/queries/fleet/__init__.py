@@ -80,8 +80,7 @@ def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meters added up into one quarter-hourly power curve per kind."""
-    fleet = Fleet(spark, data_dir)
-    return across.fleet_load_curve(fleet.readings(), fleet.presence())
+    return across.fleet_load_curve(Fleet(spark, data_dir).readings())
 
 
 def fleet_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.conventions import OUTAGE_SLOTS
+from sunledger.conventions import OUTAGE_SLOTS, SERIES
 from sunledger.operators import completeness as quality
 from sunledger.operators import energy, overview, profiles
-from sunledger.operators.catalog import catalogued_series
+from sunledger.operators.catalog import catalogued_series, installation_series
 from sunledger.queries.common import TODAY, Fleet
 from sunledger.sources.folders import materialize, work_folder
 from sunledger.sources.outputs import Outputs
@@ -25,7 +25,15 @@ def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness_badge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued series graded good, warn or bad by its share of missing data."""
     fleet = Fleet(spark, data_dir)
-    return quality.completeness_badge(catalogued_series(fleet.sites()), _report(fleet))
+    series = catalogued_series(fleet.sites()).select(*SERIES)
+    return quality.completeness_badge(series, _report(fleet))
+
+
+def installation_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The badge of every series of every building, as an installation's page shows them."""
+    fleet = Fleet(spark, data_dir)
+    series = installation_series(fleet.installations(), fleet.sites()).drop("file_id")
+    return quality.completeness_badge(series, _report(fleet))
 
 
 def completeness_json(spark: SparkSession, data_dir: str) -> DataFrame:

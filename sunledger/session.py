@@ -1,11 +1,11 @@
-"""The Spark session that the command line runs on, and concurrent jobs within a session."""
+"""The Spark session that the command line runs on, and ways to keep its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
@@ -30,6 +30,15 @@ def open_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the rows out by key to one task per core.
+
+    This is for rows that are much more work than their size suggests, which Spark would otherwise
+    gather into few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

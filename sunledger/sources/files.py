@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import ColumnOrName, column
+from sunledger.session import spread
 from sunledger.sources.folders import make_folder, materialize, qualified
 
 # Names that Spark hides or that a Hadoop path cannot hold are stored URL-encoded behind a prefix.
@@ -66,7 +67,7 @@ def write_files(pieces: DataFrame, order: list[str], folder: str) -> DataFrame:
     spark = pieces.sparkSession
     make_folder(spark, folder)
     ordered = (
-        pieces.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        spread(pieces, ["file_name"])
         .sortWithinPartitions("file_name", *order)
         .select("file_name", stored_name("file_name").alias("stored_name"), "content")
     )

@@ -1,5 +1,6 @@
 """Folders on the cluster's file system: scratch space and small marker files."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,7 +52,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import takewhile
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -197,8 +198,9 @@ class Store:
         folders.write_note(self.spark, self._pending, "")
 
     def _folder_of(self, partition: dict[str, int]) -> str:
-        levels = (f"{name}={partition[name]:d}" for name in self._partition_by)
-        return "/".join([self._data, *levels])
+        """The deepest folder that holds all partitions with these values."""
+        known = takewhile(partition.__contains__, self._partition_by)
+        return "/".join([self._data, *(f"{name}={partition[name]:d}" for name in known)])
 
     def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
         """The table's columns. Another type, such as a zoned stamp, would be misread later."""
@@ -213,12 +215,18 @@ class Store:
         if not self.exists() or folders.read_note(self.spark, self._pending):
             raise folders.UnfinishedOutput(self.path)
         added = "".join(f", {name} int" for name in self._partition_by if name not in self.columns)
-        rows = self.spark.read.schema(self.schema + added).parquet(self._data)
-        return rows if scope is None else rows.where(self._selects(scope))
+        reader = self.spark.read.schema(self.schema + added).option("basePath", self._data)
+        if scope is None:
+            return reader.parquet(self._data)
+        # Only the periods in scope are listed, so a batch costs no more as the table ages.
+        periods = ({name: part[name] for name in part if name != "bucket"} for part in scope)
+        wanted = sorted(set(map(self._folder_of, periods)))
+        found = [folder for folder in wanted if folders.exists(self.spark, folder)]
+        if not found:
+            return folders.no_rows(self.spark, self.schema + added)
+        return reader.parquet(*found).where(self._selects(scope))
 
     def _selects(self, scope: Scope) -> Column:
-        if not scope:
-            return F.lit(False)
         names = [name for name in self._partition_by if name in scope[0]]
         values = {", ".join(f"{partition[name]:d}" for name in names) for partition in scope}
         return F.expr(f"({', '.join(names)}) IN ({', '.join(f'({v})' for v in sorted(values))})")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.operators.discovery import source_discovery
-from sunledger.plans.ingest import series_packs
+from sunledger.plans.ingest import load_series, series_packs
 from sunledger.sources.archive import restore_exports
 from sunledger.sources.exports import Exports, list_files, read_fields
 from sunledger.sources.folders import materialize
@@ -48,7 +48,7 @@ class ExportIngest:
             .select(*SERIES, "file_name")
         )
         # The readings go first: a stop in between leaves the old source, and the batch is redone.
-        self.store.replace(changed.select(*SERIES), series_packs(changed, Exports(files, batch)))
+        load_series(series_packs(changed, Exports(files, batch)), self.store, changed)
         self.sources.replace(changed.select(*SERIES), changed, may_vacate=False)
 
     def result(self) -> DataFrame:

@@ -47,7 +47,7 @@ def test_grades_change_at_two_and_fifteen_percent(spark):
     assert [grade for _, grade in graded] == [None, "good", "warn", "warn", "bad"]
 
 
-def test_an_exact_tie_rounds_to_the_even_hundredth(spark):
+def test_an_exact_tie_goes_to_the_even_hundredth(spark):
     rows = spark.range(20_000).selectExpr(
         "explode(array(1, 3)) AS site_id",
         "'production' AS kind",
