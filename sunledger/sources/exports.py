@@ -59,6 +59,8 @@ def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def read_fields(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The fields that matter of each line, with its ``file_name`` and ``split_start``."""
     options = {"header": True, "encoding": "ISO-8859-1", "pathGlobFilter": _CSV_FILES}
+    # When it skips columns, the parser can lose count after an empty quoted field.
+    reader = reader.option("columnPruning", False)
     return reader.csv(folder, EXPORT_SCHEMA, **CSV_DIALECT, **options).select(
         scanned_name().alias("file_name"),
         F.col(SPLIT_START).alias("split_start"),

@@ -1,6 +1,8 @@
 """Raw files on disk. Their content is made up, and the broken lines are broken on purpose."""
 
+import csv
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from sunledger.operators.export_parsing import file_packs
 from sunledger.operators.packing import unpack
 from sunledger.plans import ingest
 from sunledger.sources import archive
-from sunledger.sources.exports import scan_folder
+from sunledger.sources.exports import scan_folder, split_lines
 from sunledger.sources.inputs import Inputs
 from tests.support.compare import assert_same
 from tests.support.tables import EXPORT_HEADER, SLOT, at, export_line, frame, site, tuples
@@ -114,6 +116,27 @@ def test_files_and_their_archive_give_the_same_readings(spark, awkward_fleet, tm
     assert_same(*(irradiance.file_check(it.irradiance_lines()) for it in (restored, archived)))
 
 
+def test_both_readers_split_fields_as_the_csv_module_joins_them(spark, tmp_path):
+    chance = random.Random(8)
+
+    def field() -> str:
+        return "".join(chance.choices('ab1;;"" ,#\\\t\'é', k=chance.randrange(5)))
+
+    records = [[field() for _ in range(chance.randint(4, 12))] for _ in range(500)]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8") as file:
+        print(EXPORT_HEADER, file=file)
+        for record in records:
+            quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(file, delimiter=";", quoting=quoting).writerow(record)
+    texts = (tmp_path / "a.csv").read_text("utf-8").splitlines()
+    lines = frame("export_lines", [("a.csv", *line) for line in enumerate(texts, start=1)])
+
+    expected = [tuple((record + [""] * 9)[index] for index in (3, 4, 9)) for record in records]
+    for rows in (scan_folder(spark, str(tmp_path)).rows, split_lines(lines)):
+        fields = tuples(rows.fillna(""), "line_no", "date_text", "time_text", "value_text")
+        assert [row[1:] for row in fields] == expected
+
+
 def test_ids_of_any_length_are_found_anywhere_in_a_name(spark):
     sites = frame("sites", [site("a", "", "x.c"), site("b", ".*", "much longer than any name")])
     files = frame("file_name string", [("x.csv",), ("X.CSV",), ("a.*.csv\n",), ("x.c.csv",)])
