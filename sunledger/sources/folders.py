@@ -1,7 +1,6 @@
 """Folders on the cluster's file system: scratch space and small marker files."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,16 +36,26 @@ class ScratchTable:
 
 
 _temporaries: ContextVar[list[ScratchTable]] = ContextVar("temporaries")
+_local_scratch: str | None = None
+
+
+def set_local_scratch(folder: str) -> None:
+    """Name the scratch folder for local sessions that have no ``spark.checkpoint.dir``."""
+    global _local_scratch
+    _local_scratch = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in ``spark.checkpoint.dir``."""
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session can do without. It uses the folder that the entry point has named, or else
+    one in its warehouse. The session's settings are never changed.
+    """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sunledger-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = _local_scratch or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return folder.rstrip("/")
 
 
