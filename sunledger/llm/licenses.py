@@ -112,14 +112,16 @@ class _Scanner:
         """Add the phrases, and the runs that cannot be extended, of one stretch of words."""
         statistics = list(self.automaton.matching_statistics(tokens))
         following = [length for _, length in statistics[1:]] + [0]
-        for end, (state, length), onward in zip(range(start + 1, 2**62), statistics, following):
-            for number, place in self.automaton.ends[state]:
-                is_whole = place == self.sizes[number] <= length
-                if number < self.n_phrases:
-                    if is_whole:
-                        mentions.append((self.labels[number], end - place))
-                elif onward <= length and (length >= MIN_RUN or is_whole):
-                    runs.append(Chain(length, number, end - length, end, place))
+        for end, ((state, length), onward) in enumerate(zip(statistics, following), start + 1):
+            for number in self.automaton.wholes[state]:
+                size = self.sizes[number]
+                if size <= length and number < self.n_phrases:
+                    mentions.append((self.labels[number], end - size))
+                elif size <= length:
+                    runs.append(Chain(size, number, end - size, end, size))
+            if onward <= length >= MIN_RUN:
+                places = (place for place in self.automaton.ends[state] if place[0] >= self.n_phrases)
+                runs += (Chain(length, number, end - length, end, at) for number, at in places)
 
     def _chains(self, runs: list[Chain]) -> list[Chain]:
         """For each run, in text order, the chain that covers most and ends with it."""

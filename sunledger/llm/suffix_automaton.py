@@ -8,7 +8,8 @@ ROOT = 0
 class SuffixAutomaton:
     """Each state stands for the runs that end at the same places in the sequences.
 
-    ``ends[state]`` lists those places as ``(sequence, position after the run)``.
+    ``ends[state]`` lists those places as ``(sequence, position after the run)``. ``wholes[state]``
+    lists the sequences that its longest run ends with.
     """
 
     def __init__(self, sequences: Sequence[Sequence[int]]):
@@ -28,6 +29,13 @@ class SuffixAutomaton:
                 self.ends[state].append(place)
                 state = self.links[state]
 
+        self.wholes: list[list[int]] = [[] for _ in self.moves]
+        for state, (number, end) in prefixes:
+            if end == len(sequences[number]):
+                self.wholes[state].append(number)
+        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
+            self.wholes[state] += self.wholes[self.links[state]]
+
     def matching_statistics(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """For each token, the state and length of the longest accepted run that ends with it."""
         state, length = ROOT, 0
