@@ -210,8 +210,9 @@ def _class_tables(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One class's interpolated Kneser-Ney tables: continuation, backoff and bigram mass."""
     continuations = np.where(words.distinctive, words[name], words.either)
-    all_continuations = n_bigrams - (words.either - continuations).sum()
-    discounted = np.append(np.maximum(continuations - DISCOUNT, 0) / max(all_continuations, 1), 0)
+    of_pruned_words = n_bigrams - words.either.sum()
+    discounted = np.append(np.maximum(continuations - DISCOUNT, 0), of_pruned_words)
+    discounted /= max(continuations.sum() + of_pruned_words, 1)
     continuation = discounted + (1 - discounted.sum()) / len(discounted)
 
     shared = (pairs.ordinary + pairs.toxic).to_numpy()
