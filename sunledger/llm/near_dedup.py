@@ -6,10 +6,10 @@
 3. Candidates are confirmed on their full sets, and confirmed links form components.
 
 Candidate pairs are never listed, since one probe may hold a third of the corpus. Nodes are packed
-into blocks of bounded size instead. A task gets two blocks, confirms the candidates among them and
-returns just a spanning forest. First, every block meets the first block of its neighbourhood, which
-connects a large group of near copies in linear time. Then blocks meet that share a probe and may
-still lie in different components, so no link is lost.
+into blocks of bounded size instead. A task gets a tile of about two blocks, confirms the candidates
+among them and returns just a spanning forest. First, every block meets the first block of its
+neighbourhood, which connects a large group of near copies in linear time. Then blocks meet that
+share a probe and may still lie in different components, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -107,8 +107,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     )
 
     blocks = _in_blocks(candidates.withColumn("label", F.col("node")), F.col("anchor"))
-    with_first = blocks.select(F.col("first_block").alias("left"), F.col("block").alias("right"))
-    roots = smallest_reachable(_confirm(candidates, blocks, with_first.distinct(), likeness))
+    with_first = blocks.selectExpr("first_block AS host", "block AS party", "block AS guest")
+    roots = smallest_reachable(_confirm(candidates, blocks, with_first, likeness))
 
     labelled = blocks.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
     blocks = _in_blocks(*_apart_from_main_components(labelled))
@@ -165,16 +165,18 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 def _in_blocks(members: DataFrame, cohort: Column) -> DataFrame:
     """Deal each cohort's nodes into as few blocks as their weight allows."""
     members = members.select("node", "label", "anchor", "weight", cohort.alias("cohort"))
-    cohorts = members.groupBy("cohort").agg(
-        F.count("*").alias("n_nodes"), F.ceil(F.sum(F.col("weight").cast("decimal(9,8)"))).alias("n")
-    )
-    part = F.pmod(F.xxhash64("node", "cohort"), F.col("n").cast("long"))
+    # A decimal sum does not depend on the order of its terms.
+    total = F.sum(F.col("weight").cast("decimal(9,8)")).alias("total")
+    cohorts = members.groupBy("cohort").agg(F.count("*").alias("n_nodes"), total)
+    n_blocks = F.ceil("total").cast("long")
+    part = F.pmod(F.xxhash64("node", "cohort"), n_blocks)
     return materialize(
-        salted_join(members, cohorts, ["cohort"], ["node"], cohorts.drop("n")).select(
+        salted_join(members, cohorts, ["cohort"], ["node"], cohorts.drop("total")).select(
             *members.drop("cohort").columns,
+            (F.col("total") / n_blocks).cast("double").alias("fill"),
             F.xxhash64("cohort", part).alias("block"),
             F.xxhash64("cohort", F.lit(0).cast("long")).alias("first_block"),
-            ((F.col("n") == 1) & (F.col("cohort") == F.col("anchor"))).alias("is_whole"),
+            ((n_blocks == 1) & (F.col("cohort") == F.col("anchor"))).alias("is_whole"),
         )
     )
 
@@ -197,10 +199,14 @@ def _apart_from_main_components(members: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _open_tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks in which nodes of different components share a probe."""
+    """The pairs of blocks in which nodes of different components share a probe.
+
+    The fuller block is the ``host``. Its guests come in parties that fill about one block, so a full
+    block is not sent anew to meet each of many small ones.
+    """
     held = materialize(
         entries.join(blocks, "node")
-        .groupBy("probe", "block", "is_whole")
+        .groupBy("probe", "block", "fill", "is_whole")
         .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
     )
 
@@ -212,32 +218,38 @@ def _open_tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     # have that label are never paired up.
     common = held.groupBy("probe").agg(F.mode("label", deterministic=True).alias("common"))
     strays = held.join(common, "probe").where(differs_from("common"))
-    others = held.select("probe", "block", "label").toDF("probe", "other", "other_label")
-    met_before = F.col("is_whole") & (F.col("block") == F.col("other"))
+    own = F.struct("fill", "block")
+    others = held.select("probe", own.alias("other"), F.col("label").alias("other_label"))
+    met_before = F.col("is_whole") & (own == F.col("other"))
+    filled = F.sum("guest.fill").over(Window.partitionBy("host").orderBy("guest"))
     return (
         strays.join(others, "probe")
         .where(differs_from("other_label") & ~met_before)
-        .select(F.least("block", "other"), F.greatest("block", "other"))
-        .toDF("left", "right")
+        .select(F.greatest(own, "other").block.alias("host"), F.least(own, "other").alias("guest"))
         .distinct()
+        .select("host", F.ceil(filled).alias("party"), F.col("guest.block").alias("guest"))
     )
 
 
 def _confirm(
-    candidates: DataFrame, blocks: DataFrame, tiles: DataFrame, likeness: Likeness
+    candidates: DataFrame, blocks: DataFrame, meetings: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """Links ``node, root`` between the labels of candidates that are alike and share a tile."""
-    visits = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    """Links ``node, root`` between the labels of candidates that are alike and share a tile.
+
+    A tile is a ``host`` block with the ``guest`` blocks of one ``party``.
+    """
+    tile = ["host", "party"]
+    visits = meetings.select(*tile, F.explode(F.array("host", "guest")).alias("block")).distinct()
     tiled = (
         blocks.select("node", "label", "block")
         .join(visits, "block")
         .join(candidates.select("node", "signature", "text"), "node")
-        .select("left", "right", "label", "signature", "text")
-        .repartition(shuffle_partitions(blocks), "left", "right")
+        .select(*tile, "label", "signature", "text")
+        .repartition(shuffle_partitions(blocks), *tile)
     )
     return materialize(
-        tiled.groupBy("left", "right").applyInArrow(
-            lambda tile: _spanning_links(tile, likeness), "node long, root long"
+        tiled.groupBy(*tile).applyInArrow(
+            lambda members: _spanning_links(members, likeness), "node long, root long"
         )
     )
 
