@@ -1,8 +1,8 @@
 """Chat formatting that proves itself by a round trip through a deterministic parser.
 
 Everything here is DataFrame work. Each turn is rendered, parsed again and compared with its source.
-If they differ, its content conflicts with the template, and it is escaped more thoroughly until they
-are identical. Harmless text thus stays as it is, and no text can forge a turn.
+If they differ, its content conflicts with the template, and it is escaped more thoroughly until
+they are identical. Harmless text thus stays as it is, and no text can forge a turn.
 
     conversation = turn*
     turn         = opening content closing | "[ROLE]" content "[SAYS]" content "[/ROLE]"
@@ -50,7 +50,9 @@ class Template:
         return F.coalesce(
             attempt(lambda content: content),
             attempt(lambda content: F.regexp_replace(content, self._escape_point(""), r"$0\\")),
-            attempt(lambda content: F.regexp_replace(content, self._escape_point(r"\\*+"), r"$0\\")),
+            attempt(
+                lambda content: F.regexp_replace(content, self._escape_point(r"\\*+"), r"$0\\")
+            ),
             F.raise_error("the template's control strings overlap, so a turn cannot be escaped"),
         )
 
@@ -68,7 +70,7 @@ class Template:
         return F.transform(self._split(formatted), read)
 
     def loss_spans(self, formatted: Column) -> Column:
-        """Where the trained role's contents lie: ``start`` from 0 and ``length``, in code points."""
+        """Where the trained role's contents lie: ``start`` and ``length`` in code points."""
 
         def step(done: Column, turn: Column) -> Column:
             def span(at: Column) -> Column:
@@ -114,7 +116,7 @@ class Template:
         return F.coalesce(*known, F.concat(opening, name, says, content, closing))
 
     def _split(self, formatted: Column) -> Column:
-        """The rendered turns. The pattern never backtracks, and stops where the grammar is broken."""
+        """The rendered turns. The pattern never backtracks, and stops at the first violation."""
         firsts = re.escape("".join({mark[0]: None for mark in self._controls}))
         content = f"(?:[^{firsts}]++|(?!{_any_of(self._controls)})[{firsts}])*+"
         shapes = (*self.frames.values(), self.other_role)
@@ -148,7 +150,8 @@ def format_conversations(
     """From ``conv_id, turn, role, text``, the rows ``conv_id, part, formatted, loss_spans``.
 
     A conversation is cut into parts by its turn numbers, so none has to fit into one task. Its
-    parts in order are its whole text. ``loss_spans`` is the loss mask, read from the formatted text.
+    parts in order are its whole text. ``loss_spans`` is the loss mask, read from the formatted
+    text.
 
     A null text or role counts as empty, and texts of any length are kept whole. Turns without a
     number come last, turns with the same number are ordered by role and text, and repeated rows all
@@ -164,7 +167,8 @@ def format_conversations(
     def in_order(one: Column, other: Column) -> Column:
         ours, theirs = template.parse(one.rendered), template.parse(other.rendered)
         by_content = F.when(one.rendered == other.rendered, 0).when(ours < theirs, -1).otherwise(1)
-        return F.when(one.turn < other.turn, -1).when(one.turn > other.turn, 1).otherwise(by_content)
+        by_number = F.when(one.turn < other.turn, -1).when(one.turn > other.turn, 1)
+        return by_number.otherwise(by_content)
 
     ordered = F.array_sort(F.collect_list(F.struct("turn", "rendered")), in_order)
     return (
@@ -177,8 +181,8 @@ def format_conversations(
 def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Per conversation, digests of the turns and the trained text that its formatted parts hold.
 
-    Parts are parsed where they lie. SHA-256 has to see a conversation in one piece, so the last step
-    alone gathers its text.
+    Parts are parsed where they lie. SHA-256 has to see a conversation in one piece, so the last
+    step alone gathers its text.
     """
     formatted = F.col("formatted")
 
@@ -189,7 +193,9 @@ def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     def whole(name: str) -> Column:
         return F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", name)))[name])
 
-    trained = F.transform("loss_spans", lambda at: template.read_span(formatted, at.start, at.length))
+    trained = F.transform(
+        "loss_spans", lambda at: template.read_span(formatted, at.start, at.length)
+    )
     return (
         parts.withColumn("turns", template.parse(formatted))
         .select(

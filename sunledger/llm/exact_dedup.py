@@ -57,7 +57,7 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, keep: str = "smallest", fan_in: int = 8, run_entries: int = 1_000_000
 ) -> DataFrame:
-    """Exactly one row per distinct text, with all its columns, as :func:`exact_duplicates` picks."""
+    """One row per distinct text, with all its columns, as :func:`exact_duplicates` picks."""
     verdicts = _verdicts(docs, keep, fan_in, run_entries)
     return without(docs, verdicts.where(~F.col("kept")), once=True)
 

@@ -100,7 +100,8 @@ class _Scanner:
         wanted = np.isin(words.hashes, self.lone_words)
         wanted[pairs] = wanted[pairs + 1] = True
         places = np.flatnonzero(wanted)
-        for first, own in zip(words.bounds, np.split(places, places.searchsorted(words.bounds[1:-1]))):
+        by_text = np.split(places, places.searchsorted(words.bounds[1:-1]))
+        for first, own in zip(words.bounds, by_text):
             mentions, runs = [], []
             for stretch in np.split(own, np.flatnonzero(np.diff(own) > 1) + 1) if len(own) else ():
                 self._match(words.hashes[stretch].tolist(), int(stretch[0] - first), mentions, runs)
@@ -120,7 +121,9 @@ class _Scanner:
                 elif size <= length:
                     runs.append(Chain(size, number, end - size, end, size))
             if onward <= length >= MIN_RUN:
-                places = (place for place in self.automaton.ends[state] if place[0] >= self.n_phrases)
+                places = (
+                    place for place in self.automaton.ends[state] if place[0] >= self.n_phrases
+                )
                 runs += (Chain(length, number, end - length, end, at) for number, at in places)
 
     def _chains(self, runs: list[Chain]) -> list[Chain]:
@@ -134,7 +137,9 @@ class _Scanner:
                 advance = run.template_end - chain.template_end
                 gained = min(run.covered, advance, run.end - chain.end)
                 if gained > 0 and advance - run.covered <= MAX_GAP:
-                    best = max(best, run._replace(covered=chain.covered + gained, start=chain.start))
+                    best = max(
+                        best, run._replace(covered=chain.covered + gained, start=chain.start)
+                    )
             by_template[run.template].append(best)
         return [chain for chains in by_template.values() for chain in chains]
 

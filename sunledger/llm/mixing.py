@@ -47,7 +47,7 @@ def named_weights(weights: Mapping[Source, float]) -> Weights:
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix: ``volume`` times the corpus' words, with ``max_epochs`` copies of a text at most.
+    """What to mix: ``volume`` times the corpus' words, in ``max_epochs`` passes at most.
 
     ``sources`` names a column with one source or an array of sources per document. The flow is
     solved in one process, so more than ``max_patterns`` membership patterns are an error.
@@ -65,7 +65,8 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per input row: ``doc_id, size, source_size, target, taken, copies``.
 
     Sizes count words. Documents are taken whole, so a source meets its target to within about one
-    document per pattern. For a document of several sources, ``source_size`` and ``target`` are sums.
+    document per pattern. For a document of several sources, ``source_size`` and ``target`` are
+    sums.
 
     A null or empty text has size 0, and texts of any length are counted whole. A null source is a
     source of its own, which also takes null and empty arrays. Rows that agree in id and text, null
@@ -217,9 +218,11 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _places(
     sizes: DataFrame, supply: Mapping[Pattern, int], marks: Mapping[Pattern, list[int]]
 ) -> dict[Pattern, list[int]]:
-    """Turn numbers of words into the places on each pattern's line that have so many before them."""
+    """Turn numbers of words into the places on a pattern's line that have so many before."""
     split = {
-        pattern: [divmod(mark, supply[pattern] or 1) for mark in marks[pattern]] for pattern in marks
+        pattern: [
+            divmod(mark, supply[pattern] or 1) for mark in marks[pattern]
+        ] for pattern in marks
     }
     inner = {(pattern, words) for pattern, parts in split.items() for _, words in parts if words}
     draws = _draws_after(sizes, inner)

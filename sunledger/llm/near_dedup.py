@@ -201,8 +201,8 @@ def _apart_from_main_components(members: DataFrame) -> tuple[DataFrame, Column]:
 def _open_tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs of blocks in which nodes of different components share a probe.
 
-    The fuller block is the ``host``. Its guests come in parties that fill about one block, so a full
-    block is not sent anew to meet each of many small ones.
+    The fuller block is the ``host``. Its guests come in parties that fill about one block, so a
+    full block is not sent anew to meet each of many small ones.
     """
     held = materialize(
         entries.join(blocks, "node")

@@ -54,7 +54,9 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, round_trip boolean")
+    return texts.mapInArrow(
+        encode, "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
+    )
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -96,7 +98,9 @@ class Codec:
 
         # Merge ranks are whole numbers, which logarithms of probabilities are not.
         by_merges = all(score.is_integer() for _, score in pieces.values())
-        self._word_ids = Memo(StreamingViterbi(pieces, by_merges, byte_ids, processor.unk_id()).encode)
+        self._word_ids = Memo(
+            StreamingViterbi(pieces, by_merges, byte_ids, processor.unk_id()).encode
+        )
         # Unless a piece spans two words, all paths meet where a word begins.
         self._word = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
         if not all(map(self._word.fullmatch, pieces)):

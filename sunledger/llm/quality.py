@@ -78,8 +78,8 @@ class Rules:
 def assess_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per input row: ``doc_id``, its counts, ``base_failed``, ``kept`` and ``outliers``.
 
-    ``docs`` also has ``lang`` and ``source``. ``outliers`` names the signals that are out of bounds.
-    Texts that fail a base rule have no say in the fences.
+    ``docs`` also has ``lang`` and ``source``. ``outliers`` names the signals that are out of
+    bounds. Texts that fail a base rule have no say in the fences.
 
     A null or empty text has no words and fails, and texts of any length are measured whole. A null
     language or source is a group like any other. Every row is judged by itself, whether its id is
@@ -226,7 +226,9 @@ def fences(sketches: DataFrame, rules: Rules) -> DataFrame:
     )
     groups = sketches.select("language", "group").distinct()
     for name, scope in scopes.items():
-        groups = groups.withColumn("scope", scope).join(by_scope.toDF("scope", name), "scope", "left")
+        groups = groups.withColumn("scope", scope).join(
+            by_scope.toDF("scope", name), "scope", "left"
+        )
     of_corpus = by_scope.where(F.col("scope") == corpus).select("fences").scalar()
     return groups.select("group", F.coalesce(*scopes, of_corpus).alias("fences"))
 

@@ -35,7 +35,7 @@ def statements() -> dict[str, str]:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the passages of 50 words or more that occur earlier, and where they were."""
+    """Each text without the passages of 50 words or more that occur earlier, and their places."""
     cleaned = remove_repeated_passages(table(spark, folder))
     return cleaned.withColumn("n_removed_spans", F.size("removed").cast("long"))
 
@@ -43,7 +43,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many boilerplate lines each text loses, and a digest of what is left."""
     cleaned = dedup_lines(table(spark, folder), min_chars=20, min_documents=3)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ _CLEANED = """doc_key long, text string, n_removed_words long,
 
 @dataclass(frozen=True)
 class Passages:
-    """What is removed: repeats of ``min_words`` or more, found through each ``line`` or ``paragraph``.
+    """What is removed: repeats of ``min_words`` or more, found by ``line`` or ``paragraph``.
 
     Without ``excerpt_words``, only whole lines or paragraphs are compared and removed.
     """
@@ -73,7 +73,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     Occurrences rank by id and then by position. Words are separated by blanks and compared with A
     to Z in lower case. ``removed`` lists the spans that were cut, as ``start`` and ``end`` in code
     points of the original text, with the ``source_id`` of the document where each began first. Only
-    true repeats are cut. One is overlooked only if each of its units first occurs in a shorter match.
+    true repeats are cut. One is overlooked only if each of its units first occurs in a shorter
+    match.
 
     A null text counts as empty, and texts of any length are read whole. A null id ranks last. Rows
     that agree in id and text are one document and get the same result. An empty table gives no
@@ -115,7 +116,8 @@ def _hash_units(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterat
         starts, ends = cuts[long], cuts[long + 1]
         if passages.excerpt_words:
             picked = _winnow(words, passages)
-            starts, ends = np.append(starts, picked), np.append(ends, picked + passages.excerpt_words)
+            starts = np.append(starts, picked)
+            ends = np.append(ends, picked + passages.excerpt_words)
         owners = words.bounds.searchsorted(starts, side="right") - 1
         yield pa.record_batch(
             {

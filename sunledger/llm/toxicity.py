@@ -90,7 +90,9 @@ def fit_toxicity(
         )
         texts = docs.select("doc_id", text().alias("text"))
         examples = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
-        bigrams = materialize(count_bigrams(examples.repartition(shuffle_partitions(docs), "doc_id")))
+        bigrams = materialize(
+            count_bigrams(examples.repartition(shuffle_partitions(docs), "doc_id"))
+        )
         prior = math.log((n_labels.get(True, 0) + 1) / (n_labels.get(False, 0) + 2))
         return _estimate(bigrams, prior, training)
 
@@ -139,7 +141,9 @@ def count_bigrams(examples: DataFrame) -> DataFrame:
     return (
         examples.mapInArrow(bigrams, "previous long, word long, is_toxic boolean")
         .groupBy("previous", "word")
-        .agg(F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic"))
+        .agg(
+            F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")
+        )
     )
 
 
@@ -150,7 +154,7 @@ def _previous(words: Words) -> np.ndarray:
 
 
 def _word_counts(bigrams: DataFrame) -> DataFrame:
-    """Per word, its different contexts in each class and in ``either``, and its uses as a context."""
+    """Per word, its distinct contexts by class and in ``either``, and its uses as a context."""
     seen = {name: (F.col(name) > 0).cast("long") for name in CLASSES} | {"either": F.lit(1)}
     uses = F.col("ordinary") + F.col("toxic")
     as_word = bigrams.select("word", *(count.alias(name) for name, count in seen.items()))
@@ -189,7 +193,9 @@ def _estimate(bigrams: DataFrame, prior: float, training: Training) -> ToxicityM
     kept = (
         bigrams.join(known, "word")
         .join(known.select(F.col("word").alias("previous")), "previous")
-        .orderBy(F.desc("distinctive"), F.desc(F.col("ordinary") + F.col("toxic")), "previous", "word")
+        .orderBy(
+            F.desc("distinctive"), F.desc(F.col("ordinary") + F.col("toxic")), "previous", "word"
+        )
         .limit(training.max_bigrams)
     )
     words, pairs = vocabulary.toArrow().to_pandas(), kept.toArrow().to_pandas()
