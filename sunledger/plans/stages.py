@@ -62,7 +62,8 @@ def run_stages(
     """Run the stages that write to ``folder``, each of which must be safe to run twice.
 
     The run ends at the first failure unless ``keep_going`` is set, or on reaching the stage
-    ``stop_before``. With ``resume``, the stages that an unfinished run completed are not repeated.
+    ``stop_before``. With ``resume``, the stages that an unfinished run completed are not repeated,
+    unless an earlier stage has to run.
     """
     progress = f"{folder}/_progress"
     finished = json.loads(read_note(spark, progress) or "[]") if resume else []
@@ -74,6 +75,8 @@ def run_stages(
         elif name in finished:
             outcome = StageOutcome(name, "kept")
         else:
+            finished = [earlier.name for earlier in outcomes if earlier.name in finished]
+            write_note(spark, progress, json.dumps(finished))
             outcome = _attempt(name, stage)
         outcomes.append(outcome)
         log.info("stage %s: %s after %.1f s", name, outcome.status, outcome.seconds)

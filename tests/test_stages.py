@@ -9,13 +9,13 @@ class Job:
     def __init__(self, spark, folder):
         self.spark, self.folder, self.runs = spark, str(folder), ""
 
-    def run(self, failing: str = "", **options):
+    def run(self, failing: str = "", names: str = "abc", **options):
         def stage(name):
             self.runs += name
             if name in failing:
                 raise OSError("disk full")
 
-        stages = {name: lambda name=name: stage(name) for name in "abc"}
+        stages = {name: lambda name=name: stage(name) for name in names}
         self.report = run_stages(self.spark, self.folder, stages, **options)
         return [outcome.status for outcome in self.report.stages]
 
@@ -53,3 +53,14 @@ def test_nothing_is_kept_from_a_finished_run_or_without_resume(job):
     job.run()
     assert job.run(resume=True, stop_before="c") == ["done", "done", "stopped"]
     assert job.run() == ["done", "done", "done"]
+
+
+def test_a_stage_that_runs_again_makes_all_later_ones_run(job):
+    assert job.run(names="bc", stop_before="c") == ["done", "stopped"]
+    assert job.run(resume=True) == ["done", "done", "done"]
+
+
+def test_a_stage_that_fails_makes_the_later_ones_stale_too(job):
+    job.run(names="bc", stop_before="c")
+    job.run(failing="a", resume=True)
+    assert job.run(names="bc", resume=True) == ["done", "done"]
