@@ -107,7 +107,8 @@ def stuck_meter_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) ->
     """The stretches in which a meter repeats one positive value, slot after slot.
 
     Runs are found day by day. Only those that are long enough or touch an end of their day go on
-    to be joined across midnight, so no task sorts a whole series.
+    to be joined across midnight, so no task sorts a whole series. The pieces at a day's ends go on
+    whatever their value, since they may be what interrupts a run.
     """
     day = Window.partitionBy(*SERIES, "day").orderBy("ts")
 
@@ -123,11 +124,12 @@ def stuck_meter_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) ->
             "closes_day": F.lead("ts").over(day).isNull(),
         }
     )
-    is_long = clock.slots_spanned("piece_start", "ts") >= min_readings
+    is_positive = F.col("kwh") > 0
+    is_long = is_positive & (clock.slots_spanned("piece_start", "ts") >= min_readings)
     pieces = (
         marked.withColumn("piece_start", F.max("opening").over(day))
         .withColumn("day_start", F.min("ts").over(day))
-        .where(F.col("closes_run") & (F.col("kwh") > 0))
+        .where("closes_run")
         .where(is_long | F.col("closes_day") | (F.col("piece_start") == F.col("day_start")))
     )
 
@@ -143,7 +145,7 @@ def stuck_meter_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) ->
         .groupBy(*SERIES, "run_start", "kwh")
         .agg(F.max("ts").alias("run_end"))
         .withColumn("n_readings", clock.slots_spanned("run_start", "run_end"))
-        .where(F.col("n_readings") >= min_readings)
+        .where(is_positive & (F.col("n_readings") >= min_readings))
         .select(*SERIES, "run_start", "run_end", "n_readings", "kwh")
     )
 
