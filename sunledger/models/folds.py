@@ -21,7 +21,11 @@ def fold_of(site: Column) -> Column:
 
 
 def cross_fitted_score(
-    rows: DataFrame, features: Sequence[str], fit: Callable[[np.ndarray], np.ndarray | None]
+    rows: DataFrame,
+    features: Sequence[str],
+    fit: Callable[[np.ndarray], np.ndarray | None],
+    stratum: Column | None = None,
+    trust: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda strata, _: np.ones(len(strata)),
 ) -> Column:
     """The linear score of a row under the model trained on the other folds' labelled rows.
 
@@ -29,19 +33,27 @@ def cross_fitted_score(
     gets the weighted mean products of ``(1, *features, label)`` as a matrix, and returns the
     coefficients of ``(1, *features)``. Where it returns ``None``, or there are no rows to train on,
     the score is null.
+
+    Rows may fall into a few integer strata. ``trust`` gets these in order, with their total weights
+    in the training folds, and returns a factor for each. Outliers can so be played down by a rule
+    that is itself learned without the scored fold.
     """
     terms = ["1", *features, "label"]
     products = ", ".join(f"sum(weight * {a} * {b})" for a in terms for b in terms)
     labelled = rows.where(F.col("label").isNotNull())
-    by_fold = labelled.groupBy("fold").agg(F.expr(f"array({products})"))
-    sums = np.zeros((FOLDS, len(terms), len(terms)))
-    for fold, values in by_fold.collect():
-        sums[fold].flat = values
+    labelled = labelled.withColumn("stratum", F.lit(0) if stratum is None else stratum)
+    cells = labelled.groupBy("fold", "stratum").agg(F.expr(f"array({products})")).collect()
+    strata = np.unique([cell.stratum for cell in cells])
+    sums = np.zeros((FOLDS, len(strata), len(terms), len(terms)))
+    for fold, number, values in cells:
+        sums[fold, strata.searchsorted(number)].flat = values
 
     models = []
     for fold in range(FOLDS):
-        others = np.delete(sums, fold, axis=0).sum(axis=0)
-        model = fit(others / others[0, 0]) if others[0, 0] else None
+        others, model = np.delete(sums, fold, axis=0).sum(axis=0), None
+        if others[:, 0, 0].any():
+            trusted = np.tensordot(trust(strata, others[:, 0, 0]), others, 1)
+            model = fit(trusted / trusted[0, 0])
         models.append(None if model is None else model.tolist())
     coefficients = literal_matrix(models)[F.col("fold")]
     return sum(coefficients[index] * F.expr(term) for index, term in enumerate(terms[:-1]))

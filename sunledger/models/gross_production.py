@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import INJECTION, PRODUCTION
@@ -15,11 +15,13 @@ from sunledger.operators.energy import daily_totals, full_days
 from sunledger.operators.irradiance import daily_irradiance
 from sunledger.sources.folders import materialize
 
-# kWh per kWp and per kWh/m² of sunshine that a sound plant and meter can show on a day.
-PLAUSIBLE_YIELD = (0.4, 1.3)
-
 FEATURES = ("sun", "winter_sun", "surplus", "usual_surplus")
-RIDGE = 0.05
+RIDGE = 0.01
+
+# Training days are stratified by the logarithm of their yield, in so many steps per unit. Their
+# trust falls off around the median stratum like a normal curve that is so many steps wide.
+YIELD_STEPS = 8
+TRUST_WIDTH = 2.5
 
 
 def _building_days(
@@ -51,32 +53,46 @@ def _building_days(
 
 
 def _with_features(days: DataFrame) -> DataFrame:
-    """Add the ``FEATURES`` and the ``label``, all per kWp. Implausible days get no label."""
+    """Add the ``FEATURES`` and the ``label``, all per kWp, and each day's weight in training."""
     sun = F.col("sun")
-    lowest, highest = (sun * limit for limit in PLAUSIBLE_YIELD)
-    surplus = clamp(ratio("injection_kwh", "kwp"), 0.0, highest)
+    surplus = F.greatest(ratio("injection_kwh", "kwp"), F.lit(0.0))
     output = ratio("measured_kwh", "kwp")
-    is_plausible = output.between(lowest, highest) & (output >= surplus)
     own = Window.partitionBy("installation_id")
-    surplus_per_sun = ratio(F.sum(surplus).over(own), F.sum(sun).over(own))
+    surplus_per_sun = F.median(ratio(surplus, sun)).over(own)
+    # A surplus above the output is impossible, so one of the two meters is wrong that day.
+    consistency = F.coalesce(clamp(ratio(output, surplus), 0.0, 1.0) ** 8, F.lit(1.0))
     return days.withColumns(
         {
             "winter_sun": sun * F.cos(F.dayofyear("reading_date") * (2 * math.pi / 365)),
             "surplus": surplus,
             "usual_surplus": sun * F.coalesce(surplus_per_sun, F.lit(0.0)),
-            "label": F.when(is_plausible & (sun > 0), output),
+            "label": output,
             # Long histories must not outvote short ones.
-            "weight": 1 / F.sqrt(F.count("*").over(own)),
+            "weight": consistency / F.sqrt(F.count("*").over(own)),
             # Installations that name the same production meter share a fold.
             "fold": fold_of(F.coalesce("production_site", "installation_id")),
         }
     )
 
 
-def _ridge_regression(products: np.ndarray) -> np.ndarray:
+def _yield_stratum() -> Column:
+    """Days without output or without sunshine share the lowest stratum."""
+    log_yield = F.coalesce(clamp(F.log(ratio("label", "sun")), -20.0, 20.0), F.lit(-20.0))
+    return F.round(log_yield * YIELD_STEPS).cast("int")
+
+
+def _trust_usual_yields(strata: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    usual = strata[np.cumsum(weights).searchsorted(weights.sum() / 2)]
+    return np.exp(-(((strata - usual) / TRUST_WIDTH) ** 2) / 2)
+
+
+def _ridge_regression(products: np.ndarray) -> np.ndarray | None:
     """With little to learn from, this shrinks to the plain yield per unit of sunshine."""
-    penalty = np.diag([0.0 if term == "sun" else RIDGE for term in ("intercept", *FEATURES)])
-    return np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1])
+    if not np.isfinite(products).all():
+        return None
+    shares = [0.0 if term == "sun" else RIDGE for term in ("intercept", *FEATURES)]
+    penalty = np.diag(shares * products.diagonal()[:-1])
+    return np.linalg.lstsq(products[:-1, :-1] + penalty, products[:-1, -1])[0]
 
 
 def gross_production_estimate(
@@ -84,7 +100,8 @@ def gross_production_estimate(
 ) -> DataFrame:
     """Each day's estimated production, never below its surplus, beside any measured production."""
     days = materialize(_with_features(_building_days(readings, samples, sites, installations)))
-    estimate = F.col("kwp") * cross_fitted_score(days, FEATURES, _ridge_regression)
+    fitting = _ridge_regression, _yield_stratum(), _trust_usual_yields
+    estimate = F.col("kwp") * cross_fitted_score(days, FEATURES, *fitting)
     return days.select(
         "installation_id",
         "reading_date",

@@ -201,8 +201,9 @@ def estimate(fleet: Fleet, readings):
     return gross_production.gross_production_estimate(readings, fleet.samples(), *catalog)
 
 
-def test_gross_production_is_far_nearer_to_the_truth_than_the_surplus(large):
-    days = estimate(large, large.readings()).toPandas()
+@pytest.mark.parametrize("level", [0.3, 1.0, 2.0])
+def test_gross_production_is_far_nearer_to_the_truth_than_the_surplus(large, level):
+    days = estimate(large, large.readings().withColumn("kwh", F.col("kwh") * level)).toPandas()
     assert (days["estimated_kwh"] >= days["injection_kwh"]).all()
     errors = days.filter(like="kwh").sub(days["measured_kwh"], axis=0).abs().median()
     assert errors["estimated_kwh"] <= errors["injection_kwh"] / 4
