@@ -1,5 +1,7 @@
 """Suggest whose meter unidentified data comes from, exactly and without listing all pairs."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -10,6 +12,7 @@ from sunledger.functions import clock
 from sunledger.operators.catalog import named_series, with_location
 from sunledger.operators.cleaning import of_kind
 from sunledger.operators.energy import daily_totals, full_days
+from sunledger.operators.ordering import with_position
 from sunledger.session import spread
 from sunledger.sources.folders import materialize
 
@@ -77,8 +80,9 @@ def match_by_daily_energy(
 ) -> DataFrame:
     """For each injection meter of no known building, the best-correlated plants of its location.
 
-    A location's meters and plants are dealt into groups of about ``tile_size``. One task compares
-    one group of meters with one group of plants and passes on only the best plants of each meter.
+    A location's meters and plants are cut into groups of ``tile_size`` in order of their first
+    days. One task compares one group of meters with one group of plants whose span overlaps theirs,
+    and passes on only the best plants of each meter.
     """
     listed = of_kind(named_series(installations), INJECTION).select(*SERIES).distinct()
     day = F.struct(F.unix_date("reading_date").alias("day"), "kwh")
@@ -90,20 +94,25 @@ def match_by_daily_energy(
         .join(listed, SERIES, "left_anti")
         .select(*SERIES, F.col("history.day").alias("days"), F.col("history.kwh").alias("kwh"))
     )
-    series = materialize(with_location(histories, sites))
-
-    groups = series.groupBy("location_id").agg(
-        *(F.ceil(F.count_if(F.col("kind") == kind) / tile_size).alias(kind) for kind in KINDS)
+    spans = {"first_day": F.array_min("days"), "last_day": F.array_max("days")}
+    located = materialize(with_location(histories.withColumns(spans), sites))
+    ranked = with_position(located, "position", ["location_id", "kind"], ["first_day", "site_id"])
+    series = materialize(ranked.withColumn("group", F.ceil(F.col("position") / tile_size)))
+
+    group = ["location_id", "kind", "group"]
+    extents = series.groupBy(*group).agg(F.min("first_day"), F.max("last_day"))
+    meters, plants = (
+        of_kind(extents, kind).drop("kind").toDF("location_id", side, f"{side}_from", f"{side}_to")
+        for kind, side in ((INJECTION, "meter_group"), (PRODUCTION, "plant_group"))
     )
-    is_meter = F.col("kind") == INJECTION
-    own_groups = F.when(is_meter, F.col(INJECTION)).otherwise(F.col(PRODUCTION))
-    other_groups = F.when(is_meter, F.col(PRODUCTION)).otherwise(F.col(INJECTION))
-    own, other = F.pmod(F.xxhash64("site_id"), own_groups), F.col("other")
+    shared_from = F.greatest("meter_group_from", "plant_group_from")
+    sides = F.create_map(F.lit(INJECTION), "meter_group", F.lit(PRODUCTION), "plant_group")
     tiled = (
-        series.join(groups.where(F.least(*KINDS) > 0), "location_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other_groups - 1)))
-        .withColumn("meter_group", F.when(is_meter, own).otherwise(other))
-        .withColumn("plant_group", F.when(is_meter, other).otherwise(own))
+        meters.join(plants, "location_id")
+        .where(F.least("meter_group_to", "plant_group_to") - shared_from + 1 >= MIN_SHARED_DAYS)
+        .select("*", F.explode(sides).alias("kind", "group"))
+        .join(series, group)
+        .select("location_id", "meter_group", "plant_group", *SERIES, "days", "kwh")
     )
     tile = ["location_id", "meter_group", "plant_group"]
     matches = (
@@ -116,36 +125,43 @@ def match_by_daily_energy(
 
 
 def _match_tile(tile: pd.DataFrame, top: int) -> pd.DataFrame:
-    plants = tile[tile["kind"] == PRODUCTION].sort_values("site_id")
+    meters, plants = (tile[tile["kind"] == kind].sort_values("site_id") for kind in KINDS)
     calendar = np.unique(np.concatenate(tile["days"].to_list()))
-    energy = np.full((len(plants), len(calendar)), np.nan)
-    for row, plant in zip(energy, plants.itertuples()):
-        row[np.searchsorted(calendar, plant.days)] = plant.kwh
-
-    matches = []
-    for meter in tile[tile["kind"] == INJECTION].itertuples():
-        n_days, r = _correlate(meter.kwh, energy[:, np.searchsorted(calendar, meter.days)])
-        score = r.round(CORRELATION_DECIMALS)
-        matches += [
-            (meter.site_id, plants["site_id"].iat[i], n_days[i], r[i], score[i])
-            for i in np.argsort(-score, kind="stable")[:top]
-            if np.isfinite(score[i])
-        ]
-    return pd.DataFrame(matches, columns=_MATCH_COLUMNS)
-
-
-def _correlate(meter: np.ndarray, plants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shared days and Pearson's r with each row; NaN for too few days or a constant side."""
-    shared = ~np.isnan(plants)
-    n_days = shared.sum(axis=1)
-    # Measured from the first shared day, a constant side is exactly zero and leads to 0 / 0.
-    first = shared.argmax(axis=1)
-    x = np.where(shared, meter - meter[first, None], 0.0)
-    y = np.where(shared, plants - plants[np.arange(len(plants)), first, None], 0.0)
-
-    def comoment(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", a, b) - a.sum(axis=1) * b.sum(axis=1) / n_days
+    n_days, r = _correlate(_by_day(meters, calendar), _by_day(plants, calendar))
+    score = r.round(CORRELATION_DECIMALS)
+    best = np.argsort(-score, axis=1, kind="stable")[:, :top]
+    pairs = np.repeat(np.arange(len(meters)), best.shape[1]), best.ravel()
+    names = (side["site_id"].to_numpy()[at] for side, at in zip((meters, plants), pairs))
+    columns = *names, n_days[pairs].astype(np.int64), r[pairs], score[pairs]
+    return pd.DataFrame(dict(zip(_MATCH_COLUMNS, columns))).dropna()
+
+
+def _by_day(series: pd.DataFrame, calendar: np.ndarray) -> pd.DataFrame:
+    """One row per series and one column per day; NaN where the day is not a full one."""
+    energy = np.full((len(series), len(calendar)), np.nan)
+    rows = np.repeat(np.arange(len(series)), series["days"].map(len))
+    days, kwh = (np.concatenate(series[name].to_list()) for name in ("days", "kwh"))
+    energy[rows, calendar.searchsorted(days)] = kwh
+    return pd.DataFrame(energy)
+
+
+def _correlate(meters: pd.DataFrame, plants: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shared days and Pearson's r of every pair; NaN for too few days or a constant side.
+
+    Each sum over a pair's shared days is a matrix product, with absent days masked by zeros.
+    """
+    has_x, has_y = (side.notna().to_numpy(float) for side in (meters, plants))
+    n_days = has_x @ has_y.T
+
+    def comoments(prepare: Callable[[pd.DataFrame], pd.DataFrame]) -> tuple[np.ndarray, ...]:
+        x, y = (prepare(side).fillna(0.0).to_numpy() for side in (meters, plants))
+        sum_x, sum_y = x @ has_y.T, has_x @ y.T
+        xx, yy = n_days * (x**2 @ has_y.T) - sum_x**2, n_days * (has_x @ y.T**2) - sum_y**2
+        return n_days * (x @ y.T) - sum_x * sum_y, xx * yy
 
+    # Ranks are small integers, so their variance is exactly zero where a side is constant.
+    _, rank_variances = comoments(lambda side: side.rank(axis=1, method="dense"))
     with np.errstate(all="ignore"):
-        r = comoment(x, y) / np.sqrt(comoment(x, x) * comoment(y, y))
-    return n_days, np.where(n_days >= MIN_SHARED_DAYS, r.clip(-1, 1), np.nan)
+        covariance, variances = comoments(lambda side: side.sub(side.median(axis=1), axis=0))
+        r = (covariance / np.sqrt(variances)).clip(-1, 1)
+    return n_days, np.where((n_days >= MIN_SHARED_DAYS) & (rank_variances > 0), r, np.nan)
