@@ -1,25 +1,34 @@
 """The published charts: the timeline, the annual overviews, and three charts for every series."""
 
 from datetime import date
+from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.charts import marks as m
 from sunledger.charts.svg import HATCHED, draw
-from sunledger.conventions import INJECTION, PRODUCTION, SEASONS, SERIES, SLOTS_PER_HOUR
+from sunledger.conventions import INJECTION, PRODUCTION, SERIES, SLOTS_PER_HOUR
 from sunledger.functions import clock, look_up
-from sunledger.functions.numbers import sum_of_mwh
+from sunledger.functions.arrays import aggregate_by_index
 from sunledger.operators.catalog import DISPLAY_ORDER
+from sunledger.operators.ordering import with_position
+from sunledger.operators.profiles import season_curves, seasons_of
+from sunledger.sources.folders import materialize
 from sunledger.sources.outputs import Outputs
 
 KIND_LABELS = {INJECTION: "grid injection", PRODUCTION: "production"}
 TIMELINE_ROW = 34
 HALF_BAR = 0.2
 
+# Charts of the whole fleet come in pages, so that no image grows with it.
+TIMELINE_PAGE = 25
+OVERVIEW_PAGE = 8
+_PAGE_SUFFIX = r"\.page(\d+)\z"
+
 
 def draw_fleet(tables: Outputs, sites: DataFrame, folder: str, today: date) -> DataFrame:
-    """Draw every chart of ``chart_list``, and return that list with ``file_name, n_bytes``."""
+    """Draw every chart of ``chart_list``, and list each with its ``page, file_name, n_bytes``."""
     listed = tables.read("chart_list")
     kind = look_up(KIND_LABELS, "kind")
     charts = listed.join(sites.select("site_id", "site_name"), "site_id", "left").withColumns(
@@ -33,7 +42,10 @@ def draw_fleet(tables: Outputs, sites: DataFrame, folder: str, today: date) -> D
         _typical_days(tables.read("typical_day"), _drawn(charts, "typical_day")),
         _heatmaps(tables.read("heatmap"), tables.read("heatmap_scale"), _drawn(charts, "heatmap")),
     ]
-    return listed.join(draw(drawings, folder), "chart_name")
+    page = F.coalesce(F.regexp_extract("chart_name", _PAGE_SUFFIX, 1).try_cast("int"), F.lit(1))
+    chart_name = F.regexp_replace("chart_name", _PAGE_SUFFIX, "").alias("chart_name")
+    files = draw(drawings, folder).select(chart_name, page.alias("page"), "file_name", "n_bytes")
+    return listed.join(files, "chart_name")
 
 
 def _name(chart: str, keys: list[str]) -> Column:
@@ -49,6 +61,12 @@ def _into(rows: DataFrame, chart: str, keys: list[str] = SERIES, panel: int = 0)
     return rows.withColumns({"chart_name": _name(chart, keys), "panel": F.lit(panel)})
 
 
+def _paged(rows: DataFrame) -> DataFrame:
+    """Give each ``page`` after the first a chart name of its own."""
+    suffix = F.when(F.col("page") > 1, F.format_string(".page%d", "page"))
+    return rows.withColumn("chart_name", F.concat_ws("", "chart_name", suffix))
+
+
 def _placeholders(charts: DataFrame) -> m.Drawing:
     blank = m.axis(0, 1, {})
     panels = m.panels(charts, F.col("subject"), height=120, x_axis=blank, y_axis=blank)
@@ -56,71 +74,78 @@ def _placeholders(charts: DataFrame) -> m.Drawing:
 
 
 def _timeline(timeline: DataFrame, today: date) -> m.Drawing:
-    plants = _into(timeline, "timeline", [])
+    page = F.ceil(F.col("timeline_position") / TIMELINE_PAGE)
+    plants = _paged(_into(timeline.withColumn("page", page), "timeline", []))
     now = m.in_years(F.lit(today))
-    row = -F.col("timeline_position")
+    row = (F.col("page") - 1) * TIMELINE_PAGE - F.col("timeline_position")
     since = F.coalesce(clock.month_label("start_date"), F.lit("an unknown date"))
     caption = F.format_string("%s, since %s", m.site_label(), since)
-    n_rows = F.greatest("n_plants", F.lit(1))
+    n_plants = F.greatest(F.count("*"), F.lit(1)).alias("n_plants")
+    n_pages = F.ceil(F.col("n_plants") / TIMELINE_PAGE)
+    pages = timeline.agg(n_plants).withColumn("page", F.explode(F.sequence(F.lit(1), n_pages)))
+    n_rows = F.least(F.col("n_plants") - (F.col("page") - 1) * TIMELINE_PAGE, F.lit(TIMELINE_PAGE))
     panel = m.panels(
-        _into(timeline.agg(F.count("*").alias("n_plants")), "timeline", []),
-        "Solar plants online",
+        _paged(_into(pages, "timeline", [])),
+        F.format_string("Solar plants online, page %d of %d", "page", n_pages),
         height=n_rows * TIMELINE_ROW,
         y_axis=m.axis(-n_rows, 0, {}),
     )
     start = m.in_years(F.col("start_date"))
-    bars = m.marks(plants, "bar", (start, now), (row + 0.1, row + 0.4), colour=m.ENERGY)
+    bars = m.marks(plants, "bar", (start, now), (row + 0.1, row + 0.4), colour=F.col("site_colour"))
     captions = m.marks(plants, "caption", (now,), (row + 0.4,), text=caption)
     return m.Drawing([panel], [bars, captions])
 
 
-def _hues(overview: DataFrame) -> DataFrame:
-    """Number the largest sites in display order, so that each has one colour in both overviews."""
-    sizes = overview.groupBy(*DISPLAY_ORDER).agg(sum_of_mwh("mwh").alias("mwh"))
-    largest = sizes.orderBy(F.desc("mwh"), "site_id").limit(len(m.CATEGORIES))
-    in_order = F.sort_array(F.collect_list(F.struct(*DISPLAY_ORDER)))["site_id"]
-    return largest.agg(F.posexplode(in_order).alias("hue", "site_id"))
+def _overview_pages(overview: DataFrame, sites: DataFrame) -> DataFrame:
+    """The overview with each site's ``position`` and ``page``, and each page stacked from 0."""
+    series = overview.select(*SERIES).distinct().join(sites.drop("files"), "site_id")
+    placed = with_position(series, "position", ["kind"], DISPLAY_ORDER)
+    floor = F.min_by("stack_bottom", "position").over(Window.partitionBy("kind", "year", "page"))
+    shares = (
+        overview.join(placed, SERIES)
+        .withColumn("page", F.ceil(F.col("position") / OVERVIEW_PAGE))
+        .withColumns({end: F.col(end) - floor for end in ("stack_bottom", "stack_top")})
+    )
+    return materialize(_paged(_into(shares, "annual_overview", ["kind"])))
 
 
 def _overviews(tables: Outputs, sites: DataFrame, charts: DataFrame, today: date) -> m.Drawing:
-    """Stacked bars. The largest sites have a colour of their own, and all others share grey."""
-    overview = tables.read("annual_overview").join(sites, "site_id")
-    colour = F.coalesce(F.get(F.lit(m.CATEGORIES), "hue"), F.lit(m.MUTED))
-    shares = _into(overview, "annual_overview", ["kind"]).join(_hues(overview), "site_id", "left")
-    label = F.when(F.col("hue").isNull(), "Other sites").otherwise(m.site_label())
-    keys = F.collect_set(F.struct(F.col("hue").isNull(), "hue", m.key(label, colour).alias("key")))
-    legends = shares.groupBy("chart_name").agg(F.sort_array(keys)["key"].alias("keys"))
+    """Stacked bars of a few named sites per page. The first page has the fleet's totals too."""
+    overview = tables.read("annual_overview").where(F.col("kind").isin(*KIND_LABELS))
+    shares, colour = _overview_pages(overview, sites), F.col("site_colour")
+    keys = F.collect_set(F.struct("position", m.key(m.site_label(), colour).alias("key")))
+    pages = shares.groupBy("chart_name", "panel", "kind", "page")
     stacks = m.panels(
-        charts.join(legends, "chart_name"),
-        F.format_string("Annual %s by site (MWh)", "subject"),
+        pages.agg(F.sort_array(keys)["key"].alias("keys")),
+        F.format_string("Annual %s by site (MWh), page %d", look_up(KIND_LABELS, "kind"), "page"),
         height=360,
         legend=F.col("keys"),
         note=f"Hatched: a year with an outage of two days or more. Pale and *: up to {today}.",
     )
+    fleet = m.panels(charts.withColumn("panel", F.lit(1)), "All sites together (MWh)", height=150)
 
     year, total = F.col("year"), F.col("total_mwh")
     across, upward = (year - HALF_BAR, year + HALF_BAR), (F.col("stack_bottom"), F.col("stack_top"))
-    shares = shares.where(F.col("mwh") != 0)
     tip = F.format_string("%s, %d: %.3f MWh", m.site_label(), year, "mwh")
     pale = F.when(F.col("is_partial"), 0.55)
-    totals = _into(tables.read("annual_totals"), "annual_overview", ["kind"])
+    totals = _into(tables.read("annual_totals"), "annual_overview", ["kind"], panel=1)
     total_text = F.format_string("%.1f%s", total, F.when(F.col("is_partial"), " *").otherwise(""))
     sunshine = _sunshine(tables, totals.where(F.col("kind") == PRODUCTION))
     marks = [
+        # Bars without height give empty years their room, so that all panels line up.
         m.marks(shares, "bar", across, upward, colour=colour, text=tip, opacity=pale),
         m.marks(shares.where("has_gap"), "bar", across, upward, colour=HATCHED, text=tip, layer=2),
-        # Bars without height give empty years their room, so that both panels line up.
-        m.marks(totals, "bar", across, (0,)),
+        m.marks(totals, "bar", across, (0, total), colour=m.ENERGY, opacity=pale),
         m.marks(totals, "label", (year,), (total,), text=total_text, layer=3),
     ]
-    return m.Drawing([stacks, *sunshine.panels], marks + sunshine.marks)
+    return m.Drawing([stacks, fleet, *sunshine.panels], marks + sunshine.marks)
 
 
 def _sunshine(tables: Outputs, totals: DataFrame) -> m.Drawing:
     """A panel of its own below the production overview, if sunshine is known for any year."""
     sun, year = F.col("kwh_m2"), F.col("year")
     means = tables.read("annual_with_irradiance").groupBy("year").agg(F.avg(sun).alias("kwh_m2"))
-    years = _into(totals.join(means, "year", "left"), "annual_overview", ["kind"], panel=1)
+    years = _into(totals.join(means, "year", "left"), "annual_overview", ["kind"], panel=2)
     known = years.where(sun.isNotNull()).select("chart_name", "panel").distinct()
     height = F.coalesce(sun, F.lit(0.0))
     text = F.when(sun.isNull(), "unknown").otherwise(F.format_string("%.0f", sun))
@@ -142,16 +167,15 @@ def _monthly(months: DataFrame, charts: DataFrame) -> m.Drawing:
 
 
 def _typical_days(profiles: DataFrame, charts: DataFrame) -> m.Drawing:
-    colours = dict(zip(SEASONS, m.CATEGORIES))
+    colours = dict(zip(seasons_of(profiles), cycle(m.CATEGORIES)))
     panels = m.panels(
         charts,
         F.format_string("%s on a typical day (kW)", "subject"),
         x_axis=m.axis(0, 24, {hour: f"{hour:02d}:00" for hour in range(0, 25, 2)}),
         legend=F.array(*(m.key(season, colour) for season, colour in colours.items())),
     )
-    by_colour = F.map_from_arrays(F.lit(list(colours.values())), F.array(*colours))
-    points = _into(profiles, "typical_day").select("*", F.explode(by_colour).alias("colour", "kw"))
-    curves = m.lines(points, "slot", "kw", by="colour", x_unit=1 / SLOTS_PER_HOUR)
+    points = season_curves(profiles).withColumn("colour", look_up(colours, "season"))
+    curves = m.lines(_into(points, "typical_day"), "slot", "kw", "season", 1 / SLOTS_PER_HOUR)
     return m.Drawing([panels], [curves])
 
 
@@ -172,9 +196,11 @@ def _heatmaps(cells: DataFrame, scales: DataFrame, charts: DataFrame) -> m.Drawi
         y_axis=m.axis(0, 24, {hour: f"{hour:02d}:00" for hour in range(0, 25, 3)}),
         legend=F.array(*keys, m.key("no data", m.MUTED)),
     )
-    cells = _into(cells.join(scales, SERIES), "heatmap").where(F.col("mean_kwh").isNotNull())
-    day, hour = F.col("day_of_year"), F.col("hour")
-    colour = m.shade(F.col("mean_kwh") / upper_end)
+    # A day's 24 cells travel as one mark.
+    hours = aggregate_by_index("max(mean_kwh)", "hour", 24).alias("hours")
+    days = _into(cells.groupBy(*SERIES, "day_of_year").agg(hours).join(scales, SERIES), "heatmap")
+    day = F.col("day_of_year")
+    colours = F.array_join(F.transform("hours", lambda kwh: m.shade(kwh / upper_end)), ";", "")
     background = m.marks(maps, "bar", (1, year_end), (0, 24), colour=m.MUTED)
-    measured = m.marks(cells, "bar", (day, day + 1), (hour, hour + 1), colour=colour, layer=2)
+    measured = m.marks(days, "strip", (day, day + 1), (0, 24), colour=colours, layer=2)
     return m.Drawing([panels], [background, measured])

@@ -120,7 +120,8 @@ def marks(
     """One mark per row whose coordinates are all known. Higher layers cover lower ones.
 
     A ``bar`` or ``line`` takes two values of ``x`` and ``y``. A ``dot``, a centred ``label`` and a
-    right-aligned ``caption`` take one. The ``text`` of a bar or dot is its tooltip.
+    right-aligned ``caption`` take one. The ``text`` of a bar or dot is its tooltip. A ``strip``
+    is a bar of equal cells from the bottom up, whose ``colour`` lists theirs between semicolons.
     """
     corners = {"x0": x[0], "x1": x[-1], "y0": y[0], "y1": y[-1]}
     return rows.select(

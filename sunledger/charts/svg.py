@@ -110,7 +110,7 @@ def _element(name: str, body: Column | None = None, **attributes: Value) -> Colu
 
 
 def _escaped(text: Column) -> Column:
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
     return F.regexp_replace(text, r"[\p{Cntrl}\x{FFFE}\x{FFFF}]", " ")
 
@@ -126,7 +126,7 @@ def _frame() -> list[Column]:
     def legend_key(entry: Column, index: Column) -> Column:
         x = LEFT + index % F.col("keys_per_row") * F.col("key_width")
         y = offset + TITLE_HEIGHT + F.floor(index / F.col("keys_per_row")) * LEGEND_ROW
-        swatch = _element("rect", x=x, y=y - 8, width=10, height=10, fill=entry["colour"])
+        swatch = _element("rect", x=x, y=y - 8, width=10, height=10, fill=_escaped(entry.colour))
         return F.concat(swatch, _text(entry["label"], x + 15, y + 1))
 
     def y_tick(tick: Column) -> Column:
@@ -160,9 +160,26 @@ def _mark() -> Column:
     anchor = F.when(shape == "caption", "end").otherwise("middle")
     line = _element("line", x1=x0, y1=y0, x2=x1, y2=y1, stroke=colour, stroke_width=2)
     dot = _element("circle", tip, cx=x0, cy=y0, r=4, fill=colour, stroke=_SURFACE)
+    bar = _element("rect", tip, **box, fill=_escaped(colour), opacity=F.col("opacity"))
     return (
-        F.when(shape == "bar", _element("rect", tip, **box, fill=colour, opacity=F.col("opacity")))
+        F.when(shape == "bar", bar)
+        .when(shape == "strip", _strip(box))
         .when(shape == "line", line)
         .when(shape == "dot", dot)
         .otherwise(_text(text, x0, _pixels(y0 - 5), text_anchor=anchor))
     )
+
+
+def _strip(box: dict[str, Column]) -> Column:
+    """A strip's cells. Those without a colour are left out."""
+
+    def cells(fills: Column) -> Column:
+        height = box["height"] / F.array_size(fills)
+
+        def cell(fill: Column, index: Column) -> Column:
+            place = {"y": _pixels(F.col("y0") - (index + 1) * height), "height": _pixels(height)}
+            return F.when(fill != "", _element("rect", **box | place, fill=fill))
+
+        return F.concat_ws("", F.transform(fills, cell))
+
+    return F.transform(F.array(F.split("colour", ";")), cells)[0]

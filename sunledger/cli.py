@@ -2,20 +2,25 @@
 
 import argparse
 import inspect
+import json
 import logging
+import tempfile
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.conventions import COMPARISON_YEARS
-from sunledger.plans.build import build
+from sunledger.conventions import COMPARISON_YEARS, SEASONS
+from sunledger.plans.build import BuildFolder, Settings, build
 from sunledger.plans.comparison import compare
 from sunledger.queries.registry import QUERIES
 from sunledger.session import open_session
+from sunledger.sources.folders import set_local_scratch, tidy
 from sunledger.sources.inputs import Inputs
+from sunledger.sources.store import BUCKETS_SETTING
 from sunledger.streaming import exports, monitors, quality, readings
-from sunledger.streaming.runner import delivery_stream, follow
+from sunledger.streaming.runner import StreamJob, delivery_stream, follow
 
 # For each streaming job: its class, the catalog table that it needs, and the stream that it reads.
 STREAM_JOBS = {
@@ -36,12 +41,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or open_session(options.master)
-    return 0 if options.run(spark, options) else 1
+    if options.buckets:
+        spark.conf.set(BUCKETS_SETTING, options.buckets)
+    with tempfile.TemporaryDirectory(prefix="sunledger-") as scratch, tidy():
+        set_local_scratch(scratch)
+        return 0 if options.run(spark, options) else 1
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunledger", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--buckets", type=int, help="hash buckets of new stores; one per 500 sites")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     command = commands.add_parser("build", help="exports to readings, aggregates and charts")
@@ -49,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("input")
     command.add_argument("output")
     command.add_argument("--today", type=date.fromisoformat, default=date.today())
+    command.add_argument("--settings", type=Path, help="a JSON file with seasons and colours")
     command.add_argument("--refresh", action="store_true", help="start from the stored readings")
     command.add_argument("--resume", action="store_true", help="go on with a stopped build")
     command.add_argument("--stop-before", choices=("aggregates", "charts", "images"))
@@ -70,21 +81,32 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output")
     command.add_argument("--every", help="such as '10 minutes'; without it, catch up and end")
 
+    command = commands.add_parser("show", help="the table that a watch keeps, as of now")
+    command.set_defaults(run=_show, landing=None)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("input", help="the folder with the catalog")
+    command.add_argument("output", help="the output folder of the watch")
+    command.add_argument("--to", help="a new Parquet folder; without it, show the first rows")
+
     command = commands.add_parser("query", help="run one of the ready-made queries")
     command.set_defaults(run=_query)
     command.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
-    command.add_argument("input")
+    command.add_argument("input", help="an input folder, or the output folder of a build")
     command.add_argument("--today", type=date.fromisoformat, default=date.today())
     command.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
     return parser
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
+    chosen = json.loads(options.settings.read_text("utf-8")) if options.settings else {}
+    picks = list(chosen.get("colours", {}).items())
+    colours = spark.createDataFrame(picks, "site_id string, colour string") if picks else None
     return build(
         spark,
         options.input,
         options.output,
         options.today,
+        Settings(chosen.get("seasons", SEASONS), colours),
         refresh=options.refresh,
         images=options.images,
         resume=options.resume,
@@ -97,21 +119,34 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> bool:
     return compare(spark, *folders, years, strict=options.strict, images=options.images).ok
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
-    job_class, catalog, stream = STREAM_JOBS[options.job]
+def _job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
+    job_class, catalog, _ = STREAM_JOBS[options.job]
     tables = [catalog(Inputs(spark, options.input))] if catalog else []
-    job = job_class(spark, options.output, *tables)
+    landing = [options.landing] if job_class is exports.ExportIngest else []
+    return job_class(spark, options.output, *tables, *landing)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
+    BuildFolder(spark, options.output).note_input(Inputs(spark, options.input))
+    stream = STREAM_JOBS[options.job][-1](spark, options.landing)
     checkpoint = f"{options.output}/checkpoint"
-    follow(job, stream(spark, options.landing), checkpoint, options.every).awaitTermination()
+    follow(_job(spark, options), stream, checkpoint, options.every).awaitTermination()
     return True
 
 
+def _show(spark: SparkSession, options: argparse.Namespace) -> bool:
+    return _deliver(_job(spark, options).result(), options.to)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     query = QUERIES[options.name]
     dated = {"today": options.today} if "today" in inspect.signature(query).parameters else {}
-    result = query(spark, options.input, **dated)
-    if options.output:
-        result.write.parquet(options.output)
+    return _deliver(query(spark, options.input, **dated), options.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> bool:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
     return True

@@ -13,6 +13,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters a user has put into it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def computed_once(**columns: Column) -> Column:
     """Select these costly columns from behind a generator.
 

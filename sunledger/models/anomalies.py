@@ -39,7 +39,7 @@ def production_anomalies(readings: DataFrame, samples: DataFrame, sites: DataFra
     curves = full_days(power_curves(of_kind(readings, PRODUCTION)))
     located = curves.join(sites.select("site_id", "location_id"), "site_id", "left")
     hours = materialize(_with_normals(_sunlit_hours(located, samples)))
-    days = _scored(_with_expectation(hours)).withColumn("kind", F.lit(PRODUCTION))
+    days = materialize(_scored(_with_expectation(hours))).withColumn("kind", F.lit(PRODUCTION))
     order = [F.desc("score"), "site_id", "reading_date"]
     return with_position(days, "attention_rank", ["kind"], order).drop("kind")
 

@@ -39,6 +39,23 @@ def with_location(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.join(located, "site_id")
 
 
+def site_colours(sites: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Each site's ``site_colour``: the ``colour`` that was chosen for it, or else one of its own.
+
+    Its own hue advances by the golden angle with its display order, which sets neighbours well
+    apart, and its id picks the lightness. No other site has any say in it.
+    """
+    hue = F.pmod(F.pmod("site_order", F.lit(720)) * 137.5, F.lit(360)).cast("int")
+    lightness = 36 + 7 * F.pmod(F.xxhash64("site_id"), F.lit(4))
+    own = F.format_string("hsl(%d,62%%,%d%%)", hue, lightness)
+    coloured = sites.select("site_id", own.alias("site_colour"))
+    if chosen is None:
+        return coloured
+    picks = chosen.groupBy("site_id").agg(F.min("colour").alias("colour"))
+    colour = F.coalesce("colour", "site_colour").alias("site_colour")
+    return coloured.join(picks, "site_id", "left").select("site_id", colour)
+
+
 def series_catalog(sites: DataFrame) -> DataFrame:
     """The catalogued series, numbered in display order within each kind."""
     columns = [*SERIES, "file_id", "site_name", "online_since"]

@@ -1,6 +1,7 @@
 """From deliveries to readings: one valid value per series and stamp."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -34,21 +35,14 @@ def keep_first(rows: DataFrame, **further: str) -> DataFrame:
     return pack(rows, SERIES, **first_row, **further)
 
 
-def keep_latest(rows: DataFrame) -> DataFrame:
-    """Per series and stamp, the first row of the latest delivery, so that revisions win."""
-    # The complement reverses the order of ids and, unlike the negative, cannot overflow.
-    ranked = F.struct("received_at", F.bitwise_not("reading_id").alias("reversed_id"), "kwh")
-    return (
-        rows.groupBy(*SERIES, "ts")
-        .agg(F.max(ranked).alias("winner"))
-        .select(
-            *SERIES,
-            "ts",
-            "winner.kwh",
-            F.bitwise_not("winner.reversed_id").alias("reading_id"),
-            "winner.received_at",
-        )
-    )
+def keep_latest(rows: DataFrame, **further: str) -> DataFrame:
+    """Packs of the first row of each stamp's latest delivery, so that revisions win."""
+    # Both criteria in one number of fixed width, which unlike a struct needs no sort to aggregate.
+    microseconds = F.expr("(received_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
+    rank = microseconds.cast("decimal(18,0)") * F.lit(Decimal(2**64)) - F.col("reading_id")
+    winner = {name: f"max_by({name}, rank)" for name in ("kwh", "reading_id")}
+    ranked = rows.withColumn("rank", rank)
+    return pack(ranked, SERIES, **winner, received_at="max(received_at)", **further)
 
 
 def clean_packs(deliveries: DataFrame) -> DataFrame:

@@ -207,12 +207,20 @@ def grade(pct_missing: Column, limits: Mapping[str, float] = GRADE_LIMITS) -> Co
 
 def completeness_badge(series: DataFrame, report: DataFrame) -> DataFrame:
     """Add each series' badge from the :func:`quality_report`; nulls without readings."""
+    return detailed_badge(series, report).drop("start_date", "end_date", "gaps")
+
+
+def detailed_badge(series: DataFrame, report: DataFrame) -> DataFrame:
+    """The :func:`completeness_badge` with the series' span and its outages, longest first."""
     pct_present = F.round(100 - F.col("pct_missing").cast("decimal(20,2)"), 1)
     return series.join(report, SERIES, "left").select(
         *series.columns,
         pct_present.cast("double").alias("pct_present"),
         grade(F.col("pct_missing")).alias("grade"),
         F.array_size("gaps").cast("bigint").alias("n_gaps"),
+        "start_date",
+        "end_date",
+        "gaps",
     )
 
 

@@ -72,25 +72,23 @@ def unused_files(sites: DataFrame, files: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def ingest_report(sources: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per row of :func:`source_discovery`: ``loaded``, ``missing`` or ``failed``, and the span."""
-    loaded = readings.groupBy(*SERIES).agg(
-        F.count("*").alias("n_readings"),
-        clock.month_label(F.min("ts")).alias("first_month"),
-        clock.month_label(F.max("ts")).alias("last_month"),
-    )
+def ingest_report(sources: DataFrame) -> DataFrame:
+    """Per row of :func:`source_discovery`: ``loaded``, ``missing`` or ``failed``, and the span.
+
+    The rows come with ``n_readings, first_ts, last_ts``, which are null where nothing loads.
+    """
     status = (
         F.when(F.col("file_name").isNull(), "missing")
         .when(F.col("n_readings").isNull(), "failed")
         .otherwise("loaded")
     )
-    return sources.join(loaded, SERIES, "left").select(
+    return sources.select(
         *SERIES,
         "file_name",
         status.alias("status"),
         F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
-        "first_month",
-        "last_month",
+        clock.month_label("first_ts").alias("first_month"),
+        clock.month_label("last_ts").alias("last_month"),
     )
 
 

@@ -9,6 +9,7 @@ from sunledger.conventions import FULL_DAY_READINGS, SERIES, SLOTS_PER_HOUR
 from sunledger.functions import clock
 from sunledger.functions.arrays import collect_map
 from sunledger.functions.numbers import ratio, steady_sum, sum_as_mwh, sum_of_mwh
+from sunledger.operators.packing import as_packs
 from sunledger.operators.periods import fill_months, fill_years
 
 
@@ -27,16 +28,15 @@ def full_days(days: DataFrame) -> DataFrame:
 
 
 def daily_energy(readings: DataFrame) -> DataFrame:
-    """Each day's energy and peak power, with the energy of its month so far."""
+    """Each day's ``n_readings``, ``kwh`` and ``peak_kw``."""
+    peak_kw = (F.col("max_kwh") * SLOTS_PER_HOUR).alias("peak_kw")
+    return daily_totals(readings).select(*SERIES, "reading_date", "n_readings", "kwh", peak_kw)
+
+
+def with_month_to_date(days: DataFrame) -> DataFrame:
+    """Add to each day of whole months the energy of its month so far."""
     month = Window.partitionBy(*SERIES, clock.month_of("reading_date"))
-    return daily_totals(readings).select(
-        *SERIES,
-        "reading_date",
-        "n_readings",
-        "kwh",
-        (F.col("max_kwh") * SLOTS_PER_HOUR).alias("peak_kw"),
-        F.sum("kwh").over(month.orderBy("reading_date")).alias("month_to_date_kwh"),
-    )
+    return days.withColumn("month_to_date_kwh", F.sum("kwh").over(month.orderBy("reading_date")))
 
 
 def observed_months(readings: DataFrame) -> DataFrame:
@@ -108,9 +108,12 @@ def year_to_date_energy(readings: DataFrame, today: date) -> DataFrame:
 
 def peak_power(readings: DataFrame, top: int = 3) -> DataFrame:
     """The highest daily peaks of each series and year, in kW. Ties go to the earlier stamp."""
-    highest_first = F.struct((-F.col("kwh")).alias("negated"), "ts", "kwh")
+    highest = F.array_max("kwh")
+    reached = F.col("ts") + clock.slots(F.array_position("kwh", highest) - 1)
+    highest_first = F.struct((-highest).alias("negated"), reached.alias("ts"), highest.alias("kwh"))
     peaks = (
-        readings.groupBy(*SERIES, clock.day_of("ts"))
+        as_packs(readings)
+        .groupBy(*SERIES, clock.day_of("ts"))
         .agg(F.min(highest_first).alias("peak"))
         .select(*SERIES, F.year("peak.ts").alias("year"), "peak.ts", "peak.kwh")
     )

@@ -1,6 +1,9 @@
 """Measured figures per building and installation, beside what their fact sheets state."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import INJECTION, PRODUCTION, SERIES, SLOTS_PER_DAY
@@ -8,13 +11,46 @@ from sunledger.functions import clock
 from sunledger.functions.numbers import ratio, steady_sum, sum_as_mwh
 from sunledger.operators.catalog import buildings, named_series
 from sunledger.operators.cleaning import of_kind
-from sunledger.operators.packing import pack
+from sunledger.operators.packing import as_packs, unpack
 from sunledger.sources.folders import materialize
 
 BUILDING = ["installation_id", "building_no"]
 _PAIR = ["injection_site", "production_site"]
 
 
+@dataclass(frozen=True)
+class Tariff:
+    """Prices in CHF per kWh. Peak time is on working days, from the first hour up to the second.
+
+    The surplus earns ``feed_in`` until a year of ``feed_in_from`` brings a new price.
+    """
+
+    peak: float = 0.25
+    off_peak: float = 0.15
+    peak_hours: tuple[int, int] = (7, 22)
+    feed_in: float = 0.10
+    feed_in_from: Mapping[int, float] = field(default_factory=lambda: {2023: 0.14})
+
+    def is_peak(self, ts: str) -> Column:
+        """Whether a stamp lies in peak time."""
+        start, end = self.peak_hours
+        return (F.weekday(ts) < 5) & F.hour(ts).between(start, end - 1)
+
+    def feed_in_price(self, year: str) -> Column:
+        """The price of the surplus in a year."""
+        latest_first = sorted(self.feed_in_from.items(), reverse=True)
+        prices = (F.when(F.col(year) >= since, price) for since, price in latest_first)
+        return F.coalesce(*prices, F.lit(self.feed_in))
+
+
+def of_named_series(rows: DataFrame, installations: DataFrame, paired: bool = False) -> DataFrame:
+    """The rows of the series that buildings name; with ``paired``, buildings with both meters."""
+    named = named_series(installations)
+    if paired:
+        named = named.join(metered_buildings(installations), BUILDING, "left_semi")
+    return rows.join(materialize(named.select(*SERIES).distinct()), SERIES, "left_semi")
+
+
 def metered_buildings(installations: DataFrame) -> DataFrame:
     """The buildings that name both an ``injection_site`` and a ``production_site``."""
     sites = (F.col(f"site_ids.{kind}").alias(f"{kind}_site") for kind in (INJECTION, PRODUCTION))
@@ -46,25 +82,32 @@ def _oriented_pairs(metered: DataFrame) -> DataFrame:
     )
 
 
-def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = False) -> DataFrame:
-    """The share of production used on site, per :func:`metered_buildings` row and month or day.
-
-    Only the stamps that both of a building's meters report are counted.
-    """
-    period, period_of = ("reading_date", clock.day_of) if daily else ("month_start", clock.month_of)
-    packs = pack(readings, SERIES, kwh="max(kwh)")
+def _shared_stamps(packs: DataFrame, metered: DataFrame) -> DataFrame:
+    """Per meter pair and stamp that both meters report: ``injection`` and ``production``."""
     # Readings compress so well that Spark would take millions of them for a broadcast's worth.
     others = packs.toDF("other_site", "other_kind", "ts", "other_kwh").hint("merge")
-    injection, production = (
-        F.when(F.col("kind") == kind, F.col("kwh")).otherwise(F.col("other_kwh"))
+    sides = (
+        F.when(F.col("kind") == kind, F.col("kwh")).otherwise(F.col("other_kwh")).alias(kind)
         for kind in (INJECTION, PRODUCTION)
     )
-    totals = (
+    paired = (
         packs.join(materialize(_oriented_pairs(metered)), SERIES)
         .join(others, ["other_site", "other_kind", "ts"])
+        .select(*_PAIR, "ts", *sides)
+    )
+    return unpack(paired).where(F.col(PRODUCTION).isNotNull())
+
+
+def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = False) -> DataFrame:
+    """The share of production used on site, per :func:`metered_buildings` row and month or day.
+
+    Only the stamps that both of a building's meters report are counted. Readings may be packed.
+    """
+    period, period_of = ("reading_date", clock.day_of) if daily else ("month_start", clock.month_of)
+    injection, production = F.col(INJECTION), F.col(PRODUCTION)
+    totals = (
+        _shared_stamps(as_packs(readings), metered)
         .withColumn(period, period_of("ts"))
-        .select(*_PAIR, period, "kind", F.inline(F.arrays_zip("kwh", "other_kwh")))
-        .where(F.col("kwh").isNotNull() & F.col("other_kwh").isNotNull())
         .groupBy(*_PAIR, period)
         .agg(
             F.count("*").alias("n_stamps"),
@@ -85,6 +128,60 @@ def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = Fals
     )
 
 
+def installation_revenue(
+    readings: DataFrame, installations: DataFrame, tariff: Tariff = Tariff()
+) -> DataFrame:
+    """Per installation and year with a surplus reading: its energy's value, and the cost recovered.
+
+    Energy that is used on site saves the peak or off-peak price, and the surplus earns the feed-in
+    price. Negative readings count as 0, and a meter or pair that is named twice counts once.
+    """
+
+    def counted(kwh: Column) -> Column:
+        return F.greatest(kwh, F.lit(0.0))
+
+    packs, metered = materialize(as_packs(readings)), metered_buildings(installations)
+    year, per_year = F.year("ts").alias("year"), ["installation_id", "year"]
+    meters = of_kind(named_series(installations), INJECTION).select("installation_id", "site_id")
+    surplus = (
+        unpack(of_kind(packs, INJECTION))
+        .groupBy("site_id", year)
+        .agg(F.sum(counted(F.col("kwh"))).alias("kwh"))
+        .join(meters.distinct(), "site_id")
+        .groupBy(*per_year)
+        .agg(steady_sum("kwh").alias("injection_kwh"))
+    )
+    on_site = counted(counted(F.col(PRODUCTION)) - counted(F.col(INJECTION)))
+    used = (
+        _shared_stamps(packs, metered)
+        .groupBy(*_PAIR, year, tariff.is_peak("ts").alias("is_peak"))
+        .agg(F.sum(on_site).alias("kwh"))
+        .join(metered.drop("building_no").distinct(), _PAIR)
+        .groupBy(*per_year)
+        .agg(
+            steady_sum(F.when(F.col("is_peak"), F.col("kwh"))).alias("peak_kwh"),
+            steady_sum(F.when(~F.col("is_peak"), F.col("kwh"))).alias("offpeak_kwh"),
+        )
+    )
+    revenue = (
+        F.col("injection_kwh") * tariff.feed_in_price("year")
+        + F.col("peak_kwh") * tariff.peak
+        + F.col("offpeak_kwh") * tariff.off_peak
+    )
+    net_cost = F.col("brief.cost_chf").cast("double") - F.col("brief.subsidy_chf")
+    so_far = F.sum("revenue_chf").over(Window.partitionBy("installation_id").orderBy("year"))
+    return (
+        surplus.join(used, per_year, "left")
+        .fillna(0.0, ["peak_kwh", "offpeak_kwh"])
+        .withColumn("revenue_chf", revenue)
+        .join(
+            installations.select("installation_id", net_cost.alias("net_cost")), "installation_id"
+        )
+        .withColumn("recovered_pct", ratio(100 * so_far, "net_cost"))
+        .drop("net_cost")
+    )
+
+
 def _plants(installations: DataFrame) -> DataFrame:
     """Each installation's distinct production sites, with their number and its stated figures."""
     plants = of_kind(named_series(installations), PRODUCTION).select("installation_id", "site_id")

@@ -17,6 +17,9 @@ SAMPLE_SHAPE = r"^\d{8}:\d{4},"
 
 WH_PER_KWH = 1000
 
+# How the preamble names each coordinate, and its largest absolute value in degrees.
+COORDINATES = {"Latitude": 90, "Longitude": 180}
+
 
 def _stripped(lines: DataFrame) -> DataFrame:
     return lines.select("location_id", "line_no", computed_once(text=strip("line_text")))
@@ -146,3 +149,53 @@ def annual_irradiance(samples: DataFrame) -> DataFrame:
     years = samples.groupBy("location_id", F.year("ts").alias("year"))
     totals = years.agg(steady_sum("kwh_m2").alias("kwh_m2"))
     return fill_years(totals, ["location_id"]).fillna(0.0, ["kwh_m2"])
+
+
+def record_spans(monthly: DataFrame) -> DataFrame:
+    """Per location of :func:`monthly_irradiance`, the span and the total of its record."""
+    return monthly.groupBy("location_id").agg(
+        F.count("*").alias("n_months"),
+        F.min("month_start").alias("first_month"),
+        F.max("month_start").alias("last_month"),
+        steady_sum("kwh_m2").alias("total_kwh_m2"),
+    )
+
+
+def location_summary(lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each location's coordinates, number of sites, file status and :func:`record_spans`.
+
+    A coordinate is taken from its first line in the preamble, and is null unless that is sound.
+    """
+    text, formats = F.col("text"), materialize(file_formats(lines))
+    name = F.coalesce(*(F.when(text.startswith(name), name) for name in COORDINATES))
+    degrees = decimal_number(strip(F.regexp_extract(text, "(?s):(.*)", 1)))
+    stated = (
+        _stripped(lines)
+        .select("location_id", name.alias("name"), F.struct("line_no", degrees.alias("degrees")))
+        .toDF("location_id", "name", "line")
+        .where(F.col("name").isNotNull())
+        .groupBy("location_id")
+        .agg(*(F.min(F.when(F.col("name") == n, F.col("line"))).alias(n) for n in COORDINATES))
+    )
+
+    def coordinate(name: str) -> Column:
+        line = F.col(name)
+        in_preamble = F.col("header_line").isNull() | (line.line_no < F.col("header_line"))
+        is_sound = in_preamble & (F.abs(line.degrees) <= COORDINATES[name])
+        return F.when(is_sound, line.degrees).alias(name.lower())
+
+    located = sites.where(F.col("location_id").isNotNull()).groupBy("location_id").count()
+    spans = record_spans(monthly_irradiance(with_energy(scan_samples(lines, formats))))
+    return (
+        formats.join(stated, "location_id", "left")
+        .join(spans, "location_id", "left")
+        .join(located, "location_id", "full")
+        .fillna({"count": 0, "status": "no_file", "n_months": 0})
+        .select(
+            "location_id",
+            *map(coordinate, COORDINATES),
+            F.col("count").alias("n_sites"),
+            "status",
+            *spans.columns[1:],
+        )
+    )

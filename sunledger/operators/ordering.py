@@ -44,10 +44,10 @@ def with_position(rows: DataFrame, name: str, keys: list[str], order: list) -> D
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def order_statistic(
+def values_at(
     rows: DataFrame, keys: list[str], value: str, positions: Callable[[Column], list[Column]]
 ) -> DataFrame:
-    """Per group, ``n_values`` and ``statistic``: the mean of the sorted values at ``positions``.
+    """Per group and wanted ``position``, ``n_values`` and the value that sorts there.
 
     ``positions`` maps a group's size to positions that count from 1. Values are first counted in
     narrow bands of magnitude, and only a band that holds a wanted position is sorted.
@@ -74,11 +74,38 @@ def order_statistic(
         tallies.join(wanted_bands, [*keys, "band"])
         .withColumn("below", below)
         .where(holds_position(F.col("below"), "tally"))
-        .groupBy(*keys, "n_values")
-        .agg(F.avg(value).alias("statistic"))
+        .select(*keys, "n_values", "position", value)
     )
 
 
+def order_statistic(
+    rows: DataFrame, keys: list[str], value: str, positions: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """Per group, ``n_values`` and ``statistic``: the mean of its :func:`values_at`."""
+    picked = values_at(rows, keys, value, positions)
+    return picked.groupBy(*keys, "n_values").agg(F.avg(value).alias("statistic"))
+
+
+def exact_quantiles(rows: DataFrame, keys: list[str], value: str, **shares: float) -> DataFrame:
+    """Per group, each named quantile, interpolated linearly between its two nearest values."""
+
+    def place(share: float, n_values: Column) -> Column:
+        return share * (n_values - 1) + 1
+
+    def neighbours(n_values: Column) -> list[Column]:
+        return [side(place(q, n_values)) for q in shares.values() for side in (F.floor, F.ceil)]
+
+    def quantile(share: float) -> Column:
+        at = place(share, F.col("n_values"))
+        low, high = (
+            F.max(F.when(F.col("position") == side(at), F.col(value))) for side in (F.floor, F.ceil)
+        )
+        return low + (high - low) * F.max(at - F.floor(at))
+
+    picked = values_at(rows, keys, value, neighbours)
+    return picked.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in shares.items()))
+
+
 def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group, ``n_values`` and ``median``. An even count averages its two middle values."""
     middles = order_statistic(rows, keys, value, lambda n: [F.ceil(n / 2), F.floor(n / 2) + 1])

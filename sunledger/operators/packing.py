@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from sunledger.conventions import SLOTS_PER_HOUR
+from sunledger.conventions import SERIES, SLOTS_PER_HOUR
 from sunledger.functions import clock
 from sunledger.functions.arrays import aggregate_by_index
 
@@ -27,6 +27,12 @@ def pack(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
     return _grouped(placed, keys, "ts", clock.slots(F.col("place")), aggregates)
 
 
+def as_packs(readings: DataFrame) -> DataFrame:
+    """Clean readings in packs. Those that are packed already pass through."""
+    is_packed = isinstance(readings.schema["kwh"].dataType, ArrayType)
+    return readings if is_packed else pack(readings, SERIES, kwh="max(kwh)")
+
+
 def unpack(packs: DataFrame) -> DataFrame:
     """One row per stamp at which the first array has a value. Plain rows pass through."""
     return _spread(packs, "ts", clock.slots(F.col("place")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import SEASONS, SERIES, SLOTS_PER_DAY, SLOTS_PER_HOUR, Seasons
-from sunledger.functions import clock
+from sunledger.functions import clock, named
 from sunledger.functions.arrays import aggregate_by_index, collect_map
 from sunledger.functions.numbers import KWH_DECIMALS
 from sunledger.operators.packing import per_slot
@@ -18,24 +18,51 @@ EMPTY_SCALE = 1.0
 
 
 def typical_day(readings: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
-    """Mean power in kW per series and quarter hour, one column per season; 0 where unmeasured."""
-    placed = readings.withColumns(
-        {"slot": clock.slot_of_day("ts"), "season": clock.season_of("ts", seasons)}
+    """Mean power in kW per series and quarter hour, one column per season; 0 where unmeasured.
+
+    Seasons may overlap and leave months out. Their names become column names as they are.
+    """
+    names = [*SERIES, "slot", *seasons]
+    if len({name.lower() for name in names}) < len(names) or not seasons:
+        raise ValueError(f"a typical day needs seasons, and distinct column names: {names}")
+    by_month = [
+        [number for number, months in enumerate(seasons.values()) if month in months]
+        for month in range(1, 13)
+    ]
+    numbers = F.from_json(F.lit(str(by_month)), "array<array<int>>")[F.month("ts") - 1]
+    placed = readings.select(
+        *SERIES, "kwh", clock.slot_of_day("ts").alias("slot"), F.explode_outer(numbers).alias(
+            "season"
+        )
     )
+    cell = F.col("season") * SLOTS_PER_DAY + F.col("slot")
     by_season = [
-        F.try_element_at("means", F.struct(F.lit(season).alias("season"), "slot")).alias(season)
-        for season in seasons
+        F.coalesce(F.try_element_at("means", F.col("slot") + number * SLOTS_PER_DAY), F.lit(0.0))
+        for number in range(len(seasons))
     ]
     return (
         per_slot(placed, [*SERIES, "season"], kw=f"avg(kwh * {SLOTS_PER_HOUR})")
+        .fillna(-1, ["season"])
         .groupBy(*SERIES)
-        .agg(collect_map(F.struct("season", "slot"), "kw").alias("means"))
+        .agg(collect_map(cell, "kw").alias("means"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
         .select(*SERIES, "slot", *by_season)
-        .fillna(0.0, list(seasons))
+        .toDF(*names)
     )
 
 
+def seasons_of(typical_days: DataFrame) -> list[str]:
+    """The names of the seasons in a :func:`typical_day`."""
+    return typical_days.drop(*SERIES, "slot").columns
+
+
+def season_curves(typical_days: DataFrame) -> DataFrame:
+    """A :func:`typical_day` in long form: one ``kw`` per series, ``season`` and ``slot``."""
+    seasons = seasons_of(typical_days)
+    by_name = F.map_from_arrays(F.lit(seasons), F.array(*map(named, seasons)))
+    return typical_days.select(*SERIES, "slot", F.explode(by_name).alias("season", "kw"))
+
+
 def day_curves(readings: DataFrame, hourly: str) -> DataFrame:
     """One row per series and ``reading_date`` with ``n_readings, kwh`` and a ``curve``.
 
@@ -85,8 +112,18 @@ def heatmap(readings: DataFrame, today: date, dense_days: bool = False) -> DataF
         .where(F.col("year") == F.col("shown_year"))
         .select(*SERIES, "reading_date", "curve")
     )
+    return _cells(fill_days(days, SERIES) if dense_days else days)
+
+
+def heatmap_of_years(readings: DataFrame, years: DataFrame) -> DataFrame:
+    """The :func:`heatmap` where each series' ``year`` is known, so the others need no curves."""
+    shown = readings.withColumn("year", F.year("ts")).join(years, [*SERIES, "year"], "left_semi")
+    return _cells(day_curves(shown, "avg(kwh)"))
+
+
+def _cells(days: DataFrame) -> DataFrame:
     empty_day = F.array_repeat(F.lit(None).cast("double"), 24)
-    return (fill_days(days, SERIES) if dense_days else days).select(
+    return days.select(
         *SERIES,
         F.year("reading_date").alias("year"),
         F.month("reading_date").alias("month"),

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from sunledger.conventions import SEASONS, Seasons
 from sunledger.operators import completeness, energy, irradiance, profiles
 from sunledger.operators.cleaning import of_sites
 from sunledger.operators.overview import series_summary
@@ -27,7 +28,13 @@ PUBLISHED_AGGREGATES = (
 )
 
 
-def write_aggregates(readings: DataFrame, inputs: Inputs, aggregates: Outputs, today: date) -> None:
+def write_aggregates(
+    readings: DataFrame,
+    inputs: Inputs,
+    aggregates: Outputs,
+    today: date,
+    seasons: Seasons = SEASONS,
+) -> None:
     """Replace every aggregate, for the series whose site is in the catalog.
 
     The store is sorted by series and time, so each aggregate shrinks before its first shuffle. The
@@ -40,9 +47,17 @@ def write_aggregates(readings: DataFrame, inputs: Inputs, aggregates: Outputs, t
 
     def totals() -> None:
         monthly = publish("monthly_totals", energy.monthly_totals(readings))
-        aggregates.write("monthly_energy", monthly.drop("n_readings"))
-        annual = aggregates.write("annual_energy", energy.yearly_totals(monthly).drop("n_readings"))
-        aggregates.write("heatmap_year", profiles.heatmap_year(annual, today))
+        annual = energy.yearly_totals(monthly).drop("n_readings")
+
+        def heatmap() -> DataFrame:
+            years = aggregates.write("heatmap_year", profiles.heatmap_year(annual, today))
+            return profiles.heatmap_of_years(readings, years)
+
+        aggregates.write_all(
+            heatmap=heatmap,
+            monthly_energy=lambda: monthly.drop("n_readings"),
+            annual_energy=lambda: annual,
+        )
 
     def quality() -> None:
         blocks = materialize(completeness.presence(readings))
@@ -58,8 +73,7 @@ def write_aggregates(readings: DataFrame, inputs: Inputs, aggregates: Outputs, t
         totals,
         quality,
         sunshine,
-        lambda: publish("heatmap", profiles.heatmap(readings, today)),
-        lambda: publish("typical_day", profiles.typical_day(readings)),
+        lambda: publish("typical_day", profiles.typical_day(readings, seasons)),
     )
 
 

@@ -1,34 +1,61 @@
 """The whole build: raw files to readings, readings to aggregates, aggregates to charts."""
 
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.charts.fleet import draw_fleet
-from sunledger.conventions import KINDS, PRODUCTION, SERIES
+from sunledger.conventions import KINDS, PRODUCTION, SEASONS, SERIES, Seasons
 from sunledger.operators import energy
 from sunledger.operators.cleaning import of_kind
 from sunledger.plans import ingest
 from sunledger.plans.aggregates import PUBLISHED_AGGREGATES, write_aggregates
 from sunledger.plans.chart_tables import DERIVED_TABLES, write_chart_tables
 from sunledger.plans.stages import RunReport, run_stages
+from sunledger.sources import folders
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
 from sunledger.sources.store import readings_store
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a user may choose: the months of each season, and ``site_id, colour`` rows."""
+
+    seasons: Seasons = field(default_factory=lambda: SEASONS)
+    colours: DataFrame | None = None
+
+
 class BuildFolder:
     """What a build writes, by where it lies in the output folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.store = readings_store(spark, f"{folder}/readings")
         self.reports = Outputs(spark, f"{folder}/reports")
         self.aggregates = Outputs(spark, f"{folder}/aggregates")
         self.charts = Outputs(spark, f"{folder}/charts")
-        self.image_folder = f"{folder}/images"
+        self.health = Outputs(spark, f"{folder}/health")
+
+    @property
+    def image_folder(self) -> str:
+        """The folder of the images that were drawn last, which ``images/current`` names."""
+        edition = folders.read_note(self.spark, f"{self.folder}/images/current")
+        return f"{self.folder}/images/{edition}"
+
+    def input_folder(self) -> str:
+        """Where the catalog lies that this folder was last built from; by default, in itself."""
+        return folders.read_note(self.spark, f"{self.folder}/_input") or self.folder
+
+    def note_input(self, inputs: Inputs) -> None:
+        """Record the :meth:`input_folder`, so that queries can be pointed at this folder alone."""
+        location = folders.qualified(self.spark, inputs.folder)
+        folders.write_note(self.spark, f"{self.folder}/_input", location)
 
     def table_sizes(self) -> DataFrame:
         """The number of rows in each published aggregate and each derived chart table."""
@@ -64,6 +91,7 @@ def build(
     input_folder: str,
     output_folder: str,
     today: date,
+    settings: Settings = Settings(),
     *,
     refresh: bool = False,
     images: bool = True,
@@ -77,10 +105,15 @@ def build(
     :func:`~sunledger.plans.stages.run_stages` for ``resume`` and ``stop_before``.
     """
     inputs, built = Inputs(spark, input_folder), BuildFolder(spark, output_folder)
+    built.note_input(inputs)
     stages = {
         "ingest": lambda: ingest_exports(inputs, built),
-        "aggregates": lambda: write_aggregates(built.store.read(), inputs, built.aggregates, today),
-        "charts": lambda: write_chart_tables(built.aggregates, inputs.sites(), built.charts, today),
+        "aggregates": lambda: write_aggregates(
+            built.store.read(), inputs, built.aggregates, today, settings.seasons
+        ),
+        "charts": lambda: write_chart_tables(
+            built.aggregates, inputs.sites(), built.charts, today, settings.colours
+        ),
         "images": lambda: draw_images(inputs, built, today),
     }
     if refresh:
@@ -102,9 +135,17 @@ def ingest_exports(inputs: Inputs, built: BuildFolder, kind: str | None = None)
 
 
 def draw_images(inputs: Inputs, built: BuildFolder, today: date) -> DataFrame:
-    """Draw every listed chart from the chart tables, and write the list of the image files."""
-    drawn = draw_fleet(built.charts, inputs.sites(), built.image_folder, today)
-    return built.reports.write("images", drawn)
+    """Draw every listed chart into a new edition, publish it, and write the list of its files.
+
+    Readers thus see a whole set of current charts, and none of a site that has gone.
+    """
+    images = f"{built.folder}/images"
+    editions = (f"edition-{number:04d}" for number in count(1))
+    edition = next(name for name in editions if not folders.exists(built.spark, f"{images}/{name}"))
+    drawn = draw_fleet(built.charts, inputs.sites(), f"{images}/{edition}", today)
+    listed = built.reports.write("images", drawn)
+    folders.write_note(built.spark, f"{images}/current", edition)
+    return listed
 
 
 def build_totals(

@@ -1,15 +1,13 @@
 """From the stored aggregates to the table behind every chart."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.conventions import KINDS, SEASONS, SERIES
+from sunledger.conventions import KINDS, SERIES
 from sunledger.operators import catalog, energy, overview, profiles
-from sunledger.session import concurrently
 from sunledger.sources.outputs import Outputs
 
 # The tables that this stage computes. It passes on ``typical_day`` and ``heatmap`` as they are.
@@ -22,38 +20,42 @@ DERIVED_TABLES = (
     "heatmap_scale",
 )
 
-# Each series' charts: the table that a chart is drawn from, and the points that one row gives.
-SERIES_CHARTS = {
-    "monthly": ("monthly_by_year", 1),
-    "typical_day": ("typical_day", len(SEASONS)),
-    "heatmap": ("heatmap", 1),
-}
+# Each series' charts, and the table that each is drawn from.
+SERIES_CHARTS = {"monthly": "monthly_by_year", "typical_day": "typical_day", "heatmap": "heatmap"}
 
 
-def write_chart_tables(aggregates: Outputs, sites: DataFrame, charts: Outputs, today: date) -> None:
-    """Replace every chart table and ``chart_list``. An absent aggregate counts as empty."""
+def write_chart_tables(
+    aggregates: Outputs,
+    sites: DataFrame,
+    charts: Outputs,
+    today: date,
+    colours: DataFrame | None = None,
+) -> None:
+    """Replace every chart table and ``chart_list``. An absent aggregate counts as empty.
+
+    The timeline and the overview carry each site's colour, which ``colours`` may choose.
+    """
+
+    def coloured(rows: DataFrame) -> DataFrame:
+        return rows.join(catalog.site_colours(sites, colours), "site_id")
+
     stored = aggregates.read_or_empty
     annual = stored("annual_energy")
     gaps = stored("completeness_json").select(*SERIES, F.inline("gaps"))
     yearly = energy.yearly_totals(stored("monthly_totals"))
-    recipes = {
-        "annual_overview": lambda: overview.annual_overview(annual, gaps, sites, today),
-        "site_timeline": lambda: catalog.site_timeline(sites, today),
-        "annual_totals": lambda: overview.annual_totals(yearly, today),
-        "annual_with_irradiance": lambda: overview.annual_with_irradiance(
+    tables = charts.write_all(
+        annual_overview=lambda: coloured(overview.annual_overview(annual, gaps, sites, today)),
+        site_timeline=lambda: coloured(catalog.site_timeline(sites, today)),
+        annual_totals=lambda: overview.annual_totals(yearly, today),
+        annual_with_irradiance=lambda: overview.annual_with_irradiance(
             annual, stored("annual_irradiance"), sites
         ),
-        "monthly_by_year": lambda: energy.monthly_by_year(stored("monthly_energy")),
-        "heatmap_scale": lambda: profiles.heatmap_scale(stored("heatmap")),
-        "typical_day": lambda: stored("typical_day"),
-        "heatmap": lambda: stored("heatmap"),
-    }
-
-    def write(name: str, recipe: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-        return name, charts.write(name, recipe())
-
-    written = concurrently(charts.spark, *(partial(write, *item) for item in recipes.items()))
-    charts.write("chart_list", chart_list(dict(written), sites))
+        monthly_by_year=lambda: energy.monthly_by_year(stored("monthly_energy")),
+        heatmap_scale=lambda: profiles.heatmap_scale(stored("heatmap")),
+        typical_day=lambda: stored("typical_day"),
+        heatmap=lambda: stored("heatmap"),
+    )
+    charts.write("chart_list", chart_list(tables, sites))
 
 
 def chart_list(tables: dict[str, DataFrame], sites: DataFrame) -> DataFrame:
@@ -71,7 +73,8 @@ def chart_list(tables: dict[str, DataFrame], sites: DataFrame) -> DataFrame:
         points(kinds, "annual_overview", ["kind"], 0),
         points(tables["annual_overview"], "annual_overview", ["kind"], 1),
     ]
-    for chart, (table, each) in SERIES_CHARTS.items():
+    for chart, table in SERIES_CHARTS.items():
+        each = len(profiles.seasons_of(tables[table])) if table == "typical_day" else 1
         parts.append(points(catalog.site_kinds(sites), chart, SERIES, 0))
         parts.append(points(tables[table], chart, SERIES, each))
     return (

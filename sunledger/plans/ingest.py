@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES
 from sunledger.operators import irradiance
+from sunledger.operators.completeness import presence
 from sunledger.operators.discovery import ingest_report, source_discovery
-from sunledger.operators.export_parsing import file_packs
+from sunledger.operators.export_parsing import file_packs, typed_rows
 from sunledger.operators.packing import unpack
 from sunledger.sources.exports import Exports
 from sunledger.sources.folders import materialize
@@ -17,9 +18,6 @@ from sunledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Up to this many series are loaded by naming their files. For more, all files are scanned.
-FEW_SOURCES = 1000
-
 
 def find_sources(sites: DataFrame, exports: Exports) -> DataFrame:
     """Settle which file each catalogued series is loaded from."""
@@ -28,11 +26,19 @@ def find_sources(sites: DataFrame, exports: Exports) -> DataFrame:
 
 def series_packs(sources: DataFrame, exports: Exports) -> DataFrame:
     """The clean readings of the ``sources``, in packs: ``site_id, kind, ts, kwh, file_name``."""
-    found = sources.where(F.col("file_name").isNotNull()).select(*SERIES, "file_name")
-    if found.count() <= FEW_SOURCES:
-        exports = exports.only([row.file_name for row in found.collect()])
-    picked = file_packs(exports.rows).join(found, "file_name")
-    return picked.select(*SERIES, "ts", "kwh", "file_name")
+    packs = file_packs(exports.only(sources).rows)
+    return packs.join(sources, "file_name").select(*SERIES, "ts", "kwh", "file_name")
+
+
+def preview_load(sources: DataFrame, exports: Exports) -> DataFrame:
+    """The ingest report that a load would give, from one bit per stamp."""
+    blocks = presence(typed_rows(exports.only(sources).rows), ["file_name"])
+    totals = blocks.groupBy("file_name").agg(
+        F.sum(F.bit_count("mask")).alias("n_readings"),
+        F.min("block_start").alias("first_ts"),
+        F.max("block_start").alias("last_ts"),
+    )
+    return ingest_report(sources.join(totals, "file_name", "left"))
 
 
 def load_series(packs: DataFrame, store: Store, series: DataFrame | None = None) -> DataFrame:
@@ -57,7 +63,13 @@ def load_series(packs: DataFrame, store: Store, series: DataFrame | None = None)
 
 def load_exports(sources: DataFrame, exports: Exports, store: Store) -> DataFrame:
     """Load the ``sources`` into the store and return the ingest report. No file stops the load."""
-    return ingest_report(sources, load_series(series_packs(sources, exports), store))
+    loaded = load_series(series_packs(sources, exports), store)
+    totals = loaded.groupBy(*SERIES).agg(
+        F.count("*").alias("n_readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return ingest_report(sources.join(totals, SERIES, "left"))
 
 
 def load_irradiance(lines: DataFrame, reports: Outputs, strict: bool = False) -> DataFrame:

@@ -5,19 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.conventions import PRODUCTION, SERIES
+from sunledger.conventions import PRODUCTION, SERIES, Seasons
 from sunledger.operators.catalog import catalogued_series
 from sunledger.operators.cleaning import clean_packs
+from sunledger.operators.profiles import season_curves
 from sunledger.plans import build, comparison
 from sunledger.plans.aggregates import summarize, write_aggregates
 from sunledger.plans.chart_tables import write_chart_tables
 from sunledger.plans.corrections import correct_swapped_files
+from sunledger.plans.health import write_health_report
 from sunledger.queries.common import TODAY, Fleet
 from sunledger.sources.archive import restore_inputs
 from sunledger.sources.folders import work_folder
 
 EARLIER_BUILD = date(2024, 1, 1)
 
+OWN_SEASONS = {"heating": (10, 11, 12, 1, 2, 3), "Plein été": (5, 6, 7, 8), "holidays": (7, 8, 12)}
+PLANT_COLOUR, OTHER_COLOUR = "#1f6f8b", "#c8553d"
+
 
 def _aggregated(fleet: Fleet, today: date) -> build.BuildFolder:
     """A new build folder with the typed deliveries stored and aggregated."""
@@ -66,11 +71,38 @@ def refresh_build(
     built = build.BuildFolder(spark, work_folder(spark, "build"))
     for day, deliveries in ((earlier, fleet.batches(earlier)[0]), (today, fleet.deliveries())):
         built.store.overwrite(clean_packs(deliveries))
-        report = build.build(spark, data_dir, built.folder, day, refresh=True, images=False)
+        report = build.build(spark, fleet.folder, built.folder, day, refresh=True, images=False)
         report.raise_on_failure()
     return built.table_sizes()
 
 
+def settings_rebuild(
+    spark: SparkSession, data_dir: str, today: date = TODAY, seasons: Seasons = OWN_SEASONS
+) -> DataFrame:
+    """Build, build again with one's own seasons and colours, and read the typical days back."""
+    fleet = Fleet(spark, data_dir)
+    built = _charted(fleet, today)
+    colour = F.when(F.col(f"files.{PRODUCTION}").isNotNull(), PLANT_COLOUR).otherwise(OTHER_COLOUR)
+    settings = build.Settings(seasons, fleet.sites().select("site_id", colour.alias("colour")))
+    build.build(
+        spark, fleet.folder, built.folder, today, settings, refresh=True, images=False
+    ).raise_on_failure()
+    colours = built.charts.read("annual_overview").select("site_id", "site_colour").distinct()
+    curves = season_curves(built.charts.read("typical_day")).join(colours, "site_id")
+    return curves.select(*SERIES, "season", "slot", "kw", "site_colour")
+
+
+def store_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports into a store, and report each series' badge, gaps, energy and faults."""
+    built = build.BuildFolder(spark, data_dir)
+    if not built.reports.has("ingest_report"):
+        folder = work_folder(spark, "health")
+        inputs = restore_inputs(Fleet(spark, data_dir), f"{folder}/input", irradiance=False)
+        built = build.BuildFolder(spark, f"{folder}/output")
+        build.ingest_exports(inputs, built)
+    return write_health_report(built)
+
+
 def build_restart(
     spark: SparkSession, data_dir: str, stops: tuple[str, ...] = (PRODUCTION, "annual")
 ) -> DataFrame:

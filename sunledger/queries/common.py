@@ -2,10 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.operators import cleaning, comparison, completeness, energy, irradiance
+from sunledger.operators.export_parsing import typed_rows
+from sunledger.plans.build import BuildFolder
+from sunledger.plans.ingest import find_sources
 from sunledger.sources.folders import materialize
 from sunledger.sources.inputs import Inputs
 
@@ -14,7 +19,30 @@ TODAY = date(2024, 4, 15)
 
 
 class Fleet(Inputs):
-    """An input folder with its cleaned views."""
+    """An input folder, or the output folder of a build, with its cleaned views.
+
+    A build's readings are those of its store, and its other tables are those of the input folder
+    that it was last built from. An input folder's readings are its typed deliveries if it has any,
+    and otherwise those of its exports.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        built = BuildFolder(spark, folder)
+        self._store = built.store if built.store.exists() else None
+        super().__init__(spark, built.input_folder() if self._store else folder)
+
+    def deliveries(self) -> DataFrame:
+        """Readings before any cleaning. Stored and exported ones count as received at once."""
+        if self._store:
+            rows = self._store.read().withColumn("reading_id", F.xxhash64(*SERIES, "ts"))
+        elif self.has_table("meter_readings"):
+            return super().deliveries()
+        else:
+            exports = self.exports()
+            sources = find_sources(self.sites(), exports)
+            typed = typed_rows(exports.only(sources).rows).join(sources, "file_name")
+            rows = typed.withColumnRenamed("line_no", "reading_id")
+        return rows.select("reading_id", *SERIES, "ts", "kwh", F.col("ts").alias("received_at"))
 
     def batches(self, *cutoffs: date) -> list[DataFrame]:
         """The deliveries, split at the start of each of these dates of receipt."""
@@ -26,7 +54,7 @@ class Fleet(Inputs):
 
     def readings(self) -> DataFrame:
         """One reading per series and stamp."""
-        return cleaning.clean_readings(self.deliveries())
+        return self._store.read() if self._store else cleaning.clean_readings(self.deliveries())
 
     def packs(self) -> DataFrame:
         """The same readings in packs, for a store."""

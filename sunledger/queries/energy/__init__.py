@@ -37,7 +37,7 @@ def year_to_date_energy(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def peak_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest daily power peaks of each series and year."""
-    return energy.peak_power(Fleet(spark, data_dir).readings())
+    return energy.peak_power(Fleet(spark, data_dir).packs())
 
 
 def typical_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators import cleaning, discovery, export_parsing
-from sunledger.operators.packing import unpack
+from sunledger.operators import cleaning, discovery, export_parsing, reconciliation
 from sunledger.plans import incremental, ingest
 from sunledger.plans.build import BuildFolder, ingest_exports
 from sunledger.queries.common import Fleet
@@ -27,10 +26,11 @@ def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unused_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived files that no series loads, with the reason and their number of lines."""
+    """The files that no series loads, with the reason and their number of lines."""
     fleet = Fleet(spark, data_dir)
-    sizes = fleet.table("export_lines").groupBy("file_name").agg(F.count("*").alias("n_lines"))
-    unused = discovery.unused_files(fleet.sites(), fleet.table("export_files"))
+    exports = fleet.exports(every_file=True)
+    sizes = exports.lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    unused = discovery.unused_files(fleet.sites(), exports.files)
     return unused.join(sizes, "file_name", "left").fillna(0, ["n_lines"])
 
 
@@ -39,22 +39,23 @@ def meter_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     exports = fleet.exports()
     sources = ingest.find_sources(fleet.sites(), exports)
-    return exports.rows.join(sources, "file_name").select("site_id", "kind", *exports.rows.columns)
+    rows = exports.only(sources).numbered().rows
+    return rows.join(sources, "file_name").select("site_id", "kind", *rows.columns)
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stripped fields of the export lines that carry a date: no headers, footers or blanks."""
-    return export_parsing.dated_rows(Fleet(spark, data_dir).exports().rows)
+    return export_parsing.dated_rows(Fleet(spark, data_dir).exports().numbered().rows)
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that gives a stamp and a value, before repeated stamps are dropped."""
-    return export_parsing.typed_rows(Fleet(spark, data_dir).exports().rows)
+    return export_parsing.typed_rows(Fleet(spark, data_dir).exports().numbered().rows)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every archived export line that gives no reading, with the reason."""
-    rows = split_lines(Fleet(spark, data_dir).table("export_lines"))
+    """Quarantine every export line that gives no reading, with the reason."""
+    rows = split_lines(Fleet(spark, data_dir).exports(every_file=True).numbered().lines)
     quarantine = Outputs(spark, work_folder(spark, "quarantine"))
     return quarantine.write("rejected_lines", export_parsing.rejected_lines(rows))
 
@@ -72,8 +73,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load gives each catalogued series, without storing anything."""
     fleet = Fleet(spark, data_dir)
     exports = fleet.exports()
-    sources = ingest.find_sources(fleet.sites(), exports)
-    return discovery.ingest_report(sources, unpack(ingest.series_packs(sources, exports)))
+    return ingest.preview_load(ingest.find_sources(fleet.sites(), exports), exports)
 
 
 def readings_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,20 @@ def readings_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month, what reloading the exports would add, change and lose.
+
+    The stamps concerned are written to the table ``reload_changes``. No stored reading is touched.
+    """
+    fleet = Fleet(spark, data_dir)
+    exports = fleet.exports()
+    exported = ingest.series_packs(ingest.find_sources(fleet.sites(), exports), exports)
+    stamps = reconciliation.compare_stamps(fleet.valid_rows(), exported)
+    changes = stamps.where(F.col("change") != "same")
+    Outputs(spark, work_folder(spark, "reconciliation")).write("reload_changes", changes)
+    return reconciliation.monthly_effect(stamps)
+
+
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid delivery of each series and stamp, without storing it."""
     return Fleet(spark, data_dir).readings()
@@ -117,7 +131,7 @@ def readings_upsert(
     table = incremental.RevisedReadings(spark, work_folder(spark, "upsert"))
     for batch in Fleet(spark, data_dir).batches(*cutoffs):
         table.update(batch)
-    return table.store.read()
+    return table.read()
 
 
 def monthly_energy_incremental(

@@ -1,15 +1,19 @@
 """What can be learned from the readings: fits, forecasts, clusters and anomalies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunledger.conventions import PRODUCTION
 from sunledger.models import (
     anomalies,
+    clipping,
     clusters,
     forecast,
     gross_production,
     plant_yield,
     series_kind,
 )
+from sunledger.operators.cleaning import clean_readings, of_kind
 from sunledger.queries.common import Fleet
 from sunledger.sources.folders import work_folder
 from sunledger.sources.outputs import Outputs
@@ -64,3 +68,15 @@ def production_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plant days, ranked by how far they stray from what sunshine and neighbours suggest."""
     fleet = Fleet(spark, data_dir)
     return anomalies.production_anomalies(fleet.readings(), fleet.samples(), fleet.sites())
+
+
+def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a plant stayed flat at its limit around noon, and the energy cut off.
+
+    A plant's ``source`` is its production ``meter``, or the log of its ``inverter``.
+    """
+    fleet = Fleet(spark, data_dir)
+    logged = fleet.optional_table("inverter_readings").withColumn("kind", F.lit("inverter"))
+    metered = of_kind(fleet.readings(), PRODUCTION).withColumn("kind", F.lit("meter"))
+    days = clipping.clipped_days(metered.unionByName(clean_readings(logged)))
+    return days.select(F.col("kind").alias("source"), *days.drop("kind").columns)

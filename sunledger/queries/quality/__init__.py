@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.conventions import OUTAGE_SLOTS, SERIES
 from sunledger.operators import completeness as quality
-from sunledger.operators import energy, overview, profiles
+from sunledger.operators import cleaning, energy, irradiance, latency, overview, profiles
 from sunledger.operators.catalog import catalogued_series, installation_series
 from sunledger.queries.common import TODAY, Fleet
 from sunledger.sources.folders import materialize, work_folder
@@ -30,10 +31,10 @@ def completeness_badge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def installation_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The badge of every series of every building, as an installation's page shows them."""
+    """The badge, span and outages of each building's series, as an installation's page has them."""
     fleet = Fleet(spark, data_dir)
     series = installation_series(fleet.installations(), fleet.sites()).drop("file_id")
-    return quality.completeness_badge(series, _report(fleet))
+    return quality.detailed_badge(series, _report(fleet))
 
 
 def completeness_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,20 @@ def gap_filled_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """One status row for every series with readings, catalogued or not, without a build."""
+    """One status row for every series with readings, catalogued or not, without a build.
+
+    Each location's sunshine record has a row too, of the kind ``irradiance``, with just its span.
+    """
     fleet = Fleet(spark, data_dir)
     monthly = materialize(energy.monthly_totals(fleet.readings()))
     heatmap_years = profiles.heatmap_year(energy.yearly_totals(monthly), today)
-    return overview.series_summary(monthly, heatmap_years, _report(fleet))
+    meters = overview.series_summary(monthly, heatmap_years, _report(fleet))
+    records = irradiance.record_spans(irradiance.monthly_irradiance(fleet.samples()))
+    sunshine = records.drop("total_kwh_m2").withColumn("kind", F.lit("irradiance"))
+    return meters.unionByName(sunshine, allowMissingColumns=True)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and month, how long typed readings take to arrive, and how many are revised."""
+    fleet = Fleet(spark, data_dir)
+    return latency.delivery_latency(cleaning.valid(fleet.table("meter_readings")), fleet.sites())

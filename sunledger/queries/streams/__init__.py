@@ -21,7 +21,7 @@ def _backfill(fleet: Fleet, job: type, *arguments: object) -> DataFrame:
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings store, kept current as the archived exports arrive in a folder."""
     fleet, folder = Fleet(spark, data_dir), work_folder(spark, "stream")
-    job = ExportIngest(spark, folder, fleet.sites())
+    job = ExportIngest(spark, folder, fleet.sites(), f"{folder}/exports")
     return replay_exports(job, fleet.table("export_files"), fleet.table("export_lines"), folder)
 
 

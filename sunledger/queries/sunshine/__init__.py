@@ -31,6 +31,12 @@ def irradiance_file_check(spark: SparkSession, data_dir: str, strict: bool = Fal
     return check
 
 
+def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's coordinates and sites, and the span and total of its sunshine record."""
+    fleet = Fleet(spark, data_dir)
+    return irradiance.location_summary(fleet.irradiance_lines(), fleet.sites())
+
+
 def annual_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sunshine per location and year, in kWh/m²."""
     return irradiance.annual_irradiance(Fleet(spark, data_dir).samples())

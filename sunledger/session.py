@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SPREAD_BYTES = 8 * 2**20
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,12 +33,16 @@ def open_session(
 
 
 def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Deal the rows out by key to one task per core.
+    """Deal the rows out by key to one task per core, or to more as their estimated size calls for.
 
     This is for rows that are much more work than their size suggests, which Spark would otherwise
-    gather into few tasks.
+    gather into few tasks. Estimates can be far too high, so the session's number of shuffle
+    partitions limits them.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    by_size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // SPREAD_BYTES
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, min(by_size, limit)), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

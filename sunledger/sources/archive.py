@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.numbers import whole_quotient
 from sunledger.session import concurrently
-from sunledger.sources.exports import CSV_DIALECT
-from sunledger.sources.files import join_lines, write_files
+from sunledger.sources.files import write_files
+from sunledger.sources.folders import exists
 from sunledger.sources.inputs import Inputs
 
-LINES_PER_PIECE = 5000
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def restore_inputs(archive: Inputs, folder: str, irradiance: bool = True) -> Inputs:
-    """Fill a new input folder with the catalog, the export files and the irradiance files."""
+    """Fill a new input folder with the catalog, the export files and the irradiance files.
+
+    An input folder that has its exports as files is returned as it is.
+    """
+    if exists(archive.spark, archive.export_folder):
+        return archive
     restored = Inputs(archive.spark, folder)
     files, lines = archive.table("export_files"), archive.table("export_lines")
     steps = [
@@ -31,37 +34,32 @@ def restore_inputs(archive: Inputs, folder: str, irradiance: bool = True) -> Inp
 def restore_exports(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Write each of ``files`` with its lines, in its encoding, and list what was written.
 
-    A blank or absent line 1 is written as a header of empty fields. A CSV reader would otherwise
-    take the first reading for the header, and would not see a file without lines at all.
+    Lines are written unchanged, and a file without lines has zero bytes. If the archive lacks line
+    1, a blank line holds its place.
     """
-    is_header = F.col("line_no") == 1
-    headers = lines.where(is_header & F.col("line_text").rlike(r"[^\x00-\x20]"))
-    mark = F.when(F.col("file_encoding") == "utf-8-bom", BYTE_ORDER_MARK).otherwise("")
-    header = F.coalesce("line_text", F.lit(CSV_DIALECT["sep"]))
     files = files.select("file_name", "file_encoding")
-    heads = files.join(headers, "file_name", "left").select(
-        *files.columns, F.concat(mark, header, F.lit("\n")).alias("text")
+    mark = F.when(F.col("file_encoding") == "utf-8-bom", BYTE_ORDER_MARK)
+    head = F.concat_ws("", mark, F.when(F.col("line_no") > 1, "\n")).cast("binary")
+    pieces = lines.join(files, "file_name").select(
+        "file_name", "line_no", head.alias("head"), _encoded(_ended()).alias("content")
     )
-    bodies = _pieces(lines.where(~is_header)).join(files, "file_name")
-    # Heads have no piece number, so they sort first.
-    pieces = heads.unionByName(bodies, allowMissingColumns=True)
-    return write_files(pieces.withColumn("content", _encoded()), ["piece_no"], folder)
+    ends = files.select("file_name", F.lit(None), F.lit(b""), F.lit(b""))
+    return write_files(pieces.union(ends), [F.asc_nulls_last("line_no")], folder)
 
 
 def restore_irradiance(lines: DataFrame, folder: str) -> DataFrame:
     """Write each location's lines to ``<location_id>.csv`` and list what was written."""
-    named = lines.withColumn("file_name", F.concat("location_id", F.lit(".csv")))
-    pieces = _pieces(named).withColumn("content", F.col("text").cast("binary"))
-    return write_files(pieces, ["piece_no"], folder)
+    pieces = lines.withColumns(
+        {"file_name": F.concat("location_id", F.lit(".csv")), "content": _ended().cast("binary")}
+    )
+    return write_files(pieces, ["line_no"], folder)
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    piece_no = whole_quotient("line_no", LINES_PER_PIECE).alias("piece_no")
-    return join_lines(lines, ["file_name", piece_no], ["line_no"])
+def _ended() -> Column:
+    return F.concat("line_text", F.lit("\n"))
 
 
-def _encoded() -> Column:
+def _encoded(text: Column) -> Column:
     """The text in its file's encoding. What Latin-1 cannot hold stays UTF-8 and is not lost."""
-    text = F.col("text")
     in_latin_1 = (F.col("file_encoding") == "latin-1") & ~text.rlike(r"[^\x00-\xFF]")
     return F.when(in_latin_1, F.encode(text, "ISO-8859-1")).otherwise(text.cast("binary"))

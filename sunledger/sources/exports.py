@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sunledger.sources.files import SPLIT_START, scanned_name, scanned_position
+from sunledger.sources import text_files
+from sunledger.sources.files import original_name, scanned_name
+from sunledger.sources.folders import file_names
 
 # Position, from 1, of the fields that matter: start date, start time and energy. Header names
 # vary with the encoding and are never looked at.
@@ -19,63 +21,60 @@ EXPORT_SCHEMA = ", ".join(
     for position in range(1, max(_FIELD_NAMES) + 1)
 )
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = "*.[cC][sS][vV]"
+CSV_FILES = "*.[cC][sS][vV]"
 
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of export files: each ``file_name``, and the fields of the lines below the headers."""
+    """A set of export files: each ``file_name``, and their ``line_no`` and ``line_text``."""
 
     files: DataFrame
-    fields: DataFrame
+    lines: DataFrame
 
     @property
     def rows(self) -> DataFrame:
-        """``file_name, line_no, date_text, time_text, value_text``; numbers grow through a file."""
-        is_numbered = "line_no" in self.fields.columns
-        line_no = F.col("line_no") if is_numbered else scanned_position("split_start")
-        return self.fields.select("file_name", line_no.alias("line_no"), *FIELD_POSITIONS)
+        """``file_name, line_no, date_text, time_text, value_text`` of the lines below line 1."""
+        return split_lines(self.lines).select("file_name", "line_no", *FIELD_POSITIONS)
 
-    def only(self, names: list[str]) -> "Exports":
-        """The files of these names. In a folder, the others are not even opened."""
-        is_wanted = F.col("file_name").isin(names)
-        return Exports(self.files.where(is_wanted), self.fields.where(is_wanted))
+    def only(self, wanted: DataFrame) -> "Exports":
+        """The files whose ``file_name`` is wanted. The lines of the others are never parsed."""
+        names = wanted.select("file_name")
+        files, lines = (it.join(names, "file_name", "left_semi") for it in (self.files, self.lines))
+        return Exports(files, lines)
 
+    def numbered(self) -> "Exports":
+        """With exact line numbers in large files too. A load needs only their order."""
+        return Exports(self.files, text_files.without_jumps(self.lines))
 
-def scan_folder(spark: SparkSession, folder: str) -> Exports:
-    """The CSV files of a folder, in any mix of UTF-8 and Latin-1.
 
-    A file of zero bytes counts as not delivered yet.
-    """
-    return Exports(list_files(spark.read, folder), read_fields(spark.read, folder))
+def is_export(name: str) -> bool:
+    """Whether a file of this name can be an export."""
+    return name.lower().endswith(".csv")
 
 
-def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``file_name`` of each CSV file, without reading it."""
-    reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
-    return reader.load(folder, pathGlobFilter=_CSV_FILES).select(scanned_name().alias("file_name"))
-
-
-def read_fields(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The fields that matter of each line, with its ``file_name`` and ``split_start``."""
-    options = {"header": True, "encoding": "ISO-8859-1", "pathGlobFilter": _CSV_FILES}
-    # When it skips columns, the parser can lose count after an empty quoted field.
-    reader = reader.option("columnPruning", False)
-    return reader.csv(folder, EXPORT_SCHEMA, **CSV_DIALECT, **options).select(
-        scanned_name().alias("file_name"),
-        F.col(SPLIT_START).alias("split_start"),
-        *(_decoded(name).alias(name) for name in FIELD_POSITIONS),
+def scan_folder(spark: SparkSession, folder: str, every_file: bool = False) -> Exports:
+    """The CSV files of a folder, or ``every_file``, in any mix of UTF-8 and Latin-1."""
+    names = [name for name in file_names(spark, folder) if every_file or is_export(name)]
+    unseen = [name for name in names if text_files.is_hidden(name) or not is_export(name)]
+    return Exports(
+        named_files(spark, names), text_files.read_lines(spark, folder, CSV_FILES, unseen)
     )
 
 
-def _decoded(field: str) -> Column:
-    """A field that was read as Latin-1, which takes any byte, re-read as UTF-8 if it is that."""
-    as_utf8 = F.try_validate_utf8(F.encode(field, "ISO-8859-1").cast("string"))
-    return F.coalesce(F.when(F.octet_length(field) > F.length(field), as_utf8), F.col(field))
+def named_files(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The ``file_name`` of the files that are stored under these names."""
+    listed = text_files.name_table(spark, names)
+    return listed.select(original_name(F.col("name")).alias("file_name"))
+
+
+def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``file_name`` of each CSV file that Spark's readers see, without reading it."""
+    reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
+    return reader.load(folder, pathGlobFilter=CSV_FILES).select(scanned_name().alias("file_name"))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """The archived lines below the headers, with the three fields that matter added."""
+    """The lines below the headers, with the three fields that matter added."""
     separator, last = CSV_DIALECT["sep"], max(_FIELD_NAMES)
     padded = F.concat("line_text", F.lit(separator * last))
     plain = [
@@ -96,4 +95,4 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def scan_archive(files: DataFrame, lines: DataFrame) -> Exports:
     """The exports held by the tables ``export_files`` and ``export_lines``."""
-    return Exports(files.select("file_name"), split_lines(lines))
+    return Exports(files.select("file_name"), lines)

@@ -1,91 +1,98 @@
-"""Folders of individually named files: their names, the order of their lines, and writing them."""
+"""Folders of individually named files: their names, and writing them."""
 
 import io
 import itertools
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
+from urllib.parse import quote_plus
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions import ColumnOrName, column
-from sunledger.session import spread
 from sunledger.sources.folders import make_folder, materialize, qualified
 
 # Names that Spark hides or that a Hadoop path cannot hold are stored URL-encoded behind a prefix.
-_AWKWARD_NAME = r"^\z|^[_.]|^escaped~|[/:\\\p{Cntrl}]"
+_AWKWARD_NAME = r"^\Z|^[_.]|^escaped~|[/:\\\x00-\x1F\x7F]"
 _ESCAPE_PREFIX = "escaped~"
 
-SPLIT_START = "_metadata.file_block_start"
-_ROW_IN_TASK = (1 << 33) - 1
-
 _BUFFER_BYTES = 1 << 20
 
 
-def stored_name(name: ColumnOrName) -> Column:
+def stored_name(name: str) -> str:
     """The name under which a file is safe to store inside a folder; most names stay as they are."""
-    escaped = F.concat(F.lit(_ESCAPE_PREFIX), F.url_encode(name))
-    return F.when(column(name).rlike(_AWKWARD_NAME), escaped).otherwise(column(name))
-
-
-def scanned_name() -> Column:
-    """In a file scan, the name of the current row's file, with :func:`stored_name` undone."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    unescaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPE_PREFIX) + 1)))
-    is_escaped = F.col("_metadata.file_name").startswith(_ESCAPE_PREFIX)
-    return F.coalesce(F.when(is_escaped, unescaped), name)
+    return _ESCAPE_PREFIX + quote_plus(name) if re.search(_AWKWARD_NAME, name) else name
 
 
-def scanned_position(split_start: str = SPLIT_START) -> Column:
-    """In a file scan, a number that grows from line to line, however the file is split.
-
-    A split has fewer lines than bytes, so counting on from a multiple of its byte offset never
-    reaches the numbers of the next split.
-    """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return F.shiftleft(split_start, 16) + row_in_task
+def original_name(stored: Column) -> Column:
+    """Undo :func:`stored_name`."""
+    unescaped = F.try_url_decode(F.substr(stored, F.lit(len(_ESCAPE_PREFIX) + 1)))
+    return F.coalesce(F.when(stored.startswith(_ESCAPE_PREFIX), unescaped), stored)
 
 
-def join_lines(lines: DataFrame, keys: list, order: list) -> DataFrame:
-    """Concatenate ``line_text`` per key into ``text``. The keys must bound a group's size."""
-    ordered = F.sort_array(F.collect_list(F.struct(*order, "line_text")))["line_text"]
-    text = F.concat(F.array_join(ordered, "\n"), F.lit("\n"))
-    return lines.groupBy(*keys).agg(text.alias("text"))
+def scanned_name() -> Column:
+    """In a file scan, the :func:`original_name` of the current row's file."""
+    in_uri = F.col("_metadata.file_name")
+    decoded = original_name(F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B"))))
+    spaced = F.replace(in_uri, F.lit("%20"), F.lit(" "))
+    # This is evaluated for every line, and most names need no decoder.
+    is_plain = ~spaced.contains("%") & ~in_uri.startswith(_ESCAPE_PREFIX)
+    return F.when(is_plain, spaced).otherwise(decoded)
 
 
-def write_files(pieces: DataFrame, order: list[str], folder: str) -> DataFrame:
+def write_files(pieces: DataFrame, order: list, folder: str) -> DataFrame:
     """Write the binary ``content`` of the pieces, in order, to the files named by ``file_name``.
 
-    Pieces are prepared all over the cluster, and a task only streams them to their file, which
-    appears under its name once it is whole. Returns ``file_name, path, n_bytes``.
+    If the pieces have a binary ``head``, that of a file's first piece opens the file. Pieces are
+    prepared all over the cluster and shuffled once, into as many tasks as their volume calls for. A
+    task only streams them to their file, which appears under its name once it is whole. Returns
+    ``file_name, path, n_bytes``.
     """
     spark = pieces.sparkSession
     make_folder(spark, folder)
+    head = F.col("head") if "head" in pieces.columns else F.lit(b"").alias("head")
     ordered = (
-        spread(pieces, ["file_name"])
-        .sortWithinPartitions("file_name", *order)
-        .select("file_name", stored_name("file_name").alias("stored_name"), "content")
+        pieces.repartition("file_name")
+        .sortWithinPartitions(F.xxhash64("file_name"), "file_name", *order)
+        .select("file_name", head, "content")
     )
     writer = partial(_stream_to_files, qualified(spark, folder))
     return materialize(ordered.mapInArrow(writer, "file_name string, path string, n_bytes bigint"))
 
 
-def _stream_to_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def arrow_location(folder: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task, the file system of a qualified folder and the folder's path on it.
+
+    A ``file:`` folder must be mounted on every executor, as for Spark's own readers and writers.
+    """
     if folder.startswith("file:"):
-        file_system, base = fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        file_system, base = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    pieces = (row for batch in batches for row in zip(*map(np.asarray, batch.columns)))
-    for (file_name, stored), group in itertools.groupby(pieces, itemgetter(0, 1)):
-        draft = f"{base}/_writing-{uuid.uuid4().hex}"
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
+def _stream_to_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = arrow_location(folder)
+    runs = (run for batch in batches for run in _joined_by_file(batch))
+    for file_name, group in itertools.groupby(runs, itemgetter(0)):
+        draft, stored = f"{base}/_writing-{uuid.uuid4().hex}", stored_name(file_name)
         with io.BufferedWriter(file_system.open_output_stream(draft), _BUFFER_BYTES) as stream:
-            n_bytes = sum(stream.write(content) for _, _, content in group)
+            _, head, content = next(group)
+            n_bytes = stream.write(head + content) + sum(stream.write(run[2]) for run in group)
         file_system.move(draft, f"{base}/{stored}")
         yield pa.record_batch(
             {"file_name": [file_name], "path": [f"{folder}/{stored}"], "n_bytes": [n_bytes]}
         )
+
+
+def _joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes, bytes]]:
+    """Per run of pieces of one file: its name, its first head and all its content."""
+    runs = pc.run_end_encode(batch["file_name"])
+    bounds = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
+    contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"]), b"")
+    columns = runs.values, batch["head"].take(bounds[:-1]), contents
+    return zip(*(values.to_pylist() for values in columns))

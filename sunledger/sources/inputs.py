@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.sources.exports import Exports, scan_archive, scan_folder
-from sunledger.sources.files import scanned_name, scanned_position
-from sunledger.sources.folders import exists, no_rows
+from sunledger.sources.folders import exists, file_names, no_rows
+from sunledger.sources.text_files import is_hidden, read_lines
 
 _PER_KIND = "struct<injection: string, production: string>"
 SCHEMAS = {
     "meter_readings": """reading_id bigint, site_id string, kind string, ts timestamp_ntz,
         kwh double, received_at timestamp_ntz""",
+    "inverter_readings": "reading_id bigint, site_id string, ts timestamp_ntz, kwh double",
     "export_files": "file_name string, file_encoding string, delivered_at timestamp_ntz",
     "export_lines": "file_name string, line_no bigint, line_text string",
     "irradiance_lines": "location_id string, line_no bigint, line_text string",
@@ -53,6 +54,14 @@ class Inputs:
         """One of the Parquet tables in ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def has_table(self, name: str) -> bool:
+        """Whether the folder has this Parquet table."""
+        return exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def optional_table(self, name: str) -> DataFrame:
+        """The table, or no rows if the fleet has none."""
+        return self.table(name) if self.has_table(name) else no_rows(self.spark, SCHEMAS[name])
+
     def _hand_kept(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.json"
         if exists(self.spark, path):
@@ -71,21 +80,20 @@ class Inputs:
         """Typed readings as they were delivered, before any cleaning."""
         return self.table("meter_readings")
 
-    def exports(self) -> Exports:
-        """The raw meter exports."""
+    def exports(self, every_file: bool = False) -> Exports:
+        """The raw meter exports. With ``every_file``, whatever else lies among them too."""
         if exists(self.spark, self.export_folder):
-            return scan_folder(self.spark, self.export_folder)
+            return scan_folder(self.spark, self.export_folder, every_file)
         return scan_archive(self.table("export_files"), self.table("export_lines"))
 
     def irradiance_lines(self) -> DataFrame:
         """The lines of all irradiance files; none if the fleet has no irradiance data."""
-        if exists(self.spark, self.irradiance_folder):
-            reader = self.spark.read.schema("line_text string")
-            return reader.text(self.irradiance_folder, pathGlobFilter="*.csv").select(
-                F.regexp_replace(scanned_name(), r"\.csv\z", "").alias("location_id"),
-                scanned_position().alias("line_no"),
-                "line_text",
-            )
-        if exists(self.spark, f"{self.folder}/irradiance_lines.parquet"):
-            return self.table("irradiance_lines")
-        return no_rows(self.spark, SCHEMAS["irradiance_lines"])
+        folder = self.irradiance_folder
+        if not exists(self.spark, folder):
+            return self.optional_table("irradiance_lines")
+        names = (name for name in file_names(self.spark, folder) if name.endswith(".csv"))
+        return read_lines(self.spark, folder, "*.csv", list(filter(is_hidden, names))).select(
+            F.regexp_replace("file_name", r"\.csv\z", "").alias("location_id"),
+            "line_no",
+            "line_text",
+        )

@@ -1,10 +1,13 @@
 """A folder of published tables, each of which a job replaces whole."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.conventions import SEASONS
+from sunledger.session import concurrently
 from sunledger.sources.folders import UnfinishedOutput, is_finished, no_rows
 
 _SERIES = "site_id string, kind string"
@@ -52,11 +55,21 @@ class Outputs:
         writer.parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_all(self, **recipes: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Compute and :meth:`write` the named tables side by side."""
+
+        def make(name: str) -> DataFrame:
+            return self.write(name, recipes[name]())
+
+        return dict(zip(recipes, concurrently(self.spark, *(partial(make, n) for n in recipes))))
+
     def read(self, name: str) -> DataFrame:
         """The table. One that is absent or half written raises ``UnfinishedOutput``."""
         if not self.has(name):
             raise UnfinishedOutput(self.path(name))
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        # A typical day has a column for each of the seasons that it was built with.
+        is_fixed = name in SCHEMAS and name != "typical_day"
+        reader = self.spark.read.schema(SCHEMAS[name]) if is_fixed else self.spark.read
         if name in JSON_TABLES:
             return reader.json(self.path(name), mode="FAILFAST", **_JSON_OPTIONS)
         return reader.parquet(self.path(name))

@@ -27,17 +27,23 @@ Scope = list[dict[str, int]]
 
 @dataclass(frozen=True)
 class Layout:
-    """The periods of a table's partitions, and how its number of buckets follows the cluster."""
+    """The periods of a table's partitions, and its number of buckets.
+
+    ``buckets`` is binding. Otherwise ``BUCKETS_SETTING`` decides, or else ``default_buckets``.
+    Files are sorted by ``clustered_by`` first, so that a filter on these columns skips row groups.
+    """
 
     periods: tuple[str, ...]
-    cores_per_bucket: int = 8
+    default_buckets: int = 1
     buckets: int | None = None
+    clustered_by: tuple[str, ...] = ()
 
 
-# Deliveries touch all sites but few months. Exports replace few sites but all their years.
+# Deliveries touch all sites but few days. Exports replace few sites but all their years.
 MONTHLY = Layout(("year", "month"))
+BY_DAY = Layout(("year", "month"), clustered_by=("reading_date",))
 YEARLY = Layout(("year",))
-BY_SITE = Layout(("year",), cores_per_bucket=1)
+BY_SITE = Layout(("year",), default_buckets=8)
 
 
 class Store:
@@ -68,6 +74,7 @@ class Store:
         self._layout = layout
         self._complete = complete
         self._partition_by = [*(layout.periods if time else ()), "bucket"]
+        self._order = [*self._partition_by, *layout.clustered_by, *self.key]
         self._data = f"{path}/data"
         self._staging = f"{path}/_staging"
         self._pending = f"{path}/_pending"
@@ -78,14 +85,14 @@ class Store:
         note = f"{self.path}/_buckets"
         if fixed := folders.read_note(self.spark, note):
             return int(fixed)
-        by_cores = self.spark.sparkContext.defaultParallelism // self._layout.cores_per_bucket
-        wanted = self._layout.buckets or self.spark.conf.get(BUCKETS_SETTING, None) or by_cores or 1
+        configured = self.spark.conf.get(BUCKETS_SETTING, None)
+        wanted = self._layout.buckets or configured or self._layout.default_buckets
         folders.write_note(self.spark, note, str(wanted))
         return int(wanted)
 
     def companion(self, path: str, schema: str, key: list[str], time: str | None = None) -> Self:
         """A table whose partitions line up with this one's, for rows derived from it."""
-        layout = replace(self._layout, buckets=self.buckets)
+        layout = replace(self._layout, buckets=self.buckets, clustered_by=())
         return type(self)(self.spark, path, schema, key, time, layout)
 
     def exists(self) -> bool:
@@ -115,7 +122,8 @@ class Store:
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self.recover()
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._data)
+        writer = self._writer(self._arranged(rows))
+        writer.option("partitionOverwriteMode", "static").parquet(self._data)
 
     def put_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions they fall in, without staging.
@@ -123,7 +131,7 @@ class Store:
         This suits rows computed from another table, which a rerun after a stop computes again.
         """
         if self.exists():
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self._data)
+            self._swap_in(self._arranged(rows))
         else:
             self.overwrite(rows)
 
@@ -135,7 +143,7 @@ class Store:
             return
         # Under the usual attempt id, Hadoop would also commit the files of a job that was killed.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).mode("append").options(**attempt).parquet(self._data)
+        self._writer(self._arranged(rows)).mode("append").options(**attempt).parquet(self._data)
 
     def compact(self, scope: Scope) -> None:
         """Rewrite those of the partitions that appending has left with many small files."""
@@ -161,10 +169,13 @@ class Store:
         self.replace(rows.select(self.key), rows, may_vacate=False)
 
     def replace(self, keys: DataFrame, rows: DataFrame, may_vacate: bool = True) -> None:
-        """Drop the stored rows that match ``keys`` and add ``rows``, which must match them too."""
+        """Drop the stored rows that match ``keys`` and add ``rows``, which must match them too.
+
+        The other rows of these partitions are copied as they lie, without a shuffle of their own.
+        """
         scope = self.scope_of(keys)
         kept = self.current(scope).join(keys, keys.columns, "left_anti")
-        self.rewrite(scope, kept.unionByName(self._conform(rows)), may_vacate)
+        self._stage(scope, self._arranged(rows).select(self.columns).unionByName(kept), may_vacate)
 
     def rewrite(self, scope: Scope, rows: DataFrame, may_vacate: bool = True) -> None:
         """Make the rows the whole content of the partitions in scope.
@@ -173,11 +184,14 @@ class Store:
         any point leaves either the old content or a change that :meth:`recover` completes.
         ``may_vacate=False`` promises that no partition loses all its rows, which saves a check.
         """
+        self._stage(scope, self._arranged(rows).select(self.columns), may_vacate)
+
+    def _stage(self, scope: Scope, arranged: DataFrame, may_vacate: bool) -> None:
         self.recover()
         if not self.exists():
-            self.overwrite(rows)
+            self._writer(arranged).option("partitionOverwriteMode", "static").parquet(self._data)
         elif scope:
-            stage = folders.ScratchTable(self._conform(rows), self._staging)
+            stage = folders.ScratchTable(arranged, self._staging)
             vacated = self._vacated(scope, stage.rows) if may_vacate else []
             change = {"stage": stage.name, "vacated": vacated}
             folders.write_note(self.spark, self._pending, json.dumps(change))
@@ -191,7 +205,7 @@ class Store:
             return
         change = json.loads(note)
         staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{change['stage']}")
-        self.put_partitions(staged)
+        self._swap_in(staged)
         nothing = staged.drop(*self._partition_by).limit(0)
         for partition in change["vacated"]:
             nothing.write.mode("overwrite").parquet(self._folder_of(partition))
@@ -248,15 +262,22 @@ class Store:
             known.update(bucket=self._bucket_of(F.col(self.key[0])))
         return {name: known[name] for name in self._partition_by if name in known}
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, after the one shuffle that brings each partition's rows together."""
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         placed = rows.withColumns(self._placement(self.columns))
         spread = placed.hint("rebalance", *self._partition_by)
         # Sorting packs first leaves the sort of their rows nothing to move.
-        order = [*self._partition_by, *self.key]
-        final = self._conform(spread.sortWithinPartitions(order), *self._partition_by)
-        writer = final.sortWithinPartitions(order).write.mode("overwrite")
-        return writer.partitionBy(self._partition_by)
+        return self._conform(spread.sortWithinPartitions(self._order), *self._partition_by)
+
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        placement = self._placement(self.columns)
+        lacking = {name: placement[name] for name in placement if name not in arranged.columns}
+        in_order = arranged.withColumns(lacking).sortWithinPartitions(self._order)
+        return in_order.write.mode("overwrite").partitionBy(self._partition_by)
+
+    def _swap_in(self, arranged: DataFrame) -> None:
+        self._writer(arranged).option("partitionOverwriteMode", "dynamic").parquet(self._data)
 
 
 def whole_buckets(scope: Scope) -> Scope:

@@ -1,7 +1,7 @@
 """Tables that Structured Streaming keeps current.
 
 Readings come months late, so no watermark could ever release Spark's own state. Each job keeps its
-state in partitioned tables instead, and a micro-batch rewrites only the partitions that it touches.
-Updates are indifferent to order and to repeats, which makes a batch that is replayed after a stop
-harmless.
+state in partitioned tables instead, and a micro-batch recomputes only what its series and days
+touch. Updates are indifferent to order and to repeats, which makes a batch that is replayed after a
+stop harmless.
 """

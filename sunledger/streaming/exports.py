@@ -7,9 +7,10 @@ from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.operators.discovery import source_discovery
 from sunledger.plans.ingest import load_series, series_packs
+from sunledger.sources import text_files
 from sunledger.sources.archive import restore_exports
-from sunledger.sources.exports import Exports, list_files, read_fields
-from sunledger.sources.folders import materialize
+from sunledger.sources.exports import CSV_FILES, Exports, is_export, list_files, named_files
+from sunledger.sources.folders import file_names, materialize
 from sunledger.sources.store import Store, readings_store
 from sunledger.streaming.runner import REPLAY_WAVES, follow, in_waves, stream_reader
 
@@ -17,22 +18,32 @@ _SOURCE_SCHEMA = "site_id string, kind string, file_name string"
 
 
 def export_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of new export files, and one empty row per file so that none goes unnoticed."""
-    files = list_files(stream_reader(spark), folder)
-    return read_fields(stream_reader(spark), folder).unionByName(files, allowMissingColumns=True)
+    """The raw lines of new export files, and one empty row per file so that none goes unnoticed."""
+    session = text_files.split_per_task(spark)
+    lines = text_files.scan_text(stream_reader(session), folder, CSV_FILES)
+    return lines.unionByName(list_files(stream_reader(session), folder), allowMissingColumns=True)
 
 
 class ExportIngest:
-    """Gives each series the readings of the smallest matching file name seen so far."""
+    """Gives each series the readings of the smallest matching file name seen so far.
 
-    def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):
-        self.sites = sites
+    No stream delivers hidden or empty files. If ``landing`` names the watched folder, they are
+    taken in with the next batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, sites: DataFrame, landing: str | None = None
+    ):
+        self.spark, self.sites, self.landing = spark, sites, landing
         self.store = readings_store(spark, f"{folder}/readings", "file_name string")
         self.sources = Store(spark, f"{folder}/sources", _SOURCE_SCHEMA, SERIES)
 
     def update(self, batch: DataFrame) -> None:
         """Replace the series that a file of this batch of :func:`export_stream` takes over."""
-        files = materialize(batch.groupBy("file_name").agg(F.count("split_start").alias("n_lines")))
+        lines = text_files.decoded_lines(batch)
+        if self.landing:
+            lines = self._passed_over().unionByName(lines)
+        files = materialize(lines.groupBy("file_name").agg(F.count("line_no").alias("n_lines")))
         current = self.sources.current().withColumnRenamed("file_name", "current")
         # A file's lines and its empty row may come in different batches, in either order.
         takes_over = (
@@ -48,9 +59,20 @@ class ExportIngest:
             .select(*SERIES, "file_name")
         )
         # The readings go first: a stop in between leaves the old source, and the batch is redone.
-        load_series(series_packs(changed, Exports(files, batch)), self.store, changed)
+        load_series(series_packs(changed, Exports(files, lines)), self.store, changed)
         self.sources.replace(changed.select(*SERIES), changed, may_vacate=False)
 
+    def _passed_over(self) -> DataFrame:
+        """The lines of hidden files, and an empty row per hidden or empty file, unless in use."""
+        names = list(filter(is_export, file_names(self.spark, self.landing)))
+        hidden = list(filter(text_files.is_hidden, names))
+        seen = list_files(self.spark.read, self.landing)
+        unseen = named_files(self.spark, names).join(seen, "file_name", "left_anti")
+        rows = text_files.read_named(self.spark, self.landing, hidden).unionByName(
+            unseen, allowMissingColumns=True
+        )
+        return materialize(rows.join(self.sources.current(), "file_name", "left_anti"))
+
     def result(self) -> DataFrame:
         """The stored readings, each with the file it came from."""
         return self.store.current()
@@ -60,9 +82,8 @@ def replay_exports(
     job: ExportIngest, files: DataFrame, lines: DataFrame, folder: str, waves: int = REPLAY_WAVES
 ) -> DataFrame:
     """Restore archived exports in their order of delivery, resuming the stream after each wave."""
-    landing = f"{folder}/exports"
     for wave in in_waves(files, clock.slot_number("delivered_at"), waves):
-        restore_exports(wave, lines.join(wave, "file_name", "left_semi"), landing)
-        stream = export_stream(files.sparkSession, landing)
+        restore_exports(wave, lines.join(wave, "file_name", "left_semi"), job.landing)
+        stream = export_stream(files.sparkSession, job.landing)
         follow(job, stream, f"{folder}/checkpoint").awaitTermination()
     return job.result()

@@ -12,6 +12,8 @@ from sunledger.operators.discovery import swapped_sites
 from sunledger.plans import build
 from sunledger.plans.chart_tables import write_chart_tables
 from sunledger.plans.corrections import correct_swapped_files
+from sunledger.queries.builds import store_health_report
+from sunledger.queries.fleet import annual_totals
 from sunledger.sources.folders import UnfinishedOutput
 from sunledger.sources.inputs import Inputs
 from tests.support.tables import EXPORT_HEADER, at, export_line, series, site, tuples
@@ -69,6 +71,34 @@ def test_a_build_reports_bad_files_and_a_rerun_replaces_what_loads(spark, source
     assert overview() == [injection, ("roof", "production", 2022, 5.0, 5.0, False, False, None)]
 
 
+def test_queries_run_on_the_exports_and_on_the_built_store(spark, source, built, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"seasons": {"June": [6]}, "colours": {"roof": "teal"}}))
+    assert main(["build", str(source), built.folder, "--settings", str(settings), *OPTIONS]) == 0
+    assert built.charts.read("typical_day").columns[3:] == ["June"]
+    assert ("roof", "teal") in tuples(built.charts.read("site_timeline"), "site_id", "site_colour")
+
+    span = date(2023, 6, 1), date(2023, 12, 31)
+    for number, folder in enumerate((str(source), built.folder)):
+        result = str(tmp_path / f"gaps-{number}")
+        assert main(["query", "significant_gaps", folder, "--output", result]) == 0
+        gaps = spark.read.parquet(result)
+        assert tuples(gaps, "start_date", "end_date", "days") == [(*span, 213.5)]
+        assert tuples(annual_totals(spark, folder), "total_mwh") == [(1.0,), (2.0,), (3.0,)]
+        write_export(source, "gross.csv", {})
+
+    files = set(Path(built.store.path).rglob("*"))
+    *others, gross = tuples(store_health_report(spark, built.folder))
+    assert [row[2:5] for row in others] == [
+        ("missing", None, None),
+        ("failed", None, None),
+        ("loaded", 100.0, "good"),
+    ]
+    # The gaps would add 3 MWh at noon on 91 summer days, and 2 MWh on 31 winter midnights.
+    assert gross[4:] == ("bad", span[0], date(2024, 1, 1), [(*span, 213.5)], 5.0, 335.0, 12e3, 1, 0)
+    assert set(Path(built.store.path).rglob("*")) == files
+
+
 def test_a_build_fails_at_its_first_broken_stage(source, built):
     (source / "sites.json").write_text("[{")
     assert main(["build", str(source), built.folder, *OPTIONS]) == 1
@@ -140,6 +170,12 @@ def test_watching_the_export_folder_catches_up_and_ends(spark, source, built):
     assert main(["watch", "exports", str(source), str(source / "exports"), built.folder]) == 0
     assert tuples(built.store.read(), "kwh") == [(1000.0,), (2000.0,), (3000.0,)]
 
+    (source / "exports" / "a surplus.csv").touch()
+    write_export(source, "_gross.csv", {"2023-06-01": 7.0})
+    assert main(["watch", "exports", str(source), str(source / "exports"), built.folder]) == 0
+    assert main(["show", "exports", str(source), built.folder, "--to", f"{built.folder}/now"]) == 0
+    assert tuples(spark.read.parquet(f"{built.folder}/now"), "kwh") == [(7.0,)]
+
 
 def test_a_query_takes_its_reporting_date_from_the_command_line(spark, awkward_fleet, built):
     dated = ["--today", "2022-03-11", "--output", built.folder]

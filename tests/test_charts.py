@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from sunledger.charts import marks as m
 from sunledger.charts import svg
-from sunledger.plans.build import BuildFolder, build
+from sunledger.plans.build import BuildFolder, Settings, build
 from sunledger.plans.comparison import compare, comparison_tables
 from sunledger.queries.common import TODAY, Fleet
-from tests.support.tables import frame
+from tests.support.tables import frame, series, site, tuples, write_fleet
 
 
 def elements(path: Path, name: str) -> list[ElementTree.Element]:
@@ -62,7 +62,9 @@ def test_marks_are_scaled_to_their_panel(spark, tmp_path):
 def test_every_listed_chart_is_a_well_formed_image(built):
     images = list(Path(built.image_folder).iterdir())
     assert len(images) == built.reports.read("images").count()
-    assert len(images) == built.charts.read("chart_list").count()
+    first_pages = built.reports.read("images").where("page = 1")
+    listed = built.charts.read("chart_list")
+    assert tuples(first_pages, "chart_name") == tuples(listed, "chart_name")
     for image in images:
         assert_within_the_picture(image)
 
@@ -82,11 +84,44 @@ def test_the_overview_marks_outages_and_shows_sunshine_for_production_only(built
     production = Path(built.image_folder, "annual_overview_production.svg")
     injection = Path(built.image_folder, "annual_overview_injection.svg")
     flagged = built.charts.read("annual_overview").where("kind = 'production' AND has_gap")
-    assert len(elements(production, f"rect[@fill='{svg.HATCHED}']")) == flagged.count()
-    assert {"<Hall> & Co", "Other sites", "unknown"} <= set(texts(production))
+    pages = Path(built.image_folder).glob("annual_overview_production*")
+    assert sum(len(elements(p, f"rect[@fill='{svg.HATCHED}']")) for p in pages) == flagged.count()
+    assert {"<Hall> & Co", "unknown"} <= set(texts(production))
     assert not any("sunshine" in text for text in texts(injection))
 
 
+def test_pages_name_every_site_and_a_redraw_shows_only_what_is_current(spark, tmp_path):
+    names = [f"plant {number:02d}" for number in range(27)]
+    built = BuildFolder(spark, str(tmp_path / "output"))
+    built.store.overwrite(
+        series({"2023-01-01": 1.0}).withColumn("site_id", F.explode(F.lit(names)))
+    )
+
+    def draw(shown: list[str], settings: Settings) -> Path:
+        catalog = [
+            site(n, None, n, site_order=names.index(n), online_since="2023-01") for n in shown
+        ]
+        folder = write_fleet(tmp_path / str(len(shown)), sites=catalog)
+        build(spark, folder, built.folder, TODAY, settings, refresh=True).raise_on_failure()
+        return Path(built.image_folder)
+
+    images = draw(names, Settings())
+    for chart, sizes in (("annual_overview_production", [3, 8, 8, 8]), ("timeline", [2, 25])):
+        pages = [[t[:8] for t in texts(p) if t[:8] in names] for p in images.glob(f"{chart}*")]
+        assert sorted(map(len, pages)) == sizes and sorted(sum(pages, [])) == names
+    colours = dict(tuples(built.charts.read("site_timeline"), "site_id", "site_colour"))
+    assert len(set(colours.values())) == 27
+
+    chosen = frame("site_id string, colour string", [(names[-1], "#123456")])
+    images = draw(names[-2:], Settings({"Plein hiver": [1]}, chosen))
+    assert len(list(images.iterdir())) == 3 + 6 * 2
+    for chart in ("annual_overview_production", "timeline"):
+        fills = {box.get("fill") for box in elements(images / f"{chart}.svg", "rect")}
+        assert {"#123456", colours[names[-2]]} <= fills
+    shown = texts(images / f"{names[-1]}_typical_day_production.svg")
+    assert "Plein hiver" in shown and "winter" not in shown
+
+
 def test_each_plant_gets_four_comparison_figures(spark, awkward_fleet, tmp_path):
     compare(spark, awkward_fleet, str(tmp_path)).raise_on_failure()
     tables = comparison_tables(spark, str(tmp_path))

@@ -64,6 +64,20 @@ def test_seasons_can_be_defined_freely(spark):
     assert tuples(day, "slot", "heating", "holidays")[0] == (0, 8.0, 0.0)
 
 
+def test_seasons_may_overlap_and_have_any_name(spark):
+    readings = series({"2023-01-01": 1.0, "2023-07-01": 3.0}).union(
+        series({"2023-05-01": 1.0}, "z")
+    )
+    day = profiles.typical_day(readings, {"St. `Jean`": (7,), "Été 2": (1, 7)})
+    curves = profiles.season_curves(day).where("slot = 0")
+    assert tuples(curves, "site_id", "season", "kw") == [
+        ("roof", "St. `Jean`", 12.0),
+        ("roof", "Été 2", 8.0),
+        ("z", "St. `Jean`", 0.0),
+        ("z", "Été 2", 0.0),
+    ]
+
+
 def test_a_dense_heatmap_has_empty_cells_for_unobserved_days(spark):
     cells = profiles.heatmap(series({"2023-01-01": 1.0, "2023-01-03": 2.0}), TODAY, dense_days=True)
     assert cells.count() == 3 * 24

@@ -12,8 +12,8 @@ from sunledger.operators import irradiance
 from sunledger.operators.discovery import source_discovery
 from sunledger.operators.export_parsing import file_packs
 from sunledger.operators.packing import unpack
-from sunledger.plans import ingest
-from sunledger.sources import archive
+from sunledger.queries.registry import QUERIES
+from sunledger.sources import archive, text_files
 from sunledger.sources.exports import scan_folder, split_lines
 from sunledger.sources.inputs import Inputs
 from tests.support.compare import assert_same
@@ -74,20 +74,55 @@ def test_the_earlier_line_wins_across_splits(spark, tmp_path, setting):
     assert tuples(file_readings(rows), "ts", "kwh") == [(ts, 0.0) for ts in stamps]
 
 
-def test_naming_files_spares_the_others_and_gives_the_same_readings(spark, tmp_path, monkeypatch):
-    for name in ("a b.csv", "c.csv", "d.csv"):
-        (tmp_path / name).write_text(EXPORT, "utf-8")
-    exports = scan_folder(spark, str(tmp_path))
-    assert [it.rows.rdd.getNumPartitions() for it in (exports, exports.only(["a b.csv"]))] == [3, 1]
+def test_a_folder_is_read_as_it_lies_on_disk(spark, tmp_path):
+    first, second = (export_line(at(f"2023-01-0{day}"), 1.0) for day in (1, 2))
+    padded = second.replace(";1,0", ";\r1,0\r;x")
+    files = {
+        "id1.csv": f"\n{first}\n{second}\n",
+        "id2.csv": f"{first}\n{padded}\n\n",
+        "a id3.csv": "",
+        "b id3.csv": f"h\n{first}\n",
+        "_id4.csv": f"h\n{first}\n{second}\n{first}",
+        ".id5.csv": f"h\r{first}\r",
+        "notes.gz": "not\ncompressed\n",
+    }
+    (tmp_path / "exports" / "older").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "exports" / name).write_bytes(text.encode("latin-1"))
+    (tmp_path / "sites.json").write_text(json.dumps([site(str(n), f"id{n}") for n in range(1, 7)]))
+
+    def result(name: str, *columns: str) -> list[tuple]:
+        return tuples(QUERIES[name](spark, str(tmp_path)), *columns)
+
+    assert result("ingest_report", "site_id", "file_name", "status", "n_readings") == [
+        ("1", "id1.csv", "loaded", 2),
+        ("2", "id2.csv", "loaded", 1),
+        ("3", "a id3.csv", "failed", 0),
+        ("4", "_id4.csv", "loaded", 2),
+        ("5", ".id5.csv", "loaded", 1),
+        ("6", None, "missing", 0),
+    ]
+    assert "".join(name for (name,) in result("meter_ingest", "site_id")) == "112445"
+    assert result("unused_files") == [("b id3.csv", "shadowed", 2), ("notes.gz", "not_csv", 2)]
+    assert result("rejected_lines") == [
+        ("_id4.csv", 4, "duplicate", first),
+        ("id2.csv", 3, "no_date", ""),
+        ("notes.gz", 2, "no_date", "compressed"),
+    ]
 
-    sources = ingest.find_sources(frame("sites", [site("roof", "a b", "absent")]), exports)
-    by_name = ingest.series_packs(sources, exports)
-    monkeypatch.setattr(ingest, "FEW_SOURCES", 0)
-    assert_same(ingest.series_packs(sources, exports), by_name)
+
+def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, setting, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", "16")
+    monkeypatch.setattr(text_files, "RANGE_BYTES", 16)
+    lines = ["", "a" * 14, "b" * 15, "c" * 16, *[""] * 40, "d" * 50, "é"]
+    for name in ("_hidden.csv", "plain.csv"):
+        (tmp_path / name).write_text("\n".join(lines), "utf-8")
+    assert tuples(scan_folder(spark, str(tmp_path)).numbered().lines) == [
+        (name, *line) for name in ("_hidden.csv", "plain.csv") for line in enumerate(lines, 1)
+    ]
 
 
-def test_restored_files_hold_their_lines_in_their_encoding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archive, "LINES_PER_PIECE", 3)
+def test_restored_files_hold_their_lines_in_their_encoding(spark, tmp_path):
     codecs = {"utf-8": "utf-8", "utf-8-bom": "utf-8-sig", "latin-1": "latin-1"}
     files = frame("export_files", [(f"{name}.csv.gz", name) for name in codecs])
     lines = [
@@ -105,6 +140,7 @@ def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     files = frame("export_files", [("../up.csv", "utf-8"), ("escaped~%41.csv", "utf-8")])
     archive.restore_exports(files, frame("export_lines", []), str(tmp_path / "exports"))
     assert [path.name for path in tmp_path.iterdir()] == ["exports"]
+    assert [path.read_bytes() for path in tmp_path.glob("exports/*")] == [b"", b""]
     assert_same(scan_folder(spark, str(tmp_path / "exports")).files, files.select("file_name"))
 
 

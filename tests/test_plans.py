@@ -1,11 +1,19 @@
 """Properties of the physical plans that keep the work in proportion on a large fleet."""
 
 import re
+import uuid
 
 import pytest
 
 from sunledger.operators import cleaning, completeness
+from sunledger.plans import ingest
+from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
 from sunledger.queries.registry import QUERIES
+from sunledger.sources.exports import scan_folder
+from sunledger.sources.folders import materialize
+from sunledger.streaming import monitors, readings
+from tests.support.background import start_cases
+from tests.support.tables import SLOT, at, building, export_line, frame, site
 
 
 def executed_plan(rows) -> str:
@@ -68,3 +76,76 @@ def test_matching_names_to_ids_needs_no_nested_loop_and_no_broadcast(spark, awkw
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = executed_plan(QUERIES["source_discovery"](spark, awkward_fleet))
     assert not re.search("Broadcast|Cartesian", plan)
+
+
+def test_self_consumption_packs_the_readings_once(spark, awkward_fleet):
+    plan = executed_plan(QUERIES["self_consumption"](spark, awkward_fleet))
+    assert len(re.findall(r"- Exchange hashpartitioning\(site_id#\d+, kind#\d+, ts#", plan)) == 1
+
+
+def test_files_that_no_series_picks_reach_no_shuffle(spark, tmp_path):
+    lines = [export_line(at("2023-01-01") + step * SLOT, 1.0) for step in range(-1, 120)]
+    for name in ("id 1.csv", "id 2.csv", "unknown.csv"):
+        (tmp_path / name).write_text("\n".join(lines), "utf-8")
+    exports = scan_folder(spark, str(tmp_path))
+    sources = ingest.find_sources(frame("sites", [site("roof", "id")]), exports)
+    assert shuffled_rows(ingest.series_packs(sources, exports)) == 120 / 12
+
+
+def rows_shuffled_by(spark, action) -> int:
+    """How many rows the shuffles of all jobs of an action write."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    action()
+    context.setJobGroup("other", "")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+INCREMENTAL_JOBS = {
+    "upsert": (RevisedReadings, None),
+    "monthly": (MonthlyTotals, None),
+    "store": (readings.CleanReadings, None),
+    "daily": (readings.DailyEnergy, None),
+    "self-consumption": (readings.DailySelfConsumption, "installations"),
+    "board": (monitors.SilentMeters, "sites"),
+    "load": (monitors.LoadMonitor, "sites"),
+}
+
+
+@pytest.fixture(scope="module")
+def one_row_costs(request, spark, tmp_path_factory):
+    names = list(map(str, range(100)))
+    catalog = {
+        "sites": [site(name, name, name, location_id="lake") for name in names],
+        "installations": [(name, None, None, [building(name, name)]) for name in names],
+    }
+    late = [(1, "0", "production", at("2023-01-02 00:15"), 1.0, at("2023-01-09"))]
+
+    def cost(name: str, n_series: int) -> int:
+        job_class, table = INCREMENTAL_JOBS[name]
+        tables = [materialize(frame(table, catalog[table]))] if table else []
+        job = job_class(spark, f"{base}/{name}-{n_series}", *tables)
+        job.update(
+            spark.range(n_series * 72, numPartitions=1).selectExpr(
+                "id + 10 AS reading_id",
+                "string(id div 144) AS site_id",
+                "if(id div 72 % 2 = 0, 'production', 'injection') AS kind",
+                "TIMESTAMP_NTZ '2023-01-01' + INTERVAL 1 HOUR * (id % 72) AS ts",
+                "1d AS kwh",
+                "TIMESTAMP_NTZ '2023-01-04' AS received_at",
+            )
+        )
+        return rows_shuffled_by(spark, lambda: job.update(frame("meter_readings", late)))
+
+    base = tmp_path_factory.mktemp("costs")
+    yield from start_cases(request, lambda name: (cost(name, 2), cost(name, 200)))
+
+
+@pytest.mark.parametrize("name", INCREMENTAL_JOBS)
+def test_a_batch_of_one_row_shuffles_nothing_of_the_other_series(one_row_costs, name):
+    alone, in_a_fleet = one_row_costs[name].result()
+    assert 0 < alone and in_a_fleet < alone + 20

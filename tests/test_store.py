@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def test_a_stop_during_the_swap_is_noticed_and_completed(spark, store, tmp_path,
             rows.limit(0).write.mode("overwrite").parquet(str(partition))
         raise InterruptedError
 
-    monkeypatch.setattr(store, "put_partitions", stop_halfway)
+    monkeypatch.setattr(store, "_swap_in", stop_halfway)
     june = at("2021-06-01")
     both = frame("site_id string, ts timestamp_ntz", [("roof", june), ("barn", june)])
     with pytest.raises(InterruptedError):
@@ -118,6 +119,24 @@ def test_revisions_win_in_any_order_and_any_number_of_times(spark, tmp_path):
     assert tuples(table.store.read(), "reading_id", "kwh") == [(2, 2.0), (3, 9.0)]
 
 
+def test_an_upsert_of_new_stamps_rewrites_no_file(spark, tmp_path):
+    table = RevisedReadings(spark, str(tmp_path))
+    table.update(delivery((1, "2023-01-01", 1.0, "2023-01-02")))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.update(
+        delivery((1, "2023-01-01", 1.0, "2023-01-02"), (2, "2023-01-01 01", 2.0, "2023-01-03"))
+    )
+    assert before < set(tmp_path.rglob("*.parquet"))
+    assert tuples(table.read(), "kwh") == [(1.0,), (2.0,)]
+
+
+def test_the_layout_does_not_follow_the_cores(spark, tmp_path, setting, monkeypatch):
+    setting(BUCKETS_SETTING, "")
+    for cores in (1, 4000):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        assert readings_store(spark, str(tmp_path / str(cores))).buckets == 8
+
+
 def test_monthly_totals_follow_late_rows_and_leave_other_months_alone(spark, tmp_path):
     totals = MonthlyTotals(spark, str(tmp_path))
     early = delivery((5, "2022-12-05", 1e3, "2023-01-06"), (6, "2023-01-05", 1.0, "2023-01-06"))
@@ -161,3 +180,14 @@ def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = (Path(folders.work_folder(spark, "step")) for _ in range(2))
     assert first != second
     assert first.parent == Path(spark.conf.get(folders.CHECKPOINT_SETTING))
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder(tmp_path, monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    monkeypatch.setattr(folders, "_local_scratch", str(tmp_path))
+    assert folders.shared_folder(session("local[4]")) == str(tmp_path)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.shared_folder(session("local-cluster[2,1,1024]"))

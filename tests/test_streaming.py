@@ -11,7 +11,7 @@ from sunledger.streaming.monitors import LoadMonitor, SilentMeters
 from sunledger.streaming.quality import Completeness, GapAlerts
 from sunledger.streaming.readings import CleanReadings, DailyEnergy, DailySelfConsumption
 from sunledger.streaming.runner import delivery_stream, follow
-from tests.support.tables import at, building, frame, site, tuples
+from tests.support.tables import at, building, export_line, frame, site, tuples
 
 
 def batch(*rows: tuple[int, str, float], site_id="roof", kind="production", received="2023-02-02"):
@@ -34,7 +34,7 @@ def test_a_batch_that_dies_between_two_tables_is_neither_lost_nor_doubled(spark,
 
     batch((6, "2023-01-10", 2.0), (7, "2023-01-20", 9.0)).write.mode("append").parquet(landing)
     dying = DailyEnergy(spark, str(tmp_path))
-    dying.table.put_partitions = die
+    dying.table.upsert = die
     with pytest.raises(StreamingQueryException, match="power cut"):
         resume(dying)
     corrected = [(date(2023, 1, 10), 1, 2.0), (date(2023, 1, 20), 1, 3.0)]
@@ -83,6 +83,14 @@ def test_a_lower_id_can_take_back_the_last_positive_reading(spark, tmp_path):
     assert board == [("idle", at("2023-01-05")), ("never", None)]
 
 
+def test_the_board_turns_silent_without_a_new_batch(spark, tmp_path):
+    sites = frame("sites", [site("roof", None, "b")])
+    job = SilentMeters(spark, str(tmp_path), sites, date(2023, 2, 3))
+    job.update(batch((1, "2023-02-01", 1.0)))
+    later = SilentMeters(spark, str(tmp_path), sites, date(2023, 2, 4))
+    assert tuples(later.result(), "status") == [("silent",)]
+
+
 def test_windows_reach_across_months_and_late_rows_go_aside(spark, tmp_path):
     job = LoadMonitor(spark, str(tmp_path), frame("sites", [site("roof", location_id="lake")]))
     job.update(batch((1, "2022-12-31 23:45", 1.0), (2, "2022-12-01", 9.0), received="2023-01-01"))
@@ -94,14 +102,16 @@ def test_windows_reach_across_months_and_late_rows_go_aside(spark, tmp_path):
 
 
 def test_a_smaller_name_takes_over_a_series_even_without_lines(spark, tmp_path):
-    def arrive(name: str, *line):
-        fields = "file_name string, split_start bigint, date_text string, time_text string"
-        job.update(frame(f"{fields}, value_text string", [(name, *line)]))
+    def arrive(name: str, *values: float):
+        lines = ["header", *(export_line(at("2023-01-01"), kwh) for kwh in values)]
+        rows = [(name, 0, line, False) for line in lines] if values else [(name,)]
+        scanned = "file_name string, split_start bigint, raw string, is_whole_file boolean"
+        job.update(frame(scanned, rows).coalesce(1))
         return tuples(job.result(), "file_name", "kwh")
 
     job = ExportIngest(spark, str(tmp_path), frame("sites", [site("roof", "id")]))
     assert arrive("id 2.csv") == []
-    assert arrive("id 2.csv", 0, "01.01.2023", "00:00:00", "2") == [("id 2.csv", 2.0)]
+    assert arrive("id 2.csv", 2.0) == [("id 2.csv", 2.0)]
     assert arrive("id 2.csv") == [("id 2.csv", 2.0)]
-    assert arrive("id 3.csv", 0, "01.01.2023", "00:00:00", "3") == [("id 2.csv", 2.0)]
+    assert arrive("id 3.csv", 3.0) == [("id 2.csv", 2.0)]
     assert arrive("id 1.csv") == []
