@@ -78,7 +78,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
 
 
 class Codec:
-    """A serialised unigram or byte-pair model, applied to Arrow arrays."""
+    """A serialised unigram or byte-pair model without user-defined symbols, on Arrow arrays."""
 
     def __init__(self, model: bytes):
         self._model = processor = SentencePieceProcessor(model_proto=model)
@@ -111,8 +111,14 @@ class Codec:
         word_ids, normalise = self._word_ids.__getitem__, self._model.normalize
         readable = (raw.decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist())
         packed = [b"".join(map(word_ids, self._word.findall(normalise(text)))) for text in readable]
-        bounds = offsets([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        bounds = offsets([len(own) // ids.itemsize for own in packed])
+
+        # Unknown characters in a row are one piece.
+        unknown = np.flatnonzero(ids == self._model.unk_id())
+        spare = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+        bounds -= spare.searchsorted(bounds)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.delete(ids, spare))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -1,6 +1,8 @@
 """SentencePiece encoding against the library's own encoder, and its round trip."""
 
 import os
+import random
+import struct
 from array import array
 from pathlib import Path
 
@@ -57,6 +59,29 @@ def test_with_unigram_scores_no_segmentation_is_better(scores, text):
     assert sum(map(scores.get, chosen)) == pytest.approx(best(text))
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A made-up model without byte pieces, written in the wire format of protocol buffers."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int = 1) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    return piece("<unk>", 0, kind=2) + b"".join(piece(*entry) for entry in scores.items())
+
+
+def test_a_unigram_model_gives_the_ids_of_the_library():
+    draw = random.Random(0)
+    letters = f"abc{SPACE_MARK}"
+    pieces = [*letters, *("".join(draw.choices(letters, k=draw.randint(2, 4))) for _ in range(40))]
+    # Sixty-fourths add up without rounding, so both searches see the same ties.
+    model = unigram_model({piece: -draw.randint(100, 400) / 64 for piece in pieces})
+    texts = ["".join(draw.choices("aabbcc  xy", k=draw.randrange(40))) for _ in range(2000)]
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert Codec(model).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_memos_that_overflow_change_nothing(model, library, monkeypatch):
     monkeypatch.setattr(viterbi, "MEMO_ENTRIES", 7)
     text = prose(300, seed=1)
