@@ -2,7 +2,9 @@
 
 Every stage is a function of a session, its predecessor's documents and the input folder. All but
 the last return rows of ``documents`` with all their columns, whatever these are named. An empty
-table passes through every stage, and texts of any length are handled whole.
+table passes through every stage, and texts of any length are handled whole. A null text counts as
+empty, and a null language or source is a group of its own. Rows that agree in id and text tie: the
+two deduplication stages keep one of them, and the other stages treat them all alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
