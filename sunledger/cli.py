@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import tempfile
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -43,8 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or open_session(options.master)
     if options.buckets:
         spark.conf.set(BUCKETS_SETTING, options.buckets)
-    with tempfile.TemporaryDirectory(prefix="sunledger-") as scratch, tidy():
-        set_local_scratch(scratch)
+    set_local_scratch(f"{tempfile.gettempdir()}/sunledger-{uuid.uuid4().hex}")
+    with tidy():
         return 0 if options.run(spark, options) else 1
 
 

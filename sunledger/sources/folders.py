@@ -34,6 +34,11 @@ class ScratchTable:
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder that was written deleted when the application ends."""
+        file_system, location = _locate(self._spark, self._path)
+        file_system.deleteOnExit(location)
+
 
 _temporaries: ContextVar[list[ScratchTable]] = ContextVar("temporaries")
 _local_scratch: str | None = None
@@ -70,10 +75,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and continue from there.
 
     The result is computed once and outlives any executor. Its true size is known too, so Spark
-    broadcasts it in a join only if it is below ``spark.sql.autoBroadcastJoinThreshold``.
+    broadcasts it in a join only if it is below ``spark.sql.autoBroadcastJoinThreshold``. It is
+    removed by the enclosing :func:`tidy`, or else when the application ends.
     """
     table = ScratchTable(rows, shared_folder(rows.sparkSession))
-    _temporaries.get([]).append(table)
+    if (made := _temporaries.get(None)) is not None:
+        made.append(table)
+    else:
+        table.remove_at_exit()
     return table.rows
 
 
