@@ -6,7 +6,6 @@ job needs the file, and its size does not depend on the corpus.
 """
 
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sunledger.llm.documents import text
-from sunledger.llm.viterbi import Memo, StreamingViterbi
+from sunledger.llm.viterbi import Search, StreamingEncoder
 from sunledger.llm.words import offsets, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -98,21 +97,12 @@ class Codec:
 
         # Merge ranks are whole numbers, which logarithms of probabilities are not.
         by_merges = all(score.is_integer() for _, score in pieces.values())
-        self._word_ids = Memo(
-            StreamingViterbi(pieces, by_merges, byte_ids, processor.unk_id()).encode
-        )
-        # Unless a piece spans two words, all paths meet where a word begins.
-        self._word = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
-        if not all(map(self._word.fullmatch, pieces)):
-            self._word = re.compile(".+", re.DOTALL)
+        self._encoder = StreamingEncoder(Search(pieces, by_merges, byte_ids, processor.unk_id()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        word_ids, normalise = self._word_ids.__getitem__, self._model.normalize
         readable = (raw.decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist())
-        packed = [b"".join(map(word_ids, self._word.findall(normalise(text)))) for text in readable]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        bounds = offsets([len(own) // ids.itemsize for own in packed])
+        ids, bounds = self._encoder.encode(list(map(self._model.normalize, readable)))
 
         # Unknown characters in a row are one piece.
         unknown = np.flatnonzero(ids == self._model.unk_id())

@@ -11,58 +11,39 @@ apart (Berglund and van der Merwe, 2023), so there a step scores zero or is impo
 """
 
 import math
-from array import array
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
-MEMO_ENTRIES = 500_000
-MEMO_CHARS = 32
+import numpy as np
+import pyarrow as pa
 
+from sunledger.llm.words import GOLDEN, changes, offsets
 
-class Memo(dict):
-    """A table that computes what it lacks, and starts afresh when it is full."""
+# Ends a text. No text can hold this lone surrogate, and it has no ids.
+END = "\ud800"
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
+MAX_STEPS = 1_000_000
+LANE_CHARS = 96
+FEW_LANES = 16
+_TABLE_BITS = 22
+_CHAR_BITS = 21
 
-    def __missing__(self, key: Hashable):
-        value = self._compute(key)
-        if len(key) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
 
+class Window(NamedTuple):
+    """Uncommitted text: per position, where its best path's last piece starts, and its score.
 
-class Lattice(NamedTuple):
-    """An uncommitted window: per position, the best path's last piece and its score.
-
-    ``open_starts`` are the positions from which the rest of the text begins some piece.
+    ``open_starts`` are the positions from which the rest of the text begins a longer piece.
     """
 
     text: str = ""
     back: tuple[int, ...] = (0,)
-    best: tuple[float, ...] = (0.0,)
+    best: tuple[float, ...] = (0,)
     open_starts: tuple[int, ...] = (0,)
 
 
-class Window(dict):
-    """Uncommitted text, and for each next character the ids committed and the window left.
-
-    What follows a committed boundary depends on nothing before it, so a step that was searched once
-    holds wherever the same window comes up again. ``ending`` has the ids if the text ends here.
-    """
-
-    __slots__ = ("text", "ending", "step")
-
-    def __missing__(self, char: str) -> tuple[bytes, "Window"]:
-        self[char] = result = self.step(self.text + char)
-        return result
-
-
-class StreamingViterbi:
-    """Encodes normalised text as native 32-bit ids.
+class Search:
+    """The rule by which a window takes in one character.
 
     ``pieces`` maps each piece to its id and score. A character that is no piece is spelt by
     ``byte_ids``, or is ``unknown_id`` if the model has no bytes.
@@ -75,85 +56,152 @@ class StreamingViterbi:
         byte_ids: list[int],
         unknown_id: int,
     ):
-        self._pieces, self._by_merges = pieces, by_merges
-        self._byte_ids = byte_ids
+        self.pieces, self._by_merges, self._byte_ids = pieces, by_merges, byte_ids
         self._growing = {piece[:end] for piece in pieces for end in range(len(piece))}
         # SentencePiece scores an unknown character 10 below its rarest piece.
         self._unknown = (unknown_id, min(score for _, score in pieces.values()) - 10)
-        self._stay_apart = Memo(lambda pair: self._merged("".join(pair)) == list(pair))
-        self._windows, self._n_steps = Memo(self._open_window), 0
-        self._lattice = Lattice()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text of any length."""
-        window, committed = self._windows[""], bytearray()
-        for char in text:
-            ids, window = window[char]
-            committed += ids
-        return bytes(committed + window.ending)
-
-    def _open_window(self, text: str) -> Window:
-        window = Window()
-        window.text, window.step = text, self._step
-        window.ending = self._path(self._search(text), len(text))
-        return window
-
-    def _step(self, text: str) -> tuple[bytes, Window]:
-        """The ids that the text's last character makes final, and the window that is left."""
-        self._n_steps += 1
-        if self._n_steps % MEMO_ENTRIES == 0:
-            self._windows.clear()
-        lattice = self._search(text)
-        survivors = set(lattice.open_starts)
+        self._stay_apart = lru_cache(1 << 18)(self._survive_merging)
+
+    def step(self, window: Window, char: str) -> tuple[tuple[int, ...], Window]:
+        """The ids that the character makes final, and the window that is left."""
+        text = window.text + char
+        start, score = self._best_last_piece(window, text)
+        back, best = (*window.back, start), (*window.best, score)
+        open_starts = [at for at in window.open_starts if text[at:] in self._growing] + [len(text)]
+
+        survivors = set(open_starts)
         while len(survivors) > 1:
             furthest = max(survivors)
             survivors.remove(furthest)
-            survivors.add(lattice.back[furthest])
-        boundary = survivors.pop()
-        return self._path(lattice, boundary), self._windows[text[boundary:]]
-
-    def _search(self, window: str) -> Lattice:
-        lattice = self._lattice if window.startswith(self._lattice.text) else Lattice()
-        for char in window[len(lattice.text) :]:
-            lattice = self._advance(lattice, char)
-        self._lattice = lattice
-        return lattice
-
-    def _path(self, lattice: Lattice, end: int) -> bytes:
-        ids: list[int] = []
+            survivors.add(back[furthest])
+        end = boundary = survivors.pop()
+        ids: tuple[int, ...] = ()
         while end:
-            ids.extend(reversed(self._ids(lattice.text[lattice.back[end] : end])))
-            end = lattice.back[end]
-        return array("i", reversed(ids)).tobytes()
-
-    def _advance(self, lattice: Lattice, char: str) -> Lattice:
-        text, back, best = lattice.text + char, lattice.back, lattice.best
+            ids, end = (*self._ids(text[back[end] : end]), *ids), back[end]
+        return ids, Window(
+            text[boundary:],
+            tuple([at - boundary for at in back[boundary:]]),
+            tuple([score - best[boundary] for score in best[boundary:]]),
+            tuple([at - boundary for at in open_starts]),
+        )
+
+    def _best_last_piece(self, window: Window, text: str) -> tuple[int, float]:
         choice, top = len(text) - 1, -math.inf
-        for start in lattice.open_starts:
+        for start in window.open_starts:
             piece = text[start:]
-            if len(piece) > 1 and piece not in self._pieces:
+            if len(piece) > 1 and piece not in self.pieces:
                 continue
             if not self._by_merges:
-                score = best[start] + self._pieces.get(piece, self._unknown)[1]
+                score = window.best[start] + self.pieces.get(piece, self._unknown)[1]
                 choice, top = (start, score) if score > top else (choice, top)
-            elif self._stay_apart[(text[back[start] : start], piece) if start else (piece,)]:
-                choice, top = start, 0.0
-                break
-        growing = [start for start in lattice.open_starts if text[start:] in self._growing]
-        return Lattice(text, (*back, choice), (*best, top), (*growing, len(text)))
-
-    def _merged(self, text: str) -> list[str]:
-        """What merging by rank makes of the text of one or two pieces."""
-        parts, pieces = list(text), self._pieces
+            elif self._stay_apart(text[window.back[start] : start] if start else "", piece):
+                return start, 0
+        return choice, top
+
+    def _survive_merging(self, previous: str, piece: str) -> bool:
+        """Whether merging their characters by rank gives these very pieces."""
+        parts, pieces = list(previous + piece), self.pieces
         while True:
             pairs = enumerate(map(str.__add__, parts, parts[1:]))
             ranked = [(-pieces[pair][1], at) for at, pair in pairs if pair in pieces]
             if not ranked:
-                return parts
+                return parts == ([previous, piece] if previous else [piece])
             at = min(ranked)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _ids(self, piece: str) -> list[int]:
-        if piece in self._pieces or not self._byte_ids:
-            return [self._pieces.get(piece, self._unknown)[0]]
+        if piece == END:
+            return []
+        if piece in self.pieces or not self._byte_ids:
+            return [self.pieces.get(piece, self._unknown)[0]]
         return [self._byte_ids[byte] for byte in piece.encode()]
+
+
+class StreamingEncoder:
+    """Streams many texts through a :class:`Search`.
+
+    What follows a committed boundary depends on nothing before it. So a step that was searched once
+    holds wherever its window comes up again, and is remembered. And since all paths meet between
+    two characters that no piece joins, the text is cut at such places into lanes, which numpy
+    advances side by side.
+    """
+
+    def __init__(self, search: Search):
+        self._search = search
+        self._may_be_joined = np.zeros(1 << _TABLE_BITS, bool)
+        chars = _code_points(search.pieces)
+        within_piece = (chars[:-1] != ord(END)) & (chars[1:] != ord(END))
+        self._may_be_joined[_slots(_keys(chars[:-1], chars[1:]))[within_piece]] = True
+        self._forget()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of normalised texts, end to end, and the bounds of each text's ids."""
+        if len(self._steps) > MAX_STEPS:
+            self._forget()
+        chars = _code_points(texts)
+        commits = self._stream(chars)
+        committing = np.flatnonzero(commits)
+        known = pa.array(list(self._commits), pa.list_(pa.int32()))
+        ids = known.take(commits[committing])
+        text_ends = committing.searchsorted(offsets([len(text) + 1 for text in texts]))
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[text_ends]
+
+    def _forget(self) -> None:
+        self._windows, self._window_numbers = [Window()], {"": 0}
+        self._commits: dict[tuple[int, ...], int] = {(): 0}
+        self._steps: dict[int, int] = {}
+        # The steps that were used last, each as its key and its outcome in the slot of that key.
+        self._recent = np.full((1 << _TABLE_BITS, 2), -1)
+
+    def _stream(self, chars: np.ndarray) -> np.ndarray:
+        """For each character, the number of the ids that it commits.
+
+        A lane ends on the first character of the next. What it commits there is written last.
+        """
+        cuts = np.flatnonzero(~self._may_be_joined[_slots(_keys(chars[:-1], chars[1:]))]) + 1
+        cuts = cuts[changes(cuts // LANE_CHARS)]
+        at, last = np.append(0, cuts), np.append(cuts, len(chars) - 1)
+        windows, outcomes = np.zeros_like(at), np.zeros_like(chars)
+        while len(at) > FEW_LANES:
+            outcomes[at] = stepped = self._outcomes(_keys(windows, chars[at]))
+            goes_on = at < last
+            at, last, windows = at[goes_on] + 1, last[goes_on], stepped[goes_on] >> 32
+        for first, end, window in zip(at[::-1], last[::-1] + 1, windows[::-1].tolist()):
+            for place, char in enumerate(chars[first:end].tolist(), first):
+                outcomes[place] = outcome = self._outcome(_keys(window, char))
+                window = outcome >> 32
+        return outcomes.astype(np.int32)
+
+    def _outcomes(self, keys: np.ndarray) -> np.ndarray:
+        slots = _slots(keys)
+        found = self._recent.take(slots, axis=0)
+        missed = np.flatnonzero(found[:, 0] != keys)
+        found[missed, 0] = keys[missed]
+        found[missed, 1] = list(map(self._outcome, keys[missed].tolist()))
+        self._recent[slots[missed]] = found[missed]
+        return found[:, 1]
+
+    def _outcome(self, key: int) -> int:
+        """The numbers of the next window, in the high half, and of the committed ids."""
+        if key not in self._steps:
+            number, char = divmod(key, 1 << _CHAR_BITS)
+            ids, window = self._search.step(self._windows[number], chr(char))
+            if window.text not in self._window_numbers:
+                self._window_numbers[window.text] = len(self._windows)
+                self._windows.append(window)
+            commit = self._commits.setdefault(ids, len(self._commits))
+            self._steps[key] = self._window_numbers[window.text] << 32 | commit
+        return self._steps[key]
+
+
+def _code_points(texts) -> np.ndarray:
+    ended = END.join([*texts, ""]).encode("utf-32-le", "surrogatepass")
+    return np.frombuffer(ended, "<u4").astype(np.int64)
+
+
+def _keys(numbers, chars):
+    return numbers << _CHAR_BITS | chars
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> 64 - _TABLE_BITS).view(np.int64)

@@ -3,7 +3,6 @@
 import os
 import random
 import struct
-from array import array
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,7 +52,10 @@ def test_with_unigram_scores_no_segmentation_is_better(scores, text):
         heads = (piece for piece in scores if rest.startswith(piece))
         return max((scores[head] + best(rest[len(head) :]) for head in heads), default=0.0)
 
-    ids = array("i", viterbi.StreamingViterbi(pieces, False, [], -1).encode(text))
+    search, window, ids = viterbi.Search(pieces, False, [], -1), viterbi.Window(), []
+    for char in text + viterbi.END:
+        committed, window = search.step(window, char)
+        ids += committed
     chosen = [list(scores)[number] for number in ids]
     assert "".join(chosen) == text
     assert sum(map(scores.get, chosen)) == pytest.approx(best(text))
@@ -83,9 +85,17 @@ def test_a_unigram_model_gives_the_ids_of_the_library():
 
 
 def test_memos_that_overflow_change_nothing(model, library, monkeypatch):
-    monkeypatch.setattr(viterbi, "MEMO_ENTRIES", 7)
-    text = prose(300, seed=1)
-    assert Codec(model).encode(pa.array([text])).to_pylist() == [library.encode(text)]
+    monkeypatch.setattr(viterbi, "MAX_STEPS", 7)
+    codec = Codec(model)
+    for text in (prose(900, seed) for seed in range(3)):
+        assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
+def test_the_window_stays_short_however_long_an_unbroken_text_is(model, library):
+    codec, texts = Codec(model), [unit * 3001 for unit in ("a", " ", "-", "=", "the")]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    longest_piece = max(len(library.id_to_piece(number)) for number in range(len(library)))
+    assert max(len(window.text) for window in codec._encoder._windows) <= 2 * longest_piece
 
 
 def test_a_corpus_of_odd_rows_comes_back_exactly(spark, library):
