@@ -47,12 +47,14 @@ class Template:
             rendered = self._frame(role, escape(role), escape(text))
             return let(rendered, lambda turn: F.when(self.parse(turn) == source, turn))
 
+        def escaping(backslashes: str) -> Callable[[Column], Column]:
+            point = self._escape_point(backslashes)
+            return lambda content: F.regexp_replace(content, point, r"$0\\")
+
         return F.coalesce(
             attempt(lambda content: content),
-            attempt(lambda content: F.regexp_replace(content, self._escape_point(""), r"$0\\")),
-            attempt(
-                lambda content: F.regexp_replace(content, self._escape_point(r"\\*+"), r"$0\\")
-            ),
+            attempt(escaping("")),
+            attempt(escaping(r"\\*+")),
             F.raise_error("the template's control strings overlap, so a turn cannot be escaped"),
         )
 

@@ -220,9 +220,8 @@ def _places(
 ) -> dict[Pattern, list[int]]:
     """Turn numbers of words into the places on a pattern's line that have so many before."""
     split = {
-        pattern: [
-            divmod(mark, supply[pattern] or 1) for mark in marks[pattern]
-        ] for pattern in marks
+        pattern: [divmod(mark, size or 1) for mark in marks[pattern]]
+        for pattern, size in supply.items()
     }
     inner = {(pattern, words) for pattern, parts in split.items() for _, words in parts if words}
     draws = _draws_after(sizes, inner)

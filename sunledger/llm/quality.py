@@ -226,9 +226,8 @@ def fences(sketches: DataFrame, rules: Rules) -> DataFrame:
     )
     groups = sketches.select("language", "group").distinct()
     for name, scope in scopes.items():
-        groups = groups.withColumn("scope", scope).join(
-            by_scope.toDF("scope", name), "scope", "left"
-        )
+        scoped = groups.withColumn("scope", scope)
+        groups = scoped.join(by_scope.toDF("scope", name), "scope", "left")
     of_corpus = by_scope.where(F.col("scope") == corpus).select("fences").scalar()
     return groups.select("group", F.coalesce(*scopes, of_corpus).alias("fences"))
 
