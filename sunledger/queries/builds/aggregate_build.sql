@@ -1,2 +1,2 @@
 -- uses: series_summary
-SELECT * FROM series_summary SEMI JOIN sites USING (site_id)
+SELECT * EXCLUDE (location_id) FROM series_summary SEMI JOIN sites USING (site_id)
