@@ -7,16 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from sunledger.llm.words import (
-    AT_BLANKS,
-    GOLDEN,
-    changes,
-    mix,
-    offsets,
-    ranks,
-    span_hashes,
-    split_words,
-)
+from sunledger.llm.words import AT_BLANKS, GOLDEN, changes, mix, offsets, ranks, split_words
 
 # Cells of the set-by-shingle matrix that are held at once.
 _MATRIX_CELLS = 1 << 22
@@ -58,7 +49,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> ShingleSets:
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     starts = np.repeat(words.bounds[:-1], counts) + ranks(counts)
     ends = np.minimum(starts + width, np.repeat(words.bounds[1:], counts))
-    hashes, bounds = span_hashes(words.hashes, starts, ends), offsets(counts)
+    hashes, bounds = words.span_hashes(starts, ends), offsets(counts)
     for own in np.split(hashes, bounds[1:-1]):
         own.sort()
     distinct = changes(hashes)

@@ -3,21 +3,22 @@
 Texts are cut into units, and each unit is normalised to its words and hashed. The digests are
 grouped over the whole corpus. The earliest occurrence of each stays, and the others are removed.
 
-A passage that was pasted into the middle of a line equals no line. So besides the lines, excerpts
-of a few words are units too. They are chosen by winnowing (Schleimer et al., 2003), which looks
-only at the words, and picks the same excerpt in every copy of a passage of the minimum length. A
-repeated unit is widened as far as the words around it agree with those around its earliest
-occurrence, and removed if it then has the minimum length.
+A passage that was pasted into the middle of a line equals no line, so every window of the minimum
+length is a unit too. Shuffling a digest per word would cost several times the corpus. Instead, each
+window is stood in for by the excerpt of it that hashes lowest (winnowing, Schleimer et al., 2003),
+which neighbouring windows mostly share. Only the windows of repeated excerpts are looked at. Those
+that equal a window of the excerpt's earliest occurrence are settled at once, and the few others are
+grouped with the lines.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,25 +31,31 @@ from sunledger.llm.words import (
     changes,
     from_binary,
     slices,
-    span_hashes,
     split_words,
     to_binary,
 )
 from sunledger.sources.folders import materialize
 
+SALTS = 4096
+
 _BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\x0b\x0c\r]*\n"}
 
-_UNITS = "doc_key long, variant int, word int, n_words int, digest long"
-_CONTEXTS = "digest long, first_key long, first_variant int, first_word int, context binary"
+# A unit with a source is known to repeat what that document has earlier.
+_UNITS = "doc_key long, variant int, word int, n_words int, digest long, source long"
+_FIRSTS = "digest long, first_key long, first_variant int, first_word int, windows binary"
 _CLEANED = """doc_key long, text string, n_removed_words long,
     removed array<struct<start long, end long, source_id long>>"""
+_PLACE = [*KEY, "word"]
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Passages:
     """What is removed: repeats of ``min_words`` or more, found by ``line`` or ``paragraph``.
 
-    Without ``excerpt_words``, only whole lines or paragraphs are compared and removed.
+    Without ``excerpt_words``, only whole lines or paragraphs are compared and removed. Its value
+    affects only the cost.
     """
 
     min_words: int = 50
@@ -58,174 +65,192 @@ class Passages:
     def __post_init__(self):
         if self.unit not in _BREAKS:
             raise ValueError(f"a unit is one of {', '.join(_BREAKS)}, not {self.unit!r}")
-        if not 0 <= self.margin < self.min_words:
-            raise ValueError("an excerpt has between 1 and min_words words")
+        if not 0 <= (self.excerpt_words or 0) < self.min_words:
+            raise ValueError("an excerpt must be shorter than min_words")
 
     @property
-    def margin(self) -> int:
-        """By how many words a unit can be widened on each side."""
-        return self.min_words - (self.excerpt_words or self.min_words)
+    def excerpts_per_window(self) -> int:
+        """At how many places of a window an excerpt can start."""
+        return self.min_words - self.excerpt_words + 1
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """One row per input row: ``doc_id, text, n_removed_words, removed``.
 
-    Occurrences rank by id and then by position. Words are separated by blanks and compared with A
-    to Z in lower case. ``removed`` lists the spans that were cut, as ``start`` and ``end`` in code
-    points of the original text, with the ``source_id`` of the document where each began first. Only
-    true repeats are cut. One is overlooked only if each of its units first occurs in a shorter
-    match.
+    A word goes if it lies in a unit that also occurs earlier, by id and then by position. Words are
+    separated by blanks and compared with A to Z in lower case. ``removed`` lists the spans that
+    were cut, as ``start`` and ``end`` in code points of the original text, each with the
+    ``source_id`` of a document that has its beginning earlier.
 
     A null text counts as empty, and texts of any length are read whole. A null id ranks last. Rows
     that agree in id and text are one document and get the same result. An empty table gives no
     rows, and further columns are ignored.
     """
     texts = keyed_texts(docs)
-    units = materialize(texts.mapInArrow(lambda rows: _hash_units(rows, passages), _UNITS))
-    place = F.struct(*KEY, "word", "n_words")
-    firsts = materialize(
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
+    units = materialize(texts.mapInArrow(partial(_hash_units, passages), _UNITS))
+    is_whole = F.col("n_words") >= passages.min_words
+    whole = units.where(is_whole)
+    if passages.excerpt_words:
+        whole = whole.union(_windows_of_repeats(texts, units.where(~is_whole), passages))
+    cut = partial(_cut_repeats, to_arrow_schema(StructType.fromDDL(_CLEANED)))
+    repeats = _later_occurrences(whole)
+    cleaned = _with_units(texts, repeats, "n_words", "source").mapInArrow(cut, _CLEANED)
+    return cleaned.select(id_of("doc_key").alias("doc_id"), *cleaned.columns[1:])
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """All but the earliest occurrence of each digest, each with a ``source``.
+
+    Occurrences first meet under a salt, and only the earliest of each salt go on to meet.
+    """
+    place, salt = F.struct(*_PLACE), F.pmod(F.hash(*_PLACE), F.lit(SALTS))
+    for apart in (salt, F.when(F.col("source").isNotNull(), salt)):
+        earliest = F.min(place).over(Window.partitionBy("digest", apart))
+        source = F.coalesce("source", F.when(place > earliest, earliest.doc_key))
+        units = units.withColumn("source", source)
+    return units.where(F.col("source").isNotNull())
+
+
+def _with_units(texts: DataFrame, listed: DataFrame, *fields: str) -> DataFrame:
+    """Every text with its listed units in order. All uses read the same shuffle of the texts."""
+    own = F.sort_array(F.collect_set(F.struct("word", *fields))).alias("units")
+    return texts.join(listed.groupBy(*KEY).agg(own), KEY, "left")
+
+
+def _windows_of_repeats(texts: DataFrame, excerpts: DataFrame, passages: Passages) -> DataFrame:
+    """As units, the windows that a later occurrence of an excerpt stands in for."""
+    repeated = materialize(
+        excerpts.groupBy("digest")
+        .agg(F.count("*").alias("n_rows"), F.min(F.struct(*_PLACE)).alias("first"))
         .where(F.col("n_rows") > 1)
         .select("digest", "n_rows", "first.*")
     )
-
-    def with_units(listed: DataFrame, *fields: str) -> DataFrame:
-        """Every text with its listed units. Both uses read the same shuffle of the texts."""
-        own = F.collect_set(F.struct("word", "n_words", *fields)).alias("units")
-        return texts.join(listed.groupBy(*KEY).agg(own), KEY, "left")
-
-    sources = with_units(firsts, "digest").dropDuplicates(KEY)
-    contexts = sources.mapInArrow(lambda rows: _describe_firsts(rows, passages), _CONTEXTS)
-    sizes = firsts.select("digest", "n_rows")
-    is_first = F.struct(*KEY, "word") == F.struct("first_key", "first_variant", "first_word")
-    repeats = salted_join(units, contexts, ["digest"], [*KEY, "word"], sizes).where(~is_first)
-    schema = to_arrow_schema(StructType.fromDDL(_CLEANED))
-    cleaned = with_units(repeats, "first_key", "context").mapInArrow(
-        lambda rows: _cut_repeats(rows, passages, schema), _CLEANED
+    sources = _with_units(texts, repeated, "digest").dropDuplicates(KEY)
+    firsts = sources.mapInArrow(partial(_describe_firsts, passages), _FIRSTS)
+    is_first = F.struct(*_PLACE) == F.struct("first_key", "first_variant", "first_word")
+    joined = salted_join(excerpts, firsts, ["digest"], _PLACE, repeated.drop(*_PLACE))
+    later = _with_units(texts, joined.where(~is_first), "first_key", "windows")
+    return later.mapInArrow(partial(_compare_with_firsts, passages), _UNITS)
+
+
+def _unit_rows(
+    batch: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray, sources=None
+) -> pa.RecordBatch:
+    owners = words.bounds.searchsorted(starts, side="right") - 1
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(owners) for name in KEY},
+            "word": (starts - words.bounds[owners]).astype(np.int32),
+            "n_words": (ends - starts).astype(np.int32),
+            "digest": words.span_hashes(starts, ends).view(np.int64),
+            "source": pa.nulls(len(starts), pa.int64()) if sources is None else sources,
+        }
     )
-    return cleaned.select(id_of("doc_key").alias("doc_id"), *cleaned.columns[1:])
 
 
-def _hash_units(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
+def _hash_units(passages: Passages, batches: Batches) -> Batches:
     for batch in slices(batches):
         words = split_words(batch["text"], AT_BLANKS)
         breaks = [match.start() for match in re.finditer(_BREAKS[passages.unit], words.data)]
         cuts = np.union1d(words.bounds, words.starts.searchsorted(breaks))
         long = np.flatnonzero(np.diff(cuts) >= passages.min_words)
-        starts, ends = cuts[long], cuts[long + 1]
+        spans = [(cuts[long], cuts[long + 1])]
         if passages.excerpt_words:
-            picked = _winnow(words, passages)
-            starts = np.append(starts, picked)
-            ends = np.append(ends, picked + passages.excerpt_words)
-        owners = words.bounds.searchsorted(starts, side="right") - 1
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(owners) for name in KEY},
-                "word": (starts - words.bounds[owners]).astype(np.int32),
-                "n_words": (ends - starts).astype(np.int32),
-                "digest": span_hashes(words.hashes, starts, ends).view(np.int64),
-            }
-        )
-
-
-def _winnow(words: Words, passages: Passages) -> np.ndarray:
-    """The first word of the excerpt with the lowest hash in every run of ``min_words`` words."""
-    width = passages.excerpt_words
-    starts = np.arange(max(len(words.hashes) - width + 1, 0))
-    digests = span_hashes(words.hashes, starts, starts + width)
-    lowest, covered = digests >> 32 << 32 | starts.astype(np.uint64), 1
-    while covered <= passages.margin:
-        step = min(covered, passages.margin + 1 - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    picked = (lowest[words.window_starts(passages.min_words)] & 0xFFFFFFFF).astype(np.int64)
-    picked = picked[changes(picked)]
+            windows, picks, is_tied = _winnow(words, passages)
+            tied, picks = windows[is_tied], picks[~is_tied]
+            picks = picks[changes(picks)]
+            spans += [(tied, tied + passages.min_words), (picks, picks + passages.excerpt_words)]
+        yield _unit_rows(batch, words, *np.hstack(spans))
 
-    # A text that repeats itself every few words picks one excerpt over and over. Its first two and
-    # last picks, and one per margin in between, reach all the same words.
-    is_new = changes(digests[picked])
-    is_needed = changes(picked // max(passages.margin // 2, 1))
-    return picked[is_new | np.roll(is_new, 1) | np.roll(is_new, -1) | is_needed]
 
+def _winnow(words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window starts, where its lowest excerpt does, and whether that one is tied.
 
-def _contexts(words: Words, units: pa.ListArray, margin: int) -> np.ndarray:
-    """Per listed unit: a checksum, then tags of the words before it and after it, going outwards.
-
-    A tag is odd, and 0 stands for a place outside the text.
+    A window that repeats itself, and so has no single lowest excerpt, stands in for itself.
     """
-    owners, starts, ends = _locate(words, units)
-    tags = (words.hashes >> 32).astype(np.uint32) | 1
-    steps = np.arange(margin)
-    around = np.hstack([starts[:, None] - 1 - steps, ends[:, None] + steps])
-    inside = (around >= words.bounds[owners, None]) & (around < words.bounds[owners + 1, None])
-    sums = np.append(np.uint32(0), np.cumsum(tags, dtype=np.uint32))
-    return np.column_stack([sums[ends] - sums[starts], tags.take(around, mode="clip") * inside])
-
+    starts = np.arange(max(len(words.hashes) - passages.excerpt_words + 1, 0))
+    digests = words.span_hashes(starts, starts + passages.excerpt_words)
+    places = starts.astype(np.uint32)
+    lowest, covered = digests >> 32 << 32 | np.stack([places, ~places]), 1
+    while covered < passages.excerpts_per_window:
+        step = min(covered, passages.excerpts_per_window - covered)
+        lowest, covered = np.minimum(lowest[:, :-step], lowest[:, step:]), covered + step
+    windows = words.window_starts(passages.min_words)
+    first, last = lowest.astype(np.uint32).take(windows, axis=1)
+    return windows, first.astype(np.int64), first != ~last
+
+
+def _listed(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Slices of the texts that have listed units, their words, and where those units start."""
+    for part in slices([batch.filter(batch["units"].is_valid())]):
+        words, units = split_words(part["text"], AT_BLANKS), part["units"]
+        origins = np.repeat(words.bounds[:-1], units.value_lengths().to_numpy())
+        yield part, words, origins + units.flatten().field("word").to_numpy()
+
+
+def _window_digests(words: Words, excerpts: np.ndarray, passages: Passages) -> np.ndarray:
+    """Per excerpt, the digest of its window that starts 0, 1, ... words before it; 0 for none."""
+    windows, picks, is_tied = _winnow(words, passages)
+    rows = np.full(len(words.hashes), -1)
+    rows[excerpts] = np.arange(len(excerpts))
+    is_listed = (rows[picks] >= 0) & ~is_tied
+    windows, picks = windows[is_listed], picks[is_listed]
+    digests = np.zeros((len(excerpts), passages.excerpts_per_window), np.uint64)
+    ends = windows + passages.min_words
+    digests[rows[picks], picks - windows] = words.span_hashes(windows, ends)
+    return digests
+
+
+def _describe_firsts(passages: Passages, batches: Batches) -> Batches:
+    for part, words, starts in (listed for batch in batches for listed in _listed(batch)):
+        owners, units = words.owners[starts], part["units"].flatten()
+        yield pa.record_batch(
+            {
+                "digest": units.field("digest"),
+                "first_key": part["doc_key"].take(owners),
+                "first_variant": part["variant"].take(owners),
+                "first_word": units.field("word"),
+                "windows": to_binary(_window_digests(words, starts, passages)),
+            }
+        )
 
-def _locate(words: Words, units: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each listed unit's text, first word and end in ``words``."""
-    owners = np.repeat(np.arange(len(units)), pc.list_value_length(units).to_numpy())
-    starts = words.bounds[owners] + units.flatten().field("word").to_numpy()
-    return owners, starts, starts + units.flatten().field("n_words").to_numpy()
 
+def _compare_with_firsts(passages: Passages, batches: Batches) -> Batches:
+    for part, words, starts in (listed for batch in batches for listed in _listed(batch)):
+        own, units = _window_digests(words, starts, passages), part["units"].flatten()
+        agree = own == from_binary(units.field("windows"), np.uint64, own.shape[1])
+        windows = starts[:, None] - np.arange(own.shape[1])
+        undecided = windows[(own != 0) & ~agree]
+        yield _unit_rows(part, words, undecided, undecided + passages.min_words)
 
-def _having_units(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for part in slices([batch.filter(batch["units"].is_valid())]):
-        yield part, split_words(part["text"], AT_BLANKS)
+        # Settled windows that follow one another travel as one unit.
+        is_settled = ((own != 0) & agree)[:, ::-1]
+        settled = windows[:, ::-1][is_settled]
+        opens = changes(settled - np.arange(len(settled)))
+        ends = settled[np.roll(opens, -1)] + passages.min_words
+        sources = units.field("first_key").take(is_settled.nonzero()[0][opens])
+        yield _unit_rows(part, words, settled[opens], ends, sources)
 
 
-def _describe_firsts(
-    batches: Iterator[pa.RecordBatch], passages: Passages
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, words in _having_units(batch):
-            owners, units = _locate(words, part["units"])[0], part["units"].flatten()
-            yield pa.record_batch(
-                {
-                    "digest": units.field("digest"),
-                    "first_key": part["doc_key"].take(owners),
-                    "first_variant": part["variant"].take(owners),
-                    "first_word": units.field("word"),
-                    "context": to_binary(_contexts(words, part["units"], passages.margin)),
-                }
-            )
-
-
-def _cut_repeats(
-    batches: Iterator[pa.RecordBatch], passages: Passages, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _cut_repeats(schema: pa.Schema, batches: Batches) -> Batches:
     for batch in batches:
         clean = batch.filter(batch["units"].is_null())
         nothing = [[0] * len(clean), [[]] * len(clean)]
         yield pa.record_batch([clean["doc_key"], clean["text"], *nothing], schema=schema)
-        for part, words in _having_units(batch):
+        for part, words, starts in _listed(batch):
+            units = part["units"].flatten()
+            ends = starts + units.field("n_words").to_numpy()
+            columns = words.owners[starts], starts, ends, units.field("source").to_numpy()
             spans: list[list] = [[] for _ in range(len(part))]
-            for owner, *span in _repeated_spans(words, part["units"], passages):
-                spans[owner].append(span)
+            for owner, start, end, source in np.column_stack(columns).tolist():
+                if spans[owner] and spans[owner][-1][1] >= start:
+                    spans[owner][-1][1] = max(spans[owner][-1][1], end)
+                else:
+                    spans[owner].append([start, end, source])
             results = zip(*(_cut(words, owner, own) for owner, own in enumerate(spans)))
             yield pa.record_batch([part["doc_key"], *map(list, results)], schema=schema)
 
 
-def _repeated_spans(words: Words, units: pa.ListArray, passages: Passages) -> list[list[int]]:
-    """Widen the repeated units, and join the long ones into ``owner, start, end, source``."""
-    owners, starts, ends = _locate(words, units)
-    own = _contexts(words, units, passages.margin)
-    first = from_binary(units.flatten().field("context"), np.uint32, own.shape[1])
-    agree = (own[:, 1:] == first[:, 1:]) & (own[:, 1:] != 0)
-    before, after = (np.cumprod(side, axis=1).sum(axis=1) for side in np.hsplit(agree, 2))
-    sources = units.flatten().field("first_key").to_numpy()
-    spans = np.column_stack([owners, starts - before, ends + after, sources])
-    spans = spans[(own[:, 0] == first[:, 0]) & (spans[:, 2] - spans[:, 1] >= passages.min_words)]
-
-    joined: list[list[int]] = []
-    for span in sorted(spans.tolist()):
-        if joined and joined[-1][0] == span[0] and joined[-1][2] >= span[1]:
-            joined[-1][2] = max(joined[-1][2], span[2])
-        else:
-            joined.append(span)
-    return joined
-
-
 def _cut(words: Words, owner: int, spans: list[list[int]]) -> tuple[str, int, list[tuple]]:
     """One text without its spans, the words that they held, and where they were."""
 

@@ -1,7 +1,7 @@
 """Words and their 64-bit hashes for a batch of texts, as flat numpy arrays inside a task."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ AT_BLANKS = _folding(BLANKS.encode())
 AT_PUNCTUATION = _folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
-class Words(NamedTuple):
+@dataclass
+class Words:
     """The words of several texts, end to end. Text ``i`` has ``bounds[i]:bounds[i + 1]``.
 
     ``starts`` and ``ends`` are byte offsets into ``data``, where text ``i`` begins at
@@ -42,6 +43,7 @@ class Words(NamedTuple):
     ends: np.ndarray
     data: bytes
     origins: np.ndarray
+    _polynomial: list[np.ndarray] = field(default_factory=list)
 
     @property
     def counts(self) -> np.ndarray:
@@ -58,6 +60,14 @@ class Words(NamedTuple):
         text_ends = np.repeat(self.bounds[1:], self.counts)
         return np.flatnonzero(np.arange(len(self.hashes)) + width <= text_ends)
 
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each run of words ``starts[i]:ends[i]``, the same wherever the run lies."""
+        if not self._polynomial:
+            up, down = (np.cumprod(np.full(len(self.hashes), b)) for b in (GOLDEN, _GOLDEN_INVERSE))
+            self._polynomial = [np.append(np.uint64(0), np.cumsum(self.hashes * up)), down]
+        sums, down = self._polynomial
+        return mix((sums[ends] - sums[starts]) * down[starts])
+
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of ``text`` each."""
@@ -98,17 +108,6 @@ def _hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return hashes
 
 
-def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run of words ``starts[i]:ends[i]`` that does not depend on where it lies."""
-
-    def powers(base: np.uint64) -> np.ndarray:
-        return np.cumprod(np.full(len(hashes), base))
-
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers(GOLDEN), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_GOLDEN_INVERSE)[starts])
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

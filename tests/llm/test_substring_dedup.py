@@ -53,6 +53,8 @@ def test_exactly_the_repeated_windows_go(spark):
         (3003, "again " * 500),
         (3004, "one two three " * 100),
         (3005, prose(80, seed=5)),
+        (900, PASSAGE.rpartition(" ")[0] + " otherwise"),
+        *((number, edited(prose(200, 12), 3, number % 20)) for number in range(4000, 4040)),
     ]
     cleaned = remove_repeated_passages(with_clashing_columns(corpus(spark, rows))).collect()
     actual = [(row.doc_id, words_of(row.text), row.n_removed_words) for row in cleaned]
