@@ -48,3 +48,16 @@ def test_sample_fleet(on_sample, name):
 @pytest.mark.parametrize("name", WITH_SQL + WITHOUT_SQL)
 def test_empty_fleet(on_empty, name):
     on_empty[name].result()
+
+
+def test_clipped_days_are_the_plateau_days(spark, sample_fleet):
+    days = QUERIES["inverter_clipping"](spark, sample_fleet).drop("lost_kwh")
+    assert_same(days, database(sample_fleet).sql(statement("plateau_days")).to_arrow_table())
+
+
+def test_the_health_report_analyses_the_exported_readings(spark, sample_fleet):
+    tables = database(sample_fleet)
+    tables.sql(f"CREATE TABLE exported AS {statement('meter_ingest')}")
+    tables.sql("CREATE OR REPLACE VIEW meter_readings AS SELECT 0 AS reading_id, * FROM exported")
+    expected = tables.sql(statement("series_health")).to_arrow_table()
+    assert_same(QUERIES["store_health_report"](spark, sample_fleet), expected)
