@@ -63,7 +63,7 @@ def season_curves(typical_days: DataFrame) -> DataFrame:
     return typical_days.select(*SERIES, "slot", F.explode(by_name).alias("season", "kw"))
 
 
-def day_curves(readings: DataFrame, hourly: str) -> DataFrame:
+def day_curves(readings: DataFrame, hourly: str, keys: list[str] = SERIES) -> DataFrame:
     """One row per series and ``reading_date`` with ``n_readings, kwh`` and a ``curve``.
 
     The curve holds the SQL aggregate ``hourly`` for each of the 24 hours, null where an hour has no
@@ -71,7 +71,7 @@ def day_curves(readings: DataFrame, hourly: str) -> DataFrame:
     """
     return (
         readings.withColumn("hour", F.hour("ts"))
-        .groupBy(*SERIES, clock.day_of("ts").alias("reading_date"))
+        .groupBy(*keys, clock.day_of("ts").alias("reading_date"))
         .agg(
             F.count("*").alias("n_readings"),
             F.sum("kwh").alias("kwh"),
@@ -116,9 +116,13 @@ def heatmap(readings: DataFrame, today: date, dense_days: bool = False) -> DataF
 
 
 def heatmap_of_years(readings: DataFrame, years: DataFrame) -> DataFrame:
-    """The :func:`heatmap` where each series' ``year`` is known, so the others need no curves."""
-    shown = readings.withColumn("year", F.year("ts")).join(years, [*SERIES, "year"], "left_semi")
-    return _cells(day_curves(shown, "avg(kwh)"))
+    """The :func:`heatmap` where each series' ``year`` is known, so the others need no curves.
+
+    Spark moves the semi-join down to the scan unless that would take a shuffle of the readings.
+    """
+    keys = [*SERIES, "year"]
+    days = day_curves(readings.withColumn("year", F.year("ts")), "avg(kwh)", keys)
+    return _cells(days.join(years, keys, "left_semi"))
 
 
 def _cells(days: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """What a reload would do to the stored readings. It replaces each exported series whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.functions.numbers import sum_as_mwh
-from sunledger.operators.cleaning import clean_packs
 from sunledger.operators.packing import unpack
 from sunledger.sources.folders import materialize
 
@@ -14,14 +13,14 @@ TOLERANCE_KWH = 1e-6
 CHANGES = ("added", "lost", "changed", "same")
 
 
-def compare_stamps(deliveries: DataFrame, exported: DataFrame) -> DataFrame:
-    """Every stamp of the series in the ``exported`` packs, with its ``change`` and both values."""
+def compare_stamps(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """From packs, every stamp of the exported series with its ``change`` and both values."""
     exported = materialize(exported.select(*SERIES, "ts", F.col("kwh").alias("export_kwh")))
     series = materialize(exported.select(*SERIES).distinct())
-    stored = clean_packs(deliveries.join(series, SERIES, "left_semi"))
+    stored = stored.join(series, SERIES, "left_semi")
     both = stored.withColumnRenamed("kwh", "stored_kwh").join(exported, [*SERIES, "ts"], "full")
 
-    def change(old, new):
+    def change(old: Column, new: Column) -> Column:
         return (
             F.when(F.abs(old - new) > TOLERANCE_KWH, "changed")
             .when(old.isNotNull() & new.isNotNull(), "same")

@@ -142,5 +142,5 @@ def irradiance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each plant's four figures of production against sunshine, and list the SVG files."""
     folder = work_folder(spark, "comparison")
-    comparison.compare(spark, data_dir, folder).raise_on_failure()
+    comparison.compare(spark, Fleet(spark, data_dir).folder, folder).raise_on_failure()
     return comparison.comparison_tables(spark, folder).read("images")

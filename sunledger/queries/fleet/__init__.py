@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.conventions import OUTAGE_SLOTS
 from sunledger.operators import fleet as across
 from sunledger.operators import installations, overview, sketches
-from sunledger.operators.cleaning import clean_packs
 from sunledger.operators.completeness import significant_gaps
 from sunledger.queries.common import TODAY, Fleet
 from sunledger.session import concurrently
@@ -58,8 +57,8 @@ def self_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per building and month, how much of the production is used on site."""
     fleet = Fleet(spark, data_dir)
     metered = installations.metered_buildings(fleet.installations())
-    rows = installations.of_named_series(fleet.deliveries(), fleet.installations(), paired=True)
-    return installations.self_consumption(clean_packs(rows), metered)
+    packs = installations.of_named_series(fleet.packs(), fleet.installations(), paired=True)
+    return installations.self_consumption(packs, metered)
 
 
 def installation_revenue(
@@ -67,8 +66,8 @@ def installation_revenue(
 ) -> DataFrame:
     """What each installation's energy was worth per year, and how much of its cost is recovered."""
     fleet = Fleet(spark, data_dir)
-    rows = installations.of_named_series(fleet.deliveries(), fleet.installations())
-    return installations.installation_revenue(clean_packs(rows), fleet.installations(), tariff)
+    packs = installations.of_named_series(fleet.packs(), fleet.installations())
+    return installations.installation_revenue(packs, fleet.installations(), tariff)
 
 
 def installation_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     exports = fleet.exports()
     exported = ingest.series_packs(ingest.find_sources(fleet.sites(), exports), exports)
-    stamps = reconciliation.compare_stamps(fleet.valid_rows(), exported)
+    stamps = reconciliation.compare_stamps(fleet.packs(), exported)
     changes = stamps.where(F.col("change") != "same")
     Outputs(spark, work_folder(spark, "reconciliation")).write("reload_changes", changes)
     return reconciliation.monthly_effect(stamps)

@@ -81,6 +81,7 @@ def test_matching_names_to_ids_needs_no_nested_loop_and_no_broadcast(spark, awkw
 def test_self_consumption_packs_the_readings_once(spark, awkward_fleet):
     plan = executed_plan(QUERIES["self_consumption"](spark, awkward_fleet))
     assert len(re.findall(r"- Exchange hashpartitioning\(site_id#\d+, kind#\d+, ts#", plan)) == 1
+    assert plan.index("partial_min_by") < plan.index("LeftSemi") < plan.index("[reading_id")
 
 
 def test_files_that_no_series_picks_reach_no_shuffle(spark, tmp_path):

@@ -83,6 +83,13 @@ def test_a_lower_id_can_take_back_the_last_positive_reading(spark, tmp_path):
     assert board == [("idle", at("2023-01-05")), ("never", None)]
 
 
+def test_a_lower_id_replaces_the_last_value_on_the_board(spark, tmp_path):
+    job = SilentMeters(spark, str(tmp_path), frame("sites", [site("roof", None, "b")]))
+    for reading_id in (5, 1):
+        job.update(batch((reading_id, "2023-02-01", float(reading_id))))
+    assert tuples(job.result(), "last_ts", "last_kwh") == [(at("2023-02-01"), 1.0)]
+
+
 def test_the_board_turns_silent_without_a_new_batch(spark, tmp_path):
     sites = frame("sites", [site("roof", None, "b")])
     job = SilentMeters(spark, str(tmp_path), sites, date(2023, 2, 3))
