@@ -11,7 +11,7 @@ apart (Berglund and van der Merwe, 2023), so there a step scores zero or is impo
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ END = "\ud800"
 MAX_STEPS = 1_000_000
 LANE_CHARS = 96
 FEW_LANES = 16
-_TABLE_BITS = 22
+_TABLE_BITS = 21
 _CHAR_BITS = 21
 
 
@@ -60,7 +60,9 @@ class Search:
         self._growing = {piece[:end] for piece in pieces for end in range(len(piece))}
         # SentencePiece scores an unknown character 10 below its rarest piece.
         self._unknown = (unknown_id, min(score for _, score in pieces.values()) - 10)
-        self._stay_apart = lru_cache(1 << 18)(self._survive_merging)
+        self._stay_apart = lru_cache(1 << 16)(self._survive_merging)
+        # Most windows have the same few patterns of pointers, which they share through this cache.
+        self._from_origin = lru_cache(1 << 14)(_from_origin)
 
     def step(self, window: Window, char: str) -> tuple[tuple[int, ...], Window]:
         """The ids that the character makes final, and the window that is left."""
@@ -80,9 +82,9 @@ class Search:
             ids, end = (*self._ids(text[back[end] : end]), *ids), back[end]
         return ids, Window(
             text[boundary:],
-            tuple([at - boundary for at in back[boundary:]]),
-            tuple([score - best[boundary] for score in best[boundary:]]),
-            tuple([at - boundary for at in open_starts]),
+            self._from_origin(back[boundary:], boundary),
+            self._from_origin(best[boundary:], best[boundary]),
+            self._from_origin(tuple(open_starts), boundary),
         )
 
     def _best_last_piece(self, window: Window, text: str) -> tuple[int, float]:
@@ -194,12 +196,16 @@ class StreamingEncoder:
         return self._steps[key]
 
 
-def _code_points(texts) -> np.ndarray:
+def _from_origin(values: tuple, origin: float) -> tuple:
+    return tuple(value - origin for value in values)
+
+
+def _code_points(texts: Iterable[str]) -> np.ndarray:
     ended = END.join([*texts, ""]).encode("utf-32-le", "surrogatepass")
     return np.frombuffer(ended, "<u4").astype(np.int64)
 
 
-def _keys(numbers, chars):
+def _keys(numbers: np.ndarray | int, chars: np.ndarray | int) -> np.ndarray | int:
     return numbers << _CHAR_BITS | chars
 
 
