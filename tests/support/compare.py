@@ -27,7 +27,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for name in actual.column_names:
         left, right = actual[name], expected[name]
-        if left.equals(right):
+        if len(left) == 0 or left.equals(right):
             continue
         if pa.types.is_floating(left.type):
             both_null = left.is_null().to_numpy() & right.is_null().to_numpy()
