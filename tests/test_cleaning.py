@@ -1,6 +1,7 @@
 import math
 
 from sunledger.operators import cleaning
+from sunledger.operators.packing import unpack
 from tests.support.tables import at, frame, series, tuples
 
 NOON = at("2023-06-01 12:00")
@@ -22,7 +23,7 @@ def test_an_invalid_row_does_not_hide_a_later_valid_one(spark):
 def test_the_latest_delivery_wins_and_within_it_the_lowest_id(spark):
     lowest = -(2**63)
     rows = deliveries((5, 1.0, "2023-06-02"), (9, 2.0, "2023-07-01"), (lowest, 3.0, "2023-07-01"))
-    assert tuples(cleaning.keep_latest(rows), "reading_id", "kwh") == [(lowest, 3.0)]
+    assert tuples(unpack(cleaning.keep_latest(rows)), "reading_id", "kwh") == [(lowest, 3.0)]
 
 
 def test_the_hour_that_the_session_zone_skips_stays_as_written(spark):
