@@ -103,11 +103,11 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
 
     Occurrences first meet under a salt, and only the earliest of each salt go on to meet.
     """
-    place, salt = F.struct(*_PLACE), F.pmod(F.hash(*_PLACE), F.lit(SALTS))
+    salt = F.pmod(F.hash(*_PLACE), F.lit(SALTS))
     for apart in (salt, F.when(F.col("source").isNotNull(), salt)):
-        earliest = F.min(place).over(Window.partitionBy("digest", apart))
-        source = F.coalesce("source", F.when(place > earliest, earliest.doc_key))
-        units = units.withColumn("source", source)
+        in_order = Window.partitionBy("digest", apart).orderBy(*_PLACE)
+        earliest = F.when(F.rank().over(in_order) > 1, F.first("doc_key").over(in_order))
+        units = units.withColumn("source", F.coalesce("source", earliest))
     return units.where(F.col("source").isNotNull())
 
 
