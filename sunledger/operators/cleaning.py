@@ -36,13 +36,14 @@ def keep_first(rows: DataFrame, **further: str) -> DataFrame:
 
 
 def keep_latest(rows: DataFrame, **further: str) -> DataFrame:
-    """Packs of the first row of each stamp's latest delivery, so that revisions win."""
+    """The first row of each stamp's latest delivery, and further aggregates. Revisions win."""
     # Both criteria in one number of fixed width, which unlike a struct needs no sort to aggregate.
     microseconds = F.expr("(received_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
     rank = microseconds.cast("decimal(18,0)") * F.lit(Decimal(2**64)) - F.col("reading_id")
-    winner = {name: f"max_by({name}, rank)" for name in ("kwh", "reading_id")}
-    ranked = rows.withColumn("rank", rank)
-    return pack(ranked, SERIES, **winner, received_at="max(received_at)", **further)
+    winner = (F.max_by(name, "rank").alias(name) for name in ("kwh", "reading_id"))
+    aggregates = {"received_at": "max(received_at)", **further}
+    others = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+    return rows.withColumn("rank", rank).groupBy(*SERIES, "ts").agg(*winner, *others)
 
 
 def clean_packs(deliveries: DataFrame) -> DataFrame:
