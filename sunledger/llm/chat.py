@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.expressions import let
@@ -183,37 +183,51 @@ def format_conversations(
 def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Per conversation, digests of the turns and the trained text that its formatted parts hold.
 
-    Parts are parsed where they lie. SHA-256 has to see a conversation in one piece, so the last
-    step alone gathers its text.
+    Parts are parsed where they lie, and a conversation of one part is digested there too. SHA-256
+    has to see a conversation in one piece, so the last step gathers the text of the longer ones.
     """
     formatted = F.col("formatted")
+    of_longer_ones = (
+        parts.select("conv_id", "part")
+        .withColumn("n_parts", F.count("*").over(Window.partitionBy("conv_id")))
+        .where(F.col("n_parts") > 1)
+    )
+    is_whole = F.col("conv_id").isNotNull() & F.col("n_parts").isNull()
 
     def transcript(turns: Column) -> Column:
         lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
         return F.concat_ws("", lines)
 
-    def whole(name: str) -> Column:
-        return F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", name)))[name])
+    def digest_or_text(text: Column, name: str) -> list[Column]:
+        digest = F.when(is_whole, F.unhex(F.sha2(text, 256)))
+        return [digest.alias(f"{name}_digest"), F.when(~is_whole, text).alias(name)]
+
+    def sha256(name: str) -> Column:
+        gathered = F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", name)))[name])
+        return F.coalesce(F.lower(F.hex(F.max(f"{name}_digest"))), F.sha2(gathered, 256))
 
     trained = F.transform(
         "loss_spans", lambda at: template.read_span(formatted, at.start, at.length)
     )
     return (
-        parts.withColumn("turns", template.parse(formatted))
+        parts.join(of_longer_ones, ["conv_id", "part"], "left")
+        .withColumn("turns", template.parse(formatted))
+        .withColumn("loss_text", F.concat_ws("", trained))
         .select(
             "conv_id",
             "part",
             F.size("turns").alias("n_turns"),
-            transcript(F.col("turns")).alias("transcript"),
-            F.concat_ws("", trained).alias("trained"),
+            *digest_or_text(transcript(F.col("turns")), "transcript"),
+            *digest_or_text(F.col("loss_text"), "trained"),
+            F.length("loss_text").alias("loss_chars"),
             F.length(formatted).alias("n_chars"),
         )
         .groupBy("conv_id")
         .agg(
             F.sum("n_turns").alias("n_turns"),
-            F.sha2(whole("transcript"), 256).alias("turns_sha256"),
-            F.sum(F.length("trained")).alias("loss_chars"),
-            F.sha2(whole("trained"), 256).alias("loss_sha256"),
+            sha256("transcript").alias("turns_sha256"),
+            F.sum("loss_chars").alias("loss_chars"),
+            sha256("trained").alias("loss_sha256"),
             F.sum("n_chars").alias("formatted_chars"),
         )
     )
