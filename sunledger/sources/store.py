@@ -125,16 +125,6 @@ class Store:
         writer = self._writer(self._arranged(rows))
         writer.option("partitionOverwriteMode", "static").parquet(self._data)
 
-    def put_partitions(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions they fall in, without staging.
-
-        This suits rows computed from another table, which a rerun after a stop computes again.
-        """
-        if self.exists():
-            self._swap_in(self._arranged(rows))
-        else:
-            self.overwrite(rows)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new, without rewriting anything."""
         self.recover()
@@ -152,17 +142,6 @@ class Store:
         if crowded:
             self.rewrite(crowded, self.current(crowded), may_vacate=False)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Scope:
-        """Fold rows into the partitions they fall in, and return those partitions.
-
-        ``combine`` reduces stored and new rows together to one row per key. If it is indifferent
-        to order and repeats, then so is the table.
-        """
-        rows = self._conform(rows)
-        scope = self.scope_of(rows)
-        self.rewrite(scope, combine(self.current(scope).unionByName(rows)), may_vacate=False)
-        return scope
-
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, in place of any stored rows with the same key."""
         rows = folders.materialize(self._conform(rows))
@@ -173,7 +152,12 @@ class Store:
 
         The other rows of these partitions are copied as they lie, without a shuffle of their own.
         """
-        scope = self.scope_of(keys)
+        self.replace_within(self.scope_of(keys), keys, rows, may_vacate)
+
+    def replace_within(
+        self, scope: Scope, keys: DataFrame, rows: DataFrame, may_vacate: bool = False
+    ) -> None:
+        """:meth:`replace`, where the partitions that the keys fall in are known already."""
         kept = self.current(scope).join(keys, keys.columns, "left_anti")
         self._stage(scope, self._arranged(rows).select(self.columns).unionByName(kept), may_vacate)
 

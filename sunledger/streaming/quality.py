@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.conventions import OUTAGE_SLOTS, SERIES
+from sunledger.functions import clock
 from sunledger.operators import cleaning, completeness
-from sunledger.sources.store import Scope, Store, whole_buckets
+from sunledger.session import concurrently
+from sunledger.sources.folders import materialize
+from sunledger.sources.store import Store, whole_buckets
 
 _SERIES = "site_id string, kind string"
 _ENDS = "first_ts timestamp_ntz, last_ts timestamp_ntz"
+_MONTH = [*SERIES, "month_start"]
 
 
 class Coverage:
     """Which stamps each series has had a valid row for, and the stretches that these form.
 
-    A batch touches the bits of its own months only. Of the rest of a series' history, the jobs
-    read just the stretches, about one row per month.
+    A batch is merged with the bits of its own series and months only. Of the rest of these series'
+    history, the jobs read just the stretches, about one row per month.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,12 +33,32 @@ class Coverage:
             time="first_ts",
         )
 
-    def update(self, batch: DataFrame) -> Scope:
-        """Take in one micro-batch, and return the buckets of the series that it has rows for."""
-        blocks = completeness.presence(cleaning.valid(batch))
-        scope = self.presence.merge(blocks, completeness.merge_presence)
-        self.stretches.put_partitions(completeness.monthly_stretches(self.presence.read(scope)))
-        return whole_buckets(scope)
+    def update(self, batch: DataFrame) -> DataFrame:
+        """Take in one micro-batch, and return all stretches of the series that it has rows for."""
+        presence, stretches = self.presence, self.stretches
+        blocks = materialize(completeness.presence(cleaning.valid(batch)))
+        months = blocks.select(*SERIES, clock.month_of("block_start").alias("month_start"))
+        months, scope = months.distinct(), presence.scope_of(blocks)
+
+        def in_these_months(store: Store, time: str) -> DataFrame:
+            rows = store.current(scope).withColumn("month_start", clock.month_of(time))
+            return rows.join(months, _MONTH, "left_semi").drop("month_start")
+
+        stored = in_these_months(presence, "block_start")
+        merged = materialize(completeness.merge_presence(stored.unionByName(blocks)))
+
+        def redo_stretches() -> None:
+            redone = materialize(completeness.monthly_stretches(merged))
+            old_and_new = in_these_months(stretches, "first_ts").unionByName(redone)
+            stretches.replace_within(scope, old_and_new.select(stretches.key), redone)
+
+        concurrently(
+            presence.spark,
+            lambda: presence.replace_within(scope, merged.select(presence.key), merged),
+            redo_stretches,
+        )
+        history = stretches.read(whole_buckets(scope))
+        return history.join(months.select(*SERIES), SERIES, "left_semi")
 
 
 class Completeness:
@@ -49,9 +73,8 @@ class Completeness:
 
     def update(self, batch: DataFrame) -> None:
         """Take in one micro-batch."""
-        spans = completeness.spans(self.coverage.stretches.read(self.coverage.update(batch)))
-        grade = completeness.grade(F.col("pct_missing"))
-        self.table.put_partitions(spans.withColumn("grade", grade))
+        spans = completeness.spans(self.coverage.update(batch))
+        self.table.upsert(spans.withColumn("grade", completeness.grade(F.col("pct_missing"))))
 
     def result(self) -> DataFrame:
         """One row per series with readings."""
@@ -73,9 +96,9 @@ class GapAlerts:
 
         A late first reading can shift a series' whole grid, so all its alerts are derived again.
         """
-        buckets = self.coverage.update(batch)
-        covered = self.coverage.stretches.read(buckets)
-        self.table.rewrite(buckets, completeness.gaps_between(covered, OUTAGE_SLOTS))
+        covered = materialize(self.coverage.update(batch))
+        alerts = completeness.gaps_between(covered, OUTAGE_SLOTS)
+        self.table.replace(covered.select(*SERIES), alerts)
 
     def result(self) -> DataFrame:
         """The standing alerts."""

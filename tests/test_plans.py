@@ -11,7 +11,7 @@ from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
 from sunledger.queries.registry import QUERIES
 from sunledger.sources.exports import scan_folder
 from sunledger.sources.folders import materialize
-from sunledger.streaming import monitors, readings
+from sunledger.streaming import monitors, quality, readings
 from tests.support.background import start_cases
 from tests.support.tables import SLOT, at, building, export_line, frame, site
 
@@ -114,6 +114,8 @@ INCREMENTAL_JOBS = {
     "self-consumption": (readings.DailySelfConsumption, "installations"),
     "board": (monitors.SilentMeters, "sites"),
     "load": (monitors.LoadMonitor, "sites"),
+    "completeness": (quality.Completeness, None),
+    "alerts": (quality.GapAlerts, None),
 }
 
 

@@ -64,6 +64,23 @@ def test_late_readings_split_shrink_and_withdraw_an_alert(spark, tmp_path):
         assert [n for (n,) in tuples(job.result(), "n_slots")] == lengths
 
 
+def test_a_half_applied_batch_withdraws_only_its_own_alert_when_retried(spark, tmp_path):
+    def die(*_):
+        raise OSError("power cut")
+
+    ends = (1, "2023-01-30", 1.0), (2, "2023-02-03", 1.0)
+    late = batch((3, "2023-02-01", 1.0))
+    dying = GapAlerts(spark, str(tmp_path))
+    dying.update(batch(*ends).union(batch(*ends, kind="injection")))
+    dying.coverage.stretches.replace_within = die
+    with pytest.raises(OSError, match="power cut"):
+        dying.update(late)
+
+    resumed = GapAlerts(spark, str(tmp_path))
+    resumed.update(late)
+    assert tuples(resumed.result(), "kind", "n_slots") == [("injection", 383)]
+
+
 def test_a_reading_waits_for_its_partner(spark, tmp_path):
     installations = frame("installations", [("farm", None, None, [building("barn", "roof")])])
     job = DailySelfConsumption(spark, str(tmp_path), installations)
