@@ -19,15 +19,20 @@ class UnfinishedOutput(RuntimeError):
     """A table was asked for that no job has written to the end."""
 
 
-class ScratchTable:
-    """Rows written to a newly named folder, which only this object can remove again."""
+class ScratchFolder:
+    """A newly named folder, which only this object can remove again."""
 
-    def __init__(self, rows: DataFrame, parent: str):
-        self._spark = rows.sparkSession
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
         self.name = f"scratch-{uuid.uuid4().hex}"
         self._path = f"{parent}/{self.name}"
-        rows.write.mode("errorifexists").parquet(self._path)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def __enter__(self) -> str:
+        """The folder's path. Whatever is written there is removed on leaving."""
+        return self._path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
 
     def remove(self) -> None:
         """Delete the folder that was written."""
@@ -40,6 +45,15 @@ class ScratchTable:
         file_system.deleteOnExit(location)
 
 
+class ScratchTable(ScratchFolder):
+    """Rows written to a scratch folder of their own."""
+
+    def __init__(self, rows: DataFrame, parent: str):
+        super().__init__(rows.sparkSession, parent)
+        rows.write.mode("errorifexists").parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+
+
 _temporaries: ContextVar[list[ScratchTable]] = ContextVar("temporaries")
 _local_scratch: str | None = None
 
