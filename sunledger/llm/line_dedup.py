@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from sunledger.llm.documents import BLANKS, KEY, NO_ID, id_of, keyed_texts
 from sunledger.llm.expressions import let, lower_ascii
 from sunledger.llm.skew import salted_join, shuffle_partitions
-from sunledger.sources.folders import materialize, qualified, read_note, work_folder, write_note
+from sunledger.sources.folders import (
+    ScratchFolder,
+    materialize,
+    qualified,
+    read_note,
+    shared_folder,
+    write_note,
+)
 
 
 class LineIndex:
@@ -113,10 +120,11 @@ def dedup_lines(
     texts = keyed_texts(docs)
     lines = materialize(hashed_lines(texts, min_chars))
     spark = docs.sparkSession
-    index = LineIndex(spark, work_folder(spark, "line-index"), shuffle_partitions(docs))
-    owned = reduce(DataFrame.union, map(index.add, _falling_batches(lines, batches)))
+    with ScratchFolder(spark, shared_folder(spark)) as folder:
+        index = LineIndex(spark, folder, shuffle_partitions(docs))
+        owned = reduce(DataFrame.union, map(index.add, _falling_batches(lines, batches)))
+        repeats = materialize(lines.join(owned, ["line_hash", "owner"], "left_anti"))
 
-    repeats = materialize(lines.join(owned, ["line_hash", "owner"], "left_anti"))
     shared = materialize(
         repeats.groupBy("line_hash")
         .agg(F.count_distinct("owner").alias("n_others"))

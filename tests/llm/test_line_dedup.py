@@ -1,11 +1,13 @@
 """Line deduplication against a dictionary of lines, and the levels of its index."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from sunledger.llm.documents import BLANKS
 from sunledger.llm.line_dedup import LineIndex, dedup_lines
+from sunledger.sources.folders import shared_folder
 from tests.llm.support import ODD_ROWS, bag, corpus, lower_ascii, plan_of, with_clashing_columns
 
 FOOTER = "Subscribe to our newsletter"
@@ -42,6 +44,7 @@ def expected(rows):
 def test_any_batching_gives_the_result_of_a_dictionary(spark, batches):
     cleaned = dedup_lines(with_clashing_columns(corpus(spark, ROWS)), batches=batches)
     assert bag(cleaned) == bag(expected(ROWS))
+    assert not list(Path(shared_folder(spark)).glob("*/line_run_*"))
 
 
 def batch(spark, owner, numbers):
