@@ -19,13 +19,14 @@ from sunledger.queries.registry import QUERIES
 from sunledger.session import open_session
 from sunledger.sources.folders import set_local_scratch, tidy
 from sunledger.sources.inputs import Inputs
+from sunledger.sources.listing import watch_folder
 from sunledger.sources.store import BUCKETS_SETTING
 from sunledger.streaming import exports, monitors, quality, readings
 from sunledger.streaming.runner import StreamJob, delivery_stream, follow
 
 # For each streaming job: its class, the catalog table that it needs, and the stream that it reads.
 STREAM_JOBS = {
-    "exports": (exports.ExportIngest, Inputs.sites, exports.export_stream),
+    "exports": (exports.ExportIngest, Inputs.sites, watch_folder),
     "readings": (readings.CleanReadings, None, delivery_stream),
     "daily-energy": (readings.DailyEnergy, None, delivery_stream),
     "self-consumption": (readings.DailySelfConsumption, Inputs.installations, delivery_stream),

@@ -12,6 +12,12 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPA
 _DECIMAL_NUMBER = r"^[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 
 
+def decoded(raw: ColumnOrName) -> Column:
+    """The bytes as UTF-8 if they can be, else as Latin-1."""
+    as_utf8 = F.try_validate_utf8(column(raw).cast("string"))
+    return F.coalesce(as_utf8, F.decode(raw, "ISO-8859-1"))
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space of any sort."""
     text = column(text)

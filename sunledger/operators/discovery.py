@@ -7,10 +7,7 @@ from sunledger.conventions import INJECTION, PRODUCTION, SERIES
 from sunledger.functions import clock
 from sunledger.operators.catalog import catalogued_series
 from sunledger.operators.packing import pack, unpack
-
-
-def _is_csv() -> Column:
-    return F.col("file_name").rlike(r"(?i)\.csv\z")
+from sunledger.sources.exports import is_export
 
 
 def _candidates(sites: DataFrame, files: DataFrame) -> DataFrame:
@@ -23,7 +20,7 @@ def _candidates(sites: DataFrame, files: DataFrame) -> DataFrame:
     id_lengths = ids.agg(F.collect_set(F.length("file_id"))).scalar()
     last_start = F.length("file_name") - F.col("id_length") + 1
     return (
-        files.where(_is_csv())
+        files.where(is_export())
         .select("file_name", id_lengths.alias("id_lengths"))
         .select("file_name", F.explode_outer("id_lengths").alias("id_length"))
         .where(last_start >= 1)
@@ -64,7 +61,7 @@ def unused_files(sites: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.bool_or(F.col("file_name") == F.col("pick")).alias("picked"))
     )
     reason = (
-        F.when(~_is_csv(), "not_csv")
+        F.when(~is_export(), "not_csv")
         .when(F.col("picked").isNull(), "unknown_id")
         .when(~F.col("picked"), "shadowed")
     )
@@ -72,23 +69,23 @@ def unused_files(sites: DataFrame, files: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def ingest_report(sources: DataFrame) -> DataFrame:
+def ingest_report(sources: DataFrame, *more: str) -> DataFrame:
     """Per row of :func:`source_discovery`: ``loaded``, ``missing`` or ``failed``, and the span.
 
-    The rows come with ``n_readings, first_ts, last_ts``, which are null where nothing loads.
+    The rows come with their file's ``n_readings, first_ts, last_ts, error``, all null if it has no
+    line. A file with an error fails, however much of it could be read.
     """
-    status = (
-        F.when(F.col("file_name").isNull(), "missing")
-        .when(F.col("n_readings").isNull(), "failed")
-        .otherwise("loaded")
-    )
+    loads = F.col("error").isNull() & (F.col("n_readings") > 0)
+    status = F.when(F.col("file_name").isNull(), "missing").when(loads, "loaded")
     return sources.select(
         *SERIES,
         "file_name",
-        status.alias("status"),
-        F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
-        clock.month_label("first_ts").alias("first_month"),
-        clock.month_label("last_ts").alias("last_month"),
+        status.otherwise("failed").alias("status"),
+        F.when(loads, F.col("n_readings")).otherwise(0).alias("n_readings"),
+        F.when(loads, clock.month_label("first_ts")).alias("first_month"),
+        F.when(loads, clock.month_label("last_ts")).alias("last_month"),
+        "error",
+        *more,
     )
 
 

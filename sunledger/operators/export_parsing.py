@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import clock, computed_once
 from sunledger.functions.text import decimal_number, strip
 from sunledger.operators.packing import pack, unpack
+from sunledger.sources.exports import with_fields
 from sunledger.sources.folders import materialize
 
 # The shapes of the start date (dd.mm.yyyy) and of the start time (h:m:s) in an export.
@@ -43,9 +44,45 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("ts").isNotNull() & F.col("kwh").isNotNull())
 
 
-def file_packs(rows: DataFrame) -> DataFrame:
-    """Packs of one ``kwh`` per ``file_name`` and stamp, from the first usable line."""
-    return pack(typed_rows(rows), ["file_name"], kwh="min_by(kwh, line_no)")
+def _checksum() -> Column:
+    return F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum")
+
+
+def file_checksums(lines: DataFrame) -> DataFrame:
+    """Per file, without parsing it: a ``checksum`` of its lines, and its ``error`` if it has one."""
+    parts = lines.groupBy("file_name", "error").agg(_checksum())
+    return parts.groupBy("file_name").agg(*_whole_file())
+
+
+def _whole_file() -> list[Column]:
+    return [F.bit_xor("checksum").alias("checksum"), F.min("error").alias("error")]
+
+
+def stamped_lines(lines: DataFrame) -> DataFrame:
+    """All rows of the files with ``ts`` and ``kwh`` added. Only those with a reading have a stamp."""
+    gives_reading = (F.col("line_no") != 1) & F.col("kwh").isNotNull()
+    typed = _with_values(_stripped(with_fields(lines)))
+    return typed.select(*lines.columns, F.when(gives_reading, F.col("ts")).alias("ts"), "kwh")
+
+
+def file_packs(lines: DataFrame) -> DataFrame:
+    """Packs of one ``kwh`` per ``file_name`` and stamp, from the first usable line.
+
+    Each pack has the ``checksum`` of its lines. The lines without a reading, and each ``error``,
+    form packs without a stamp, so one pass over a file tells everything about it.
+    """
+    keys = ["file_name", "error"]
+    return pack(stamped_lines(lines), keys, _checksum(), kwh="min_by(kwh, line_no)")
+
+
+def file_totals(packs: DataFrame) -> DataFrame:
+    """Per file of :func:`file_packs`: ``n_readings, first_ts, last_ts, checksum, error``."""
+    return packs.groupBy("file_name").agg(
+        F.sum(F.size(F.array_compact("kwh"))).alias("n_readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        *_whole_file(),
+    )
 
 
 def rejected_lines(rows: DataFrame) -> DataFrame:

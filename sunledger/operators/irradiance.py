@@ -21,8 +21,8 @@ WH_PER_KWH = 1000
 COORDINATES = {"Latitude": 90, "Longitude": 180}
 
 
-def _stripped(lines: DataFrame) -> DataFrame:
-    return lines.select("location_id", "line_no", computed_once(text=strip("line_text")))
+def _stripped(lines: DataFrame, *more: Column) -> DataFrame:
+    return lines.select("location_id", "line_no", *more, computed_once(text=strip("line_text")))
 
 
 def _is_sample() -> Column:
@@ -36,13 +36,17 @@ def _stamp() -> Column:
 
 
 def file_formats(lines: DataFrame) -> DataFrame:
-    """Per file, in one pass: ``status, header_line, value_column, value_position``."""
+    """Per file, in one pass: ``status, header_line, value_column, value_position, error``.
+
+    A file is ``unreadable`` if any of its rows has an ``error``.
+    """
+    error = F.col("error") if "error" in lines.columns else F.lit(None).cast("string")
     is_header = F.col("text").startswith(HEADER_PREFIX)
     is_impossible = _stamp().isNull() & _is_sample()
     # Ordinary lines fold into one row per file before the header's text is carried along.
     notable = (
-        _stripped(lines)
-        .groupBy("location_id", F.when(is_header, F.col("text")).alias("header"))
+        _stripped(lines, error.alias("error"))
+        .groupBy("location_id", "error", F.when(is_header, F.col("text")).alias("header"))
         .agg(
             F.min(F.when(is_header, F.col("line_no"))).alias("header_line"),
             F.max(F.when(is_impossible, F.col("line_no"))).alias("last_impossible"),
@@ -52,10 +56,12 @@ def file_formats(lines: DataFrame) -> DataFrame:
         F.min("header_line").alias("header_line"),
         F.transform(F.split(F.min_by("header", "header_line"), ","), strip).alias("names"),
         F.max("last_impossible").alias("last_impossible"),
+        F.min("error").alias("error"),
     )
     value_column = F.get(F.filter("names", lambda name: name.startswith(VALUE_PREFIX)), 0)
     status = (
-        F.when(F.col("header_line").isNull(), "no_header")
+        F.when(F.col("error").isNotNull(), "unreadable")
+        .when(F.col("header_line").isNull(), "no_header")
         .when(value_column.isNull(), "no_value_column")
         .when(F.col("last_impossible") > F.col("header_line"), "bad_timestamp")
         .otherwise("ok")
@@ -66,12 +72,13 @@ def file_formats(lines: DataFrame) -> DataFrame:
         "header_line",
         value_column.alias("value_column"),
         F.array_position("names", value_column).cast("int").alias("value_position"),
+        "error",
     )
 
 
 def scan_samples(lines: DataFrame, formats: DataFrame) -> DataFrame:
     """The samples of all usable files as written: ``location_id, line_no, ts, irr_wm2``."""
-    usable = formats.where(F.col("status") == "ok")
+    usable = formats.where(F.col("status") == "ok").drop("error")
     field = F.try_element_at(F.split("text", ","), F.col("value_position"))
     parsed = computed_once(ts=_stamp(), irr_wm2=decimal_number("field"))
     return (

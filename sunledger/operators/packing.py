@@ -17,14 +17,15 @@ from sunledger.functions.arrays import aggregate_by_index
 PACK_SLOTS = 3 * SLOTS_PER_HOUR
 
 
-def pack(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+def pack(rows: DataFrame, keys: list[str], *totals: Column, **aggregates: str) -> DataFrame:
     """Per key and pack, its first slot as ``ts`` and an array for each named SQL aggregate.
 
     Element ``i`` aggregates the rows whose stamp lies exactly ``i`` slots after the pack's. Stamps
-    off the quarter hour get packs of their own, and no pack reaches across midnight.
+    off the quarter hour get packs of their own, and no pack reaches across midnight. ``totals``
+    aggregate a whole pack.
     """
     placed = rows.withColumn("place", clock.slot_of_day("ts") % PACK_SLOTS)
-    return _grouped(placed, keys, "ts", clock.slots(F.col("place")), aggregates)
+    return _grouped(placed, keys, "ts", clock.slots(F.col("place")), aggregates, *totals)
 
 
 def as_packs(readings: DataFrame) -> DataFrame:
@@ -49,12 +50,17 @@ def per_slot(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
 
 
 def _grouped(
-    placed: DataFrame, keys: list[str], time: str, offset: Column, aggregates: dict[str, str]
+    placed: DataFrame,
+    keys: list[str],
+    time: str,
+    offset: Column,
+    aggregates: dict[str, str],
+    *totals: Column,
 ) -> DataFrame:
     arrays = (
         aggregate_by_index(sql, "place", PACK_SLOTS).alias(name) for name, sql in aggregates.items()
     )
-    return placed.withColumn(time, F.col(time) - offset).groupBy(*keys, time).agg(*arrays)
+    return placed.withColumn(time, F.col(time) - offset).groupBy(*keys, time).agg(*arrays, *totals)
 
 
 def _spread(packs: DataFrame, time: str, offset: Column) -> DataFrame:

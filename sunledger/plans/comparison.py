@@ -1,6 +1,5 @@
 """The comparison of production with sunshine, straight from the raw files."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from sunledger.charts.comparison import draw_comparison
 from sunledger.conventions import COMPARISON_YEARS, PRODUCTION
 from sunledger.operators import comparison, irradiance
 from sunledger.operators.cleaning import of_kind
-from sunledger.operators.discovery import source_discovery
 from sunledger.operators.packing import unpack
 from sunledger.plans import ingest
 from sunledger.plans.stages import RunReport, run_stages
@@ -17,8 +15,6 @@ from sunledger.session import concurrently
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
 
-log = logging.getLogger(__name__)
-
 
 def compare(
     spark: SparkSession,
@@ -62,12 +58,13 @@ def _write_sunshine(inputs: Inputs, tables: Outputs, strict: bool) -> None:
 
 def _write_production(inputs: Inputs, tables: Outputs, years: tuple[int, int]) -> None:
     exports = inputs.exports()
-    found = of_kind(source_discovery(inputs.sites(), exports.files), PRODUCTION)
-    sources = tables.write("production_sources", found)
-    if missing := sources.where("NOT found").count():
-        log.warning("%d production series without an export file", missing)
-    readings = unpack(ingest.series_packs(sources, exports))
-    tables.write("monthly_production", comparison.monthly_production(readings, years))
+    found = of_kind(ingest.find_sources(inputs.sites(), exports), PRODUCTION)
+    load = ingest.parse_sources(found, exports)
+    written = tables.write_all(
+        production_sources=lambda: load.report,
+        monthly_production=lambda: comparison.monthly_production(unpack(load.packs), years),
+    )
+    ingest.warn_of_problems(written["production_sources"], "loaded", "production series")
 
 
 def _write_comparisons(sites: DataFrame, tables: Outputs) -> None:

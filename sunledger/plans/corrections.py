@@ -22,7 +22,6 @@ def correct_swapped_files(inputs: Inputs, built: BuildFolder) -> DataFrame:
     changed = corrected.where("swapped")
     if not changed.isEmpty():
         exports = inputs.exports()
-        packs = ingest.series_packs(ingest.find_sources(changed, exports), exports)
-        ingest.load_series(packs, built.store)
+        ingest.load_exports(ingest.find_sources(changed, exports), exports, built.store)
     built.aggregates.write("annual_energy", energy.annual_energy(built.store.read()))
     return corrected

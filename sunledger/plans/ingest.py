@@ -1,6 +1,7 @@
 """Load raw files: meter exports into the readings store, and irradiance files into samples."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from sunledger.conventions import SERIES
 from sunledger.operators import irradiance
 from sunledger.operators.completeness import presence
 from sunledger.operators.discovery import ingest_report, source_discovery
-from sunledger.operators.export_parsing import file_packs, typed_rows
+from sunledger.operators.export_parsing import file_packs, file_totals, stamped_lines
 from sunledger.operators.packing import unpack
-from sunledger.sources.exports import Exports
+from sunledger.sources.exports import FILE_STATE, Exports
 from sunledger.sources.folders import materialize
 from sunledger.sources.outputs import Outputs
 from sunledger.sources.store import Store
@@ -19,24 +20,53 @@ from sunledger.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Load:
+    """What the files of some series hold.
+
+    ``report`` is the ingest report, with the ``checksum`` and ``FILE_STATE`` by which a later run
+    knows each file again. ``packs`` are the readings of the series that load, as
+    ``site_id, kind, ts, kwh, file_name``.
+    """
+
+    report: DataFrame
+    packs: DataFrame
+
+    @property
+    def series(self) -> DataFrame:
+        """The series that load."""
+        return self.report.where(F.col("status") == "loaded").select(*SERIES)
+
+
 def find_sources(sites: DataFrame, exports: Exports) -> DataFrame:
-    """Settle which file each catalogued series is loaded from."""
-    return materialize(source_discovery(sites, exports.files))
+    """Settle which file each catalogued series is loaded from, and note its ``FILE_STATE``."""
+    picks = source_discovery(sites, exports.files).join(exports.files, "file_name", "left")
+    return materialize(picks.select(*SERIES, "file_name", *FILE_STATE))
+
 
+def parse_sources(sources: DataFrame, exports: Exports) -> Load:
+    """Read and parse the files of these rows of :func:`find_sources`, once each."""
+    parsed = materialize(file_packs(exports.only(sources).lines))
+    totals = sources.join(file_totals(parsed), "file_name", "left")
+    report = materialize(ingest_report(totals, "checksum", *FILE_STATE))
+    loaded = report.where(F.col("status") == "loaded").select(*SERIES, "file_name")
+    packs = parsed.where(F.col("ts").isNotNull()).join(loaded, "file_name")
+    return Load(report, packs.select(*SERIES, "ts", "kwh", "file_name"))
 
-def series_packs(sources: DataFrame, exports: Exports) -> DataFrame:
-    """The clean readings of the ``sources``, in packs: ``site_id, kind, ts, kwh, file_name``."""
-    packs = file_packs(exports.only(sources).rows)
-    return packs.join(sources, "file_name").select(*SERIES, "ts", "kwh", "file_name")
+
+def catalog_packs(sites: DataFrame, exports: Exports) -> DataFrame:
+    """The :attr:`Load.packs` of all series of these sites."""
+    return parse_sources(find_sources(sites, exports), exports).packs
 
 
 def preview_load(sources: DataFrame, exports: Exports) -> DataFrame:
     """The ingest report that a load would give, from one bit per stamp."""
-    blocks = presence(typed_rows(exports.only(sources).rows), ["file_name"])
+    blocks = presence(stamped_lines(exports.only(sources).lines), ["file_name", "error"])
     totals = blocks.groupBy("file_name").agg(
         F.sum(F.bit_count("mask")).alias("n_readings"),
         F.min("block_start").alias("first_ts"),
         F.max("block_start").alias("last_ts"),
+        F.min("error").alias("error"),
     )
     return ingest_report(sources.join(totals, "file_name", "left"))
 
@@ -63,13 +93,9 @@ def load_series(packs: DataFrame, store: Store, series: DataFrame | None = None)
 
 def load_exports(sources: DataFrame, exports: Exports, store: Store) -> DataFrame:
     """Load the ``sources`` into the store and return the ingest report. No file stops the load."""
-    loaded = load_series(series_packs(sources, exports), store)
-    totals = loaded.groupBy(*SERIES).agg(
-        F.count("*").alias("n_readings"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
-    return ingest_report(sources.join(totals, SERIES, "left"))
+    load = parse_sources(sources, exports)
+    load_series(load.packs, store, load.series)
+    return load.report
 
 
 def load_irradiance(lines: DataFrame, reports: Outputs, strict: bool = False) -> DataFrame:

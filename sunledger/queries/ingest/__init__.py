@@ -29,7 +29,7 @@ def unused_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that no series loads, with the reason and their number of lines."""
     fleet = Fleet(spark, data_dir)
     exports = fleet.exports(every_file=True)
-    sizes = exports.lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    sizes = exports.lines.groupBy("file_name").agg(F.count("line_no").alias("n_lines"))
     unused = discovery.unused_files(fleet.sites(), exports.files)
     return unused.join(sizes, "file_name", "left").fillna(0, ["n_lines"])
 
@@ -73,7 +73,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load gives each catalogued series, without storing anything."""
     fleet = Fleet(spark, data_dir)
     exports = fleet.exports()
-    return ingest.preview_load(ingest.find_sources(fleet.sites(), exports), exports)
+    return ingest.preview_load(ingest.find_sources(fleet.sites(), exports), exports).drop("error")
 
 
 def readings_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def readings_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store.readings_store(spark, work_folder(spark, "readings"), "origin string")
     stored.overwrite(fleet.packs().withColumn("origin", F.lit("earlier")))
     exports = fleet.exports()
-    loaded = ingest.series_packs(ingest.find_sources(fleet.sites(), exports), exports)
-    ingest.load_series(loaded.withColumn("origin", F.lit("export")), stored)
+    load = ingest.parse_sources(ingest.find_sources(fleet.sites(), exports), exports)
+    ingest.load_series(load.packs.withColumn("origin", F.lit("export")), stored, load.series)
     return stored.read()
 
 
@@ -93,8 +93,7 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     The stamps concerned are written to the table ``reload_changes``. No stored reading is touched.
     """
     fleet = Fleet(spark, data_dir)
-    exports = fleet.exports()
-    exported = ingest.series_packs(ingest.find_sources(fleet.sites(), exports), exports)
+    exported = ingest.catalog_packs(fleet.sites(), fleet.exports())
     stamps = reconciliation.compare_stamps(fleet.packs(), exported)
     changes = stamps.where(F.col("change") != "same")
     Outputs(spark, work_folder(spark, "reconciliation")).write("reload_changes", changes)

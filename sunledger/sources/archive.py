@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.session import concurrently
-from sunledger.sources.files import write_files
+from sunledger.sources.files import IMPOSSIBLE_NAME, write_files
 from sunledger.sources.folders import exists
 from sunledger.sources.inputs import Inputs
 
@@ -44,12 +44,12 @@ def restore_exports(files: DataFrame, lines: DataFrame, folder: str) -> DataFram
         "file_name", "line_no", head.alias("head"), _encoded(_ended()).alias("content")
     )
     ends = files.select("file_name", F.lit(None), F.lit(b""), F.lit(b""))
-    return write_files(pieces.union(ends), [F.asc_nulls_last("line_no")], folder)
+    return write_files(pieces.union(ends), [F.asc_nulls_last("line_no")], folder, IMPOSSIBLE_NAME)
 
 
 def restore_irradiance(lines: DataFrame, folder: str) -> DataFrame:
     """Write each location's lines to ``<location_id>.csv`` and list what was written."""
-    pieces = lines.withColumns(
+    pieces = lines.where(F.col("line_no").isNotNull()).withColumns(
         {"file_name": F.concat("location_id", F.lit(".csv")), "content": _ended().cast("binary")}
     )
     return write_files(pieces, ["line_no"], folder)

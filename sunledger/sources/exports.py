@@ -1,14 +1,15 @@
 """Raw meter exports, from a folder of CSV files or from tables that archive their lines."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from sunledger.sources import text_files
-from sunledger.sources.files import original_name, scanned_name
-from sunledger.sources.folders import file_names
+from sunledger.sources.listing import list_folder
+from sunledger.sources.text_files import read_lines, without_errors, without_jumps
 
 # Position, from 1, of the fields that matter: start date, start time and energy. Header names
 # vary with the encoding and are never looked at.
@@ -20,61 +21,92 @@ EXPORT_SCHEMA = ", ".join(
     f"{_FIELD_NAMES.get(position, f'unused_{position}')} string"
     for position in range(1, max(_FIELD_NAMES) + 1)
 )
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-CSV_FILES = "*.[cC][sS][vV]"
+
+# While these stay as they are, a file is taken to be untouched. An archive does not know them.
+FILE_STATE = ["n_bytes", "modified_ns"]
 
 
 @dataclass(frozen=True)
-class Exports:
-    """A set of export files: each ``file_name``, and their ``line_no`` and ``line_text``."""
+class Exports(ABC):
+    """A set of export files. ``files`` has each one's ``file_name, n_bytes, modified_ns``."""
 
     files: DataFrame
-    lines: DataFrame
+
+    @property
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """``file_name, line_no, line_text``, and a row with an ``error`` where reading fails."""
 
     @property
     def rows(self) -> DataFrame:
         """``file_name, line_no, date_text, time_text, value_text`` of the lines below line 1."""
         return split_lines(self.lines).select("file_name", "line_no", *FIELD_POSITIONS)
 
-    def only(self, wanted: DataFrame) -> "Exports":
-        """The files whose ``file_name`` is wanted. The lines of the others are never parsed."""
-        names = wanted.select("file_name")
-        files, lines = (it.join(names, "file_name", "left_semi") for it in (self.files, self.lines))
-        return Exports(files, lines)
+    def only(self, wanted: DataFrame) -> Self:
+        """The files whose ``file_name`` is wanted. The others are never opened or parsed."""
+        return replace(self, files=_named_in(self.files, wanted))
 
     def numbered(self) -> "Exports":
         """With exact line numbers in large files too. A load needs only their order."""
-        return Exports(self.files, text_files.without_jumps(self.lines))
+        return self
+
+
+@dataclass(frozen=True)
+class ExportTable(Exports):
+    """Exports whose lines are the rows of a table."""
+
+    table: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.table
+
+    def only(self, wanted: DataFrame) -> Self:
+        return replace(super().only(wanted), table=_named_in(self.table, wanted))
+
+
+@dataclass(frozen=True)
+class ExportFolder(Exports):
+    """Exports that are rows of a folder's listing, in any mix of UTF-8 and Latin-1."""
 
+    folder: str
 
-def is_export(name: str) -> bool:
-    """Whether a file of this name can be an export."""
-    return name.lower().endswith(".csv")
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_lines(self.files, self.folder)
+
+    def numbered(self) -> Exports:
+        return ExportTable(self.files, without_jumps(self.lines))
+
+
+def _named_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(wanted.select("file_name"), "file_name", "left_semi")
 
 
 def scan_folder(spark: SparkSession, folder: str, every_file: bool = False) -> Exports:
-    """The CSV files of a folder, or ``every_file``, in any mix of UTF-8 and Latin-1."""
-    names = [name for name in file_names(spark, folder) if every_file or is_export(name)]
-    unseen = [name for name in names if text_files.is_hidden(name) or not is_export(name)]
-    return Exports(
-        named_files(spark, names), text_files.read_lines(spark, folder, CSV_FILES, unseen)
-    )
+    """The CSV files at the top of a folder, or ``every_file`` there."""
+    files = list_folder(spark, folder)
+    return ExportFolder(files if every_file else files.where(is_export()), folder)
 
 
-def named_files(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The ``file_name`` of the files that are stored under these names."""
-    listed = text_files.name_table(spark, names)
-    return listed.select(original_name(F.col("name")).alias("file_name"))
+def scan_archive(files: DataFrame, lines: DataFrame) -> Exports:
+    """The exports held by the tables ``export_files`` and ``export_lines``."""
+    unknown = (F.lit(None).cast("long").alias(name) for name in FILE_STATE)
+    return ExportTable(files.select("file_name", *unknown), without_errors(lines))
 
 
-def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``file_name`` of each CSV file that Spark's readers see, without reading it."""
-    reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
-    return reader.load(folder, pathGlobFilter=CSV_FILES).select(scanned_name().alias("file_name"))
+def is_export() -> Column:
+    """Whether a file of this ``file_name`` can be an export."""
+    return F.col("file_name").rlike(r"(?i)\.csv\z")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The lines below the headers, with the three fields that matter added."""
+    return with_fields(lines.where(F.col("line_no") != 1))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """All rows, with the three fields that matter added."""
     separator, last = CSV_DIALECT["sep"], max(_FIELD_NAMES)
     padded = F.concat("line_text", F.lit(separator * last))
     plain = [
@@ -89,10 +121,4 @@ def split_lines(lines: DataFrame) -> DataFrame:
     is_quoted = F.col("line_text").contains(CSV_DIALECT["quote"])
     fields = F.when(is_quoted, parsed).otherwise(F.array(F.struct(*plain)))
     # Behind a generator the line is split once, rather than again for every filter on a field.
-    split = lines.where(F.col("line_no") != 1).select("*", F.inline(fields))
-    return split.select(*lines.columns, *FIELD_POSITIONS)
-
-
-def scan_archive(files: DataFrame, lines: DataFrame) -> Exports:
-    """The exports held by the tables ``export_files`` and ``export_lines``."""
-    return Exports(files.select("file_name"), lines)
+    return lines.select("*", F.inline(fields))

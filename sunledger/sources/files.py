@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from sunledger.sources.folders import make_folder, materialize, qualified
 
-# Names that Spark hides or that a Hadoop path cannot hold are stored URL-encoded behind a prefix.
-_AWKWARD_NAME = r"^\Z|^[_.]|^escaped~|[/:\\\x00-\x1F\x7F]"
+# Names that no folder can hold are stored URL-encoded behind a prefix. By default, so are those
+# that Spark hides or that a Hadoop path cannot hold.
+IMPOSSIBLE_NAME = r"^\.{0,2}\Z|^escaped~|[/\x00]"
+AWKWARD_NAME = IMPOSSIBLE_NAME + r"|^[_.]|[:\\\x01-\x1F\x7F]"
 _ESCAPE_PREFIX = "escaped~"
 
 _BUFFER_BYTES = 1 << 20
 
 
-def stored_name(name: str) -> str:
+def stored_name(name: str, escaped: str = AWKWARD_NAME) -> str:
     """The name under which a file is safe to store inside a folder; most names stay as they are."""
-    return _ESCAPE_PREFIX + quote_plus(name) if re.search(_AWKWARD_NAME, name) else name
+    return _ESCAPE_PREFIX + quote_plus(name) if re.search(escaped, name) else name
 
 
 def original_name(stored: Column) -> Column:
@@ -35,17 +37,9 @@ def original_name(stored: Column) -> Column:
     return F.coalesce(F.when(stored.startswith(_ESCAPE_PREFIX), unescaped), stored)
 
 
-def scanned_name() -> Column:
-    """In a file scan, the :func:`original_name` of the current row's file."""
-    in_uri = F.col("_metadata.file_name")
-    decoded = original_name(F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B"))))
-    spaced = F.replace(in_uri, F.lit("%20"), F.lit(" "))
-    # This is evaluated for every line, and most names need no decoder.
-    is_plain = ~spaced.contains("%") & ~in_uri.startswith(_ESCAPE_PREFIX)
-    return F.when(is_plain, spaced).otherwise(decoded)
-
-
-def write_files(pieces: DataFrame, order: list, folder: str) -> DataFrame:
+def write_files(
+    pieces: DataFrame, order: list, folder: str, escaped: str = AWKWARD_NAME
+) -> DataFrame:
     """Write the binary ``content`` of the pieces, in order, to the files named by ``file_name``.
 
     If the pieces have a binary ``head``, that of a file's first piece opens the file. Pieces are
@@ -61,7 +55,7 @@ def write_files(pieces: DataFrame, order: list, folder: str) -> DataFrame:
         .sortWithinPartitions(F.xxhash64("file_name"), "file_name", *order)
         .select("file_name", head, "content")
     )
-    writer = partial(_stream_to_files, qualified(spark, folder))
+    writer = partial(_stream_to_files, qualified(spark, folder), escaped)
     return materialize(ordered.mapInArrow(writer, "file_name string, path string, n_bytes bigint"))
 
 
@@ -75,11 +69,13 @@ def arrow_location(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _stream_to_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stream_to_files(
+    folder: str, escaped: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, base = arrow_location(folder)
     runs = (run for batch in batches for run in _joined_by_file(batch))
     for file_name, group in itertools.groupby(runs, itemgetter(0)):
-        draft, stored = f"{base}/_writing-{uuid.uuid4().hex}", stored_name(file_name)
+        draft, stored = f"{base}/_writing-{uuid.uuid4().hex}", stored_name(file_name, escaped)
         with io.BufferedWriter(file_system.open_output_stream(draft), _BUFFER_BYTES) as stream:
             _, head, content = next(group)
             n_bytes = stream.write(head + content) + sum(stream.write(run[2]) for run in group)

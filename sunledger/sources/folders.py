@@ -151,21 +151,6 @@ def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The name of every file in a folder, be it hidden or empty."""
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location)
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    # One call for all names. Whatever is named like a CSV file is taken for a file.
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    names = [path.rpartition("/")[2] for path in joined.split("\0") if path]
-    return [
-        name
-        for number, name in enumerate(names)
-        if name.lower().endswith(".csv") or entries[number].isFile()
-    ]
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.sources.exports import Exports, scan_archive, scan_folder
-from sunledger.sources.folders import exists, file_names, no_rows
-from sunledger.sources.text_files import is_hidden, read_lines
+from sunledger.sources.folders import exists, no_rows
+from sunledger.sources.listing import list_folder
+from sunledger.sources.text_files import read_lines, without_errors
 
 _PER_KIND = "struct<injection: string, production: string>"
 SCHEMAS = {
@@ -87,13 +88,11 @@ class Inputs:
         return scan_archive(self.table("export_files"), self.table("export_lines"))
 
     def irradiance_lines(self) -> DataFrame:
-        """The lines of all irradiance files; none if the fleet has no irradiance data."""
+        """The lines of all irradiance files, and their read errors. A fleet may have none."""
         folder = self.irradiance_folder
         if not exists(self.spark, folder):
-            return self.optional_table("irradiance_lines")
-        names = (name for name in file_names(self.spark, folder) if name.endswith(".csv"))
-        return read_lines(self.spark, folder, "*.csv", list(filter(is_hidden, names))).select(
-            F.regexp_replace("file_name", r"\.csv\z", "").alias("location_id"),
-            "line_no",
-            "line_text",
-        )
+            return without_errors(self.optional_table("irradiance_lines"))
+        files = list_folder(self.spark, folder).where(F.col("file_name").endswith(".csv"))
+        location = F.left("file_name", F.length("file_name") - len(".csv"))
+        lines = read_lines(files.withColumn("file_name", location), folder)
+        return lines.withColumnRenamed("file_name", "location_id")

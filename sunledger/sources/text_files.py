@@ -1,144 +1,121 @@
-"""The files of a folder as they are: every name, and every physical line with its position.
+"""The lines of the files that a table lists, each with its position.
 
-Spark's own reader does the bulk. It passes over names that start with ``_`` or ``.`` and over files
-of zero bytes, so names come from the file system, and tasks read such files by byte ranges.
+Spark's text source wants all paths on its driver, cannot open every name, reports no line numbers
+and ends the job at the first bad file. So the listing is cut into byte ranges, which Spark deals
+out, and a task fetches the bytes of its ranges. No other file is opened, small files share a task,
+and a large one is read by many.
 """
 
-import io
+import codecs
+import os
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from sunledger.session import spread
-from sunledger.sources import folders
-from sunledger.sources.files import arrow_location, original_name, scanned_name
+from sunledger.functions.numbers import whole_quotient
+from sunledger.functions.text import decoded
+from sunledger.sources.files import arrow_location
+from sunledger.sources.folders import materialize, qualified
 
-RANGE_BYTES = 16 * 2**20
+RANGE_BYTES = 2 * 2**20
+TASK_BYTES = 128 * 2**20
+# Line ends are searched for in steps of this size. Opening a file counts as one such step.
+PEEK_BYTES = 64 * 2**10
+# A file with a longer line is no text, and is reported as unreadable.
+LONGEST_LINE_BYTES = 64 * 2**20
 
-_LINES = "file_name string, split_start bigint, line_no bigint, line_text string"
-_SCANNED = "name string, split_start bigint, row_no bigint, raw binary, is_whole_file boolean"
-_UTF8_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
+_RANGES = "file_name string, start bigint, lines array<binary>, error string"
 
 
-def split_per_task(spark: SparkSession) -> SparkSession:
-    """A twin of the session whose scans give each file, or split of a file, a task of its own.
+def read_lines(files: DataFrame, folder: str) -> DataFrame:
+    """``file_name, line_no, line_text, error`` for these rows of the folder's listing.
 
-    A row's number in its task is then its number in the split, which no scan reports otherwise.
+    A line is UTF-8 if it can be, else Latin-1. Lines end with a line feed, or with a carriage
+    return in a file that begins with such lines only. Numbers start at 1 and grow through a file,
+    but jump where a range begins. A range that cannot be read gives one row with just the
+    ``error``, which is null on all other rows.
     """
-    twin = spark.newSession()
-    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        if spark.conf.isModifiable(key) or key.startswith("spark.sunledger."):
-            twin.conf.set(key, value)
-    twin.conf.unset("spark.sql.files.maxPartitionNum")
-    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    twin.conf.set("spark.sql.files.openCostInBytes", split_bytes)
-    return twin
-
-
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, glob: str) -> DataFrame:
-    """The undecoded lines of the files that Spark sees, by a reader of :func:`split_per_task`."""
-    unread = F.col("_metadata.file_size") - F.octet_length("value")
-    return reader.text(folder, lineSep="\n", pathGlobFilter=glob).select(
-        scanned_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw"),
-        unread.isin(0, len(_UTF8_MARK)).alias("is_whole_file"),
+    spark = files.sparkSession
+    size = F.coalesce("n_bytes", F.lit(1))
+    starts = F.sequence(F.lit(0).cast("long"), size - 1, F.lit(RANGE_BYTES))
+    ranges = files.where(size > 0).select(
+        "file_name", "stored_name", "n_bytes", F.explode(starts).alias("start")
     )
-
-
-def decoded_lines(scanned: DataFrame) -> DataFrame:
-    """From :func:`scan_text`, before any shuffle: ``file_name, split_start, line_no, line_text``.
-
-    A line is UTF-8 if it can be, else Latin-1. Carriage returns end lines only in a file without
-    any line feed. Numbers start at 1 and grow through a file, but jump where a split begins.
-    """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    if "row_no" not in scanned.columns:
-        scanned = scanned.withColumn("row_no", row_in_task)
-    raw = F.col("raw").cast("string")
-    text = F.coalesce(F.try_validate_utf8(raw), F.decode(raw.cast("binary"), "ISO-8859-1"))
-    text = F.rtrim(text, F.lit("\r"))
-    texts = F.when(F.col("is_whole_file"), F.split(text, "\r")).otherwise(F.array(text))
-    # A split has at most one line more than bytes, so its numbers stay below those of the next.
-    line_no = 2 * F.col("split_start") + F.col("row_no") + F.col("pos") + 1
-    return scanned.select("*", F.posexplode_outer(texts).alias("pos", "line_text")).select(
-        "file_name", "split_start", line_no.alias("line_no"), "line_text"
-    )
-
-
-def read_lines(spark: SparkSession, folder: str, glob: str, further: list[str]) -> DataFrame:
-    """The :func:`decoded_lines` of visible files that match ``glob``, and of ``further`` ones."""
-    visible = decoded_lines(scan_text(split_per_task(spark).read, folder, glob))
-    return read_named(spark, folder, further).unionByName(visible)
-
-
-def read_named(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """The :func:`decoded_lines` of these files, whatever their names would mean to Spark."""
-    if not names:
-        return folders.no_rows(spark, _LINES)
-    location = folders.qualified(spark, folder)
-    ranges = name_table(spark, names).mapInArrow(
-        partial(_byte_ranges, location), "name string, split_start bigint, split_end bigint"
+    volume = files.agg(F.sum(size + PEEK_BYTES)).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, volume // TASK_BYTES)
+    fetch = partial(_fetch, qualified(spark, folder))
+    return (
+        ranges.repartition(n_tasks)
+        .mapInArrow(fetch, _RANGES)
+        .select("file_name", "start", "error", F.posexplode_outer("lines").alias("place", "raw"))
+        .select(
+            "file_name",
+            # A range has no more lines than bytes, so its numbers stay below those of the next.
+            (F.col("start") + F.col("place") + 1).alias("line_no"),
+            F.rtrim(decoded("raw"), F.lit("\r")).alias("line_text"),
+            "error",
+        )
     )
-    scanned = spread(ranges, ranges.columns).mapInArrow(partial(_read_ranges, location), _SCANNED)
-    return decoded_lines(scanned.withColumn("file_name", original_name(F.col("name"))))
-
 
-def name_table(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The names as the column ``name``."""
-    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
 
-
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file of this name."""
-    is_summary = name.startswith(("_metadata", "_common_metadata"))
-    return name.startswith(".") or name.startswith("_") and "=" not in name and not is_summary
+def without_errors(lines: DataFrame) -> DataFrame:
+    """Archived lines in the form of :func:`read_lines`."""
+    return lines.withColumn("error", F.lit(None).cast("string"))
 
 
 def without_jumps(lines: DataFrame) -> DataFrame:
-    """Number :func:`decoded_lines` as an editor would. That takes a pass to count each split."""
-    if "split_start" not in lines.columns:
-        return lines
-    split = ["file_name", "split_start"]
-    up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shift = up_to_here - F.col("count") - 2 * F.col("split_start")
-    shifts = lines.groupBy(*split).count().select(*split, shift.alias("shift"))
-    later_splits = folders.materialize(shifts.where(F.col("split_start") > 0))
+    """Number :func:`read_lines` as an editor would. That takes a pass to count each range."""
+    keys = ["file_name", "range_no"]
+    ranged = lines.withColumn("range_no", whole_quotient(F.col("line_no") - 1, RANGE_BYTES))
+    up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("range_no"))
+    shift = up_to_here - F.col("count") - F.col("range_no") * RANGE_BYTES
+    counts = ranged.groupBy(*keys).agg(F.count("line_no").alias("count"))
+    shifts = materialize(counts.select(*keys, shift.alias("shift")).where(F.col("range_no") > 0))
     line_no = F.col("line_no") + F.coalesce("shift", F.lit(0))
-    return lines.join(later_splits, split, "left").select(
-        "file_name", line_no.alias("line_no"), "line_text"
-    )
+    return ranged.join(shifts, keys, "left").withColumn("line_no", line_no).select(lines.columns)
 
 
-def _byte_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = arrow_location(folder)
-    for name in (name for batch in batches for name in batch["name"].to_pylist()):
-        for start in range(0, file_system.get_file_info(f"{base}/{name}").size, RANGE_BYTES):
-            yield pa.record_batch(
-                {"name": [name], "split_start": [start], "split_end": [start + RANGE_BYTES]}
-            )
-
-
-def _read_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each range's lines: those that begin after its start and no later than its end."""
-    file_system, base = arrow_location(folder)
-    for name, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
-        with io.BufferedReader(file_system.open_input_file(f"{base}/{name}")) as stream:
-            stream.seek(start)
-            content = stream.read(end - start) + stream.readline()
-        content = content.partition(b"\n")[2] if start else content.removeprefix(_UTF8_MARK)
-        lines = content.removesuffix(b"\n").split(b"\n")
-        if content:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        content = error = None
+        try:
+            with file_system.open_input_file(os.fsencode(f"{base}/") + row["stored_name"]) as file:
+                if file.size() != row["n_bytes"]:
+                    raise OSError("the file has changed since the folder was listed")
+                content = _lines_from(file, row["start"])
+        except (OSError, UnicodeError) as problem:
+            error = f"{type(problem).__name__}: {problem}"
+        if content is not None or error:
             yield pa.record_batch(
                 {
-                    "name": [name] * len(lines),
-                    "split_start": [start] * len(lines),
-                    "row_no": range(len(lines)),
-                    "raw": lines,
-                    "is_whole_file": [not start and b"\n" not in content] * len(lines),
+                    "file_name": [row["file_name"]],
+                    "start": [row["start"]],
+                    "lines": pc.split_pattern(pa.array([content], pa.binary()), "\n"),
+                    "error": pa.array([error], pa.string()),
                 }
             )
+
+
+def _lines_from(file: pa.NativeFile, start: int) -> bytes | None:
+    """The lines that begin in the range, joined by line feeds; ``None`` if there is none."""
+    head = file.read_at(PEEK_BYTES, 0).removesuffix(b"\n")
+    line_end = b"\r" if b"\r" in head and b"\n" not in head else b"\n"
+
+    def next_line(offset: int) -> int:
+        for at in range(offset - 1, file.size(), PEEK_BYTES):
+            if (found := file.read_at(PEEK_BYTES, at).find(line_end)) >= 0:
+                return at + found + 1
+            if at - offset > LONGEST_LINE_BYTES:
+                raise OSError(f"not a text file: a line has over {LONGEST_LINE_BYTES} bytes")
+        return file.size()
+
+    first = next_line(start) if start else len(codecs.BOM_UTF8) * head.startswith(codecs.BOM_UTF8)
+    content = file.read_at(next_line(start + RANGE_BYTES) - first, first)
+    if not content:
+        return None
+    return content.removesuffix(b"\n").removesuffix(b"\r").replace(line_end, b"\n")

@@ -5,73 +5,48 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES
 from sunledger.functions import clock
-from sunledger.operators.discovery import source_discovery
-from sunledger.plans.ingest import load_series, series_packs
-from sunledger.sources import text_files
+from sunledger.plans.ingest import find_sources, load_series, parse_sources, warn_of_problems
 from sunledger.sources.archive import restore_exports
-from sunledger.sources.exports import CSV_FILES, Exports, is_export, list_files, named_files
-from sunledger.sources.folders import file_names, materialize
+from sunledger.sources.exports import FILE_STATE, ExportFolder
+from sunledger.sources.folders import materialize
+from sunledger.sources.listing import watch_folder
 from sunledger.sources.store import Store, readings_store
-from sunledger.streaming.runner import REPLAY_WAVES, follow, in_waves, stream_reader
+from sunledger.streaming.runner import REPLAY_WAVES, follow, in_waves
 
-_SOURCE_SCHEMA = "site_id string, kind string, file_name string"
-
-
-def export_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of new export files, and one empty row per file so that none goes unnoticed."""
-    session = text_files.split_per_task(spark)
-    lines = text_files.scan_text(stream_reader(session), folder, CSV_FILES)
-    return lines.unionByName(list_files(stream_reader(session), folder), allowMissingColumns=True)
+_SOURCE_SCHEMA = "site_id string, kind string, file_name string, n_bytes bigint, modified_ns bigint"
 
 
 class ExportIngest:
     """Gives each series the readings of the smallest matching file name seen so far.
 
-    No stream delivers hidden or empty files. If ``landing`` names the watched folder, they are
-    taken in with the next batch.
+    A micro-batch is a listing of ``landing``, and only the files that take over a series are
+    opened. So is a series' own file once it has been written anew. A file that cannot be read
+    changes nothing, and is tried again with the next batch.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, sites: DataFrame, landing: str | None = None
-    ):
-        self.spark, self.sites, self.landing = spark, sites, landing
+    def __init__(self, spark: SparkSession, folder: str, sites: DataFrame, landing: str):
+        self.sites, self.landing = sites, landing
         self.store = readings_store(spark, f"{folder}/readings", "file_name string")
         self.sources = Store(spark, f"{folder}/sources", _SOURCE_SCHEMA, SERIES)
 
     def update(self, batch: DataFrame) -> None:
-        """Replace the series that a file of this batch of :func:`export_stream` takes over."""
-        lines = text_files.decoded_lines(batch)
-        if self.landing:
-            lines = self._passed_over().unionByName(lines)
-        files = materialize(lines.groupBy("file_name").agg(F.count("line_no").alias("n_lines")))
-        current = self.sources.current().withColumnRenamed("file_name", "current")
-        # A file's lines and its empty row may come in different batches, in either order.
-        takes_over = (
-            F.col("current").isNull()
-            | (F.col("file_name") < F.col("current"))
-            | ((F.col("file_name") == F.col("current")) & (F.col("n_lines") > 0))
-        )
-        changed = materialize(
-            source_discovery(self.sites, files)
-            .join(files, "file_name")
-            .join(current, SERIES, "left")
-            .where(takes_over)
-            .select(*SERIES, "file_name")
+        """Replace the series that a file of this listing takes over."""
+        exports = ExportFolder(materialize(batch), self.landing)
+        source = F.struct("file_name", *FILE_STATE)
+        current = self.sources.current().select(*SERIES, source.alias("current"))
+        takes_over = F.col("current").isNull() | (
+            (F.col("file_name") <= F.col("current.file_name")) & (source != F.col("current"))
         )
+        picks = find_sources(self.sites, exports).where(F.col("file_name").isNotNull())
+        changed = materialize(picks.join(current, SERIES, "left").where(takes_over).drop("current"))
+        if changed.isEmpty():
+            return
+        load = parse_sources(changed, exports)
+        warn_of_problems(load.report, "loaded", "series")
+        read = load.report.where(F.col("error").isNull())
         # The readings go first: a stop in between leaves the old source, and the batch is redone.
-        load_series(series_packs(changed, Exports(files, lines)), self.store, changed)
-        self.sources.replace(changed.select(*SERIES), changed, may_vacate=False)
-
-    def _passed_over(self) -> DataFrame:
-        """The lines of hidden files, and an empty row per hidden or empty file, unless in use."""
-        names = list(filter(is_export, file_names(self.spark, self.landing)))
-        hidden = list(filter(text_files.is_hidden, names))
-        seen = list_files(self.spark.read, self.landing)
-        unseen = named_files(self.spark, names).join(seen, "file_name", "left_anti")
-        rows = text_files.read_named(self.spark, self.landing, hidden).unionByName(
-            unseen, allowMissingColumns=True
-        )
-        return materialize(rows.join(self.sources.current(), "file_name", "left_anti"))
+        load_series(load.packs, self.store, read)
+        self.sources.upsert(read)
 
     def result(self) -> DataFrame:
         """The stored readings, each with the file it came from."""
@@ -84,6 +59,6 @@ def replay_exports(
     """Restore archived exports in their order of delivery, resuming the stream after each wave."""
     for wave in in_waves(files, clock.slot_number("delivered_at"), waves):
         restore_exports(wave, lines.join(wave, "file_name", "left_semi"), job.landing)
-        stream = export_stream(files.sparkSession, job.landing)
+        stream = watch_folder(files.sparkSession, job.landing)
         follow(job, stream, f"{folder}/checkpoint").awaitTermination()
     return job.result()

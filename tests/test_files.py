@@ -45,8 +45,8 @@ G(i): global irradiance (W/m²)
 """
 
 
-def file_readings(rows):
-    return unpack(file_packs(rows))
+def file_readings(exports):
+    return unpack(file_packs(exports.lines)).select("file_name", "ts", "kwh")
 
 
 def test_encodings_and_line_ends_do_not_change_the_readings(spark, tmp_path):
@@ -59,19 +59,20 @@ def test_encodings_and_line_ends_do_not_change_the_readings(spark, tmp_path):
         (tmp_path / name).write_text(EXPORT, encoding, newline=line_end)
     (tmp_path / "d.csv.bak").write_text(EXPORT, "utf-8")
     kept = {"01:45": 0.25, "02:00": 1.5, "02:15": 2.75, "02:45": -0.5}
-    assert tuples(file_readings(scan_folder(spark, str(tmp_path)).rows)) == [
+    assert tuples(file_readings(scan_folder(spark, str(tmp_path)))) == [
         (name, at(f"2023-10-29 {time}"), kwh) for name in variants for time, kwh in kept.items()
     ]
 
 
-def test_the_earlier_line_wins_across_splits(spark, tmp_path, setting):
-    setting("spark.sql.files.maxPartitionBytes", "2000")
+def test_the_earlier_line_wins_across_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "RANGE_BYTES", 2000)
     stamps = [at("2023-01-01") + index * SLOT for index in range(70)]
     lines = [export_line(ts, float(copy)) for copy in range(4) for ts in stamps]
     (tmp_path / "a.csv").write_text("\n".join([EXPORT_HEADER, *lines]), "utf-8")
-    rows = scan_folder(spark, str(tmp_path)).rows
-    assert rows.rdd.getNumPartitions() > 5
-    assert tuples(file_readings(rows), "ts", "kwh") == [(ts, 0.0) for ts in stamps]
+    exports = scan_folder(spark, str(tmp_path))
+    n_tasks = exports.lines.selectExpr("spark_partition_id()").distinct().count()
+    assert n_tasks >= min(6, spark.sparkContext.defaultParallelism)
+    assert tuples(file_readings(exports), "ts", "kwh") == [(ts, 0.0) for ts in stamps]
 
 
 def test_a_folder_is_read_as_it_lies_on_disk(spark, tmp_path):
@@ -111,14 +112,14 @@ def test_a_folder_is_read_as_it_lies_on_disk(spark, tmp_path):
     ]
 
 
-def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, setting, monkeypatch):
-    setting("spark.sql.files.maxPartitionBytes", "16")
+def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "RANGE_BYTES", 16)
     lines = ["", "a" * 14, "b" * 15, "c" * 16, *[""] * 40, "d" * 50, "é"]
-    for name in ("_hidden.csv", "plain.csv"):
-        (tmp_path / name).write_text("\n".join(lines), "utf-8")
+    line_ends = {"_hidden.csv": "\n", "mac.csv": "\r", "plain.csv": "\n", "windows.csv": "\r\n"}
+    for name, line_end in line_ends.items():
+        (tmp_path / name).write_bytes(line_end.join(lines).encode("utf-8-sig"))
     assert tuples(scan_folder(spark, str(tmp_path)).numbered().lines) == [
-        (name, *line) for name in ("_hidden.csv", "plain.csv") for line in enumerate(lines, 1)
+        (name, *line, None) for name in line_ends for line in enumerate(lines, 1)
     ]
 
 
@@ -141,14 +142,15 @@ def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     archive.restore_exports(files, frame("export_lines", []), str(tmp_path / "exports"))
     assert [path.name for path in tmp_path.iterdir()] == ["exports"]
     assert [path.read_bytes() for path in tmp_path.glob("exports/*")] == [b"", b""]
-    assert_same(scan_folder(spark, str(tmp_path / "exports")).files, files.select("file_name"))
+    listed = scan_folder(spark, str(tmp_path / "exports")).files
+    assert_same(listed.select("file_name"), files.select("file_name"))
 
 
 def test_files_and_their_archive_give_the_same_readings(spark, awkward_fleet, tmp_path):
     archived = Inputs(spark, awkward_fleet)
     restored = archive.restore_inputs(archived, str(tmp_path))
-    from_archive = file_readings(archived.exports().rows).where("lower(file_name) LIKE '%.csv'")
-    assert_same(file_readings(restored.exports().rows), from_archive)
+    from_archive = file_readings(archived.exports()).where("lower(file_name) LIKE '%.csv'")
+    assert_same(file_readings(restored.exports()), from_archive)
     assert_same(*(irradiance.file_check(it.irradiance_lines()) for it in (restored, archived)))
 
 

@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from sunledger.operators import cleaning, completeness
+from sunledger.operators.export_parsing import file_packs
 from sunledger.plans import ingest
 from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
 from sunledger.queries.registry import QUERIES
@@ -90,7 +91,8 @@ def test_files_that_no_series_picks_reach_no_shuffle(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(lines), "utf-8")
     exports = scan_folder(spark, str(tmp_path))
     sources = ingest.find_sources(frame("sites", [site("roof", "id")]), exports)
-    assert shuffled_rows(ingest.series_packs(sources, exports)) == 120 / 12
+    n_ranges, n_packs = 1, 120 / 12 + 1
+    assert shuffled_rows(file_packs(exports.only(sources).lines)) == n_ranges + n_packs
 
 
 def rows_shuffled_by(spark, action) -> int:

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sunledger.sources.listing import watch_folder
 from sunledger.streaming.exports import ExportIngest
 from sunledger.streaming.monitors import LoadMonitor, SilentMeters
 from sunledger.streaming.quality import Completeness, GapAlerts
@@ -126,16 +127,21 @@ def test_windows_reach_across_months_and_late_rows_go_aside(spark, tmp_path):
 
 
 def test_a_smaller_name_takes_over_a_series_even_without_lines(spark, tmp_path):
-    def arrive(name: str, *values: float):
-        lines = ["header", *(export_line(at("2023-01-01"), kwh) for kwh in values)]
-        rows = [(name, 0, line, False) for line in lines] if values else [(name,)]
-        scanned = "file_name string, split_start bigint, raw string, is_whole_file boolean"
-        job.update(frame(scanned, rows).coalesce(1))
+    def catch_up():
+        follow(job, watch_folder(spark, job.landing), f"{tmp_path}/checkpoint").awaitTermination()
         return tuples(job.result(), "file_name", "kwh")
 
-    job = ExportIngest(spark, str(tmp_path), frame("sites", [site("roof", "id")]))
-    assert arrive("id 2.csv") == []
-    assert arrive("id 2.csv", 2.0) == [("id 2.csv", 2.0)]
-    assert arrive("id 2.csv") == [("id 2.csv", 2.0)]
-    assert arrive("id 3.csv", 3.0) == [("id 2.csv", 2.0)]
+    def arrive(name: str, *values: float):
+        lines = ["header", *(export_line(at("2023-01-01"), kwh) for kwh in values)]
+        (landing / name).write_text("\n".join(lines) if values else "", "utf-8")
+        return catch_up()
+
+    landing = tmp_path / "landing"
+    (landing / "year=2022").mkdir(parents=True)
+    job = ExportIngest(spark, str(tmp_path), frame("sites", [site("roof", "id")]), str(landing))
+    assert arrive("year=2022/id 0.csv", 9.0) == []
+    assert arrive("id 2:00.csv") == []
+    assert arrive("id 2:00.csv", 2.0) == [("id 2:00.csv", 2.0)]
+    (landing / "id 1.csv").symlink_to(tmp_path / "not yet there")
+    assert arrive("id 3.csv", 3.0) == [("id 2:00.csv", 2.0)]
     assert arrive("id 1.csv") == []
