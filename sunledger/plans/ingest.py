@@ -11,11 +11,10 @@ from sunledger.operators import irradiance
 from sunledger.operators.completeness import presence
 from sunledger.operators.discovery import ingest_report, source_discovery
 from sunledger.operators.export_parsing import file_packs, file_totals, stamped_lines
-from sunledger.operators.packing import unpack
 from sunledger.sources.exports import FILE_STATE, Exports
 from sunledger.sources.folders import materialize
 from sunledger.sources.outputs import Outputs
-from sunledger.sources.store import Store
+from sunledger.sources.store import OUTDATED_SHARE, Store
 
 log = logging.getLogger(__name__)
 
@@ -71,30 +70,15 @@ def preview_load(sources: DataFrame, exports: Exports) -> DataFrame:
     return ingest_report(sources.join(totals, "file_name", "left"))
 
 
-def load_series(packs: DataFrame, store: Store, series: DataFrame | None = None) -> DataFrame:
-    """Make the packs the whole content of these ``series`` in the store, and keep all others.
+def load_exports(sources: DataFrame, exports: Exports, store: Store) -> DataFrame:
+    """Load the ``sources`` into the store and return the ingest report. No file stops the load.
 
-    By default these are the series that have a reading, so one whose file is missing or unusable
-    keeps what an earlier load gave it. Series that are new to the store are only appended. Returns
-    the loaded rows from disk, so that a caller need not parse them again.
+    Each series that loads is replaced whole, and all others keep what an earlier load gave them.
+    A partition is rewritten only if the load has outdated half of it.
     """
-    if not store.exists():
-        store.overwrite(packs)
-        return store.read()
-    loaded = materialize(packs.select(store.columns))
-    series = (loaded if series is None else series).select(*SERIES).distinct()
-    stored = store.current(store.scope_of(series)).select(*SERIES).distinct()
-    known = materialize(stored.join(series, SERIES))
-    store.replace(known, loaded.join(known, SERIES, "left_semi"))
-    store.append(loaded.join(known, SERIES, "left_anti"))
-    store.compact(store.scope_of(loaded))
-    return unpack(loaded)
-
-
-def load_exports(sources: DataFrame, exports: Exports, store: Store) -> DataFrame:
-    """Load the ``sources`` into the store and return the ingest report. No file stops the load."""
     load = parse_sources(sources, exports)
-    load_series(load.packs, store, load.series)
+    store.replace(load.series, load.packs)
+    store.fold(store.outdated(share=OUTDATED_SHARE))
     return load.report
 
 

@@ -83,7 +83,7 @@ def readings_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.overwrite(fleet.packs().withColumn("origin", F.lit("earlier")))
     exports = fleet.exports()
     load = ingest.parse_sources(ingest.find_sources(fleet.sites(), exports), exports)
-    ingest.load_series(load.packs.withColumn("origin", F.lit("export")), stored, load.series)
+    stored.replace(load.series, load.packs.withColumn("origin", F.lit("export")))
     return stored.read()
 
 

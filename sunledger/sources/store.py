@@ -1,10 +1,19 @@
-"""Partitioned Parquet tables that jobs update in place, one set of partitions at a time."""
+"""Partitioned Parquet tables that take in changes by appending them.
+
+Every write is a numbered revision. To replace rows, a revision appends the new ones and marks the
+keys of the old ones as outdated. Reading is an anti-join with these marks, and compaction folds
+them into the data. A change thus writes what it holds, however large its partitions are.
+
+    data/<partition>                the rows, each with its revision
+    outdated/key-<n>/<partition>    marks: the first n key columns, and the revision that set them
+"""
 
 import json
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import takewhile
 from typing import Self
 
@@ -13,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.operators.packing import unpack
+from sunledger.session import concurrently
 from sunledger.sources import folders
 
 BUCKETS_SETTING = "spark.sunledger.buckets"
 
-# A partition is compacted once it has this many files more than its size calls for.
+# A partition is compacted once it has this many files more than its size calls for, or once it is
+# larger than a file and this share of its rows is outdated.
 SPARE_FILES = 32
 FILE_BYTES = 16 * 2**20
+OUTDATED_SHARE = 0.5
 
 # Each entry selects partitions by some or all of their columns, e.g. {"year": 2023, "bucket": 4}.
 Scope = list[dict[str, int]]
@@ -101,7 +113,7 @@ class Store:
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """All rows, or those in scope. A half-written table raises ``UnfinishedOutput``."""
-        return self._scan(scope).select(self.columns)
+        return self._live(scope).select(self.columns)
 
     def current(self, scope: Scope | None = None) -> DataFrame:
         """:meth:`read` for the table's writer: after :meth:`recover`, and empty at first."""
@@ -110,129 +122,219 @@ class Store:
 
     def lookup(self, first_key: str) -> DataFrame:
         """The rows with this value in the first key column, read from its bucket alone."""
-        bucket = self._scan().where(F.col("bucket") == self._bucket_of(F.lit(first_key)))
+        bucket = self._live().where(F.col("bucket") == self._bucket_of(F.lit(first_key)))
         return bucket.where(F.col(self.key[0]) == first_key).select(self.columns)
 
     def scope_of(self, rows: DataFrame) -> Scope:
         """The partitions that the rows fall in, as far as their columns tell."""
         placement = self._placement(rows.columns)
-        partitions = rows.withColumns(placement).select(*placement).distinct()
-        return [partition.asDict() for partition in partitions.collect()]
+        return _as_scope(rows.withColumns(placement).select(*placement).distinct())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self.recover()
-        writer = self._writer(self._arranged(rows))
-        writer.option("partitionOverwriteMode", "static").parquet(self._data)
+        arranged = self._arranged(rows)
+        with self._revision() as revision:
+            writer = self._writer(arranged, revision).option("partitionOverwriteMode", "static")
+            writer.parquet(self._data)
+        for marks in self._mark_folders().values():
+            self._clear(marks)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are new, without rewriting anything."""
-        self.recover()
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        # Under the usual attempt id, Hadoop would also commit the files of a job that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(self._arranged(rows)).mode("append").options(**attempt).parquet(self._data)
-
-    def compact(self, scope: Scope) -> None:
-        """Rewrite those of the partitions that appending has left with many small files."""
-        sizes = ((part, *folders.usage(self.spark, self._folder_of(part))) for part in scope)
-        crowded = [part for part, files, size in sizes if files > size // FILE_BYTES + SPARE_FILES]
-        if crowded:
-            self.rewrite(crowded, self.current(crowded), may_vacate=False)
+        """Add rows whose keys are new."""
+        self.revise(None, rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, in place of any stored rows with the same key."""
         rows = folders.materialize(self._conform(rows))
-        self.replace(rows.select(self.key), rows, may_vacate=False)
+        self.replace(rows.select(self.key), rows)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, may_vacate: bool = True) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match ``keys`` and add ``rows``, which must match them too.
 
-        The other rows of these partitions are copied as they lie, without a shuffle of their own.
+        ``keys`` has the first few columns of the table's key, or all of them.
         """
-        self.replace_within(self.scope_of(keys), keys, rows, may_vacate)
+        self.recover()
+        if self.exists():
+            self.replace_within(self.scope_of(keys), keys, rows)
+        else:
+            self.overwrite(rows)
 
-    def replace_within(
-        self, scope: Scope, keys: DataFrame, rows: DataFrame, may_vacate: bool = False
-    ) -> None:
+    def replace_within(self, scope: Scope, keys: DataFrame, rows: DataFrame) -> None:
         """:meth:`replace`, where the partitions that the keys fall in are known already."""
-        kept = self.current(scope).join(keys, keys.columns, "left_anti")
-        self._stage(scope, self._arranged(rows).select(self.columns).unionByName(kept), may_vacate)
+        self.revise(self.current(scope).join(keys, keys.columns, "left_semi"), rows, keys.columns)
+        self.compact(scope)
 
-    def rewrite(self, scope: Scope, rows: DataFrame, may_vacate: bool = True) -> None:
-        """Make the rows the whole content of the partitions in scope.
+    def revise(
+        self, outdated: DataFrame | None, rows: DataFrame, by: list[str] | None = None
+    ) -> None:
+        """In one step, drop the stored rows ``outdated`` and add ``rows``, rewriting nothing.
 
-        The rows are staged and the intent is noted before any partition is swapped, so a stop at
-        any point leaves either the old content or a change that :meth:`recover` completes.
-        ``may_vacate=False`` promises that no partition loses all its rows, which saves a check.
+        A row is dropped with all that agree with it in the leading key columns ``by``, which
+        default to the whole key. A revision that is stopped halfway is never seen.
         """
-        self._stage(scope, self._arranged(rows).select(self.columns), may_vacate)
-
-    def _stage(self, scope: Scope, arranged: DataFrame, may_vacate: bool) -> None:
+        by = by or self.key
+        if by != self.key[: len(by)]:
+            raise ValueError(f"{by} are not the first columns of the key {self.key}")
         self.recover()
         if not self.exists():
-            self._writer(arranged).option("partitionOverwriteMode", "static").parquet(self._data)
-        elif scope:
-            stage = folders.ScratchTable(arranged, self._staging)
-            vacated = self._vacated(scope, stage.rows) if may_vacate else []
-            change = {"stage": stage.name, "vacated": vacated}
-            folders.write_note(self.spark, self._pending, json.dumps(change))
-            self.recover()
-            stage.remove()
+            self.overwrite(rows)
+            return
+        arranged = self._arranged(rows)
+        with self._revision() as revision:
+            steps = [lambda: _append(self._writer(arranged, revision), self._data)]
+            if outdated is not None:
+                steps.append(lambda: self._mark(outdated, by, revision))
+            concurrently(self.spark, *steps)
+
+    def compact(self, scope: Scope) -> None:
+        """:meth:`fold` those of the partitions that have many small files or outdated rows."""
+        if scope and len(scope[0]) < len(self._partition_by):
+            scope = _as_scope(self._written(scope).select(self._partition_by).distinct())
+        roots = [self._data, *self._mark_folders().values()]
+        crowded, large = [], []
+        for part in scope:
+            usages = [folders.usage(self.spark, self._folder_of(root, part)) for root in roots]
+            if any(files > size // FILE_BYTES + SPARE_FILES for files, size in usages):
+                crowded.append(part)
+            elif sum(size for _, size in usages) > FILE_BYTES:
+                large.append(part)
+        self.fold(crowded + self.outdated(large, OUTDATED_SHARE))
+
+    def outdated(self, scope: Scope | None = None, share: float = 0.0) -> Scope:
+        """The partitions that still hold outdated rows, which make up at least this share."""
+        marks = [rows.select(*self._partition_by, "n_rows") for rows in self._marks(scope).values()]
+        if not marks:
+            return []
+        marked = reduce(DataFrame.union, marks).groupBy(self._partition_by).agg(F.sum("n_rows"))
+        written = self._written(scope).groupBy(self._partition_by).count()
+        both = marked.toDF(*self._partition_by, "n_outdated").join(written, self._partition_by)
+        due = both.where(F.col("n_outdated") >= share * F.col("count"))
+        return _as_scope(due.select(self._partition_by))
+
+    def fold(self, scope: Scope) -> None:
+        """Rewrite these partitions as plain Parquet, without their outdated rows and marks.
+
+        The rows are staged and the intent is noted before any partition is swapped, so a stop at
+        any point leaves either the old files or a change that :meth:`recover` completes.
+        """
+        if not scope:
+            return
+        rows = self._arranged(self.current(scope)).select(self.columns)
+        stage = folders.ScratchTable(rows, self._staging)
+        filled = self.scope_of(stage.rows)
+        vacated = [part for part in scope if part not in filled]
+        change = {"stage": stage.name, "scope": scope, "vacated": vacated}
+        folders.write_note(self.spark, self._pending, json.dumps(change))
+        self.recover()
+        stage.remove()
 
     def recover(self) -> None:
-        """Complete the change that was staged last, if it has not been completed."""
+        """Complete the :meth:`fold` that was staged last, if it has not been completed."""
         note = folders.read_note(self.spark, self._pending)
         if not note:
             return
         change = json.loads(note)
         staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{change['stage']}")
         self._swap_in(staged)
-        nothing = staged.drop(*self._partition_by).limit(0)
-        for partition in change["vacated"]:
-            nothing.write.mode("overwrite").parquet(self._folder_of(partition))
+        for part in change["vacated"]:
+            self._clear(self._folder_of(self._data, part))
+        for marks in self._mark_folders().values():
+            for part in change["scope"]:
+                self._clear(self._folder_of(marks, part))
         folders.write_note(self.spark, self._pending, "")
 
-    def _folder_of(self, partition: dict[str, int]) -> str:
-        """The deepest folder that holds all partitions with these values."""
-        known = takewhile(partition.__contains__, self._partition_by)
-        return "/".join([self._data, *(f"{name}={partition[name]:d}" for name in known)])
-
-    def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
-        """The table's columns. Another type, such as a zoned stamp, would be misread later."""
-        rows = self._complete(unpack(rows))
-        found = rows.select(self.columns).schema.simpleString()
-        declared = self._fields.simpleString()
-        if found != declared:
-            raise TypeError(f"{self.path} holds {declared}, not {found}")
-        return rows.select(*dict.fromkeys([*self.columns, *further]))
-
-    def _scan(self, scope: Scope | None = None) -> DataFrame:
+    @contextmanager
+    def _revision(self) -> Iterator[Column]:
+        """The number of a new revision, which counts once the block has been left without error."""
+        unfinished, last = self._revisions()
+        number = max([last, *unfinished]) + 1
+        folders.write_note(self.spark, f"{self.path}/_begun", json.dumps([*unfinished, number]))
+        yield F.lit(number)
+        folders.write_note(self.spark, f"{self.path}/_finished", str(number))
+
+    def _revisions(self) -> tuple[list[int], int]:
+        """The revisions that were begun and not finished, and the last one that was finished."""
+        begun = json.loads(folders.read_note(self.spark, f"{self.path}/_begun") or "[]")
+        last = int(folders.read_note(self.spark, f"{self.path}/_finished") or 0)
+        return [number for number in begun if number != last], last
+
+    def _live(self, scope: Scope | None = None) -> DataFrame:
+        rows = self._written(scope)
+        for width, marks in self._marks(scope).items():
+            names = dict.fromkeys([*self.key[:width], *self._partition_by])
+            same_key = [rows[name] == marks[name] for name in names]
+            rows = rows.join(marks, [*same_key, rows.revision < marks.revision], "left_anti")
+        return rows
+
+    def _written(self, scope: Scope | None) -> DataFrame:
+        """The rows on disk, outdated ones included."""
         if not self.exists() or folders.read_note(self.spark, self._pending):
             raise folders.UnfinishedOutput(self.path)
-        added = "".join(f", {name} int" for name in self._partition_by if name not in self.columns)
-        reader = self.spark.read.schema(self.schema + added).option("basePath", self._data)
+        wanted = self._period_folders(self._data, scope)
+        found = [folder for folder in wanted if folders.exists(self.spark, folder)]
+        return self._scan(self._data, found, scope)
+
+    def _marks(self, scope: Scope | None) -> dict[int, DataFrame]:
+        """The marks in scope, by the number of key columns that they name."""
+        marks = {}
+        for width, root in self._mark_folders().items():
+            wanted = self._period_folders(root, scope)
+            if found := [folder for folder in wanted if folders.usage(self.spark, folder)[1]]:
+                marks[width] = self._scan(root, found, scope, "n_rows bigint")
+        return marks
+
+    def _mark_folders(self) -> dict[int, str]:
+        roots = {n: f"{self.path}/outdated/key-{n}" for n in range(1, len(self.key) + 1)}
+        return {width: root for width, root in roots.items() if folders.exists(self.spark, root)}
+
+    def _mark(self, outdated: DataFrame, by: list[str], revision: Column) -> None:
+        marks = (
+            outdated.withColumns(self._placement(self.columns))
+            .groupBy(*dict.fromkeys([*by, *self._partition_by]))
+            .agg(F.count("*").alias("n_rows"))
+            .hint("rebalance", *self._partition_by)
+            .withColumn("revision", revision)
+        )
+        _append(marks.write.partitionBy(self._partition_by), f"{self.path}/outdated/key-{len(by)}")
+
+    def _period_folders(self, root: str, scope: Scope | None) -> list[str]:
+        """Only the periods in scope are listed, so a batch costs no more as the table ages."""
         if scope is None:
-            return reader.parquet(self._data)
-        # Only the periods in scope are listed, so a batch costs no more as the table ages.
+            return [root]
         periods = ({name: part[name] for name in part if name != "bucket"} for part in scope)
-        wanted = sorted(set(map(self._folder_of, periods)))
-        found = [folder for folder in wanted if folders.exists(self.spark, folder)]
+        return sorted({self._folder_of(root, period) for period in periods})
+
+    def _folder_of(self, root: str, partition: dict[str, int]) -> str:
+        """The deepest folder that holds all partitions with these values."""
+        known = takewhile(partition.__contains__, self._partition_by)
+        return "/".join([root, *(f"{name}={partition[name]:d}" for name in known)])
+
+    def _scan(self, root: str, found: list[str], scope: Scope | None, *more: str) -> DataFrame:
+        """What finished revisions wrote to these folders."""
+        added = (f"{name} int" for name in self._partition_by if name not in self.columns)
+        schema = ", ".join([self.schema, "revision int", *more, *added])
         if not found:
-            return folders.no_rows(self.spark, self.schema + added)
-        return reader.parquet(*found).where(self._selects(scope))
+            return folders.no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*found)
+        rows = rows.fillna(0, ["revision"])
+        if unfinished := self._revisions()[0]:
+            rows = rows.where(~F.col("revision").isin(unfinished))
+        return rows if scope is None else rows.where(self._selects(scope))
 
     def _selects(self, scope: Scope) -> Column:
         names = [name for name in self._partition_by if name in scope[0]]
         values = {", ".join(f"{partition[name]:d}" for name in names) for partition in scope}
         return F.expr(f"({', '.join(names)}) IN ({', '.join(f'({v})' for v in sorted(values))})")
 
-    def _vacated(self, scope: Scope, staged: DataFrame) -> Scope:
-        before = self._scan(scope).select(self._partition_by).distinct().collect()
-        after = {tuple(partition.values()) for partition in self.scope_of(staged)}
-        return [partition.asDict() for partition in before if tuple(partition) not in after]
+    def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
+        """The table's columns. Another type, such as a zoned stamp, would be misread later."""
+        rows = self._complete(unpack(rows))
+        found = rows.select(self.columns).schema.simpleString()
+        declared = self._fields.simpleString()
+        if found != declared:
+            raise TypeError(f"{self.path} holds {declared}, not {found}")
+        return rows.select(*dict.fromkeys([*self.columns, *further]))
 
     def _bucket_of(self, first_key: Column) -> Column:
         return F.pmod(F.xxhash64(first_key), F.lit(self.buckets)).cast("int")
@@ -254,14 +356,33 @@ class Store:
         # Sorting packs first leaves the sort of their rows nothing to move.
         return self._conform(spread.sortWithinPartitions(self._order), *self._partition_by)
 
-    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+    def _writer(self, arranged: DataFrame, revision: Column) -> DataFrameWriter:
         placement = self._placement(self.columns)
         lacking = {name: placement[name] for name in placement if name not in arranged.columns}
-        in_order = arranged.withColumns(lacking).sortWithinPartitions(self._order)
+        rows = arranged.withColumns({**lacking, "revision": revision})
+        in_order = rows.sortWithinPartitions(self._order)
         return in_order.write.mode("overwrite").partitionBy(self._partition_by)
 
     def _swap_in(self, arranged: DataFrame) -> None:
-        self._writer(arranged).option("partitionOverwriteMode", "dynamic").parquet(self._data)
+        with self._revision() as revision:
+            writer = self._writer(arranged, revision).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._data)
+
+    def _clear(self, folder: str) -> None:
+        """Overwrite one of the table's folders with no rows, which leaves no Parquet file."""
+        if folders.usage(self.spark, folder)[1]:
+            nothing = folders.no_rows(self.spark, "revision int, bucket int").write
+            nothing.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "bucket")
+
+
+def _append(writer: DataFrameWriter, folder: str) -> None:
+    # Under the usual attempt id, Hadoop would also commit the files of a job that was killed.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer.mode("append").options(**attempt).parquet(folder)
+
+
+def _as_scope(partitions: DataFrame) -> Scope:
+    return [partition.asDict() for partition in partitions.collect()]
 
 
 def whole_buckets(scope: Scope) -> Scope:

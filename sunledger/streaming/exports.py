@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES
 from sunledger.functions import clock
-from sunledger.plans.ingest import find_sources, load_series, parse_sources, warn_of_problems
+from sunledger.plans.ingest import find_sources, parse_sources, warn_of_problems
 from sunledger.sources.archive import restore_exports
 from sunledger.sources.exports import FILE_STATE, ExportFolder
 from sunledger.sources.folders import materialize
@@ -45,7 +45,7 @@ class ExportIngest:
         warn_of_problems(load.report, "loaded", "series")
         read = load.report.where(F.col("error").isNull())
         # The readings go first: a stop in between leaves the old source, and the batch is redone.
-        load_series(load.packs, self.store, read)
+        self.store.replace(read.select(*SERIES), load.packs)
         self.sources.upsert(read)
 
     def result(self) -> DataFrame:

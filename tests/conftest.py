@@ -14,6 +14,7 @@ JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
+    "-Xmn512m",
 )
 
 
@@ -28,6 +29,11 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            # The tests of costs add up the metrics of finished stages, so none may be dropped.
+            "spark.ui.retainedJobs": "1000000",
+            "spark.ui.retainedStages": "1000000",
+            "spark.ui.dagGraph.retainedRootRDDs": "1",
+            "spark.sql.ui.retainedExecutions": "20",
             # A zone with clock changes exposes any expression that shifts wall-clock stamps.
             "spark.sql.session.timeZone": "Europe/Zurich",
             BUCKETS_SETTING: "2",

@@ -1,7 +1,6 @@
 """Properties of the physical plans that keep the work in proportion on a large fleet."""
 
 import re
-import uuid
 
 import pytest
 
@@ -14,6 +13,7 @@ from sunledger.sources.exports import scan_folder
 from sunledger.sources.folders import materialize
 from sunledger.streaming import monitors, quality, readings
 from tests.support.background import start_cases
+from tests.support.costs import Cost, cost_of
 from tests.support.tables import SLOT, at, building, export_line, frame, site
 
 
@@ -95,19 +95,6 @@ def test_files_that_no_series_picks_reach_no_shuffle(spark, tmp_path):
     assert shuffled_rows(file_packs(exports.only(sources).lines)) == n_ranges + n_packs
 
 
-def rows_shuffled_by(spark, action) -> int:
-    """How many rows the shuffles of all jobs of an action write."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    action()
-    context.setJobGroup("other", "")
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
 INCREMENTAL_JOBS = {
     "upsert": (RevisedReadings, None),
     "monthly": (MonthlyTotals, None),
@@ -122,15 +109,17 @@ INCREMENTAL_JOBS = {
 
 
 @pytest.fixture(scope="module")
-def one_row_costs(request, spark, tmp_path_factory):
+def late_batch_costs(request, spark, tmp_path_factory):
     names = list(map(str, range(100)))
     catalog = {
         "sites": [site(name, name, name, location_id="lake") for name in names],
         "installations": [(name, None, None, [building(name, name)]) for name in names],
     }
-    late = [(1, "0", "production", at("2023-01-02 00:15"), 1.0, at("2023-01-09"))]
+    # One new stamp, and one that displaces a stored reading.
+    stamps = at("2023-01-02 00:15"), at("2023-01-02 01:00")
+    late = [(i, "0", "production", ts, 2.0, at("2023-01-09")) for i, ts in enumerate(stamps)]
 
-    def cost(name: str, n_series: int) -> int:
+    def cost(name: str, n_series: int) -> Cost:
         job_class, table = INCREMENTAL_JOBS[name]
         tables = [materialize(frame(table, catalog[table]))] if table else []
         job = job_class(spark, f"{base}/{name}-{n_series}", *tables)
@@ -144,13 +133,19 @@ def one_row_costs(request, spark, tmp_path_factory):
                 "TIMESTAMP_NTZ '2023-01-04' AS received_at",
             )
         )
-        return rows_shuffled_by(spark, lambda: job.update(frame("meter_readings", late)))
+        return cost_of(spark, lambda: job.update(frame("meter_readings", late)))
 
     base = tmp_path_factory.mktemp("costs")
     yield from start_cases(request, lambda name: (cost(name, 2), cost(name, 200)))
 
 
 @pytest.mark.parametrize("name", INCREMENTAL_JOBS)
-def test_a_batch_of_one_row_shuffles_nothing_of_the_other_series(one_row_costs, name):
-    alone, in_a_fleet = one_row_costs[name].result()
+def test_a_late_batch_shuffles_nothing_of_the_other_series(late_batch_costs, name):
+    alone, in_a_fleet = (cost.shuffled for cost in late_batch_costs[name].result())
     assert 0 < alone and in_a_fleet < alone + 20
+
+
+@pytest.mark.parametrize("name", INCREMENTAL_JOBS)
+def test_a_revision_writes_nothing_of_the_other_series(late_batch_costs, name):
+    alone, in_a_fleet = (cost.written for cost in late_batch_costs[name].result())
+    assert 0 < in_a_fleet == alone < 60

@@ -24,11 +24,39 @@ def store(spark, tmp_path) -> Store:
     return store
 
 
-def test_replacing_a_series_leaves_none_of_its_rows_on_disk(spark, store, tmp_path):
+def test_a_replaced_series_is_gone_at_once_and_from_the_disk_once_folded(spark, store, tmp_path):
+    before = set(tmp_path.rglob("*.parquet"))
     store.replace(frame(*ROOF), series({"2022-01-01": 4.0}))
+    assert before < set(tmp_path.rglob("*.parquet"))
+    assert tuples(store.read(), "site_id", "kwh") == [("barn", 3.0), ("roof", 4.0)]
+    assert tuples(store.lookup("roof"), "kwh") == [(4.0,)]
+
+    store.fold(store.outdated())
     on_disk = spark.read.parquet(str(tmp_path / "data"))
     assert tuples(on_disk, "site_id", "kwh") == [("barn", 3.0), ("roof", 4.0)]
-    assert not list(tmp_path.glob("_staging/*"))
+    assert not [*tmp_path.glob("_staging/*"), *tmp_path.glob("outdated/**/*.parquet")]
+
+
+def test_rows_and_whole_series_can_be_replaced_dropped_and_added_again(store):
+    store.upsert(series({"2020-01-01": 5.0, "2020-02-01": 6.0}))
+    assert tuples(store.read(), "kwh") == [(2.0,), (3.0,), (5.0,), (6.0,)]
+    store.replace(frame(*ROOF), series({}))
+    store.append(series({"2020-01-01": 7.0}))
+    assert tuples(store.read(), "kwh") == [(3.0,), (7.0,)]
+    store.overwrite(series({"2021-01-01": 8.0}))
+    assert tuples(store.read(), "kwh") == [(8.0,)] and store.outdated() == []
+    with pytest.raises(ValueError, match="first columns"):
+        store.revise(store.read(), series({}), by=["kind"])
+
+
+def test_a_large_partition_is_folded_once_half_of_it_is_outdated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunledger.sources.store.FILE_BYTES", 1)
+    store = readings_store(spark, str(tmp_path))
+    store.overwrite(series({"2020-01-01": 1.0, "2020-01-02": 2.0}))
+    for kwh, on_disk in ((3.0, 3), (4.0, 2)):
+        store.upsert(series({"2020-01-02": kwh}))
+        assert spark.read.parquet(str(tmp_path / "data")).count() == on_disk
+    assert tuples(store.read(), "kwh") == [(1.0,), (4.0,)]
 
 
 def test_stamps_with_a_zone_are_refused(store):
@@ -36,12 +64,18 @@ def test_stamps_with_a_zone_are_refused(store):
         store.overwrite(series({"2022-01-01": 4.0}).withColumn("ts", F.col("ts").cast("timestamp")))
 
 
-def test_a_failure_before_the_swap_leaves_the_old_content(store):
+def test_a_revision_that_writes_only_its_marks_or_only_its_rows_is_never_seen(store, monkeypatch):
     failing = series({"2022-01-01": 4.0}).withColumn("kwh", F.raise_error("lost").cast("double"))
     with pytest.raises(Exception, match="lost"):
         store.replace(frame(*ROOF), failing)
     assert tuples(store.read(), "kwh") == [(1.0,), (2.0,), (3.0,)]
 
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "_mark", lambda *_: 1 / 0)
+        store.replace(frame(*ROOF), series({"2022-01-01": 4.0}))
+    store.append(series({"2022-01-01": 5.0}))
+    assert tuples(store.read(), "kwh") == [(1.0,), (2.0,), (3.0,), (5.0,)]
+
 
 def test_a_stop_during_the_swap_is_noticed_and_completed(spark, store, tmp_path, monkeypatch):
     def stop_halfway(rows):
@@ -50,10 +84,10 @@ def test_a_stop_during_the_swap_is_noticed_and_completed(spark, store, tmp_path,
         raise InterruptedError
 
     monkeypatch.setattr(store, "_swap_in", stop_halfway)
-    june = at("2021-06-01")
-    both = frame("site_id string, ts timestamp_ntz", [("roof", june), ("barn", june)])
+    store.append(series({"2021-06-01": 9.0}))
+    store.upsert(series({"2021-06-01": 4.0}))
     with pytest.raises(InterruptedError):
-        store.replace(both, series({"2021-06-01": 4.0}))
+        store.fold(store.scope_of(store.read()))
 
     restarted = readings_store(spark, str(tmp_path))
     with pytest.raises(folders.UnfinishedOutput):
