@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.conventions import COMPARISON_YEARS, SEASONS
 from sunledger.plans.build import BuildFolder, Settings, build
 from sunledger.plans.comparison import compare
+from sunledger.plans.update import update_build
 from sunledger.queries.registry import QUERIES
 from sunledger.session import open_session
-from sunledger.sources.folders import set_local_scratch, tidy
+from sunledger.sources.folders import UnfinishedOutput, set_local_scratch, tidy
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.listing import watch_folder
 from sunledger.sources.store import BUCKETS_SETTING
@@ -56,16 +57,26 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--buckets", type=int, help="hash buckets of new stores; one per 500 sites")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    command = commands.add_parser("build", help="exports to readings, aggregates and charts")
+    building = argparse.ArgumentParser(add_help=False)
+    building.add_argument("input")
+    building.add_argument("output")
+    building.add_argument("--today", type=date.fromisoformat, default=date.today())
+    building.add_argument("--settings", type=Path, help="a JSON file with seasons and colours")
+    building.add_argument("--stop-before", choices=("aggregates", "charts", "images"))
+    building.add_argument("--no-images", dest="images", action="store_false")
+
+    purpose = "exports to readings, aggregates and charts"
+    command = commands.add_parser("build", parents=[building], help=purpose)
     command.set_defaults(run=_build)
-    command.add_argument("input")
-    command.add_argument("output")
-    command.add_argument("--today", type=date.fromisoformat, default=date.today())
-    command.add_argument("--settings", type=Path, help="a JSON file with seasons and colours")
     command.add_argument("--refresh", action="store_true", help="start from the stored readings")
     command.add_argument("--resume", action="store_true", help="go on with a stopped build")
-    command.add_argument("--stop-before", choices=("aggregates", "charts", "images"))
-    command.add_argument("--no-images", dest="images", action="store_false")
+
+    purpose = "bring a build up to date with the exports that have changed"
+    commands.add_parser("update", parents=[building], help=purpose).set_defaults(run=_update)
+
+    command = commands.add_parser("compact", help="drop the readings that updates have replaced")
+    command.set_defaults(run=_compact)
+    command.add_argument("output", help="the output folder of a build")
 
     command = commands.add_parser("compare", help="production against sunshine, from raw files")
     command.set_defaults(run=_compare)
@@ -99,21 +110,37 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _building(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """The arguments that a build and an update share."""
     chosen = json.loads(options.settings.read_text("utf-8")) if options.settings else {}
     picks = list(chosen.get("colours", {}).items())
     colours = spark.createDataFrame(picks, "site_id string, colour string") if picks else None
-    return build(
-        spark,
-        options.input,
-        options.output,
-        options.today,
-        Settings(chosen.get("seasons", SEASONS), colours),
-        refresh=options.refresh,
-        images=options.images,
-        resume=options.resume,
-        stop_before=options.stop_before,
-    ).ok
+    return {
+        "input_folder": options.input,
+        "output_folder": options.output,
+        "today": options.today,
+        "settings": Settings(chosen.get("seasons", SEASONS), colours),
+        "images": options.images,
+        "stop_before": options.stop_before,
+    }
+
+
+def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
+    shared = _building(spark, options)
+    return build(spark, **shared, refresh=options.refresh, resume=options.resume).ok
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> bool:
+    return update_build(spark, **_building(spark, options)).ok
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    built = BuildFolder(spark, options.output)
+    if not built.reports.has("ingest_report"):
+        raise UnfinishedOutput(f"{options.output} is not the output folder of a build")
+    built.store.recover()
+    built.store.fold(built.store.outdated())
+    return True
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> bool:

@@ -1,16 +1,17 @@
 """From the readings store to the stored aggregates."""
 
+import json
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from sunledger.conventions import SEASONS, Seasons
+from sunledger.conventions import SEASONS, SERIES, Seasons
 from sunledger.operators import completeness, energy, irradiance, profiles
 from sunledger.operators.cleaning import of_sites
 from sunledger.operators.overview import series_summary
 from sunledger.session import concurrently
-from sunledger.sources.folders import materialize
+from sunledger.sources.folders import materialize, read_note, write_note
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
 
@@ -27,6 +28,8 @@ PUBLISHED_AGGREGATES = (
     "annual_irradiance",
 )
 
+_BASIS = "_basis"
+
 
 def write_aggregates(
     readings: DataFrame,
@@ -34,47 +37,75 @@ def write_aggregates(
     aggregates: Outputs,
     today: date,
     seasons: Seasons = SEASONS,
+    only: DataFrame | None = None,
 ) -> None:
     """Replace every aggregate, for the series whose site is in the catalog.
 
     The store is sorted by series and time, so each aggregate shrinks before its first shuffle. The
     catalog is therefore applied to the results, not to the readings.
+
+    Where :func:`can_update` allows it, the readings may be those of ``only`` some series. The rows
+    of all other series then stay as they are.
     """
     sites = inputs.sites()
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        return aggregates.write(name, of_sites(rows, sites))
+        """Write the table, and return the new rows from disk."""
+        if only is None:
+            return aggregates.write(name, rows)
+        others = aggregates.read(name).join(only, SERIES, "left_anti")
+        whole = aggregates.write(name, materialize(others.unionByName(rows)))
+        return whole.join(only, SERIES, "left_semi")
 
     def totals() -> None:
-        monthly = publish("monthly_totals", energy.monthly_totals(readings))
+        monthly = publish("monthly_totals", of_sites(energy.monthly_totals(readings), sites))
         annual = energy.yearly_totals(monthly).drop("n_readings")
 
-        def heatmap() -> DataFrame:
-            years = aggregates.write("heatmap_year", profiles.heatmap_year(annual, today))
-            return profiles.heatmap_of_years(readings, years)
+        def heatmap() -> None:
+            years = publish("heatmap_year", profiles.heatmap_year(annual, today))
+            publish("heatmap", profiles.heatmap_of_years(readings, years))
 
-        aggregates.write_all(
-            heatmap=heatmap,
-            monthly_energy=lambda: monthly.drop("n_readings"),
-            annual_energy=lambda: annual,
+        concurrently(
+            inputs.spark,
+            heatmap,
+            lambda: publish("monthly_energy", monthly.drop("n_readings")),
+            lambda: publish("annual_energy", annual),
         )
 
+    def typical_days() -> None:
+        publish("typical_day", of_sites(profiles.typical_day(readings, seasons), sites))
+
     def quality() -> None:
         blocks = materialize(completeness.presence(readings))
-        publish("completeness_json", completeness.quality_report(blocks))
+        publish("completeness_json", of_sites(completeness.quality_report(blocks), sites))
 
     def sunshine() -> None:
         samples = irradiance.hourly_samples(inputs.irradiance_lines())
         if aggregates.write("annual_irradiance", irradiance.annual_irradiance(samples)).isEmpty():
             log.warning("no usable irradiance: the annual overview will show production alone")
 
-    concurrently(
-        inputs.spark,
-        totals,
-        quality,
-        sunshine,
-        lambda: publish("typical_day", profiles.typical_day(readings, seasons)),
-    )
+    is_needed = only is None or not only.isEmpty()
+    forget_basis(aggregates)
+    concurrently(inputs.spark, *([totals, quality, typical_days] if is_needed else []), sunshine)
+    write_note(inputs.spark, aggregates.path(_BASIS), _basis(today, seasons))
+
+
+def can_update(aggregates: Outputs, today: date, seasons: Seasons) -> bool:
+    """Whether the aggregates are all there, and were made in this year with these seasons."""
+    is_whole = all(map(aggregates.has, ("monthly_totals", *PUBLISHED_AGGREGATES)))
+    noted = read_note(aggregates.spark, aggregates.path(_BASIS))
+    return is_whole and noted == _basis(today, seasons)
+
+
+def forget_basis(aggregates: Outputs) -> None:
+    """Have :func:`can_update` deny, until the aggregates have been written to the end again."""
+    if read_note(aggregates.spark, aggregates.path(_BASIS)):
+        write_note(aggregates.spark, aggregates.path(_BASIS), "")
+
+
+def _basis(today: date, seasons: Seasons) -> str:
+    """All that a series' aggregates depend on, beside its readings."""
+    return json.dumps([today.year, {name: sorted(months) for name, months in seasons.items()}])
 
 
 def summarize(aggregates: Outputs) -> DataFrame:

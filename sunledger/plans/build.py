@@ -1,5 +1,6 @@
 """The whole build: raw files to readings, readings to aggregates, aggregates to charts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
@@ -13,7 +14,7 @@ from sunledger.conventions import KINDS, PRODUCTION, SEASONS, SERIES, Seasons
 from sunledger.operators import energy
 from sunledger.operators.cleaning import of_kind
 from sunledger.plans import ingest
-from sunledger.plans.aggregates import PUBLISHED_AGGREGATES, write_aggregates
+from sunledger.plans.aggregates import PUBLISHED_AGGREGATES, forget_basis, write_aggregates
 from sunledger.plans.chart_tables import DERIVED_TABLES, write_chart_tables
 from sunledger.plans.stages import RunReport, run_stages
 from sunledger.sources import folders
@@ -111,24 +112,32 @@ def build(
         "aggregates": lambda: write_aggregates(
             built.store.read(), inputs, built.aggregates, today, settings.seasons
         ),
-        "charts": lambda: write_chart_tables(
-            built.aggregates, inputs.sites(), built.charts, today, settings.colours
-        ),
-        "images": lambda: draw_images(inputs, built, today),
+        **chart_stages(inputs, built, today, settings, images),
     }
     if refresh:
         del stages["ingest"]
-    if not images:
-        del stages["images"]
     return run_stages(
         spark, output_folder, stages, resume=resume, keep_going=refresh, stop_before=stop_before
     )
 
 
+def chart_stages(
+    inputs: Inputs, built: BuildFolder, today: date, settings: Settings, images: bool
+) -> dict[str, Callable[[], object]]:
+    """The stages that follow the aggregates: ``charts``, and ``images`` if they are wanted."""
+
+    def charts() -> None:
+        write_chart_tables(built.aggregates, inputs.sites(), built.charts, today, settings.colours)
+
+    drawing = {"images": partial(draw_images, inputs, built, today)} if images else {}
+    return {"charts": charts, **drawing}
+
+
 def ingest_exports(inputs: Inputs, built: BuildFolder, kind: str | None = None) -> None:
     """Load all catalogued series, or those of one kind, and write the report of that load."""
     exports = inputs.exports()
     sources = ingest.find_sources(inputs.sites(), exports)
+    forget_basis(built.aggregates)
     report = ingest.load_exports(of_kind(sources, kind) if kind else sources, exports, built.store)
     name = f"ingest_report_{kind}" if kind else "ingest_report"
     ingest.warn_of_problems(built.reports.write(name, report), "loaded", "series")

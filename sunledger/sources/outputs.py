@@ -12,8 +12,11 @@ from sunledger.sources.folders import UnfinishedOutput, is_finished, no_rows
 
 _SERIES = "site_id string, kind string"
 
-# The aggregates. Later stages must cope with their absence, so their schemas are declared.
+# Later stages must cope with the absence of these tables, so their schemas are declared.
 SCHEMAS = {
+    "ingest_report": f"""{_SERIES}, file_name string, status string, n_readings bigint,
+        first_month string, last_month string, error string, checksum bigint, n_bytes bigint,
+        modified_ns bigint""",
     "monthly_totals": f"{_SERIES}, month_start date, n_readings bigint, mwh double",
     "monthly_energy": f"{_SERIES}, month_start date, mwh double",
     "annual_energy": f"{_SERIES}, year int, mwh double",
@@ -75,5 +78,5 @@ class Outputs:
         return reader.parquet(self.path(name))
 
     def read_or_empty(self, name: str) -> DataFrame:
-        """An aggregate, or no rows with its columns if it is absent or half written."""
+        """A table of ``SCHEMAS``, or no rows with its columns if it is absent or half written."""
         return self.read(name) if self.has(name) else no_rows(self.spark, SCHEMAS[name])
