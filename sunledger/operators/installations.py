@@ -15,7 +15,7 @@ from sunledger.operators.packing import as_packs, unpack
 from sunledger.sources.folders import materialize
 
 BUILDING = ["installation_id", "building_no"]
-_PAIR = ["injection_site", "production_site"]
+PAIR = ["injection_site", "production_site"]
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,8 @@ def _oriented_pairs(metered: DataFrame) -> DataFrame:
 
     Only the leader's readings are copied per pair, so a meter that many buildings share is not.
     """
-    pairs = metered.select(*_PAIR).distinct()
-    partners = [pairs.groupBy(site).agg(F.count("*").alias(f"{site}_partners")) for site in _PAIR]
+    pairs = metered.select(*PAIR).distinct()
+    partners = [pairs.groupBy(site).agg(F.count("*").alias(f"{site}_partners")) for site in PAIR]
     injection_leads = F.col("injection_site_partners") <= F.col("production_site_partners")
 
     def pick(if_injection: Column, if_production: Column) -> Column:
@@ -73,7 +73,7 @@ def _oriented_pairs(metered: DataFrame) -> DataFrame:
         pairs.join(partners[0], "injection_site")
         .join(partners[1], "production_site")
         .select(
-            *_PAIR,
+            *PAIR,
             pick(F.col("injection_site"), F.col("production_site")).alias("site_id"),
             pick(F.lit(INJECTION), F.lit(PRODUCTION)).alias("kind"),
             pick(F.col("production_site"), F.col("injection_site")).alias("other_site"),
@@ -93,11 +93,17 @@ def _shared_stamps(packs: DataFrame, metered: DataFrame) -> DataFrame:
     paired = (
         packs.join(materialize(_oriented_pairs(metered)), SERIES)
         .join(others, ["other_site", "other_kind", "ts"])
-        .select(*_PAIR, "ts", *sides)
+        .select(*PAIR, "ts", *sides)
     )
     return unpack(paired).where(F.col(PRODUCTION).isNotNull())
 
 
+def counted_stamps(readings: DataFrame, metered: DataFrame) -> DataFrame:
+    """Per ``PAIR`` of meters and stamp that both report, their readings; negative ones as 0."""
+    counted = {kind: F.greatest(kind, F.lit(0.0)) for kind in (INJECTION, PRODUCTION)}
+    return _shared_stamps(as_packs(readings), metered).withColumns(counted)
+
+
 def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = False) -> DataFrame:
     """The share of production used on site, per :func:`metered_buildings` row and month or day.
 
@@ -108,7 +114,7 @@ def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = Fals
     totals = (
         _shared_stamps(as_packs(readings), metered)
         .withColumn(period, period_of("ts"))
-        .groupBy(*_PAIR, period)
+        .groupBy(*PAIR, period)
         .agg(
             F.count("*").alias("n_stamps"),
             steady_sum(production).alias("production_kwh"),
@@ -117,7 +123,7 @@ def self_consumption(readings: DataFrame, metered: DataFrame, daily: bool = Fals
         )
     )
     used_on_site = F.col("production_kwh") - F.col("injection_kwh")
-    return metered.join(totals, _PAIR).select(
+    return metered.join(totals, PAIR).select(
         *BUILDING,
         period,
         "n_stamps",
@@ -154,9 +160,9 @@ def installation_revenue(
     on_site = counted(counted(F.col(PRODUCTION)) - counted(F.col(INJECTION)))
     used = (
         _shared_stamps(packs, metered)
-        .groupBy(*_PAIR, year, tariff.is_peak("ts").alias("is_peak"))
+        .groupBy(*PAIR, year, tariff.is_peak("ts").alias("is_peak"))
         .agg(F.sum(on_site).alias("kwh"))
-        .join(metered.drop("building_no").distinct(), _PAIR)
+        .join(metered.drop("building_no").distinct(), PAIR)
         .groupBy(*per_year)
         .agg(
             steady_sum(F.when(F.col("is_peak"), F.col("kwh"))).alias("peak_kwh"),

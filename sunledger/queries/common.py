@@ -9,6 +9,7 @@ from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.operators import cleaning, comparison, completeness, energy, irradiance
 from sunledger.operators.export_parsing import typed_rows
+from sunledger.operators.installations import metered_buildings, of_named_series
 from sunledger.plans.build import BuildFolder
 from sunledger.plans.ingest import find_sources
 from sunledger.sources.folders import materialize
@@ -60,6 +61,11 @@ class Fleet(Inputs):
         """The same readings in packs, for a store."""
         return cleaning.clean_packs(self.deliveries())
 
+    def paired_meters(self) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`packs` of the buildings that have both meters, and these buildings."""
+        sheets = self.installations()
+        return of_named_series(self.packs(), sheets, paired=True), metered_buildings(sheets)
+
     def compared_readings(self) -> DataFrame:
         """The readings of the comparison years. The other years are dropped before the shuffle."""
         return cleaning.clean_readings(cleaning.year_range(self.deliveries()))

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.conventions import OUTAGE_SLOTS
+from sunledger.operators import batteries, installations, overview, sketches
 from sunledger.operators import fleet as across
-from sunledger.operators import installations, overview, sketches
 from sunledger.operators.completeness import significant_gaps
 from sunledger.queries.common import TODAY, Fleet
 from sunledger.session import concurrently
@@ -55,10 +55,14 @@ def annual_totals(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
 
 def self_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per building and month, how much of the production is used on site."""
-    fleet = Fleet(spark, data_dir)
-    metered = installations.metered_buildings(fleet.installations())
-    packs = installations.of_named_series(fleet.packs(), fleet.installations(), paired=True)
-    return installations.self_consumption(packs, metered)
+    return installations.self_consumption(*Fleet(spark, data_dir).paired_meters())
+
+
+def battery_sizing(
+    spark: SparkSession, data_dir: str, choices: batteries.Batteries = batteries.Batteries()
+) -> DataFrame:
+    """Per building and year, the surplus that batteries of several sizes would keep, and earn."""
+    return batteries.battery_sizing(*Fleet(spark, data_dir).paired_meters(), choices)
 
 
 def installation_revenue(
