@@ -89,18 +89,27 @@ def implausible_readings(readings: DataFrame) -> DataFrame:
     )
     is_odd = F.col("is_negative") | F.col("is_night") | F.col("is_off_grid")
     candidates = materialize(flagged.where((kwh > 0) | is_odd))
-    high_levels = order_statistic(
-        candidates.where(kwh > 0),
+    return (
+        candidates.join(materialize(high_levels(candidates)), SERIES, "left")
+        .select(*flagged.columns, is_spike().alias("is_spike"))
+        .where(is_odd | F.col("is_spike"))
+    )
+
+
+def high_levels(readings: DataFrame) -> DataFrame:
+    """Per series with a positive reading, ``full_kwh``: the ``SPIKE_PERCENTILE`` of these."""
+    levels = order_statistic(
+        readings.where(F.col("kwh") > 0),
         SERIES,
         "kwh",
         lambda n: [whole_quotient(n * SPIKE_PERCENTILE + 99, 100)],
     )
-    is_spike = F.coalesce(kwh > SPIKE_FACTOR * F.col("statistic"), F.lit(False))
-    return (
-        candidates.join(materialize(high_levels), SERIES, "left")
-        .select(*flagged.columns, is_spike.alias("is_spike"))
-        .where(is_odd | F.col("is_spike"))
-    )
+    return levels.select(*SERIES, F.col("statistic").alias("full_kwh"))
+
+
+def is_spike() -> Column:
+    """Whether a reading lies far above its series' :func:`high_levels`."""
+    return F.coalesce(F.col("kwh") > SPIKE_FACTOR * F.col("full_kwh"), F.lit(False))
 
 
 def stuck_meter_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:

@@ -1,20 +1,25 @@
 """What can be learned from the readings: fits, forecasts, clusters and anomalies."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.conventions import PRODUCTION
+from sunledger.conventions import PRODUCTION, SERIES
 from sunledger.models import (
     anomalies,
     clipping,
     clusters,
+    demand,
     forecast,
     gross_production,
     plant_yield,
     series_kind,
+    year_end,
 )
 from sunledger.operators.cleaning import clean_readings, of_kind
-from sunledger.queries.common import Fleet
+from sunledger.plans.repair import repair_curves
+from sunledger.queries.common import TODAY, Fleet
 from sunledger.sources.folders import work_folder
 from sunledger.sources.outputs import Outputs
 
@@ -80,3 +85,20 @@ def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     metered = of_kind(fleet.readings(), PRODUCTION).withColumn("kind", F.lit("meter"))
     days = clipping.clipped_days(metered.unionByName(clean_readings(logged)))
     return days.select(F.col("kind").alias("source"), *days.drop("kind").columns)
+
+
+def curve_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every series as a gap-free curve, with faulty and missing slots estimated."""
+    fleet, folder = Fleet(spark, data_dir), work_folder(spark, "repair")
+    curves = repair_curves(fleet.readings(), fleet.samples(), fleet.sites(), folder)
+    return curves.read().select(*SERIES, "ts", "origin", "kwh", "test_kwh")
+
+
+def year_end_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How each series' year will end, with an 80% range, and how earlier forecasts turned out."""
+    return year_end.year_end_forecast(Fleet(spark, data_dir).readings(), today)
+
+
+def building_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's unmetered demand by hour of the day, on working days and at weekends."""
+    return demand.building_demand(*Fleet(spark, data_dir).paired_meters())
