@@ -1,10 +1,12 @@
-"""A join for keys that may hold a large share of all rows."""
+"""Joins for keys that may hold a large share of all rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 128
 SALTS_PER_PARTITION = 4
+# A table of a few numbers per key is broadcast up to so many rows, about 100 MB in memory.
+BROADCAST_ROWS = 2_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -40,3 +42,17 @@ def salted_join(
     dealt = rows.join(large, keys, "left").withColumn("salt", one_salt).drop("salts")
     copied = table.join(large, keys, "left").withColumn("salt", every_salt).drop("salts")
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table of a few numbers per row is small enough for every executor."""
+    return table.count() <= BROADCAST_ROWS
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], sizes: DataFrame
+) -> DataFrame:
+    """Join by a broadcast if the ``table`` :func:`fits_broadcast`, else by :func:`salted_join`."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys)
+    return salted_join(rows, table, keys, spread_by, sizes)
