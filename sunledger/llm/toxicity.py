@@ -2,17 +2,21 @@
 
 A text is scored by its mean log-likelihood under a model of toxic texts, less that under a model of
 ordinary ones. Estimated apart, the two models would differ on every rare expression by chance, and
-that noise would drown the few words that matter. So both back off to counts that the classes share,
-and a class keeps counts of its own only for words that it uses in significantly more, or fewer,
-different contexts. Counting contexts also keeps a text with many copies from looking significant.
+that noise would drown the few words that matter. So a word is *distinctive* only if one class uses
+it in significantly more different contexts; counting contexts keeps a text with many copies from
+looking significant. Each class's model predicts the next distinctive word, or that a *common* one
+follows, and backs off to continuation counts that the classes share:
 
-Counting is a Spark job. The models are pruned to a fixed size and broadcast, and scoring is one
-pass without a shuffle.
+    P(word | previous, class) = KN(symbol of word | symbol of previous, class) * P(word | symbol)
+
+The last factor is shared too, and cancels in the score. What remains is small, so nothing is pruned.
+Counting is a Spark job, and scoring is one pass without a shuffle.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -21,208 +25,253 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.documents import text
-from sunledger.llm.skew import shuffle_partitions
-from sunledger.llm.words import AT_PUNCTUATION, GOLDEN, Words, slices, split_words
+from sunledger.llm.skew import fits_broadcast, shuffle_partitions
+from sunledger.llm.words import AT_PUNCTUATION, Words, slices, split_words
 from sunledger.sources.folders import materialize, tidy
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
+# One in so many training texts is set aside while the settings are chosen.
+INNER_FOLDS = 5
 
-# Stands for the word before a text's first.
-_START = 0
+# Stands for any common word, and for the word before a text's first.
+_COMMON = 0
+# The counts of each class without the texts that are set aside.
+_TRIAL = ("trial_ordinary", "trial_toxic")
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit, and when a word gets counts per class.
+    """The bound of a fit, and the settings that it chooses from.
 
-    A seeded sample of ``max_examples`` labelled texts per class is counted. The models keep the
-    ``max_words`` and ``max_bigrams`` most telling entries; the mass of the others goes to backoff.
-    A word is distinctive if a G-test of its contexts reaches ``min_evidence`` (p < 0.001), and one
-    class uses it ``min_ratio`` times as much as the other.
+    A seeded sample of ``max_examples`` labelled texts per class is counted. A word is distinctive
+    if a G-test of its contexts reaches ``min_evidence`` (p < 0.001, 0.01 and 0.00001), and one class
+    uses it ``min_ratio`` times as much as the other. Every combination is tried on an inner split
+    of the sample. The lowest Brier score wins, and among equal ones the first.
     """
 
     max_examples: int = 10_000
-    max_words: int = 200_000
-    max_bigrams: int = 300_000
-    min_evidence: float = 10.83
-    min_ratio: float = 4.0
+    min_evidence: Sequence[float] = (10.83, 6.63, 19.51)
+    min_ratio: Sequence[float] = (8, 4, 2)
+    typical_words: Sequence[int] = (50, 100, 200, 400, 800)
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models, by hashes. Each table of numbers has a row per class and ends with the unknown.
+    """Both models. Symbol 0 is any common word, and the distinctive ``words`` follow by hash.
 
-    ``P(word | previous) = bigram_mass[bigram] + backoff[previous] * continuation[word]``
+    ``KN(symbol | previous) = bigram_mass[bigram] + backoff[previous] * continuation[symbol]``, where
+    the first two have a row per class, and the masses end with that of an unseen bigram.
     """
 
-    prior_log_odds: float
     words: pd.Index
     bigrams: pd.Index
-    continuation: np.ndarray
-    backoff: np.ndarray
     bigram_mass: np.ndarray
+    backoff: np.ndarray
+    continuation: np.ndarray
+    prior_log_odds: float = 0.0
+    typical_words: int = 1
+
+    def symbols(self, hashes: np.ndarray) -> np.ndarray:
+        """The symbol of each word."""
+        return self.words.get_indexer(hashes.view(np.int64)) + 1
 
-    def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Per class, the probability of each word after its previous one."""
-        own = self.bigram_mass[:, self.bigrams.get_indexer(previous * GOLDEN + word)]
-        backoff = self.backoff[:, self.words.get_indexer(previous)]
-        return own + backoff * self.continuation[:, self.words.get_indexer(word)]
+    def probabilities(self, previous: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Per class, the probability of each symbol after its previous one."""
+        bigram = self.bigrams.get_indexer(previous * len(self.continuation) + symbol)
+        return self.bigram_mass[:, bigram] + self.backoff[:, previous] * self.continuation[symbol]
+
+    def log_ratios(self, words: Words) -> np.ndarray:
+        """Each text's toxic less its ordinary log-likelihood, per word."""
+        symbols = self.symbols(words.hashes)
+        ordinary, toxic = self.probabilities(_previous(words, symbols), symbols)
+        totals = np.bincount(words.owners, np.log(toxic / ordinary), len(words.counts))
+        return totals / np.maximum(words.counts, 1)
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
+    """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1, and from nothing else.
 
     Labels that are null or have no id are ignored, and an id with both labels counts as toxic.
-    Without labels, both models are the same.
+    Without labels, both models are the same. If the classes differ in more than can be broadcast,
+    ``ValueError`` asks for a smaller sample.
     """
     with tidy():
         marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
         marked = materialize(marked.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")))
         n_labels = dict(marked.groupBy("toxic").count().collect())
-        draw = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-        ordinary, toxic = (
-            marked.where(F.col("toxic") == label).orderBy(*draw).limit(training.max_examples)
-            for label in (False, True)
-        )
-        texts = docs.select("doc_id", text().alias("text"))
-        examples = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
-        bigrams = materialize(
-            count_bigrams(examples.repartition(shuffle_partitions(docs), "doc_id"))
-        )
         prior = math.log((n_labels.get(True, 0) + 1) / (n_labels.get(False, 0) + 2))
-        return _estimate(bigrams, prior, training)
+        examples = _examples(docs, marked, training)
+        words, counts = _telling_counts(materialize(count_bigrams(examples)), training)
+
+        def estimate(classes: tuple[str, str], evidence: float, ratio: float) -> ToxicityModel:
+            shown, lopsided = (words[f"{classes[0]}_{test}"] for test in ("evidence", "ratio"))
+            return _kneser_ney(words.word[(shown >= evidence) & (lopsided >= ratio)], counts, classes)
 
+        gates = list(product(training.min_evidence, training.min_ratio))
+        trials = [estimate(_TRIAL, *gate) for gate in gates]
+        best, typical_words = _best_trial(examples.where("is_aside"), trials, prior, training)
+    model = estimate(CLASSES, *gates[best])
+    return replace(model, prior_log_odds=prior, typical_words=typical_words)
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, typical_words: int = 100) -> DataFrame:
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id, log_ratio, score``.
 
     ``log_ratio`` is the toxic less the ordinary log-likelihood per word. ``score`` is the chance of
-    being toxic that Bayes' rule gives a text of ``typical_words`` words with that ratio.
+    being toxic that Bayes' rule gives a text of the model's ``typical_words`` with that ratio.
 
     A null or empty text has ratio 0 and the prior as its score, and texts of any length are scored
     whole. Every row is scored by its text alone, whether its id is null or repeated. An empty table
     gives no rows, and further columns are ignored.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = ToxicityModel(**tables.value)
-        for batch in slices(batches):
-            words = split_words(batch["text"], AT_PUNCTUATION)
-            ordinary, toxic = shared.probabilities(_previous(words), words.hashes)
-            total = np.bincount(words.owners, np.log(toxic / ordinary), len(batch))
-            ratio = total / np.maximum(words.counts, 1)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "log_ratio": ratio})
-
     texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
-    log_odds = model.prior_log_odds + typical_words * F.col("log_ratio")
-    ratios = texts.mapInArrow(score, "doc_id long, log_ratio double")
-    return ratios.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    ratios = _log_ratios(texts, "doc_id long", [model]).drop("model_no")
+    return ratios.withColumn("score", _chance(model.prior_log_odds, model.typical_words))
 
 
 def count_bigrams(examples: DataFrame) -> DataFrame:
-    """From ``text, toxic``, how often each ``word`` follows each ``previous`` one, by class."""
+    """From ``text, toxic, is_aside``, how often each ``word`` follows each ``previous`` one."""
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"], AT_PUNCTUATION)
             yield pa.record_batch(
                 {
-                    "previous": _previous(words).view(np.int64),
+                    "previous": _previous(words, words.hashes).view(np.int64),
                     "word": words.hashes.view(np.int64),
                     "is_toxic": batch["toxic"].take(words.owners),
+                    "is_aside": batch["is_aside"].take(words.owners),
                 }
             )
 
+    of_class = ~F.col("is_toxic"), F.col("is_toxic")
+    counted = [*of_class, *(own & ~F.col("is_aside") for own in of_class)]
     return (
-        examples.mapInArrow(bigrams, "previous long, word long, is_toxic boolean")
+        examples.mapInArrow(bigrams, "previous long, word long, is_toxic boolean, is_aside boolean")
         .groupBy("previous", "word")
-        .agg(
-            F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")
-        )
+        .agg(*(F.count_if(own).alias(name) for name, own in zip(CLASSES + _TRIAL, counted)))
     )
 
 
-def _previous(words: Words) -> np.ndarray:
-    previous = np.roll(words.hashes, 1)
-    previous[words.bounds[:-1][words.counts > 0]] = _START
+def _previous(words: Words, values: np.ndarray) -> np.ndarray:
+    previous = np.roll(values, 1)
+    previous[words.bounds[:-1][words.counts > 0]] = _COMMON
     return previous
 
 
-def _word_counts(bigrams: DataFrame) -> DataFrame:
-    """Per word, its distinct contexts by class and in ``either``, and its uses as a context."""
-    seen = {name: (F.col(name) > 0).cast("long") for name in CLASSES} | {"either": F.lit(1)}
-    uses = F.col("ordinary") + F.col("toxic")
-    as_word = bigrams.select("word", *(count.alias(name) for name, count in seen.items()))
-    as_context = bigrams.select(F.col("previous").alias("word"), uses.alias("uses"))
-    return (
-        as_word.unionByName(as_context, allowMissingColumns=True)
-        .groupBy("word")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*seen, "uses")))
-    )
+def _chance(prior_log_odds: float, typical_words: int | Column) -> Column:
+    return 1 / (1 + F.exp(-prior_log_odds - typical_words * F.col("log_ratio")))
 
 
-def _is_distinctive(totals: dict[str, int], training: Training) -> Column:
-    if not all(totals[name] for name in CLASSES):
-        return F.lit(False)
-    ordinary, toxic = (F.col(name) / totals[name] for name in CLASSES)
-    pooled = (F.col("ordinary") + F.col("toxic")) / (totals["ordinary"] + totals["toxic"])
-    evidence = sum(
-        F.coalesce(2 * F.col(name) * F.log(F.try_divide(rate, pooled)), F.lit(0))
-        for name, rate in zip(CLASSES, (ordinary, toxic))
-    )
-    is_lopsided = F.greatest(ordinary, toxic) >= training.min_ratio * F.least(ordinary, toxic)
-    return (evidence >= training.min_evidence) & is_lopsided
-
-
-def _estimate(bigrams: DataFrame, prior: float, training: Training) -> ToxicityModel:
-    """Prune the counts on the cluster, and turn what is left into probabilities."""
-    counts = materialize(_word_counts(bigrams))
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*CLASSES, "either"))
-    totals = counts.agg(*sums).first().asDict()
-    vocabulary = materialize(
-        counts.withColumn("distinctive", _is_distinctive(totals, training))
-        .orderBy(F.desc("distinctive"), F.desc("uses"), "word")
-        .limit(training.max_words)
-    )
-    known = F.broadcast(vocabulary.select("word", "distinctive"))
-    kept = (
-        bigrams.join(known, "word")
-        .join(known.select(F.col("word").alias("previous")), "previous")
-        .orderBy(
-            F.desc("distinctive"), F.desc(F.col("ordinary") + F.col("toxic")), "previous", "word"
-        )
-        .limit(training.max_bigrams)
-    )
-    words, pairs = vocabulary.toArrow().to_pandas(), kept.toArrow().to_pandas()
+def _log_ratios(texts: DataFrame, key: str, models: list[ToxicityModel]) -> DataFrame:
+    """The first column, whose declaration is ``key``, with each ``model_no`` and ``log_ratio``."""
+    tables = texts.sparkSession.sparkContext.broadcast(list(map(vars, models)))
 
-    def hashes(column: pd.Series) -> np.ndarray:
-        return column.to_numpy(np.int64).view(np.uint64)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch["text"], AT_PUNCTUATION)
+            for number, fields in enumerate(tables.value):
+                ratios = ToxicityModel(**fields).log_ratios(words)
+                names = [batch.column_names[0], "model_no", "log_ratio"]
+                yield pa.record_batch([batch[0], np.full(len(batch), number), ratios], names)
 
-    contexts = pd.Index(words.word).get_indexer(pairs.previous)
-    tables = (_class_tables(name, words, pairs, contexts, totals["either"]) for name in CLASSES)
-    bigram_hashes = hashes(pairs.previous) * GOLDEN + hashes(pairs.word)
-    return ToxicityModel(
-        prior, pd.Index(hashes(words.word)), pd.Index(bigram_hashes), *map(np.stack, zip(*tables))
+    return texts.mapInArrow(score, f"{key}, model_no long, log_ratio double")
+
+
+def _examples(docs: DataFrame, marked: DataFrame, training: Training) -> DataFrame:
+    """The sample, as ``toxic, text, is_aside``. Copies of a text are set aside together."""
+    draw = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
+    ordinary, toxic = (
+        marked.where(F.col("toxic") == label).orderBy(*draw).limit(training.max_examples)
+        for label in (False, True)
+    )
+    is_aside = F.xxhash64(F.lit(training.seed), "text") % INNER_FOLDS == 0
+    return materialize(
+        docs.select("doc_id", text().alias("text"))
+        .join(F.broadcast(ordinary.union(toxic)), "doc_id")
+        .repartition(shuffle_partitions(docs), "doc_id")
+        .select("toxic", "text", is_aside.alias("is_aside"))
     )
 
 
-def _class_tables(
-    name: str, words: pd.DataFrame, pairs: pd.DataFrame, contexts: np.ndarray, n_bigrams: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One class's interpolated Kneser-Ney tables: continuation, backoff and bigram mass."""
-    continuations = np.where(words.distinctive, words[name], words.either)
-    of_pruned_words = n_bigrams - words.either.sum()
-    discounted = np.append(np.maximum(continuations - DISCOUNT, 0), of_pruned_words)
-    discounted /= max(continuations.sum() + of_pruned_words, 1)
-    continuation = discounted + (1 - discounted.sum()) / len(discounted)
-
-    shared = (pairs.ordinary + pairs.toxic).to_numpy()
-    own = np.where(pairs.distinctive, pairs[name], shared)
-    uses = words.uses.to_numpy() - np.bincount(contexts, shared - own, len(words))
-    mass = np.maximum(own - DISCOUNT, 0) / np.maximum(uses[contexts], 1)
-    return continuation, 1.0 - np.bincount(contexts, mass, len(words) + 1), np.append(mass, 0)
+def _telling_counts(bigrams: DataFrame, training: Training) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The words that some setting makes distinctive, and all counts with the others made common."""
+    counted = CLASSES + _TRIAL
+    contexts = (F.count_if(F.col(name) > 0).alias(name) for name in counted)
+    contexts = materialize(bigrams.groupBy("word").agg(*contexts))
+    totals = dict(zip(counted, contexts.groupBy().sum(*counted).fillna(0).first()))
+    tests, may_tell = {}, F.lit(False)
+    for classes in (CLASSES, _TRIAL):
+        evidence, ratio = _g_test({name: totals[name] for name in classes})
+        tests |= {f"{classes[0]}_evidence": evidence, f"{classes[0]}_ratio": ratio}
+        may_tell |= (evidence >= min(training.min_evidence)) & (ratio >= min(training.min_ratio))
+    words = _checked(contexts.where(may_tell).withColumns(tests).select("word", *tests))
+
+    for end in ("previous", "word"):
+        known = F.broadcast(words.select(F.col("word").alias(end), F.col("word").alias("symbol")))
+        symbol = F.coalesce("symbol", F.lit(_COMMON))
+        bigrams = bigrams.join(known, end, "left").withColumn(end, symbol).drop("symbol")
+    counts = _checked(bigrams.groupBy("previous", "word").agg(*(F.sum(n).alias(n) for n in counted)))
+    return words.toArrow().to_pandas(), counts.toArrow().to_pandas()
+
+
+def _checked(rows: DataFrame) -> DataFrame:
+    written = materialize(rows)
+    if not fits_broadcast(written):
+        raise ValueError("the classes differ in too many expressions; lower max_examples")
+    return written
+
+
+def _g_test(totals: dict[str, int]) -> tuple[Column, Column]:
+    """For two columns with these totals: the G statistic, and the larger rate over the smaller."""
+    if not all(totals.values()):
+        return F.lit(0.0), F.lit(1.0)
+    rates = {name: F.col(name) / total for name, total in totals.items()}
+    pooled = sum(map(F.col, totals)) / sum(totals.values())
+    evidence = sum(
+        F.coalesce(2 * F.col(name) * F.log(F.try_divide(rate, pooled)), F.lit(0))
+        for name, rate in rates.items()
+    )
+    ratio = F.try_divide(F.greatest(*rates.values()), F.least(*rates.values()))
+    return evidence, F.coalesce(ratio, F.lit(math.inf))
+
+
+def _kneser_ney(words: pd.Series, counts: pd.DataFrame, classes: tuple[str, str]) -> ToxicityModel:
+    """The interpolated models in which these words are distinctive."""
+    words, size = pd.Index(words.sort_values()), len(words) + 1
+    previous, symbol = (words.get_indexer(counts[end]) + 1 for end in ("previous", "word"))
+    merged = counts[list(classes)].groupby(previous * size + symbol).sum()
+    merged = merged[merged.any(axis=1)]
+    previous, symbol = np.divmod(merged.index.to_numpy(np.int64), size)
+    continuation = (np.bincount(symbol, minlength=size) + 1) / (len(merged) + size)
+
+    masses, backoffs = [], []
+    for own in merged.to_numpy().T:
+        uses = np.bincount(previous, own, size)
+        mass = np.maximum(own - DISCOUNT, 0) / np.maximum(uses[previous], 1)
+        masses.append(np.append(mass, 0))
+        backoffs.append(1.0 - np.bincount(previous, mass, size))
+    return ToxicityModel(words, merged.index, np.stack(masses), np.stack(backoffs), continuation)
+
+
+def _best_trial(
+    aside: DataFrame, trials: list[ToxicityModel], prior_log_odds: float, training: Training
+) -> tuple[int, int]:
+    """The number of the best trial, and its ``typical_words``. Classes weigh as in the labels."""
+    error = F.col("toxic").cast("int") - _chance(prior_log_odds, F.col("typical_words"))
+    errors = (
+        _log_ratios(aside, "toxic boolean", trials)
+        .select("*", F.posexplode(F.lit(list(training.typical_words))).alias("at", "typical_words"))
+        .groupBy("model_no", "at", "toxic")
+        # A decimal mean does not depend on the order of its terms.
+        .agg(F.avg((error * error).cast("decimal(10,9)")))
+    )
+    brier = np.zeros((len(trials), len(training.typical_words)))
+    for number, at, is_toxic, mean in errors.collect():
+        brier[number, at] += float(mean) * math.exp(prior_log_odds * is_toxic)
+    number, at = np.unravel_index(brier.argmin(), brier.shape)
+    return number, training.typical_words[at]

@@ -1,12 +1,16 @@
 """Toxicity scores on held-out texts. The insults here are nonsense words, made up for the test."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sunledger.llm import queries
 from sunledger.llm.toxicity import Training, fit_toxicity, score_toxicity
-from tests.llm.support import ODD_ROWS, by_id, corpus, prose, with_clashing_columns
+from tests.llm.support import ODD_ROWS, bag, by_id, corpus, prose, with_clashing_columns
 
 VOCABULARY = prose(400, seed=0).split()
 INSULTS = ["grumblewort", "snarfle", "blatherskite"]
@@ -28,7 +32,7 @@ def docs(spark):
     return with_clashing_columns(corpus(spark, rows))
 
 
-@pytest.fixture(scope="module", params=[Training(), Training(50, max_words=30, max_bigrams=100)])
+@pytest.fixture(scope="module", params=[Training(), Training(max_examples=50)])
 def model(spark, docs, request):
     labels = [(number, int(number % 5 == 0)) for number in range(1000, 1300)]
     labels += [(None, 1), (1301, None), (1000, 0), (1001, 0), (101, 0), (99999, 1)]
@@ -44,9 +48,9 @@ def test_held_out_texts_are_told_apart_and_odd_rows_are_scored(docs, model):
 
 
 def test_both_models_are_distributions_after_any_word(model):
-    words = np.append(model.words.to_numpy(), np.uint64(12345))
-    for previous in words[::7].tolist() + [12345]:
-        chances = model.probabilities(np.full(len(words), previous, np.uint64), words)
+    symbols = np.arange(len(model.words) + 1)
+    for previous in symbols:
+        chances = model.probabilities(np.full(len(symbols), previous), symbols)
         assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx([1, 1])
 
 
@@ -56,3 +60,54 @@ def test_without_labels_nothing_is_called_toxic(spark, docs):
         row.log_ratio == 0 and row.score < 0.5
         for row in by_id(score_toxicity(docs, model)).values()
     )
+
+
+def test_scores_are_those_of_two_plain_kneser_ney_models(spark):
+    def pairs(text):
+        words = text.lower().split()
+        return list(zip([None, *words], words))
+
+    texts = {number: invented(number) for number in range(200)}
+    classes = [
+        Counter(pair for n in range(150) if (n % 5 == 0) == toxic for pair in pairs(texts[n]))
+        for toxic in (False, True)
+    ]
+    contexts = [Counter(word for _, word in counts) for counts in classes]
+
+    def is_distinctive(word):
+        rates = [seen[word] / seen.total() for seen in contexts]
+        pooled = sum(seen[word] for seen in contexts) / sum(map(Counter.total, contexts))
+        terms = (seen[word] * math.log(rate / pooled) for seen, rate in zip(contexts, rates) if rate)
+        return 2 * sum(terms) >= 3 and max(rates) >= 1.5 * min(rates)
+
+    symbol = {word: word for word in contexts[0] + contexts[1] if is_distinctive(word)}
+    assert len(symbol) > 2 * len(INSULTS)
+    models = [Counter(tuple(map(symbol.get, pair)) for pair in c.elements()) for c in classes]
+    shared = Counter(word for _, word in models[0] + models[1])
+
+    def log_likelihood(model, text):
+        total = 0
+        for (previous, word), n in Counter(tuple(map(symbol.get, p)) for p in pairs(text)).items():
+            chance = (shared[word] + 1) / (shared.total() + len(symbol) + 1)
+            if followers := [count for (before, _), count in model.items() if before == previous]:
+                own = max(model[previous, word] - 0.75, 0)
+                chance = (own + 0.75 * len(followers) * chance) / sum(followers)
+            total += n * math.log(chance)
+        return total / len(text.split())
+
+    docs = corpus(spark, texts.items())
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(150)], LABELS)
+    fitted = fit_toxicity(docs, labels, Training(1000, [3], [1.5], [70]))
+    for number, row in by_id(score_toxicity(docs, fitted)).items():
+        ordinary, toxic = (log_likelihood(model, texts[number]) for model in models)
+        odds = 31 / 122 * math.exp(70 * (toxic - ordinary))
+        assert (row.log_ratio, row.score) == pytest.approx((toxic - ordinary, odds / (1 + odds)))
+
+
+def test_flipping_every_held_out_label_changes_no_score(spark, sample_fleet, tmp_path):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.table(spark, sample_fleet, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_fleet}/documents.parquet")
+    assert bag(queries.toxicity(spark, str(tmp_path))) == bag(queries.toxicity(spark, sample_fleet))
