@@ -64,15 +64,16 @@ SIGNALS = (
 class Rules:
     """The fixed base rules, and how the adaptive fences are drawn.
 
-    Fences lie ``reach`` interquartile ranges beyond the quartiles. A group with fewer than
-    ``min_group`` texts takes the merged sketch of its language, or else that of the corpus.
+    Fences lie ``reach`` interquartile ranges beyond the quartiles. Every group's sketch is merged
+    with that of its language, compacted to the weight of ``parent_weight`` texts, and every
+    language's likewise with that of the corpus. A few odd texts thus cannot set their own standard.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     signals: Sequence[Signal] = SIGNALS
     reach: float = 3.0
-    min_group: int = 50
+    parent_weight: int = 20
 
 
 def assess_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -195,41 +196,34 @@ def sketch(measured: DataFrame, signals: Sequence[Signal]) -> DataFrame:
 
 def fences(sketches: DataFrame, rules: Rules) -> DataFrame:
     """Per ``group``, the map ``fences`` from each signal to its ``low`` and ``high`` fence."""
-    corpus = F.lit("corpus")
-    scopes = {
-        "own": F.concat(F.lit("group "), "group"),
-        "of_language": F.concat(F.lit("language "), "language"),
-    }
-    merged = (
-        sketches.withColumn("scope", F.explode(F.array(*scopes.values(), corpus)))
-        .groupBy("scope", "signal", "bin")
-        .agg(F.sum("n").alias("n"))
-    )
-    bins = Window.partitionBy("scope", "signal")
-    ranked = merged.withColumns(
-        {"up_to": F.sum("n").over(bins.orderBy("bin")), "total": F.sum("n").over(bins)}
-    )
-
-    def quantile(share: float) -> Column:
-        bin_no = F.min(F.when(F.col("up_to") >= share * F.col("total"), F.col("bin")))
-        return RESOLUTION * F.expm1(bin_no * math.log(BIN_RATIO))
-
-    lower, upper = quantile(0.25), quantile(0.75)
+    stand_in_shares = [(n + 0.5) / rules.parent_weight for n in range(rules.parent_weight)]
+    merged, keys = sketches, ["signal"]
+    for narrower in ("language", "group"):
+        parents = materialize(quantile_bins(merged, keys, stand_in_shares))
+        children = sketches.select(*keys, narrower).distinct().join(parents, keys)
+        keys = [*keys, narrower]
+        stand_ins = children.select(*keys, F.explode("bins").alias("bin"), F.lit(1).alias("n"))
+        merged = sketches.select(stand_ins.columns).union(stand_ins)
+
+    lower, upper = (RESOLUTION * F.expm1(F.col("bins")[at] * math.log(BIN_RATIO)) for at in (0, 1))
     reach = rules.reach * (upper - lower)
     fence = F.struct((lower - reach).alias("low"), (upper + reach).alias("high"))
-    by_scope = materialize(
-        ranked.where((F.col("total") >= rules.min_group) | (F.col("scope") == corpus))
-        .groupBy("scope", "signal")
-        .agg(fence.alias("fence"))
-        .groupBy("scope")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "fence"))).alias("fences"))
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
+    return quantile_bins(merged, keys, [0.25, 0.75]).groupBy("group").agg(by_signal.alias("fences"))
+
+
+def quantile_bins(sketches: DataFrame, keys: list[str], shares: Sequence[float]) -> DataFrame:
+    """Merge the sketches of each key, and find the ``bins`` in which these quantiles lie."""
+    bins = Window.partitionBy(*keys)
+    reached = (F.col("up_to") >= share * F.col("total") for share in shares)
+    found = F.array(*(F.min(F.when(is_reached, F.col("bin"))) for is_reached in reached))
+    return (
+        sketches.groupBy(*keys, "bin")
+        .agg(F.sum("n").alias("n"))
+        .withColumns({"up_to": F.sum("n").over(bins.orderBy("bin")), "total": F.sum("n").over(bins)})
+        .groupBy(*keys)
+        .agg(found.cast("array<int>").alias("bins"))
     )
-    groups = sketches.select("language", "group").distinct()
-    for name, scope in scopes.items():
-        scoped = groups.withColumn("scope", scope)
-        groups = scoped.join(by_scope.toDF("scope", name), "scope", "left")
-    of_corpus = by_scope.where(F.col("scope") == corpus).select("fences").scalar()
-    return groups.select("group", F.coalesce(*scopes, of_corpus).alias("fences"))
 
 
 def _is_outlier(signal: Signal) -> Column:

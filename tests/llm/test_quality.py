@@ -1,9 +1,14 @@
 """Quality counts against plain Python, and how the fences follow each group."""
 
+import math
+import random
 import re
 from collections import Counter
 
-from sunledger.llm.quality import assess_quality, drop_low_quality
+import pytest
+
+from sunledger.llm import quality
+from sunledger.llm.quality import Rules, Signal, assess_quality, drop_low_quality
 from tests.llm.support import ODD_ROWS, bag, by_id, corpus, prose, with_clashing_columns, words_of
 
 
@@ -65,3 +70,39 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
         1: "symbols", 2: "word_length", 3: "capitals", 4: "stutter", 6: "word_length"
     }
     assert bag(drop_low_quality(docs)) == bag(docs.where(~docs.doc_id.isin(*rejected)))
+
+
+def test_fences_and_verdicts_follow_the_exact_quartiles_in_groups_of_any_size(spark):
+    draw, rows = random.Random(0), []
+    for group, (n_texts, typical) in enumerate([(300, 5), (49, 8), (50, 8), (12, 3), (1, 9), (4, 6)]):
+        for _ in range(n_texts):
+            length = typical * draw.lognormvariate(0, 0.3)
+            words = (f"{n:02d}".ljust(int(length + draw.random()), "x") for n in range(25))
+            rows.append((len(rows), " ".join(words), "en" if group < 4 else "de", str(group)))
+    lengths = [(len(text) - 24) / 25 for _, text, *_ in rows]
+
+    def quantiles(values, shares):
+        return [sorted(values)[math.ceil(share * len(values)) - 1] for share in shares]
+
+    def merged(column, value, parent):
+        own = [length for length, row in zip(lengths, rows) if row[column] == value]
+        return own + quantiles(parent, [(n + 0.5) / 20 for n in range(20)])
+
+    exact = {}
+    for lang, source in {row[2:] for row in rows}:
+        lower, upper = quantiles(merged(3, source, merged(2, lang, lengths)), [0.25, 0.75])
+        exact[source] = lower - 0.5 * (upper - lower), upper + 0.5 * (upper - lower)
+
+    signal = Signal("word_length", "word_chars", "n_words", margin=0.1, two_sided=True)
+    docs, rules = corpus(spark, rows), Rules(signals=[signal], reach=0.5)
+    measured = quality.measure(docs.selectExpr("text", "lang AS language", "source AS `group`"))
+    for source, fences in quality.fences(quality.sketch(measured, [signal]), rules).collect():
+        assert tuple(fences[signal.name]) == pytest.approx(exact[source], abs=0.02 * exact[source][1])
+
+    outcomes = Counter()
+    for number, row in by_id(assess_quality(docs, rules)).items():
+        low, high = exact[rows[number][3]]
+        beyond = max(low - lengths[number], lengths[number] - high) - 2 * signal.margin
+        if abs(beyond) > 0.02 * high:
+            outcomes[beyond < 0, row.kept] += 1
+    assert outcomes.keys() == {(True, True), (False, False)} and min(outcomes.values()) > 30
