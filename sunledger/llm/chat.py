@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.expressions import let
+from sunledger.operators.ordering import with_position
+from sunledger.sources.folders import materialize
 
 
 def _instruction_frames() -> dict[str, tuple[str, str]]:
@@ -151,9 +153,9 @@ def format_conversations(
 ) -> DataFrame:
     """From ``conv_id, turn, role, text``, the rows ``conv_id, part, formatted, loss_spans``.
 
-    A conversation is cut into parts by its turn numbers, so none has to fit into one task. Its
-    parts in order are its whole text. ``loss_spans`` is the loss mask, read from the formatted
-    text.
+    A conversation is cut into parts of about ``turns_per_part`` turns, so none has to fit into one
+    task. Sorted by ``part``, they are its whole text. ``loss_spans`` is the loss mask, read from the
+    formatted text.
 
     A null text or role counts as empty, and texts of any length are kept whole. Turns without a
     number come last, turns with the same number are ordered by role and text, and repeated rows all
@@ -162,9 +164,8 @@ def format_conversations(
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rendered = turns.select(
-        "conv_id", number.alias("turn"), template.render(role, text).alias("rendered")
-    )
+    filled = turns.select("conv_id", number.alias("turn"), role.alias("role"), text.alias("text"))
+    rendered = template.render(F.col("role"), F.col("text"))
 
     def in_order(one: Column, other: Column) -> Column:
         ours, theirs = template.parse(one.rendered), template.parse(other.rendered)
@@ -174,12 +175,33 @@ def format_conversations(
 
     ordered = F.array_sort(F.collect_list(F.struct("turn", "rendered")), in_order)
     return (
-        rendered.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part"))
+        _in_parts(filled, turns_per_part)
+        .withColumn("rendered", rendered)
+        .groupBy("conv_id", "part")
         .agg(F.concat_ws("", ordered.rendered).alias("formatted"))
         .withColumn("loss_spans", template.loss_spans(F.col("formatted")))
     )
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part``: its ``stretch`` of turn numbers, and its ``piece`` of that stretch.
+
+    Where numbers are repeated or missing, a stretch can hold any number of turns. Only these are
+    ranked, by a sort over many tasks, and cut into pieces.
+    """
+    stretch = F.expr(f"turn div {size}").alias("stretch")
+    turns = turns.withColumns({"place": F.struct("conv_id", stretch), "position": F.lit(1)})
+    crowded = materialize(turns.groupBy("place").count().where(F.col("count") > 2 * size))
+    if not crowded.isEmpty():
+        within, others = (turns.join(crowded, "place", how) for how in ("left_semi", "left_anti"))
+        numbered = materialize(within.withColumn("copy_no", F.monotonically_increasing_id()))
+        order = ["turn", "role", "text", "copy_no"]
+        ranked = with_position(numbered.drop("position"), "position", ["place"], order)
+        turns = others.unionByName(ranked.drop("copy_no"))
+    piece = F.expr(f"(position - 1) div {size}").alias("piece")
+    return turns.withColumn("part", F.struct(stretch, piece))
+
+
 def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Per conversation, digests of the turns and the trained text that its formatted parts hold.
 

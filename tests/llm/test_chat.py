@@ -61,3 +61,13 @@ def test_another_template_has_other_control_strings(spark):
     parts = format_conversations(spark.createDataFrame(rows, TURNS), template)
     assert parts.first().formatted == r"<|user|></s><|end|><|assistant|><\|end|><|end|>"
     assert bag(read_back(parts, template).drop("formatted_chars")) == bag(digests(rows))
+
+
+def test_turns_under_one_number_or_none_are_formatted_in_many_parts(spark):
+    rows = [(1, 7, "assistant", f"answer {number % 900}") for number in range(6000)]
+    rows += [(None, None, "user", "again")] * 1000
+    rows += [(conv_id, turn, "user", "plain") for conv_id in (None, 1, 2) for turn in (0, 9, 300)]
+    parts = format_conversations(spark.createDataFrame(rows, TURNS))
+    assert bag(read_back(parts).drop("formatted_chars")) == bag(digests(rows))
+    sizes = [text.count("</s>") + text.count("[/INST]") for (text,) in bag(parts.select("formatted"))]
+    assert (len(sizes), max(sizes)) == (47 + 8 + 5, 128)
