@@ -24,9 +24,14 @@ def text() -> Column:
 
 
 def key_columns() -> list[Column]:
-    """The columns of ``KEY``: the id, and a checksum that tells texts under one id apart."""
+    """The columns of ``KEY``: the id, and a 128-bit digest that tells texts under one id apart."""
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return [doc_key.alias("doc_key"), F.hash(text()).alias("variant")]
+    return [doc_key.alias("doc_key"), F.unhex(F.sha2(text(), 256)).substr(1, 16).alias("variant")]
+
+
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether the ids alone tell all rows apart. Only their column is read."""
+    return docs.groupBy(key_columns()[0]).count().where(F.col("count") > 1).isEmpty()
 
 
 def id_of(doc_key: Column | str) -> Column:

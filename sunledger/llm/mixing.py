@@ -158,7 +158,7 @@ def _placement(docs: DataFrame, recipe: Recipe) -> list[Column]:
         pattern = F.when(F.size(sources) > 0, listed).otherwise(F.array(F.lit(None)))
     else:
         pattern = F.array(sources.cast("string"))
-    draw = F.pmod(F.xxhash64(F.lit(recipe.seed), *key_columns()), F.lit(EPOCH))
+    draw = F.pmod(F.xxhash64(F.lit(recipe.seed), key_columns()[0], F.hash(text())), F.lit(EPOCH))
     return [pattern.alias("pattern"), draw.alias("draw")]
 
 

@@ -10,6 +10,10 @@ into blocks of bounded size instead. A task gets a tile of about two blocks, con
 among them and returns just a spanning forest. First, every block meets the first block of its
 neighbourhood, which connects a large group of near copies in linear time. Then blocks meet that
 share a probe and may still lie in different components, so no link is lost.
+
+Texts from one template share probes without being alike, so all their blocks would meet. Within
+such a crowd, candidates must also share a rare shingle (see :mod:`sunledger.llm.prefixes`). That
+filter is exact, and keeps the work linear.
 """
 
 from collections.abc import Iterator
@@ -26,11 +30,12 @@ from pyspark.sql import functions as F
 from sunledger.llm.components import smallest_reachable
 from sunledger.llm.documents import KEY, NO_ID, id_of, keyed_texts, without
 from sunledger.llm.minhash import MultiIndex, shingle_sets
+from sunledger.llm.prefixes import shared_prefixes
 from sunledger.llm.skew import salted_join, shuffle_partitions
 from sunledger.llm.words import changes, from_binary, slices, to_binary
 from sunledger.sources.folders import materialize
 
-_SETS = """doc_key long, variant int, n_bytes long, n_shingles long, set_digest binary,
+_SETS = """doc_key long, variant binary, n_bytes long, n_shingles long, set_digest binary,
     signature binary"""
 
 
@@ -48,6 +53,11 @@ class Likeness:
     block_bytes: int = 2 << 20
     block_nodes: int = 512
 
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as an exact ratio."""
+        return Fraction(self.similarity).limit_denominator()
+
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept``.
@@ -106,14 +116,33 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         .select("node", "anchor", F.least(weight, F.lit(1.0)).alias("weight"), "signature", "text")
     )
 
-    blocks = _in_blocks(candidates.withColumn("label", F.col("node")), F.col("anchor"))
+    links, blocks = _link(candidates, candidates, entries, ~F.col("is_crowded"), likeness)
+    crowd = blocks.where("is_crowded")
+    if not crowd.isEmpty():
+        crowd = materialize(candidates.drop("anchor").join(crowd, "node", "left_semi"))
+        entries = materialize(shared_prefixes(crowd, likeness.shingle_words, likeness.threshold))
+        members = crowd.join(materialize(_neighbourhoods(entries)), "node")
+        links = links.union(_link(crowd, members, entries, F.col("leads"), likeness)[0])
+    return smallest_reachable(links)
+
+
+def _link(
+    candidates: DataFrame, members: DataFrame, entries: DataFrame, leads: Column, likeness: Likeness
+) -> tuple[DataFrame, DataFrame]:
+    """Links that connect all alike ``members`` with a common probe that one of them ``leads``.
+
+    Also returns the members' last blocks. Those that the first meetings have left outside their
+    neighbourhood's main component are crowded, if they fill several blocks.
+    """
+    unlinked = members.withColumns({"label": F.col("node"), "is_stray": F.lit(False)})
+    blocks = _in_blocks(unlinked, F.col("anchor"))
     with_first = blocks.selectExpr("first_block AS host", "block AS party", "block AS guest")
     roots = smallest_reachable(_confirm(candidates, blocks, with_first, likeness))
 
     labelled = blocks.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
     blocks = _in_blocks(*_apart_from_main_components(labelled))
-    links = _confirm(candidates, blocks, _open_tiles(entries, blocks), likeness)
-    return smallest_reachable(roots.unionByName(links))
+    tiles = _open_tiles(entries.join(blocks, "node").withColumn("leads", leads))
+    return roots.unionByName(_confirm(candidates, blocks, tiles, likeness)), blocks
 
 
 def shared_probes(nodes: DataFrame, index: MultiIndex) -> DataFrame:
@@ -164,7 +193,7 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, cohort: Column) -> DataFrame:
     """Deal each cohort's nodes into as few blocks as their weight allows."""
-    members = members.select("node", "label", "anchor", "weight", cohort.alias("cohort"))
+    members = members.select("node", "label", "anchor", "weight", "is_stray", cohort.alias("cohort"))
     # A decimal sum does not depend on the order of its terms.
     total = F.sum(F.col("weight").cast("decimal(9,8)")).alias("total")
     cohorts = members.groupBy("cohort").agg(F.count("*").alias("n_nodes"), total)
@@ -177,6 +206,7 @@ def _in_blocks(members: DataFrame, cohort: Column) -> DataFrame:
             F.xxhash64("cohort", part).alias("block"),
             F.xxhash64("cohort", F.lit(0).cast("long")).alias("first_block"),
             ((n_blocks == 1) & (F.col("cohort") == F.col("anchor"))).alias("is_whole"),
+            ((n_blocks > 1) & F.col("is_stray")).alias("is_crowded"),
         )
     )
 
@@ -194,20 +224,22 @@ def _apart_from_main_components(members: DataFrame) -> tuple[DataFrame, Column]:
         .agg(F.sum("count").alias("n_nodes"), F.max(F.struct("count", "label")).label.alias("main"))
     )
     members = salted_join(members, mains, ["anchor"], ["node"], mains.drop("main"), "left")
-    split = F.xxhash64("anchor", F.col("label") == F.col("main"))
+    members = members.withColumn("is_stray", F.col("label") != F.coalesce("main", "label"))
+    split = F.xxhash64("anchor", "is_stray")
     return materialize(members), F.when(F.col("is_whole"), F.col("anchor")).otherwise(split)
 
 
-def _open_tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks in which nodes of different components share a probe.
+def _open_tiles(entries: DataFrame) -> DataFrame:
+    """The pairs of blocks in which nodes of different components share a probe that one leads.
 
     The fuller block is the ``host``. Its guests come in parties that fill about one block, so a
     full block is not sent anew to meet each of many small ones.
     """
     held = materialize(
-        entries.join(blocks, "node")
-        .groupBy("probe", "block", "fill", "is_whole")
-        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+        entries.groupBy("probe", "block", "fill", "is_whole").agg(
+            F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"),
+            F.bool_or("leads").alias("leads"),
+        )
     )
 
     def differs_from(other: str) -> Column:
@@ -215,15 +247,33 @@ def _open_tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
         return F.coalesce(F.col("label") != F.col(other), F.lit(True))
 
     # One side of every open pair differs from the probe's most common label, so the blocks that
-    # have that label are never paired up.
-    common = held.groupBy("probe").agg(F.mode("label", deterministic=True).alias("common"))
-    strays = held.join(common, "probe").where(differs_from("common"))
+    # have that label are never paired up. Neither are two blocks that do not lead.
+    probes = materialize(
+        held.groupBy("probe")
+        .agg(
+            F.count("*").alias("n_blocks"),
+            F.mode("label", deterministic=True).alias("common"),
+            ((F.count("*") > 1) | ~F.bool_and("is_whole")).alias("is_open"),
+        )
+        .where("is_open")
+    )
+
+    def by_probe(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return salted_join(rows, table, ["probe"], ["block"], probes.select("probe", "n_blocks"))
+
     own = F.struct("fill", "block")
-    others = held.select("probe", own.alias("other"), F.col("label").alias("other_label"))
+    partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("leads"))))
+    strays = materialize(
+        by_probe(held, probes.select("probe", "common"))
+        .where(differs_from("common"))
+        .select("probe", own, "label", partners)
+        .toDF("probe", "other", "other_label", "partner_leads")
+    )
     met_before = F.col("is_whole") & (own == F.col("other"))
     filled = F.sum("guest.fill").over(Window.partitionBy("host").orderBy("guest"))
     return (
-        strays.join(others, "probe")
+        by_probe(held, strays)
+        .where(F.col("leads") == F.col("partner_leads"))
         .where(differs_from("other_label") & ~met_before)
         .select(F.greatest(own, "other").block.alias("host"), F.least(own, "other").alias("guest"))
         .distinct()
@@ -278,7 +328,7 @@ def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
         sets = shingle_sets(tile["text"], likeness.shingle_words)
         common = sets.intersections()[one, other]
         union = sets.sizes[one] + sets.sizes[other] - common
-        least = Fraction(likeness.similarity).limit_denominator()
+        least = likeness.threshold
         alike = common * least.denominator >= union * least.numerator
         one, other = member_of[one[alike]], member_of[other[alike]]
         while (roots[one] != roots[other]).any():

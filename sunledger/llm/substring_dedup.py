@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunledger.llm.documents import KEY, NO_ID, id_of, keyed_texts
+from sunledger.llm.documents import KEY, NO_ID, has_unique_ids, id_of, keyed_texts
 from sunledger.llm.skew import salted_join
 from sunledger.llm.words import (
     AT_BLANKS,
@@ -41,8 +41,8 @@ SALTS = 4096
 _BREAKS = {"line": rb"\n", "paragraph": rb"\n[ \t\x0b\x0c\r]*\n"}
 
 # A unit with a source is known to repeat what that document has earlier.
-_UNITS = "doc_key long, variant int, word int, n_words int, digest long, source long"
-_FIRSTS = "digest long, first_key long, first_variant int, first_word int, windows binary"
+_UNITS = "doc_key long, variant binary, word int, n_words int, digest long, source long"
+_FIRSTS = "digest long, first_key long, first_variant binary, first_word int, windows binary"
 _CLEANED = """doc_key long, text string, n_removed_words long,
     removed array<struct<start long, end long, source_id long>>"""
 _PLACE = [*KEY, "word"]
@@ -87,6 +87,9 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     rows, and further columns are ignored.
     """
     texts = keyed_texts(docs)
+    if has_unique_ids(docs):
+        # The digest would double the size of every unit.
+        texts = texts.withColumn("variant", F.lit(b""))
     units = materialize(texts.mapInArrow(partial(_hash_units, passages), _UNITS))
     is_whole = F.col("n_words") >= passages.min_words
     whole = units.where(is_whole)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sunledger.llm import near_dedup
 from sunledger.llm.components import smallest_reachable
 from sunledger.llm.minhash import MultiIndex, shingle_sets
 from sunledger.llm.near_dedup import Likeness, near_duplicates
@@ -101,3 +102,26 @@ def test_a_long_path_and_a_large_star_get_their_smallest_node(spark):
     links = spark.createDataFrame([(max(p), min(p)) for p in pairs], "node long, root long")
     roots = {node: 0 for node in range(1, 40)} | {node: 1000 for node in (*range(1001, 1300), 5000)}
     assert bag(smallest_reachable(links)) == bag(roots.items())
+
+
+def test_texts_from_one_template_cost_linear_work_and_lose_no_link(spark, monkeypatch):
+    def templated(seed, n_texts):
+        """80 shared and 20 own words, a near copy of every tenth text, and two with few own ones."""
+        template, ids = prose(80, seed), range(seed * 10_000, seed * 10_000 + n_texts)
+        texts = {number: f"{template} {prose(20, number)}" for number in ids}
+        texts |= {number + 5000: edited(texts[number], 4, number) for number in ids[::10]}
+        return [*texts.items(), *((-n, f"{template} {prose(9, -n - 7000)}") for n in ids[:2])]
+
+    def counting(tile, likeness):
+        for seed, sent in tallies.items():
+            sent.add(int((abs(tile["label"].to_numpy()) // 10_000 == seed).sum()))
+        return confirm(tile, likeness)
+
+    confirm = near_dedup._spanning_links
+    tallies = {seed: spark.sparkContext.accumulator(0) for seed in (1, 2)}
+    monkeypatch.setattr(near_dedup, "_spanning_links", counting)
+    rows = templated(1, 300) + templated(2, 900)
+    found = near_duplicates(corpus(spark, rows), Likeness(2, block_nodes=16))
+    assert bag(found) == bag(expected(rows, 2))
+    # If all blocks met, each text of the larger template would be sent some 60 times.
+    assert 300 < tallies[1].value < 6 * 300 and 900 < tallies[2].value < 6 * 900
