@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of a session and a folder.
 
-The folder holds ``documents``, ``labels`` and ``conversations`` as Parquet tables. The ``.sql``
-files beside this module state some of the results the plain way.
+The folder holds ``documents``, ``labels``, ``conversations`` and ``embeddings`` as Parquet tables.
+The ``.sql`` files beside this module state some of the results the plain way.
 """
 
 from pathlib import Path
@@ -9,11 +9,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.llm.alignment import link_statistics
+from sunledger.llm.chat import format_conversations, read_back
 from sunledger.llm.exact_dedup import exact_duplicates
+from sunledger.llm.language_model import score_texts
 from sunledger.llm.licenses import scan_licenses
 from sunledger.llm.line_dedup import dedup_lines
 from sunledger.llm.mixing import Recipe, mix_report, repeating_weights
 from sunledger.llm.near_dedup import Likeness, near_duplicates
+from sunledger.llm.negatives import mine_hard_negatives
 from sunledger.llm.pieces import encode_pieces
 from sunledger.llm.quality import assess_quality
 from sunledger.llm.substring_dedup import remove_repeated_passages
@@ -22,6 +26,7 @@ from sunledger.llm.toxicity import fit_toxicity, score_toxicity
 KEPT_COPY = "largest"
 RECIPE = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_epochs=2)
 FOLDS = 5
+ANCHOR_STEP = 100
 
 
 def table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -82,6 +87,16 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_formatting(
+    spark: SparkSession, folder: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Digests of the turns and the trained text, read back from the formatted conversations."""
+    turns = table(spark, folder, "conversations")
+    if extra_turns is not None:
+        turns = turns.select(extra_turns.columns).union(extra_turns)
+    return read_back(format_conversations(turns))
+
+
 def sentencepiece(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's SentencePiece ids, and whether they decode to the text again."""
     return encode_pieces(table(spark, folder))
@@ -100,3 +115,25 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component of texts that share 80% of their word pairs."""
     return near_duplicates(table(spark, folder), Likeness(shingle_words=2, similarity=0.8))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and each of its five positives, ten negatives that come close."""
+    return mine_hard_negatives(table(spark, folder, "embeddings"), is_anchor())
+
+
+def is_anchor() -> Column:
+    """Whether negatives are mined for a vector."""
+    return F.col("vec_id") % ANCHOR_STEP == 0
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each text's byte-level tokens align with its pieces, and how usual these links are."""
+    return link_statistics(table(spark, folder)).documents
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under an n-gram model. A seventh of the texts is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(table(spark, folder), ~held_out).scores
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -1,12 +1,14 @@
 """Licence scanning: the automaton against a plain search, and the chaining of its matches."""
 
+import random
 import re
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from sunledger.llm import queries
 from sunledger.llm.license_texts import PHRASES, TEMPLATES
-from sunledger.llm.licenses import scan_licenses
+from sunledger.llm.licenses import MAX_GAP, MIN_RUN, scan_licenses
 from sunledger.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import (
     ODD_ROWS,
@@ -74,3 +76,43 @@ def test_runs_are_chained_across_edits_but_only_in_order(spark):
     assert 0.85 < found[0].score < 0.92
     assert not found[1].notices and found[1].score < 0.3
     assert not found[2].notices and 0.45 < found[2].score < 0.6
+
+
+def test_the_score_is_that_of_the_best_of_all_chains(spark):
+    def excerpted(seed):
+        """Excerpts of a made-up template, mostly in order and with other words between them."""
+        draw, words, runs = random.Random(seed), [], []
+        cuts = sorted(draw.sample(range(81), 12))
+        spans = sorted(zip(cuts[::2], cuts[1::2]), key=lambda span: span[0] + draw.gauss(0, 8))
+        for first, end in spans:
+            words += ["filler"] * draw.randint(1, MAX_GAP + 3)
+            runs += [(len(words), first, end - first)] * (end - first >= MIN_RUN)
+            words += template[first:end]
+        return " ".join(words), runs
+
+    def most_covered(runs, at, first, size):
+        onward = (
+            most_covered(runs, *run)
+            for run in runs
+            if 0 <= run[0] - at - size <= MAX_GAP and 0 <= run[1] - first - size <= MAX_GAP
+        )
+        return size + max(onward, default=0)
+
+    template = [f"clause{number}" for number in range(80)]
+    texts, all_runs = zip(*map(excerpted, range(200)))
+    found = by_id(scan_licenses(corpus(spark, enumerate(texts)), {}, [("own", " ".join(template))]))
+    for number, runs in enumerate(all_runs):
+        assert found[number].score == max((most_covered(runs, *run) for run in runs), default=0) / 80
+
+
+def test_the_summary_gives_the_places_and_labels_of_the_phrases(spark, tmp_path):
+    rows = [
+        (1, "Under the MIT License, the Apache license or (again) the mit-license."),
+        (2, None),
+        (3, f"Apache License: {WORDING['mit']}"),
+    ]
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.license_scan(spark, str(tmp_path)))
+    assert tuple(found[1]) == (1, 12, 3, 2, 10, "apache,mit", "apache,mit", 1.0)
+    assert tuple(found[2]) == (2, 0, 0, None, None, "", "", 0.0)
+    assert tuple(found[3])[2:] == (1, 0, 0, "apache", "apache,mit", 1.0)

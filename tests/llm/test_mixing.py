@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from fractions import Fraction
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.llm import mixing
 from sunledger.llm.mixing import Recipe, mix, mix_report, named_weights, repeating_weights
@@ -90,3 +91,18 @@ def test_odd_rows_are_sized_and_mixed_as_reported(spark):
 def test_too_many_patterns_are_refused(spark):
     with pytest.raises(ValueError, match="patterns"):
         mix_report(corpus(spark, ODD_ROWS), replace(RECIPE, max_patterns=1))
+
+
+def test_each_source_takes_its_lowest_draws_until_it_is_nearest_its_target(spark):
+    sizes = random.Random(3).choices(range(1, 80), k=600)
+    docs = corpus(spark, [(n, "word " * size, "en", "abc"[n % 3]) for n, size in enumerate(sizes)])
+    draw = F.pmod(F.xxhash64(F.lit(7), "doc_id", F.hash("text")), F.lit(mixing.EPOCH))
+    in_order = [row.doc_id for row in docs.orderBy(draw).collect()]
+    report = {row.doc_id: row for row in mix_report(docs, replace(RECIPE, seed=7)).collect()}
+    for source in range(3):
+        ids = [doc_id for doc_id in in_order if doc_id % 3 == source]
+        epochs, rest = divmod(round(report[source].target), sum(sizes[source::3]))
+        totals = enumerate(accumulate((sizes[doc_id] for doc_id in ids), initial=0))
+        _, n_more = max((-abs(total - rest), count) for count, total in totals)
+        copies = [epochs + (place < n_more) for place in range(len(ids))]
+        assert [report[doc_id].copies for doc_id in ids] == copies

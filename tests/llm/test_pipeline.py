@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sunledger.llm import queries
-from sunledger.llm.chat import format_conversations, read_back
 from sunledger.llm.skew import salted_join
 from sunledger.sources.folders import materialize
 from tests.llm.support import ODD_ROWS, corpus, edited, plan_of, prose, with_clashing_columns
 from tests.support.background import start_cases
 from tests.support.compare import assert_same
 
-
-def formatted_chats(spark, folder):
-    return read_back(format_conversations(queries.table(spark, folder, "conversations")))
-
-
 JOBS = {
     job.__name__: job
     for job in (
@@ -33,7 +27,10 @@ JOBS = {
         queries.sentencepiece,
         queries.source_mix,
         queries.quality_rules,
-        formatted_chats,
+        queries.chat_formatting,
+        queries.hard_negatives,
+        queries.token_alignment,
+        queries.lm_scores,
     )
 }
 
@@ -44,6 +41,7 @@ def on_empty_tables(request, spark, tmp_path_factory):
     tables = {
         "documents": corpus(spark, []),
         "labels": spark.createDataFrame([], "doc_id long, toxic int"),
+        "embeddings": spark.createDataFrame([], "vec_id long, embedding array<float>, label int"),
         "conversations": spark.createDataFrame(
             [], "conv_id long, turn long, role string, text string"
         ),
@@ -76,15 +74,25 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert docs.where(~F.col("round_trip")).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def against_sql(request, spark, sample_fleet):
+    def check(name: str) -> None:
+        database = duckdb.connect()
+        for table in ("documents", "conversations", "embeddings"):
+            database.read_parquet(f"{sample_fleet}/{table}.parquet").create_view(table)
+        expected = database.sql(queries.statements()[name]).to_arrow_table()
+        assert expected.num_rows
+        assert_same(JOBS[name](spark, sample_fleet).drop("formatted_chars"), expected)
+
+    yield from start_cases(request, check)
+
+
 @pytest.mark.parametrize("name", queries.statements())
-def test_results_match_their_sql(spark, sample_fleet, name):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample_fleet}/documents.parquet").create_view("documents")
-    expected = database.sql(queries.statements()[name]).to_arrow_table()
-    assert_same(JOBS[name](spark, sample_fleet), expected)
+def test_results_match_their_sql(against_sql, name):
+    against_sql[name].result()
 
 
-@pytest.mark.parametrize("name", ["line_dedup", "quality_rules", "formatted_chats"])
+@pytest.mark.parametrize("name", ["line_dedup", "quality_rules", "chat_formatting"])
 def test_native_operators_run_no_python_and_no_cross_join(spark, sample_fleet, name):
     plan = plan_of(JOBS[name](spark, sample_fleet))
     assert not any(
