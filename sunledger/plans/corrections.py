@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from sunledger.operators import discovery, energy
 from sunledger.plans import ingest
+from sunledger.plans.aggregates import forget_basis
 from sunledger.plans.build import BuildFolder
 from sunledger.sources.inputs import Inputs
 
@@ -21,6 +22,7 @@ def correct_swapped_files(inputs: Inputs, built: BuildFolder) -> DataFrame:
     )
     changed = corrected.where("swapped")
     if not changed.isEmpty():
+        forget_basis(built.aggregates)
         exports = inputs.exports()
         ingest.load_exports(ingest.find_sources(changed, exports), exports, built.store)
     built.aggregates.write("annual_energy", energy.annual_energy(built.store.read()))

@@ -189,11 +189,9 @@ class Store:
 
     def compact(self, scope: Scope) -> None:
         """:meth:`fold` those of the partitions that have many small files or outdated rows."""
-        if scope and len(scope[0]) < len(self._partition_by):
-            scope = _as_scope(self._written(scope).select(self._partition_by).distinct())
         roots = [self._data, *self._mark_folders().values()]
         crowded, large = [], []
-        for part in scope:
+        for part in self._partitions(scope):
             usages = [folders.usage(self.spark, self._folder_of(root, part)) for root in roots]
             if any(files > size // FILE_BYTES + SPARE_FILES for files, size in usages):
                 crowded.append(part)
@@ -218,9 +216,10 @@ class Store:
         The rows are staged and the intent is noted before any partition is swapped, so a stop at
         any point leaves either the old files or a change that :meth:`recover` completes.
         """
-        if not scope:
+        self.recover()
+        if not (scope := self._partitions(scope)):
             return
-        rows = self._arranged(self.current(scope)).select(self.columns)
+        rows = self._arranged(self.read(scope)).select(self.columns)
         stage = folders.ScratchTable(rows, self._staging)
         filled = self.scope_of(stage.rows)
         vacated = [part for part in scope if part not in filled]
@@ -259,6 +258,12 @@ class Store:
         last = int(folders.read_note(self.spark, f"{self.path}/_finished") or 0)
         return [number for number in begun if number != last], last
 
+    def _partitions(self, scope: Scope) -> Scope:
+        """The scope with one entry per partition."""
+        if all(len(part) == len(self._partition_by) for part in scope):
+            return scope
+        return _as_scope(self._written(scope).select(self._partition_by).distinct())
+
     def _live(self, scope: Scope | None = None) -> DataFrame:
         rows = self._written(scope)
         for width, marks in self._marks(scope).items():

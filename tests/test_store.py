@@ -42,6 +42,7 @@ def test_rows_and_whole_series_can_be_replaced_dropped_and_added_again(store):
     assert tuples(store.read(), "kwh") == [(2.0,), (3.0,), (5.0,), (6.0,)]
     store.replace(frame(*ROOF), series({}))
     store.append(series({"2020-01-01": 7.0}))
+    store.fold(store.scope_of(frame(*ROOF)))
     assert tuples(store.read(), "kwh") == [(3.0,), (7.0,)]
     store.overwrite(series({"2021-01-01": 8.0}))
     assert tuples(store.read(), "kwh") == [(8.0,)] and store.outdated() == []
