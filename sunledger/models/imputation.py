@@ -37,7 +37,8 @@ _UNIT = 1_000_000
 
 _SIGNALS = ("partner", "neighbours", "sun")
 _FEATURES = ["usual", *(f"{s}_{part}" for s in _SIGNALS for part in ("now", "usual", "scaled"))]
-_PRODUCTS = list(combinations_with_replacement([*_FEATURES, "known"], 2))
+_TERMS = [*_FEATURES, "known"]
+_PRODUCTS = list(combinations_with_replacement(_TERMS, 2))
 _SHARES = ("n", "now", "mean")
 
 
@@ -170,7 +171,7 @@ def _seasonal_means(described: DataFrame) -> DataFrame:
 def _fit(described: DataFrame) -> DataFrame:
     """Per series and pattern, the ``weights`` of the features."""
     is_known = F.col("known").isNotNull()
-    terms = {name: F.when(is_known, _or_zero(name)).otherwise(0.0) for name in (*_FEATURES, "known")}
+    terms = {name: F.when(is_known, _or_zero(name)).otherwise(0.0) for name in _TERMS}
     sums = ", ".join(f"sum({one} * {other})" for one, other in _PRODUCTS)
     return (
         described.select(*SERIES, "pattern", is_known.alias("is_known"), computed_once(**terms))
@@ -185,7 +186,7 @@ def _solve(sums: pa.Table) -> pa.Table:
     """A pattern with too little to learn from falls back on the largest part of it with enough."""
     patterns, counts = sums["pattern"].to_numpy(), sums["n"].to_numpy()
     products = np.array(sums["products"].to_pylist())
-    size = len(_FEATURES) + 1
+    size = len(_TERMS)
 
     def weights_for(pattern: int) -> list[float] | None:
         parts = {int(part): patterns & part == part for part in patterns & pattern if part}

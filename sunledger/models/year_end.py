@@ -9,6 +9,7 @@ Everything after the daily totals works on about one row per series and month.
 """
 
 import math
+from collections.abc import Callable
 from datetime import date
 from statistics import NormalDist
 
@@ -57,7 +58,7 @@ def year_end_forecast(readings: DataFrame, today: date, coverage: float = 0.8) -
     precision = F.col("season_spread") + SWING_PRIOR
     swing = (F.col("joint_spread") + SWING_PRIOR * F.col("fleet_swing")) / precision
 
-    def over_the_rest(term) -> Column:
+    def over_the_rest(term: Callable[[Column], Column]) -> Column:
         """Sum a function of how far each remaining day's season lies from that of the history."""
         rest = F.sequence(F.dayofyear("forecast_date"), F.dayofyear(_year_end()))
         return array_sum(F.transform(rest, lambda day: term(_season(day) - F.col("season"))))
@@ -167,7 +168,7 @@ def _as_of_dates(months: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def _fleet_habits(known: DataFrame) -> DataFrame:
-    """Per kind and date, from all forecasts up to it: ``fleet_swing`` and a month's ``variance``."""
+    """Per kind and date, from the forecasts so far: ``fleet_swing`` and monthly ``variance``."""
     spreads = ["level_spread", "joint_spread", "season_spread"]
     sums = known.groupBy("kind", "forecast_date").agg(
         *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in spreads),

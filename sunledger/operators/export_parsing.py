@@ -49,7 +49,7 @@ def _checksum() -> Column:
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
-    """Per file, without parsing it: a ``checksum`` of its lines, and its ``error`` if it has one."""
+    """Per file, without parsing it: a ``checksum`` of its lines, and any ``error``."""
     parts = lines.groupBy("file_name", "error").agg(_checksum())
     return parts.groupBy("file_name").agg(*_whole_file())
 
@@ -59,7 +59,7 @@ def _whole_file() -> list[Column]:
 
 
 def stamped_lines(lines: DataFrame) -> DataFrame:
-    """All rows of the files with ``ts`` and ``kwh`` added. Only those with a reading have a stamp."""
+    """All rows of the files with ``ts`` and ``kwh``. Only those with a reading have a stamp."""
     gives_reading = (F.col("line_no") != 1) & F.col("kwh").isNotNull()
     typed = _with_values(_stripped(with_fields(lines)))
     return typed.select(*lines.columns, F.when(gives_reading, F.col("ts")).alias("ts"), "kwh")

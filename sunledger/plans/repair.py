@@ -60,7 +60,7 @@ def repair_curves(
 
 
 def judge_readings(readings: DataFrame) -> DataFrame:
-    """Add the series' ``full_kwh``, and the ``reason`` why a reading cannot stand, if there is one."""
+    """Add the series' ``full_kwh``, and any ``reason`` why a reading cannot stand."""
     spark = readings.sparkSession
 
     def find_stuck() -> DataFrame:

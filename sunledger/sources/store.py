@@ -376,8 +376,9 @@ class Store:
     def _clear(self, folder: str) -> None:
         """Overwrite one of the table's folders with no rows, which leaves no Parquet file."""
         if folders.usage(self.spark, folder)[1]:
-            nothing = folders.no_rows(self.spark, "revision int, bucket int").write
-            nothing.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "bucket")
+            nothing = folders.no_rows(self.spark, "revision int, bucket int")
+            writer = nothing.write.partitionBy("bucket").option("partitionOverwriteMode", "static")
+            writer.parquet(folder, mode="overwrite")
 
 
 def _append(writer: DataFrameWriter, folder: str) -> None:

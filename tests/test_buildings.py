@@ -45,7 +45,8 @@ def test_months_replayed_apart_add_up_to_one_replay_stamp_by_stamp(spark):
     readings = meters(farm=stamps, never_a_surplus=[(ts, 1.0, 0.0)])
     sized = tuples(battery_sizing(*readings, Batteries((2, 5, 1000), 0.8, 0.3, 0.1)))
     assert [row[:4] for row in sized] == [("farm", 1, *key) for key in sums]
-    assert [row[4:] for row in sized] == [pytest.approx(figures, abs=1e-8) for figures in sums.values()]
+    for row, figures in zip(sized, sums.values()):
+        assert row[4:] == pytest.approx(figures, abs=1e-8)
 
 
 def test_a_stamp_without_surplus_only_bounds_the_demand_from_below(spark):

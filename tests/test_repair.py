@@ -1,4 +1,4 @@
-"""Repaired curves: their slots against SQL, their estimates on held-out days, and the quarantine."""
+"""Repaired curves: slots against SQL, estimates on held-out days, and the quarantine."""
 
 import math
 import random
@@ -57,10 +57,9 @@ def test_estimates_halve_the_error_of_the_typical_day(repaired, name):
 def test_a_neighbour_fills_an_outage_and_test_readings_teach_their_series_nothing(spark, tmp_path):
     # Made-up weather: each of 18 days has a brightness of its own.
     brightness = [random.Random(day).uniform(0.2, 1) for day in range(18)]
-    truth = {
-        at("2023-06-01") + step * SLOT: brightness[step // 96] * max(-math.cos(step / 96 * math.tau), 0)
-        for step in range(18 * 96)
-    }
+    shape = [max(-math.cos(slot / 96 * math.tau), 0) for slot in range(96)]
+    values = (of_day * of_slot for of_day in brightness for of_slot in shape)
+    truth = {at("2023-06-01") + step * SLOT: kwh for step, kwh in enumerate(values)}
     faults = {at("2023-06-02 12:00"): 99.0, at("2023-06-02 12:07"): 0.5}
     faults |= {at("2023-06-03 10:00") + step * SLOT: 0.3 for step in range(8)}
     sites = frame("sites", [site(name, location_id="lake") for name in ("roof", "barn")])

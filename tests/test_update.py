@@ -56,7 +56,8 @@ def test_only_what_has_changed_is_read_written_and_aggregated(spark, built, tmp_
     (tmp_path / "sites.json").write_text(json.dumps([site(name, name) for name in SITES]))
 
     def aggregate(readings, *arguments, **options):
-        assert tuples(readings.groupBy("site_id").count()) == [("grown", 3), ("late", 1), ("sold", 4)]
+        sizes = readings.groupBy("site_id").count()
+        assert tuples(sizes) == [("grown", 3), ("late", 1), ("sold", 4)]
         write_aggregates(readings, *arguments, **options)
 
     monkeypatch.setattr(update, "write_aggregates", aggregate)
@@ -79,7 +80,8 @@ def test_only_what_has_changed_is_read_written_and_aggregated(spark, built, tmp_
     assert totals == [(2023, 8.0), (2024, 1.0)]
 
     assert main(["compact", built.folder]) == 0
-    assert spark.read.parquet(f"{built.store.path}/data").count() == built.store.read().count() == 24
+    on_disk = spark.read.parquet(f"{built.store.path}/data")
+    assert on_disk.count() == built.store.read().count() == 24
     rebuilt = Outputs(spark, f"{tmp_path}/rebuilt")
     write_aggregates(built.store.read(), Inputs(spark, str(tmp_path)), rebuilt, TODAY)
     tables = ((built.aggregates.read(name), rebuilt.read(name)) for name in PUBLISHED_AGGREGATES)
