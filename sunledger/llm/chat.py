@@ -154,8 +154,8 @@ def format_conversations(
     """From ``conv_id, turn, role, text``, the rows ``conv_id, part, formatted, loss_spans``.
 
     A conversation is cut into parts of about ``turns_per_part`` turns, so none has to fit into one
-    task. Sorted by ``part``, they are its whole text. ``loss_spans`` is the loss mask, read from the
-    formatted text.
+    task. Sorted by ``part``, they are its whole text. ``loss_spans`` is the loss mask, read from
+    the formatted text.
 
     A null text or role counts as empty, and texts of any length are kept whole. Turns without a
     number come last, turns with the same number are ordered by role and text, and repeated rows all

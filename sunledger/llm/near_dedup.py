@@ -193,7 +193,8 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, cohort: Column) -> DataFrame:
     """Deal each cohort's nodes into as few blocks as their weight allows."""
-    members = members.select("node", "label", "anchor", "weight", "is_stray", cohort.alias("cohort"))
+    members = members.select("node", "label", "anchor", "weight", "is_stray")
+    members = members.withColumn("cohort", cohort)
     # A decimal sum does not depend on the order of its terms.
     total = F.sum(F.col("weight").cast("decimal(9,8)")).alias("total")
     cohorts = members.groupBy("cohort").agg(F.count("*").alias("n_nodes"), total)

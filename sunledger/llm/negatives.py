@@ -67,9 +67,10 @@ def mine_hard_negatives(
     share an id each count. A pair whose score exceeds 64 bits is passed over. An empty table gives
     no rows, and further columns are ignored.
     """
-    is_sound = F.forall("embedding", lambda component: F.abs(component) < HUGE)
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < HUGE)
+    takes_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite
     rows = materialize(
-        embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_sound).select(
+        embeddings.where(takes_part).select(
             F.monotonically_increasing_id().alias("row_no"),
             F.col("vec_id").cast("long"),
             F.xxhash64("label").alias("label"),
@@ -90,17 +91,20 @@ def mine_hard_negatives(
         *_WINDOW, F.ceil(low).cast("long").alias("low"), F.floor(high).cast("long").alias("high")
     )
     negatives = best_in_windows(rows, windows.where("low <= high"), mining.negatives, False, mining)
-    return (
-        negatives.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
-        .join(positives.join(anchors, "anchor_no"), _WINDOW)
-        .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+    return negatives.join(positives.join(anchors, "anchor_no"), _WINDOW).select(
+        "anchor_id",
+        "positive_id",
+        "rank",
+        F.col("vec_id").alias("negative_id"),
+        "positive_score",
+        F.col("score").alias("negative_score"),
     )
 
 
 def best_in_windows(
     rows: DataFrame, windows: DataFrame, size: int, same_label: bool, mining: Mining
 ) -> DataFrame:
-    """The first ``size`` rows in each window ``anchor_no, window_no, low, high``, with a ``rank``."""
+    """The first ``size`` rows in each window ``anchor_no, window_no, low, high``, ranked."""
     n_pools = LABEL_POOLS if same_label else 1
     rows = rows.withColumn("pool", F.pmod("label", F.lit(n_pools)).cast("int"))
     n_shards, n_blocks = _grid(rows, n_pools, mining.block_components)
@@ -112,7 +116,8 @@ def best_in_windows(
 
     def in_tiles(side: DataFrame) -> GroupedData:
         """Both sides come from one table, so each needs columns of its own."""
-        return side.toDF(*side.columns).repartition(shuffle_partitions(rows), *_TILE).groupBy(*_TILE)
+        renewed = side.toDF(*side.columns)
+        return renewed.repartition(shuffle_partitions(rows), *_TILE).groupBy(*_TILE)
 
     anchors = rows.where("is_anchor").withColumn("block", one_of(blocks))
     anchors = anchors.withColumnRenamed("row_no", "anchor_no")
@@ -120,10 +125,11 @@ def best_in_windows(
     search = partial(_search_tile, size, same_label, mining.scale)
     best, first, end = None, 0, 1
     while best is None or first < max(n_shards):
+        wave = F.sequence(F.lit(first), F.least(shards, F.lit(end)) - 1)
         asked = (
             anchors.where(shards > first)
             .join(_windows_by_anchor(windows, best, size), "anchor_no")
-            .withColumn("shard", F.explode(F.sequence(F.lit(first), F.least(shards, F.lit(end)) - 1)))
+            .withColumn("shard", F.explode(wave))
         )
         offered = (
             rows.withColumn("shard", one_of(shards))

@@ -41,7 +41,7 @@ _ANSWERS = """shard int, chunk_no long, role int, totals binary, kept binary, n_
 
 
 class Role(IntEnum):
-    """Training texts are ``KEPT`` or ``DELETED``. Those that are only ``SCORED`` are not counted."""
+    """Training texts are ``KEPT`` or ``DELETED``. The others are ``SCORED`` but not counted."""
 
     KEPT, DELETED, SCORED = range(3)
 

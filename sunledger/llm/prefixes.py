@@ -49,6 +49,8 @@ def shared_prefixes(texts: DataFrame, shingle_words: int, similarity: Fraction)
         .where(F.col("n_left") * below >= above * F.col("size"))
         .select("probe", "node", leads.alias("leads"))
     )
-    holders = prefixes.groupBy("probe").agg(F.count("*").alias("n"), F.bool_or("leads").alias("led"))
-    useful = materialize(holders.where(F.col("led") & (F.col("n") > 1)).drop("led"))
+    holders = prefixes.groupBy("probe").agg(
+        F.count("*").alias("n"), F.bool_or("leads").alias("is_led")
+    )
+    useful = materialize(holders.where(F.col("is_led") & (F.col("n") > 1)).drop("is_led"))
     return salted_join(prefixes, useful.select("probe"), ["probe"], ["node"], useful)

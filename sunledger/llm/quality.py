@@ -220,7 +220,8 @@ def quantile_bins(sketches: DataFrame, keys: list[str], shares: Sequence[float])
     return (
         sketches.groupBy(*keys, "bin")
         .agg(F.sum("n").alias("n"))
-        .withColumns({"up_to": F.sum("n").over(bins.orderBy("bin")), "total": F.sum("n").over(bins)})
+        .withColumn("up_to", F.sum("n").over(bins.orderBy("bin")))
+        .withColumn("total", F.sum("n").over(bins))
         .groupBy(*keys)
         .agg(found.cast("array<int>").alias("bins"))
     )

@@ -9,7 +9,7 @@ follows, and backs off to continuation counts that the classes share:
 
     P(word | previous, class) = KN(symbol of word | symbol of previous, class) * P(word | symbol)
 
-The last factor is shared too, and cancels in the score. What remains is small, so nothing is pruned.
+The last factor is shared too, and cancels in the score. The rest is small, so nothing is pruned.
 Counting is a Spark job, and scoring is one pass without a shuffle.
 """
 
@@ -45,9 +45,9 @@ class Training:
     """The bound of a fit, and the settings that it chooses from.
 
     A seeded sample of ``max_examples`` labelled texts per class is counted. A word is distinctive
-    if a G-test of its contexts reaches ``min_evidence`` (p < 0.001, 0.01 and 0.00001), and one class
-    uses it ``min_ratio`` times as much as the other. Every combination is tried on an inner split
-    of the sample. The lowest Brier score wins, and among equal ones the first.
+    if a G-test of its contexts reaches ``min_evidence`` (p < 0.001, 0.01 and 0.00001), and one
+    class uses it ``min_ratio`` times as much as the other. Every combination is tried on an inner
+    split of the sample. The lowest Brier score wins, and among equal ones the first.
     """
 
     max_examples: int = 10_000
@@ -61,8 +61,8 @@ class Training:
 class ToxicityModel:
     """Both models. Symbol 0 is any common word, and the distinctive ``words`` follow by hash.
 
-    ``KN(symbol | previous) = bigram_mass[bigram] + backoff[previous] * continuation[symbol]``, where
-    the first two have a row per class, and the masses end with that of an unseen bigram.
+    ``KN(symbol | previous) = bigram_mass[bigram] + backoff[previous] * continuation[symbol]``,
+    where the first two have a row per class, and the masses end with that of an unseen bigram.
     """
 
     words: pd.Index
@@ -109,7 +109,8 @@ def fit_toxicity(
 
         def estimate(classes: tuple[str, str], evidence: float, ratio: float) -> ToxicityModel:
             shown, lopsided = (words[f"{classes[0]}_{test}"] for test in ("evidence", "ratio"))
-            return _kneser_ney(words.word[(shown >= evidence) & (lopsided >= ratio)], counts, classes)
+            distinctive = words.word[(shown >= evidence) & (lopsided >= ratio)]
+            return _kneser_ney(distinctive, counts, classes)
 
         gates = list(product(training.min_evidence, training.min_ratio))
         trials = [estimate(_TRIAL, *gate) for gate in gates]
@@ -215,7 +216,8 @@ def _telling_counts(bigrams: DataFrame, training: Training) -> tuple[pd.DataFram
         known = F.broadcast(words.select(F.col("word").alias(end), F.col("word").alias("symbol")))
         symbol = F.coalesce("symbol", F.lit(_COMMON))
         bigrams = bigrams.join(known, end, "left").withColumn(end, symbol).drop("symbol")
-    counts = _checked(bigrams.groupBy("previous", "word").agg(*(F.sum(n).alias(n) for n in counted)))
+    sums = (F.sum(name).alias(name) for name in counted)
+    counts = _checked(bigrams.groupBy("previous", "word").agg(*sums))
     return words.toArrow().to_pandas(), counts.toArrow().to_pandas()
 
 

@@ -69,5 +69,6 @@ def test_turns_under_one_number_or_none_are_formatted_in_many_parts(spark):
     rows += [(conv_id, turn, "user", "plain") for conv_id in (None, 1, 2) for turn in (0, 9, 300)]
     parts = format_conversations(spark.createDataFrame(rows, TURNS))
     assert bag(read_back(parts).drop("formatted_chars")) == bag(digests(rows))
-    sizes = [text.count("</s>") + text.count("[/INST]") for (text,) in bag(parts.select("formatted"))]
+    texts = (part.formatted for part in parts.collect())
+    sizes = [text.count("</s>") + text.count("[/INST]") for text in texts]
     assert (len(sizes), max(sizes)) == (47 + 8 + 5, 128)

@@ -40,7 +40,7 @@ ROWS = [*ODD_ROWS, *((number, chained(number)) for number in range(1000, 1400))]
 class PlainModel:
     def __init__(self, texts, order):
         self.order = order
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        self.counts = Counter(gram for text in texts for at in self.grams(text) for gram in at)
         self.contexts = Counter()
         for gram, count in self.counts.items():
             self.contexts[gram[:-1]] += count
@@ -126,6 +126,7 @@ def test_packed_lists_come_back(lists):
         (varints.pack_lists, varints.unpack_lists, lists),
         (varints.pack_sorted, varints.unpack_sorted, ascending),
     ):
-        values, bounds = np.array(sum(given_lists, []), np.uint64), offsets([*map(len, given_lists)])
+        values = np.array(sum(given_lists, []), np.uint64)
+        bounds = offsets(list(map(len, given_lists)))
         back = unpack(pack(values, bounds))
         assert [part.tolist() for part in back] == [values.tolist(), bounds.tolist()]

@@ -102,7 +102,8 @@ def test_the_score_is_that_of_the_best_of_all_chains(spark):
     texts, all_runs = zip(*map(excerpted, range(200)))
     found = by_id(scan_licenses(corpus(spark, enumerate(texts)), {}, [("own", " ".join(template))]))
     for number, runs in enumerate(all_runs):
-        assert found[number].score == max((most_covered(runs, *run) for run in runs), default=0) / 80
+        best = max((most_covered(runs, *run) for run in runs), default=0)
+        assert found[number].score == best / len(template)
 
 
 def test_the_summary_gives_the_places_and_labels_of_the_phrases(spark, tmp_path):

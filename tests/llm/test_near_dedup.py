@@ -106,7 +106,7 @@ def test_a_long_path_and_a_large_star_get_their_smallest_node(spark):
 
 def test_texts_from_one_template_cost_linear_work_and_lose_no_link(spark, monkeypatch):
     def templated(seed, n_texts):
-        """80 shared and 20 own words, a near copy of every tenth text, and two with few own ones."""
+        """80 shared and 20 own words, a near copy of every tenth text, and two with 9 own words."""
         template, ids = prose(80, seed), range(seed * 10_000, seed * 10_000 + n_texts)
         texts = {number: f"{template} {prose(20, number)}" for number in ids}
         texts |= {number + 5000: edited(texts[number], 4, number) for number in ids[::10]}

@@ -74,7 +74,8 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
 
 def test_fences_and_verdicts_follow_the_exact_quartiles_in_groups_of_any_size(spark):
     draw, rows = random.Random(0), []
-    for group, (n_texts, typical) in enumerate([(300, 5), (49, 8), (50, 8), (12, 3), (1, 9), (4, 6)]):
+    groups = [(300, 5), (49, 8), (50, 8), (12, 3), (1, 9), (4, 6)]
+    for group, (n_texts, typical) in enumerate(groups):
         for _ in range(n_texts):
             length = typical * draw.lognormvariate(0, 0.3)
             words = (f"{n:02d}".ljust(int(length + draw.random()), "x") for n in range(25))
@@ -97,7 +98,8 @@ def test_fences_and_verdicts_follow_the_exact_quartiles_in_groups_of_any_size(sp
     docs, rules = corpus(spark, rows), Rules(signals=[signal], reach=0.5)
     measured = quality.measure(docs.selectExpr("text", "lang AS language", "source AS `group`"))
     for source, fences in quality.fences(quality.sketch(measured, [signal]), rules).collect():
-        assert tuple(fences[signal.name]) == pytest.approx(exact[source], abs=0.02 * exact[source][1])
+        low, high = exact[source]
+        assert tuple(fences[signal.name]) == pytest.approx((low, high), abs=0.02 * high)
 
     outcomes = Counter()
     for number, row in by_id(assess_quality(docs, rules)).items():

@@ -77,7 +77,7 @@ def test_scores_are_those_of_two_plain_kneser_ney_models(spark):
     def is_distinctive(word):
         rates = [seen[word] / seen.total() for seen in contexts]
         pooled = sum(seen[word] for seen in contexts) / sum(map(Counter.total, contexts))
-        terms = (seen[word] * math.log(rate / pooled) for seen, rate in zip(contexts, rates) if rate)
+        terms = (n[word] * math.log(rate / pooled) for n, rate in zip(contexts, rates) if rate)
         return 2 * sum(terms) >= 3 and max(rates) >= 1.5 * min(rates)
 
     symbol = {word: word for word in contexts[0] + contexts[1] if is_distinctive(word)}
