@@ -193,8 +193,8 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, cohort: Column) -> DataFrame:
     """Deal each cohort's nodes into as few blocks as their weight allows."""
-    members = members.select("node", "label", "anchor", "weight", "is_stray")
-    members = members.withColumn("cohort", cohort)
+    carried = ["node", "label", "anchor", "weight", "is_stray"]
+    members = members.select(*carried, cohort.alias("cohort"))
     # A decimal sum does not depend on the order of its terms.
     total = F.sum(F.col("weight").cast("decimal(9,8)")).alias("total")
     cohorts = members.groupBy("cohort").agg(F.count("*").alias("n_nodes"), total)
@@ -202,7 +202,7 @@ def _in_blocks(members: DataFrame, cohort: Column) -> DataFrame:
     part = F.pmod(F.xxhash64("node", "cohort"), n_blocks)
     return materialize(
         salted_join(members, cohorts, ["cohort"], ["node"], cohorts.drop("total")).select(
-            *members.drop("cohort").columns,
+            *carried,
             (F.col("total") / n_blocks).cast("double").alias("fill"),
             F.xxhash64("cohort", part).alias("block"),
             F.xxhash64("cohort", F.lit(0).cast("long")).alias("first_block"),
