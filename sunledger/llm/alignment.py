@@ -1,4 +1,4 @@
-"""Align the tokens of two tokenizers by their bytes, to carry labels or logits from one to the other.
+"""Align the tokens of two tokenizers by their bytes, to carry labels or logits across.
 
 Each token covers an interval of its text's bytes. The intervals of both tokenizers are sorted by
 their starts and coalesced: a group ends where a start reaches the running maximum of the ends. A
@@ -27,6 +27,8 @@ from sunledger.sources.folders import materialize
 
 # A pair of ids is one number: the id of B, followed by so many bits for the id of A.
 ID_BITS = 21
+# A byte of text becomes dozens in the arrays of its tokens, which should stay in the CPU's cache.
+SLICE_BYTES = 128 << 10
 
 _ALIGNED = """doc_id long, a_ids array<int>, b_ids array<int>, a_groups array<int>,
     b_groups array<int>, link_a array<int>, link_b array<int>"""
@@ -131,7 +133,7 @@ def _described(
     shared = files.share(docs.sparkSession)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             alignment = Alignment(*_tokenize(batch["text"], open_vocabularies(shared)))
             yield pa.record_batch({"doc_id": batch["doc_id"], **describe(alignment)})
 
@@ -199,8 +201,9 @@ def _group_digests(aligned: Alignment) -> list[str]:
     """Every id is written behind the mark that precedes it, and a text's first mark is left out."""
     by_side = np.argsort(2 * np.cumsum(aligned.opens) + aligned.is_b, kind="stable")
     ids = np.concatenate([aligned.a.ids, aligned.b.ids])[aligned.order[by_side]]
-    numbers = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
-    entries = pc.binary_join_element_wise("", numbers, ",").take(ids)
+    coded = pa.array(ids).dictionary_encode()
+    decimals = coded.dictionary.cast(pa.string())
+    entries = pc.binary_join_element_wise("", decimals, ",").take(coded.indices)
     starts = np.frombuffer(entries.buffers()[1], np.int32, len(ids) + 1)
     written = np.frombuffer(entries.buffers()[2], np.uint8).copy()
     written[starts[:-1][changes(aligned.is_b[by_side])]] = ord("|")

@@ -84,14 +84,14 @@ class PieceVocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text, before which the model puts a space itself."""
-        return np.array(self._model.encode(text), np.int32)
+        return self._model.encode_as_numpy(text)
 
 
 Vocabulary = ByteLevelVocabulary | PieceVocabulary
 
 
 def open_vocabularies(shared: Broadcast) -> tuple[Vocabulary, Vocabulary]:
-    """The worker's tokenizers. They stay with the broadcast value, so that they serve many tasks."""
+    """The worker's tokenizers. They stay with the broadcast value, to serve many tasks."""
     if "opened" not in shared.value:
         byte_level, pieces = shared.value["files"]
         shared.value["opened"] = ByteLevelVocabulary(byte_level), PieceVocabulary(pieces)

@@ -69,11 +69,14 @@ class Words:
         return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of ``text`` each."""
+def slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``n_bytes`` or ``SLICE_BYTES`` of text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // SLICE_BYTES)).tolist()
+        slice_nos = (np.cumsum(sizes) - sizes) // (n_bytes or SLICE_BYTES)
+        firsts = np.flatnonzero(changes(slice_nos)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
 
