@@ -102,7 +102,7 @@ def learn_weights(
 ) -> dict[tuple[int, int], list[float]]:
     """Spark tallies the deleted tokens, and one task per bucket fits that bucket's mixture."""
     cell = ["depth", "level", *(f"bin_{n}" for n in range(1, order + 1))]
-    schema = ", ".join([*(f"{name} double" for name in cell), "n long"])
+    schema = ", ".join([*(f"{name} int" for name in cell), "n long"])
     fitted = (
         _per_chunk(chunks, answers, "kept", order, partial(_tally, kept, cell), schema)
         .groupBy(*cell)
@@ -147,9 +147,9 @@ def _estimates(
 def _tally(kept: _Sizes, cell: list[str], chunk: Chunk, counts: np.ndarray) -> pa.Table:
     """Count the tokens by bucket and by how many times each estimate exceeds the uniform one."""
     depth, level, estimates = _estimates(chunk, counts, kept)
-    with np.errstate(divide="ignore"):
-        bins = np.rint(BINS_PER_DOUBLING * np.log2(np.stack(estimates) * (kept.n_types + 1)))
-    tokens = pa.table([depth.astype(float), level.astype(float), *bins], cell)
+    times = np.maximum(np.stack(estimates) * (kept.n_types + 1), np.finfo(float).tiny)
+    bins = np.rint(BINS_PER_DOUBLING * np.log2(times))
+    tokens = pa.table([column.astype(np.int32) for column in (depth, level, *bins)], cell)
     tally = tokens.group_by(cell, use_threads=False).aggregate([([], "count_all")])
     return tally.rename_columns({"count_all": "n"})
 
