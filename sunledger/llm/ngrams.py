@@ -28,7 +28,8 @@ from sunledger.llm.words import AT_BLANKS, GOLDEN, changes, mix, offsets, slices
 from sunledger.sources.folders import materialize
 
 # A chunk is closed once it has so many tokens, and a shard gets about so many n-grams at most.
-CHUNK_TOKENS = 2_000_000
+# Neither affects a count. A task needs some 150 bytes for each token of a chunk.
+CHUNK_TOKENS = 700_000
 SHARD_NGRAMS = 2_000_000
 
 # The hash of the token that ends a text.
