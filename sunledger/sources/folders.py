@@ -1,5 +1,6 @@
 """Folders on the cluster's file system: scratch space and small marker files."""
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator
@@ -131,6 +132,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """:func:`qualified`, on the file system behind any mount table that only Hadoop knows."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return qualified(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -178,3 +187,19 @@ def read_note(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return content[:-1].decode() if content.endswith(b"\n") else ""
+
+
+def write_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Replace a small record. Two notes take turns, so a torn write leaves the record before."""
+    turn = _latest_state(spark, path)[0] + 1
+    write_note(spark, f"{path}-{turn % 2}", json.dumps([turn, state]))
+
+
+def read_state(spark: SparkSession, path: str) -> dict:
+    """The last record that :func:`write_state` wrote to the end; empty if there is none."""
+    return _latest_state(spark, path)[1]
+
+
+def _latest_state(spark: SparkSession, path: str) -> tuple[int, dict]:
+    notes = (read_note(spark, f"{path}-{parity}") for parity in (0, 1))
+    return max((tuple(json.loads(note)) for note in notes if note), default=(0, {}))

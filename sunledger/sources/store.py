@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import takewhile
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +58,21 @@ YEARLY = Layout(("year",))
 BY_SITE = Layout(("year",), default_buckets=8)
 
 
+class _Revisions(NamedTuple):
+    """The last revision begun, the last one that replaces files, and those not finished."""
+
+    last: int = 0
+    last_rewrite: int = 0
+    unfinished: Sequence[int] = ()
+
+
 class Store:
     """A table partitioned by a hash bucket of its first key column and by the period of ``time``.
 
     Files are sorted by the key, so one site or one period is read without touching the rest.
     Readings may be handed over in packs, and are then shuffled and sorted that way. ``complete``
-    adds the columns that follow from a row itself. There must be only one writer at a time.
+    adds the columns that follow from a row itself. There must be only one writer at a time. A
+    reader beside it sees each revision whole or not at all, and fails if its files are rewritten.
     """
 
     def __init__(
@@ -90,6 +99,7 @@ class Store:
         self._data = f"{path}/data"
         self._staging = f"{path}/_staging"
         self._pending = f"{path}/_pending"
+        self._state = f"{path}/_revisions"
 
     @cached_property
     def buckets(self) -> int:
@@ -134,7 +144,7 @@ class Store:
         """Make the rows the table's whole content."""
         self.recover()
         arranged = self._arranged(rows)
-        with self._revision() as revision:
+        with self._revision(rewrites=True) as revision:
             writer = self._writer(arranged, revision).option("partitionOverwriteMode", "static")
             writer.parquet(self._data)
         for marks in self._mark_folders().values():
@@ -201,11 +211,14 @@ class Store:
 
     def outdated(self, scope: Scope | None = None, share: float = 0.0) -> Scope:
         """The partitions that still hold outdated rows, which make up at least this share."""
-        marks = [rows.select(*self._partition_by, "n_rows") for rows in self._marks(scope).values()]
+        if scope == [] or not self._mark_folders():
+            return []
+        rows, marks = self._on_disk(scope)
         if not marks:
             return []
-        marked = reduce(DataFrame.union, marks).groupBy(self._partition_by).agg(F.sum("n_rows"))
-        written = self._written(scope).groupBy(self._partition_by).count()
+        counts = (table.select(*self._partition_by, "n_rows") for table in marks.values())
+        marked = reduce(DataFrame.union, counts).groupBy(self._partition_by).agg(F.sum("n_rows"))
+        written = rows.groupBy(self._partition_by).count()
         both = marked.toDF(*self._partition_by, "n_outdated").join(written, self._partition_by)
         due = both.where(F.col("n_outdated") >= share * F.col("count"))
         return _as_scope(due.select(self._partition_by))
@@ -244,38 +257,51 @@ class Store:
         folders.write_note(self.spark, self._pending, "")
 
     @contextmanager
-    def _revision(self) -> Iterator[Column]:
+    def _revision(self, rewrites: bool = False) -> Iterator[Column]:
         """The number of a new revision, which counts once the block has been left without error."""
-        unfinished, last = self._revisions()
-        number = max([last, *unfinished]) + 1
-        folders.write_note(self.spark, f"{self.path}/_begun", json.dumps([*unfinished, number]))
+        before = self._revisions()
+        number = before.last + 1
+        last_rewrite = number if rewrites else before.last_rewrite
+        finished = _Revisions(number, last_rewrite, before.unfinished)
+        begun = finished._replace(unfinished=[*before.unfinished, number])
+        folders.write_state(self.spark, self._state, begun._asdict())
         yield F.lit(number)
-        folders.write_note(self.spark, f"{self.path}/_finished", str(number))
+        folders.write_state(self.spark, self._state, finished._asdict())
 
-    def _revisions(self) -> tuple[list[int], int]:
-        """The revisions that were begun and not finished, and the last one that was finished."""
-        begun = json.loads(folders.read_note(self.spark, f"{self.path}/_begun") or "[]")
-        last = int(folders.read_note(self.spark, f"{self.path}/_finished") or 0)
-        return [number for number in begun if number != last], last
+    def _revisions(self) -> _Revisions:
+        return _Revisions(**folders.read_state(self.spark, self._state))
 
     def _partitions(self, scope: Scope) -> Scope:
         """The scope with one entry per partition."""
         if all(len(part) == len(self._partition_by) for part in scope):
             return scope
-        return _as_scope(self._written(scope).select(self._partition_by).distinct())
+        return _as_scope(self._on_disk(scope)[0].select(self._partition_by).distinct())
 
     def _live(self, scope: Scope | None = None) -> DataFrame:
-        rows = self._written(scope)
-        for width, marks in self._marks(scope).items():
+        rows, all_marks = self._on_disk(scope)
+        for width, marks in all_marks.items():
             names = dict.fromkeys([*self.key[:width], *self._partition_by])
             same_key = [rows[name] == marks[name] for name in names]
             rows = rows.join(marks, [*same_key, rows.revision < marks.revision], "left_anti")
         return rows
 
-    def _written(self, scope: Scope | None) -> DataFrame:
-        """The rows on disk, outdated ones included."""
+    def _on_disk(self, scope: Scope | None) -> tuple[DataFrame, dict[int, DataFrame]]:
+        """The rows and marks of the revisions that were finished before any folder was listed."""
+        before = self._revisions()
+        rows, marks = self._written(scope), self._marks(scope)
         if not self.exists() or folders.read_note(self.spark, self._pending):
             raise folders.UnfinishedOutput(self.path)
+        after = self._revisions()
+        unseen = [*before.unfinished, *range(before.last + 1, after.last + 1)]
+        if after != before and after.last_rewrite in unseen:
+            return self._on_disk(scope)
+        if not unseen:
+            return rows, marks
+        is_seen = ~F.col("revision").isin(unseen)
+        return rows.where(is_seen), {width: table.where(is_seen) for width, table in marks.items()}
+
+    def _written(self, scope: Scope | None) -> DataFrame:
+        """The rows in scope, outdated ones included."""
         wanted = self._period_folders(self._data, scope)
         found = [folder for folder in wanted if folders.exists(self.spark, folder)]
         return self._scan(self._data, found, scope)
@@ -316,15 +342,12 @@ class Store:
         return "/".join([root, *(f"{name}={partition[name]:d}" for name in known)])
 
     def _scan(self, root: str, found: list[str], scope: Scope | None, *more: str) -> DataFrame:
-        """What finished revisions wrote to these folders."""
         added = (f"{name} int" for name in self._partition_by if name not in self.columns)
         schema = ", ".join([self.schema, "revision int", *more, *added])
         if not found:
             return folders.no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", root).parquet(*found)
         rows = rows.fillna(0, ["revision"])
-        if unfinished := self._revisions()[0]:
-            rows = rows.where(~F.col("revision").isin(unfinished))
         return rows if scope is None else rows.where(self._selects(scope))
 
     def _selects(self, scope: Scope) -> Column:
@@ -369,7 +392,7 @@ class Store:
         return in_order.write.mode("overwrite").partitionBy(self._partition_by)
 
     def _swap_in(self, arranged: DataFrame) -> None:
-        with self._revision() as revision:
+        with self._revision(rewrites=True) as revision:
             writer = self._writer(arranged, revision).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._data)
 

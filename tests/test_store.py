@@ -1,3 +1,4 @@
+import itertools
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,6 +79,40 @@ def test_a_revision_that_writes_only_its_marks_or_only_its_rows_is_never_seen(st
     assert tuples(store.read(), "kwh") == [(1.0,), (2.0,), (3.0,), (5.0,)]
 
 
+@pytest.mark.parametrize("whole_notes", [0, 1])
+def test_a_torn_note_revives_no_stopped_revision(store, monkeypatch, whole_notes):
+    def tear(spark, path, text):
+        if next(notes) < whole_notes:
+            return write_note(spark, path, text)
+        Path(path).write_bytes(b"")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "_mark", lambda *_: 1 / 0)
+        store.replace(frame(*ROOF), series({"2022-01-01": 9.0}))
+    notes, write_note = itertools.count(), folders.write_note
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "write_note", tear)
+        store.append(series({"2022-02-01": 8.0}))
+    assert tuples(store.read(), "kwh") == [(1.0,), (2.0,), (3.0,)]
+    store.append(series({"2022-03-01": 4.0}))
+    assert tuples(store.read(), "kwh") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+
+
+@pytest.mark.parametrize("folds, seen", [(False, [1.0, 2.0, 3.0]), (True, [2.0, 3.0, 4.0])])
+def test_a_reader_beside_the_writer_sees_one_whole_state(spark, store, monkeypatch, folds, seen):
+    def revise_first(scope):
+        monkeypatch.undo()
+        store.upsert(series({"2020-01-01": 4.0}))
+        if folds:
+            store.fold(store.outdated())
+        return reader._marks(scope)
+
+    reader = readings_store(spark, store.path)
+    monkeypatch.setattr(reader, "_marks", revise_first)
+    assert [kwh for (kwh,) in tuples(reader.read(), "kwh")] == seen
+
+
 def test_a_stop_during_the_swap_is_noticed_and_completed(spark, store, tmp_path, monkeypatch):
     def stop_halfway(rows):
         for partition in tmp_path.glob("data/year=2021/bucket=*"):
