@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.sources.folders import make_folder, materialize, qualified
+from sunledger.sources.folders import make_folder, materialize, resolved
 
 # Names that no folder can hold are stored URL-encoded behind a prefix. By default, so are those
 # that Spark hides or that a Hadoop path cannot hold.
@@ -55,12 +55,12 @@ def write_files(
         .sortWithinPartitions(F.xxhash64("file_name"), "file_name", *order)
         .select("file_name", head, "content")
     )
-    writer = partial(_stream_to_files, qualified(spark, folder), escaped)
+    writer = partial(_stream_to_files, resolved(spark, folder), escaped)
     return materialize(ordered.mapInArrow(writer, "file_name string, path string, n_bytes bigint"))
 
 
 def arrow_location(folder: str) -> tuple[fs.FileSystem, str]:
-    """Inside a task, the file system of a qualified folder and the folder's path on it.
+    """Inside a task, the file system of a resolved folder and the folder's path on it.
 
     A ``file:`` folder must be mounted on every executor, as for Spark's own readers and writers.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.text import decoded
 from sunledger.sources.files import arrow_location, original_name
-from sunledger.sources.folders import materialize, qualified
+from sunledger.sources.folders import materialize, resolved
 
 PAGE_FILES = 10_000
 
@@ -36,7 +36,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listed(one_row: DataFrame, folder: str) -> DataFrame:
-    entries = one_row.mapInArrow(partial(_pages, qualified(one_row.sparkSession, folder)), _ENTRIES)
+    entries = one_row.mapInArrow(partial(_pages, resolved(one_row.sparkSession, folder)), _ENTRIES)
     return entries.select(original_name(decoded("stored_name")).alias("file_name"), "*")
 
 

@@ -7,19 +7,22 @@ and a large one is read by many.
 """
 
 import codecs
+import errno
 import os
+import time
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import whole_quotient
 from sunledger.functions.text import decoded
 from sunledger.sources.files import arrow_location
-from sunledger.sources.folders import materialize, qualified
+from sunledger.sources.folders import materialize, resolved
 
 RANGE_BYTES = 2 * 2**20
 TASK_BYTES = 128 * 2**20
@@ -27,6 +30,18 @@ TASK_BYTES = 128 * 2**20
 PEEK_BYTES = 64 * 2**10
 # A file with a longer line is no text, and is reported as unreadable.
 LONGEST_LINE_BYTES = 64 * 2**20
+# A range is fetched again after each of these pauses, unless waiting cannot mend its error.
+RETRY_SECONDS = (0.2, 1.0, 5.0)
+LASTING_ERRORS = {
+    errno.EACCES,
+    errno.EFBIG,
+    errno.EISDIR,
+    errno.ELOOP,
+    errno.ENOENT,
+    errno.ENOTDIR,
+    errno.EPERM,
+    errno.ESTALE,
+}
 
 _RANGES = "file_name string, start bigint, lines array<binary>, error string"
 
@@ -36,18 +51,19 @@ def read_lines(files: DataFrame, folder: str) -> DataFrame:
 
     A line is UTF-8 if it can be, else Latin-1. Lines end with a line feed, or with a carriage
     return in a file that begins with such lines only. Numbers start at 1 and grow through a file,
-    but jump where a range begins. A range that cannot be read gives one row with just the
-    ``error``, which is null on all other rows.
+    but jump where a range begins. A range that cannot be read, even when tried again, gives one row
+    with just the ``error``, which is null on all other rows. So does a range of a file that has
+    been written to since it was listed, which keeps two versions from being mixed unnoticed.
     """
     spark = files.sparkSession
     size = F.coalesce("n_bytes", F.lit(1))
     starts = F.sequence(F.lit(0).cast("long"), size - 1, F.lit(RANGE_BYTES))
     ranges = files.where(size > 0).select(
-        "file_name", "stored_name", "n_bytes", F.explode(starts).alias("start")
+        "file_name", "stored_name", "n_bytes", "modified_ns", F.explode(starts).alias("start")
     )
     volume = files.agg(F.sum(size + PEEK_BYTES)).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, volume // TASK_BYTES)
-    fetch = partial(_fetch, qualified(spark, folder))
+    fetch = partial(_fetch, resolved(spark, folder))
     return (
         ranges.repartition(n_tasks)
         .mapInArrow(fetch, _RANGES)
@@ -84,10 +100,7 @@ def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for row in (row for batch in batches for row in batch.to_pylist()):
         content = error = None
         try:
-            with file_system.open_input_file(os.fsencode(f"{base}/") + row["stored_name"]) as file:
-                if file.size() != row["n_bytes"]:
-                    raise OSError("the file has changed since the folder was listed")
-                content = _lines_from(file, row["start"])
+            content = _patiently(file_system, os.fsencode(f"{base}/") + row["stored_name"], row)
         except (OSError, UnicodeError) as problem:
             error = f"{type(problem).__name__}: {problem}"
         if content is not None or error:
@@ -101,6 +114,29 @@ def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             )
 
 
+def _patiently(file_system: fs.FileSystem, path: bytes, listed: dict) -> bytes | None:
+    """Spark would retry a task that fails, but an error that becomes a row gets no second try."""
+    for pause in RETRY_SECONDS:
+        try:
+            return _read_range(file_system, path, listed)
+        except OSError as problem:
+            if problem.errno in LASTING_ERRORS:
+                raise
+            time.sleep(pause)
+    return _read_range(file_system, path, listed)
+
+
+def _read_range(file_system: fs.FileSystem, path: bytes, listed: dict) -> bytes | None:
+    with file_system.open_input_file(path) as file:
+        content = _lines_from(file, listed["start"])
+    now = file_system.get_file_info(path)
+    # An object store may give the time in milliseconds in a listing, and in seconds for one file.
+    same_times = listed["modified_ns"], (listed["modified_ns"] or 0) // 10**9 * 10**9
+    if now.size != listed["n_bytes"] or now.mtime_ns not in same_times:
+        raise OSError(errno.ESTALE, "the file has changed since the folder was listed")
+    return content
+
+
 def _lines_from(file: pa.NativeFile, start: int) -> bytes | None:
     """The lines that begin in the range, joined by line feeds; ``None`` if there is none."""
     head = file.read_at(PEEK_BYTES, 0).removesuffix(b"\n")
@@ -111,7 +147,7 @@ def _lines_from(file: pa.NativeFile, start: int) -> bytes | None:
             if (found := file.read_at(PEEK_BYTES, at).find(line_end)) >= 0:
                 return at + found + 1
             if at - offset > LONGEST_LINE_BYTES:
-                raise OSError(f"not a text file: a line has over {LONGEST_LINE_BYTES} bytes")
+                raise OSError(errno.EFBIG, f"no text: a line has over {LONGEST_LINE_BYTES} bytes")
         return file.size()
 
     first = next_line(start) if start else len(codecs.BOM_UTF8) * head.startswith(codecs.BOM_UTF8)

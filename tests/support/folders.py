@@ -16,8 +16,13 @@ def export_text(n_readings: int, kwh: float = 1.0, start: str = "2023-01-01") ->
     return "\n".join([EXPORT_HEADER, *lines, ""]).encode()
 
 
-def watch_opening(monkeypatch, folder: Path) -> Callable[[], list[str]]:
-    """A function that tells the names of the files opened since it was last called."""
+def watch_opening(
+    monkeypatch, folder: Path, timeouts: dict[bytes, int] | None = None
+) -> Callable[[], list[str]]:
+    """A function that tells the names of the files opened since it was last called.
+
+    The files named in ``timeouts`` fail to open so many times first.
+    """
     log = folder / "opened.log"
     log.touch()
 
@@ -25,11 +30,15 @@ def watch_opening(monkeypatch, folder: Path) -> Callable[[], list[str]]:
         file_system, base = arrow_location(location)
 
         def open_input_file(path: bytes):
+            name = os.path.basename(path)
             with open(log, "ab") as record:
-                record.write(os.path.basename(path) + b"\n")
+                record.write(name + b"\n")
+            if timeouts and log.read_bytes().splitlines().count(name) <= timeouts.get(name, 0):
+                raise TimeoutError("no answer")
             return file_system.open_input_file(path)
 
-        return SimpleNamespace(open_input_file=open_input_file), base
+        methods = {"open_input_file": open_input_file, "get_file_info": file_system.get_file_info}
+        return SimpleNamespace(**methods), base
 
     def opened() -> list[str]:
         names = sorted(log.read_text().splitlines())

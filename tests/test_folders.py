@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from sunledger.plans import build, ingest
 from sunledger.queries.registry import QUERIES
 from sunledger.sources import listing, text_files
 from sunledger.sources.exports import scan_folder
+from sunledger.sources.files import write_files
 from sunledger.sources.inputs import Inputs
 from tests.support.folders import export_text, watch_opening
 from tests.support.tables import frame, site, tuples
@@ -78,15 +80,47 @@ def test_a_file_that_breaks_in_its_middle_gives_no_reading(spark, exports, monke
     ]
 
 
-def test_a_file_that_changes_under_the_load_fails(spark, exports):
+@pytest.mark.parametrize("rewritten", [export_text(2), export_text(1, kwh=2.0), b""], ids=len)
+def test_a_file_that_changes_under_the_load_fails(spark, exports, rewritten):
     (exports / "idA.csv").write_bytes(export_text(1))
     listed = scan_folder(spark, str(exports))
-    (exports / "idA.csv").write_bytes(export_text(2))
+    (exports / "idA.csv").write_bytes(rewritten)
     sources = ingest.find_sources(frame("sites", [site("A", "idA")]), listed)
     ((status, error),) = tuples(ingest.parse_sources(sources, listed).report, "status", "error")
     assert status == "failed" and "has changed" in error
 
 
+def test_a_passing_fault_is_outwaited_and_a_lasting_one_is_not(spark, exports, monkeypatch):
+    monkeypatch.setattr(text_files, "RETRY_SECONDS", (0, 0))
+    opened = watch_opening(monkeypatch, exports.parent, {b"idA.csv": 2, b"idB.csv": 3})
+    (exports / "idA.csv").write_bytes(export_text(1))
+    (exports / "idB.csv").write_bytes(export_text(2))
+    (exports / "idC.csv").symlink_to(exports / "gone")
+    report = QUERIES["ingest_report"](spark, str(exports.parent))
+    assert tuples(report, "site_id", "status", "n_readings") == [
+        ("A", "loaded", 1),
+        ("B", "failed", 0),
+        ("C", "failed", 0),
+    ]
+    assert opened() == ["idA.csv"] * 3 + ["idB.csv"] * 3 + ["idC.csv"]
+
+
+def test_raw_files_behind_a_hadoop_mount_table_are_written_and_read(spark, exports):
+    table = f"fleet{uuid.uuid4().hex}"
+    mount = f"fs.viewfs.mounttable.{table}.link./input"
+    spark._jsc.hadoopConfiguration().set(mount, exports.parent.as_uri())
+    inputs = Inputs(spark, f"viewfs://{table}/input")
+    for folder, file in (
+        (inputs.export_folder, ("idA 12:30.csv", export_text(2))),
+        (inputs.irradiance_folder, ("lake.csv", SUNSHINE.encode())),
+    ):
+        write_files(frame("file_name string, content binary", [file]), [], folder)
+    report = QUERIES["ingest_report"](spark, inputs.folder).where("status = 'loaded'")
+    assert tuples(report, "file_name", "n_readings") == [("idA 12:30.csv", 2)]
+    checked = irradiance.file_check(inputs.irradiance_lines())
+    assert tuples(checked, "location_id", "status") == [("lake", "ok")]
+
+
 def test_a_load_opens_each_picked_file_once_and_no_other(spark, exports, tmp_path, monkeypatch):
     opened = watch_opening(monkeypatch, tmp_path)
     for name in ("1 idA idB.csv", "2 idA.csv", "idC.csv", "idC.txt", "unknown.csv"):
