@@ -11,12 +11,12 @@ pairs of ids go on, to be counted over the corpus.
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.documents import text
@@ -96,6 +96,45 @@ def align_tokens(docs: DataFrame, files: TokenizerFiles = TokenizerFiles()) -> D
     return _described(docs, files, _positions, _ALIGNED)
 
 
+def carry_over(values: str, to: Literal["a", "b"], combine: Callable[[Column], Column]) -> Column:
+    """For each token of one side, ``combine`` of the values of the other side's overlapping tokens.
+
+    ``values`` names an array beside the columns of :func:`align_tokens`, with one element per token
+    of the other side. With ``array_max``, a token inherits a mask that covers any of its bytes.
+    Null values, or values of another length, give null.
+    """
+    other = {"a": "b", "b": "a"}[to]
+    sources = F.col(f"link_{other}")
+    return _per_run(f"link_{to}", values, other, lambda link: sources[link], combine)
+
+
+def group_sums(values: str, side: Literal["a", "b"]) -> Column:
+    """For each group, the sum of one side's ``values``, which are given as to :func:`carry_over`.
+
+    Summed like this, the log probabilities of two models refer to the same bytes.
+    """
+
+    def total(members: Column) -> Column:
+        return F.aggregate(members, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    return _per_run(f"{side}_groups", values, side, lambda token: token, total)
+
+
+def _per_run(numbers: str, values: str, side: str, token_at: Callable, combine: Callable) -> Column:
+    """Combine the values of the tokens that each run of equal ``numbers`` spans, in linear time."""
+    places = F.transform(numbers, lambda _, at: at)
+
+    def edges(step: int) -> Column:
+        return F.filter(
+            places, lambda at: ~F.equal_null(F.get(numbers, at), F.get(numbers, at + step))
+        )
+
+    def of_run(first: Column, last: Column) -> Column:
+        return combine(F.slice(values, token_at(first) + 1, token_at(last) - token_at(first) + 1))
+
+    return F.when(F.size(values) == F.size(f"{side}_ids"), F.zip_with(edges(-1), edges(1), of_run))
+
+
 def link_statistics(docs: DataFrame, files: TokenizerFiles = TokenizerFiles()) -> LinkStatistics:
     """How often the ids of :func:`align_tokens` are linked, and how usual each text's links are.
 

@@ -8,11 +8,12 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sunledger.llm import skew
-from sunledger.llm.alignment import align_tokens, link_statistics
+from sunledger.llm.alignment import align_tokens, carry_over, group_sums, link_statistics
 from sunledger.llm.pieces import DEFAULT_MODEL, SPACE_MARK
 from sunledger.llm.vocabularies import DEFAULT_BYTE_MODEL, ByteLevelVocabulary
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
@@ -62,6 +63,37 @@ def test_groups_and_links_follow_the_bytes(spark, aligned):
     assert bag(align_tokens(with_clashing_columns(corpus(spark, ROWS)))) == bag(aligned)
 
 
+def test_a_corpus_without_any_token_gives_zeros(spark):
+    docs = corpus(spark, [(1, None), (2, ""), (3, SPACE_MARK)])
+    assert bag(link_statistics(docs).documents) == [(n, 0, 0, 0, 0, 0, 0, "") for n in (1, 2, 3)]
+    assert bag(align_tokens(docs)) == [(n, *[[]] * 6) for n in (1, 2, 3)]
+
+
+def test_values_follow_the_links_and_add_up_in_their_groups(spark, aligned):
+    def gathered(numbers, values):
+        lists = {number: [] for number in numbers}
+        for number, value in zip(numbers, values):
+            lists[number].append(value)
+        return list(lists.values())
+
+    def expected(doc_id, a, b, a_groups, b_groups, link_a, link_b):
+        to_b = gathered(link_b, (a[at] for at in link_a))
+        to_a = list(map(max, gathered(link_a, (b[at] for at in link_b))))
+        sums = ([*map(float, map(sum, gathered(*side)))] for side in ((a_groups, a), (b_groups, b)))
+        return doc_id, to_b, to_a, *sums, None
+
+    rows = align_tokens(corpus(spark, ROWS)).withColumn("too_long", F.array_append("a_ids", 0))
+    found = rows.select(
+        "doc_id",
+        carry_over("a_ids", "b", lambda values: values),
+        carry_over("b_ids", "a", F.array_max),
+        group_sums("a_ids", "a"),
+        group_sums("b_ids", "b"),
+        group_sums("too_long", "a"),
+    )
+    assert bag(found) == bag(expected(*row) for row in aligned)
+
+
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
 def test_links_are_counted_over_the_corpus(spark, aligned, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)

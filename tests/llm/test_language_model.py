@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sunledger.llm import ngrams, varints
+from sunledger.llm import ngrams, queries, varints
 from sunledger.llm.language_model import Interpolation, score_texts
 from sunledger.llm.words import offsets
 from tests.llm.support import (
@@ -113,6 +113,20 @@ def test_held_out_texts_beat_the_unigram_model_and_their_own_shuffles(spark):
     assert all(rows[n].score > max(rows[n].base_score, rows[-n].score) for n, _ in held_out)
 
 
+def test_the_query_counts_all_sample_texts_but_the_held_out_ones(spark, sample_fleet):
+    texts = dict(queries.table(spark, sample_fleet).select("doc_id", "text").collect())
+    held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
+    model = PlainModel([texts[doc_id] for doc_id in texts.keys() - held_out], order=1)
+    n_training, rows = model.contexts[()], by_id(queries.lm_scores(spark, sample_fleet))
+    assert rows.keys() == texts.keys()
+    for doc_id, row in rows.items():
+        counts = [model.counts[word] for (word,) in model.grams(texts[doc_id])]
+        assert row[1:5] == (doc_id in held_out, len(counts), sum(map(bool, counts)), n_training)
+        base = sum(math.log10((n + 1) / (n_training + model.n_types + 1)) for n in counts)
+        assert row.base_score == pytest.approx(base)
+    assert sum(rows[doc_id].score - rows[doc_id].base_score for doc_id in held_out) > 0
+
+
 def test_without_training_texts_every_word_is_the_unknown_one(spark):
     scored = score_texts(corpus(spark, [(1, "two words"), (2, None)]), F.lit(False))
     assert sorted(map(tuple, scored.scores.collect())) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
