@@ -41,7 +41,7 @@ class Fleet(Inputs):
         else:
             exports = self.exports()
             sources = find_sources(self.sites(), exports)
-            typed = typed_rows(exports.only(sources).rows).join(sources, "file_name")
+            typed = typed_rows(exports.only(sources).numbered().rows).join(sources, "file_name")
             rows = typed.withColumnRenamed("line_no", "reading_id")
         return rows.select("reading_id", *SERIES, "ts", "kwh", F.col("ts").alias("received_at"))
 

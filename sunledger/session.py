@@ -45,6 +45,17 @@ def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, min(by_size, limit)), *keys)
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows without an estimate of their size, for rows that stand for far more data.
+
+    Spark takes the output of a Python function to be about as large as its input. It would thus
+    broadcast the content of any files whose list is short. The rows never leave the JVM, and keep
+    their lineage.
+    """
+    spark, table = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(table.rdd(), table.schema()), spark)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.sources.listing import list_folder
-from sunledger.sources.text_files import read_lines, without_errors, without_jumps
+from sunledger.sources.text_files import of_whole_files, read_lines, without_errors
 
 # Position, from 1, of the fields that matter: start date, start time and energy. Header names
 # vary with the encoding and are never looked at.
@@ -47,7 +47,10 @@ class Exports(ABC):
         return replace(self, files=_named_in(self.files, wanted))
 
     def numbered(self) -> "Exports":
-        """With exact line numbers in large files too. A load needs only their order."""
+        """With exact line numbers, and no line of a file that can be read only in part.
+
+        A load does without this pass: it needs only the lines' order, and judges files afterwards.
+        """
         return self
 
 
@@ -76,7 +79,7 @@ class ExportFolder(Exports):
         return read_lines(self.files, self.folder)
 
     def numbered(self) -> Exports:
-        return ExportTable(self.files, without_jumps(self.lines))
+        return ExportTable(self.files, of_whole_files(self.lines))
 
 
 def _named_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:

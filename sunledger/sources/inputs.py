@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.sources.exports import Exports, scan_archive, scan_folder
-from sunledger.sources.folders import exists, no_rows
+from sunledger.sources.folders import exists, materialize, no_rows
 from sunledger.sources.listing import list_folder
 from sunledger.sources.text_files import read_lines, without_errors
 
@@ -88,11 +88,14 @@ class Inputs:
         return scan_archive(self.table("export_files"), self.table("export_lines"))
 
     def irradiance_lines(self) -> DataFrame:
-        """The lines of all irradiance files, and their read errors. A fleet may have none."""
+        """The lines of all irradiance files, and their read errors. A fleet may have none.
+
+        A file is opened once, so its status and its samples come from the same content.
+        """
         folder = self.irradiance_folder
         if not exists(self.spark, folder):
             return without_errors(self.optional_table("irradiance_lines"))
         files = list_folder(self.spark, folder).where(F.col("file_name").endswith(".csv"))
         location = F.left("file_name", F.length("file_name") - len(".csv"))
         lines = read_lines(files.withColumn("file_name", location), folder)
-        return lines.withColumnRenamed("file_name", "location_id")
+        return materialize(lines.withColumnRenamed("file_name", "location_id"))

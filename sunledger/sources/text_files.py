@@ -8,6 +8,7 @@ and a large one is read by many.
 
 import codecs
 import errno
+import logging
 import os
 import time
 from collections.abc import Iterator
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import whole_quotient
 from sunledger.functions.text import decoded
+from sunledger.session import of_unknown_size
 from sunledger.sources.files import arrow_location
 from sunledger.sources.folders import materialize, resolved
 
+log = logging.getLogger(__name__)
+
 RANGE_BYTES = 2 * 2**20
 TASK_BYTES = 128 * 2**20
 # Line ends are searched for in steps of this size. Opening a file counts as one such step.
@@ -65,7 +69,8 @@ def read_lines(files: DataFrame, folder: str) -> DataFrame:
     n_tasks = max(spark.sparkContext.defaultParallelism, volume // TASK_BYTES)
     fetch = partial(_fetch, resolved(spark, folder))
     return (
-        ranges.repartition(n_tasks)
+        of_unknown_size(ranges)
+        .repartition(n_tasks)
         .mapInArrow(fetch, _RANGES)
         .select("file_name", "start", "error", F.posexplode_outer("lines").alias("place", "raw"))
         .select(
@@ -83,16 +88,40 @@ def without_errors(lines: DataFrame) -> DataFrame:
     return lines.withColumn("error", F.lit(None).cast("string"))
 
 
-def without_jumps(lines: DataFrame) -> DataFrame:
-    """Number :func:`read_lines` as an editor would. That takes a pass to count each range."""
-    keys = ["file_name", "range_no"]
-    ranged = lines.withColumn("range_no", whole_quotient(F.col("line_no") - 1, RANGE_BYTES))
-    up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("range_no"))
-    shift = up_to_here - F.col("count") - F.col("range_no") * RANGE_BYTES
-    counts = ranged.groupBy(*keys).agg(F.count("line_no").alias("count"))
-    shifts = materialize(counts.select(*keys, shift.alias("shift")).where(F.col("range_no") > 0))
-    line_no = F.col("line_no") + F.coalesce("shift", F.lit(0))
-    return ranged.join(shifts, keys, "left").withColumn("line_no", line_no).select(lines.columns)
+def of_whole_files(lines: DataFrame) -> DataFrame:
+    """:func:`read_lines` for the files that can be read to their end, numbered as an editor would.
+
+    That takes a first pass to count each range. The other files are logged, and keep only their
+    rows with an ``error``. A file that fails after that pass fails the job, since some of its lines
+    may have been passed on by then.
+    """
+    keys, error = ["file_name", "range_no"], F.col("error")
+    range_no = F.coalesce(whole_quotient(F.col("line_no") - 1, RANGE_BYTES), F.lit(0))
+    ranged, file = lines.withColumn("range_no", range_no), Window.partitionBy("file_name")
+    counts = ranged.groupBy(*keys, "error").agg(F.count("line_no").alias("n"))
+    counts = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.min("error").alias("error"))
+    before = F.sum("n").over(file.orderBy("range_no")) - F.col("n")
+    notable = materialize(
+        counts.select(
+            *keys,
+            (before - F.col("range_no") * RANGE_BYTES).alias("shift"),
+            F.min("error").over(file).alias("fault"),
+        ).where((F.col("range_no") > 0) | F.col("fault").isNotNull())
+    )
+    faulty = notable.where(F.col("fault").isNotNull()).select("file_name", "fault").distinct()
+    n_faulty, example = faulty.agg(F.count("*"), F.min(F.struct("file_name", "fault"))).first()
+    if n_faulty:
+        log.warning("%d unreadable file(s) left out, such as %s: %s", n_faulty, *example)
+
+    is_sound = F.col("fault").isNull()
+    lost = F.raise_error(F.concat_ws(" can no longer be read: ", "file_name", error))
+    shifted = F.col("line_no") + F.coalesce("shift", F.lit(0))
+    return (
+        ranged.join(notable, keys, "left")
+        .where(is_sound | error.isNotNull())
+        .withColumn("line_no", F.when(is_sound & error.isNotNull(), lost).otherwise(shifted))
+        .select(lines.columns)
+    )
 
 
 def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

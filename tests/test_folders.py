@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyarrow import fs
+from pyspark.errors import SparkRuntimeException
 
 from sunledger.operators import irradiance
 from sunledger.plans import build, ingest
@@ -14,6 +15,7 @@ from sunledger.queries.registry import QUERIES
 from sunledger.sources import listing, text_files
 from sunledger.sources.exports import scan_folder
 from sunledger.sources.files import write_files
+from sunledger.sources.folders import materialize
 from sunledger.sources.inputs import Inputs
 from tests.support.folders import export_text, watch_opening
 from tests.support.tables import frame, site, tuples
@@ -170,3 +172,45 @@ def test_the_irradiance_folder_is_read_in_the_same_way(spark, tmp_path, monkeypa
         ("hill", "unreadable", None),
     ]
     assert set(opened()) == {"46:12 N.csv", "_lake.csv", "hill.csv"}
+
+
+def test_the_lines_of_a_folder_are_never_the_broadcast_side(spark, exports):
+    (exports / "idA.csv").write_bytes(export_text(3))
+    # Spark broadcasts the smaller side, and this table is far larger than the folder's listing.
+    names = spark.range(50_000).selectExpr("if(id = 0, 'idA.csv', string(id)) AS file_name")
+    joined = scan_folder(spark, str(exports)).lines.join(materialize(names), "file_name")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert joined.count() == 4
+
+
+def test_a_scan_leaves_out_all_of_a_file_that_breaks_in_its_middle(
+    spark, exports, monkeypatch, caplog
+):
+    for name, n_bytes in {"RANGE_BYTES": 500, "PEEK_BYTES": 100, "LONGEST_LINE_BYTES": 200}.items():
+        monkeypatch.setattr(text_files, name, n_bytes)
+    (exports / "idA.csv").write_bytes(export_text(40) + bytes(2000) + export_text(40))
+    (exports / "idB.csv").write_bytes(export_text(80))
+    scanned = QUERIES["meter_csv_scan"](spark, str(exports.parent))
+    assert tuples(scanned, "site_id", "line_no") == [("B", number) for number in range(2, 82)]
+    assert "1 unreadable file(s) left out, such as idA.csv" in caplog.text
+    analysed = QUERIES["completeness"](spark, str(exports.parent))
+    assert tuples(analysed, "site_id", "present") == [("B", 80)]
+
+
+def test_a_scan_fails_if_a_file_is_lost_after_its_lines_were_counted(spark, exports):
+    (exports / "idA.csv").write_bytes(export_text(3))
+    scanned = QUERIES["meter_csv_scan"](spark, str(exports.parent))
+    (exports / "idA.csv").write_bytes(export_text(4))
+    with pytest.raises(SparkRuntimeException, match="idA.csv.*has changed"):
+        scanned.collect()
+
+
+def test_an_irradiance_file_is_judged_and_summed_from_one_reading(spark, tmp_path, monkeypatch):
+    opened = watch_opening(monkeypatch, tmp_path)
+    (tmp_path / "irradiance").mkdir()
+    (tmp_path / "irradiance" / "lake.csv").write_text(SUNSHINE)
+    samples = irradiance.hourly_samples(Inputs(spark, str(tmp_path)).irradiance_lines())
+    (tmp_path / "irradiance" / "lake.csv").write_text("being downloaded again")
+    assert tuples(samples, "location_id", "irr_wm2") == [("lake", 400.0)]
+    assert opened() == ["lake.csv"]
