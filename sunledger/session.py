@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stored reading takes two or three bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # So is a small shuffle of packed readings, which one task would otherwise write alone.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Micro-batches and repeated stages reuse their generated code instead of compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
