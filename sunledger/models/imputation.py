@@ -6,20 +6,26 @@ series gets a ridge regression of its own on these and on its own such mean. Any
 absent, so there is a regression for each pattern of absences, and each learns from all slots that
 have at least what it needs.
 
-Spark reduces the slots to sums of products. A task then solves one series' few small systems.
+The slots stay packed, and Spark groups them into tiles: one month of a few sites of one location.
+A slot's features are many times its size, so they are worked out inside a tile, once to learn and
+once to estimate, and are never shuffled or stored. Only sums and weights travel between tiles.
 """
 
-from itertools import combinations_with_replacement
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunledger.conventions import PRODUCTION, SEASONS, SERIES, SLOTS_PER_DAY, SLOTS_PER_HOUR
-from sunledger.functions import clock, computed_once, look_up
-from sunledger.functions.numbers import is_finite, whole_quotient
-from sunledger.session import concurrently, spread
+from sunledger.functions import clock, computed_once
+from sunledger.operators.packing import PACK_SLOTS
+from sunledger.session import in_small_tasks
 from sunledger.sources.folders import materialize
 
 # Irradiance is stamped in UTC. By default, meters follow the clock of this zone.
@@ -34,176 +40,292 @@ RIDGE = 0.002
 TWILIGHT = 0.02
 # Shares are summed as whole millionths, so that a series' own part can be taken out exactly.
 _UNIT = 1_000_000
+# A location with more sites than this is cut into several tiles.
+TILE_SITES = 32
 
-_SIGNALS = ("partner", "neighbours", "sun")
-_FEATURES = ["usual", *(f"{s}_{part}" for s in _SIGNALS for part in ("now", "usual", "scaled"))]
-_TERMS = [*_FEATURES, "known"]
-_PRODUCTS = list(combinations_with_replacement(_TERMS, 2))
+# The series' own mean, and of each signal its value, its mean and the own mean scaled by the two.
+_N_FEATURES = 10
+_PRODUCTS = np.triu_indices(_N_FEATURES + 1)
 _SHARES = ("n", "now", "mean")
+# A month is a grid of cells, one per day and time of day.
+_DAYS = 31
+_CELLS = _DAYS * SLOTS_PER_DAY
+
+_MONTH = ["location_id", "month_start"]
+_TILE = [*_MONTH, "part"]
+_KEY_TYPES = (pa.string(), pa.date32(), pa.int64(), pa.string(), pa.string())
+_KEYS = dict(zip([*_TILE, *SERIES], _KEY_TYPES))
+_LONGS, _DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
+_SUMS = pa.schema(
+    _KEYS
+    | {"patterns": _LONGS, "counts": _LONGS, "products": _DOUBLES}
+    | {"slot_counts": _LONGS, "slot_sums": _DOUBLES}
+)
+_MODELS = pa.schema(_KEYS | {"patterns": _LONGS, "weights": _DOUBLES, "last_resort": _DOUBLES})
+
+
+class _Meter(NamedTuple):
+    """One series in a tile. Its values are given per cell, with NaN for none."""
+
+    key: dict
+    # Its slots: where they lie among the tile's packed values, and their cells.
+    places: np.ndarray
+    cells: np.ndarray
+    known: np.ndarray
+    shares: np.ndarray
 
 
 def estimate_slots(
     slots: DataFrame, samples: DataFrame, sites: DataFrame, meter_zone: str = METER_ZONE
 ) -> DataFrame:
-    """Add a finite ``estimate`` of 0 or more to every slot.
+    """Add to packs of slots the array ``estimate``, finite and 0 or more for every slot.
 
-    ``slots`` has ``site_id, kind, ts``, a ``kwh`` that is null unless it was measured, the series'
-    ``full_kwh`` on a bright day, and ``is_held_out``. A held-out reading plays no part in any
-    estimate of its own series, though it tells the other series about the weather.
+    ``slots`` has ``site_id, kind, ts, kwh``, the series' ``full_kwh`` on a bright day,
+    ``is_measured`` and ``is_held_out``. The values of a pack that is not measured only mark its
+    slots. A held-out reading plays no part in any estimate of its own series, though it tells the
+    other series about the weather.
     """
-    own, sun = concurrently(
-        slots.sparkSession,
-        lambda: materialize(_with_site_shares(slots, sites)),
-        lambda: materialize(_sunshine(samples, meter_zone)),
-    )
-    described = materialize(_with_features(own, sun).select(*slots.columns, "known", *_FEATURES))
-    is_present = (F.col(name).isNotNull().cast("int") for name in _FEATURES)
-    pattern = sum(present * (1 << bit) for bit, present in enumerate(is_present))
-    described = described.withColumns({"pattern": pattern, "slot": clock.slot_of_day("ts")})
-    weights, seasons = concurrently(
-        slots.sparkSession,
-        lambda: materialize(_fit(described)),
-        lambda: materialize(_seasonal_means(described)),
+    located = sites.select("site_id", "location_id")
+    sizes = located.groupBy("location_id").agg(F.ceil(F.count("*") / TILE_SITES).alias("n_parts"))
+    # A site without a location has no neighbours, and gets tiles of its own.
+    part = F.coalesce(F.pmod(F.xxhash64("site_id"), "n_parts"), F.xxhash64("site_id"))
+    placed = slots.join(materialize(located.join(sizes, "location_id")), "site_id", "left")
+    placed = placed.withColumns({"month_start": clock.month_of("ts"), "part": part})
+
+    shares = _location_shares(placed.where(F.col("n_parts") > 1))
+    months = _sunshine(samples, meter_zone).unionByName(shares, allowMissingColumns=True)
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    weather = materialize(months.join(sizes, "location_id")).withColumn("part", each_part)
+
+    models = (
+        _tiles(placed)
+        .cogroup(_by_tile(weather))
+        .applyInArrow(_sum_up, from_arrow_schema(_SUMS))
+        .groupBy(*SERIES)
+        .applyInArrow(_solve, from_arrow_schema(_MODELS))
     )
-    fitted = sum(_or_zero(name) * F.col("weights")[at] for at, name in enumerate(_FEATURES))
-    of_season = look_up({name: F.col(name) for name in SEASONS}, clock.season_of("ts"))
-    choices = (fitted, F.col("usual"), of_season, F.col("all_year"))
-    estimate = F.coalesce(*(F.when(is_finite(choice), choice) for choice in choices))
+    schema = slots.withColumn("estimate", F.col("kwh")).schema
     return (
-        described.join(weights, [*SERIES, "pattern"], "left")
-        .join(seasons, [*SERIES, "slot"], "left")
-        .select(*slots.columns, F.greatest(estimate, F.lit(0.0)).alias("estimate"))
+        _tiles(placed)
+        .cogroup(_by_tile(weather.unionByName(models, allowMissingColumns=True)))
+        .applyInArrow(_estimate, schema)
     )
 
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0.0))
-
+def _tiles(placed: DataFrame) -> GroupedData:
+    cell = (F.dayofmonth("ts") - 1) * SLOTS_PER_DAY + clock.slot_of_day("ts")
+    return _by_tile(in_small_tasks(placed.drop("n_parts"), *_TILE).withColumn("cell", cell))
 
-def _with_site_shares(slots: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add what the series learns from, and its own and its site's output as shares of the full one.
 
-    A day on which a plant produced nothing says nothing about the weather, or about the plant. All
-    windows work within one site and month, after a single shuffle.
-    """
-    kwh = F.when(F.col("kwh") < 0, 0.0).otherwise(F.col("kwh"))
-    within_month = ["site_id", "month_start"]
-    of_day = Window.partitionBy(*within_month, "kind", clock.day_of("ts"))
-    at_this_time = Window.partitionBy(*within_month, "kind", clock.slot_of_day("ts"))
-    of_site = Window.partitionBy(*within_month, "slot_no")
-    is_alive = (F.col("kind") != PRODUCTION) | (F.max("kwh").over(of_day) > 0)
-    has_usual = F.count("known").over(at_this_time) >= MIN_USUAL_READINGS
-    counts = F.col("shown").isNotNull() & F.col("full_kwh").isNotNull()
-
-    def share(value: Column) -> Column:
-        return F.when(counts, (_UNIT * (value / F.col("full_kwh"))).try_cast("long")).otherwise(0)
-
-    placed = slots.join(sites.select("site_id", "location_id"), "site_id", "left").withColumns(
-        {"month_start": clock.month_of("ts"), "slot_no": clock.slot_number("ts")}
-    )
-    return (
-        spread(placed, within_month)
-        .withColumn("shown", F.when(is_alive, kwh))
-        .withColumn("known", F.when(~F.col("is_held_out"), F.col("shown")))
-        .withColumns(
-            {
-                "usual": F.when(has_usual, F.avg("known").over(at_this_time)),
-                "own_n": share(F.col("full_kwh")),
-                "own_now": share(F.col("shown")),
-                "own_mean": share(F.avg("shown").over(at_this_time)),
-            }
-        )
-        .withColumns({f"site_{part}": F.sum(f"own_{part}").over(of_site) for part in _SHARES})
-        .drop("shown", "month_start")
-    )
+def _by_tile(rows: DataFrame) -> GroupedData:
+    # Naming the columns anew keeps apart two sides of a cogroup that have a table in common.
+    return rows.toDF(*rows.columns).groupBy(*_TILE)
 
 
 def _sunshine(samples: DataFrame, meter_zone: str) -> DataFrame:
-    """Per location and hour of the meters' clock, its share of full sun and the month's mean."""
+    """Per location and month of the meters' clock, ``sun``: each hour's share of full sun."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(meter_zone), "ts")
-    at_this_time = Window.partitionBy("location_id", "month_start", F.col("hour_no") % 24)
+    hour = (F.dayofmonth("local") - 1) * 24 + F.hour("local")
+    hours = samples.select("location_id", "irr_wm2", computed_once(local=local)).select(
+        "location_id", clock.month_of("local").alias("month_start"), hour.alias("hour"), "irr_wm2"
+    )
     return (
-        samples.select("location_id", "irr_wm2", computed_once(local=local))
-        .groupBy(
-            "location_id",
-            clock.month_of("local").alias("month_start"),
-            whole_quotient(clock.slot_number("local"), SLOTS_PER_HOUR).alias("hour_no"),
-        )
-        .agg(F.avg(F.col("irr_wm2") / FULL_SUN_WM2).alias("sun"))
-        .select("location_id", "hour_no", "sun", F.avg("sun").over(at_this_time).alias("mean_sun"))
+        in_small_tasks(hours, *_MONTH)
+        .groupBy(*_MONTH, "hour")
+        .agg(F.avg(F.col("irr_wm2") / FULL_SUN_WM2).alias("share"))
+        .groupBy(*_MONTH)
+        .agg(F.collect_list(F.struct("hour", "share")).alias("sun"))
     )
 
 
-def _with_features(own: DataFrame, sunshine: DataFrame) -> DataFrame:
-    at_location = ["location_id", "slot_no"]
-    locations = own.groupBy(*at_location).agg(
-        *(F.sum(f"own_{part}").alias(f"location_{part}") for part in _SHARES)
-    )
+def _location_shares(placed: DataFrame) -> DataFrame:
+    """Per location and month, ``shares``: the sums over all its tiles, cell by cell."""
+
+    def of_tile(packs: pa.Table) -> pa.Table:
+        totals = sum(np.nan_to_num(meter.shares) for meter in _meters(packs))
+        cells = np.flatnonzero(totals[0])
+        month = {name: pa.repeat(packs[name][0], len(cells)) for name in _MONTH}
+        return pa.table(month | {"cell": cells} | dict(zip(_SHARES, totals[:, cells])))
 
-    def others(whole: str, without: str) -> tuple[Column, Column]:
-        n, now, mean = (F.col(f"{whole}_{part}") - F.col(f"{without}_{part}") for part in _SHARES)
-        return F.try_divide(now, n), F.try_divide(mean, n)
-
-    signals = others("site", "own"), others("location", "site"), (F.col("sun"), F.col("mean_sun"))
-    features = {}
-    for name, (now, mean) in zip(_SIGNALS, signals):
-        scaled = F.col("usual") * (now + TWILIGHT) / (mean + TWILIGHT)
-        features[f"{name}_now"] = now
-        features[f"{name}_usual"] = F.when(scaled.isNotNull(), mean)
-        features[f"{name}_scaled"] = scaled
+    schema = "location_id string, month_start date, cell long, n double, now double, mean double"
     return (
-        own.join(locations.hint("merge"), at_location, "left")
-        .withColumn("hour_no", whole_quotient("slot_no", SLOTS_PER_HOUR))
-        .join(sunshine, ["location_id", "hour_no"], "left")
-        .withColumns(features)
+        _tiles(placed)
+        .applyInArrow(of_tile, schema)
+        .groupBy(*_MONTH, "cell")
+        .agg(*(F.sum(name).alias(name) for name in _SHARES))
+        .groupBy(*_MONTH)
+        .agg(F.collect_list(F.struct("cell", *_SHARES)).alias("shares"))
     )
 
 
-def _seasonal_means(described: DataFrame) -> DataFrame:
-    """The last resort: per series and time of day, its mean in each season and all year."""
-    in_season = (
-        F.avg(F.when(F.month("ts").isin(*months), F.col("known"))).alias(name)
-        for name, months in SEASONS.items()
-    )
-    return described.groupBy(*SERIES, "slot").agg(*in_season, F.avg("known").alias("all_year"))
+def _values(table: pa.Table, name: str) -> pa.Array:
+    """The elements of all arrays in a column."""
+    return table[name].combine_chunks().flatten()
 
 
-def _fit(described: DataFrame) -> DataFrame:
-    """Per series and pattern, the ``weights`` of the features."""
-    is_known = F.col("known").isNotNull()
-    terms = {name: F.when(is_known, _or_zero(name)).otherwise(0.0) for name in _TERMS}
-    sums = ", ".join(f"sum({one} * {other})" for one, other in _PRODUCTS)
-    return (
-        described.select(*SERIES, "pattern", is_known.alias("is_known"), computed_once(**terms))
-        .groupBy(*SERIES, "pattern")
-        .agg(F.count_if("is_known").alias("n"), F.expr(f"array({sums})").alias("products"))
-        .groupBy(*SERIES)
-        .applyInArrow(_solve, "site_id string, kind string, pattern int, weights array<double>")
+def _on_grid(entries: pa.StructArray, size: int) -> np.ndarray:
+    """The entries' further fields, each laid out by the first."""
+    at, *fields = (field.to_numpy(zero_copy_only=False) for field in entries.flatten())
+    grid = np.full((len(fields), size), np.nan)
+    grid[:, at] = fields
+    return grid
+
+
+def _quotient(dividend: np.ndarray, divisor: np.ndarray, least: int = 1) -> np.ndarray:
+    return dividend / np.where(divisor >= least, divisor, np.nan)
+
+
+def _mean_at_this_time(values: np.ndarray, least: int = 1) -> np.ndarray:
+    days = values.reshape(_DAYS, SLOTS_PER_DAY)
+    return np.tile(_quotient(np.nansum(days, axis=0), (~np.isnan(days)).sum(axis=0), least), _DAYS)
+
+
+def _first_finite(*choices: np.ndarray) -> np.ndarray:
+    return np.select([np.isfinite(choice) for choice in choices], choices, 0.0)
+
+
+def _or_zero(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(values), 0.0, values)
+
+
+def _meters(packs: pa.Table) -> Iterator[_Meter]:
+    """Each series of a tile, with what it learns from and its output as shares of the full one.
+
+    A day on which a plant produced nothing says nothing about the weather, or about the plant.
+    """
+    values = _values(packs, "kwh").to_numpy(zero_copy_only=False)
+    first_cells, is_measured, is_held_out, full_kwh = (
+        packs[name].to_numpy() for name in ("cell", "is_measured", "is_held_out", "full_kwh")
     )
+    site, kind = (packs[name].combine_chunks().dictionary_encode("encode") for name in SERIES)
+    series = site.indices.to_numpy() * len(kind.dictionary) + kind.indices.to_numpy()
+    for number in np.unique(series):
+        rows = np.flatnonzero(series == number)
+        key = {name: packs[name][rows[0]].as_py() for name in _KEYS}
+        places = (rows[:, None] * PACK_SLOTS + np.arange(PACK_SLOTS)).ravel()
+        places = places[~np.isnan(values[places])]
+        row, step = np.divmod(places, PACK_SLOTS)
+        cells = first_cells[row] + step
+
+        shown, full = np.full((2, _CELLS), np.nan)
+        shown[cells] = np.where(is_measured[row], np.maximum(values[places], 0.0), np.nan)
+        full[cells] = full_kwh[row]
+        if key["kind"] == PRODUCTION:
+            days = shown.reshape(_DAYS, SLOTS_PER_DAY)
+            days[~(days > 0).any(axis=1)] = np.nan
+        known = shown.copy()
+        known[cells[is_held_out[row]]] = np.nan
+        shares = np.trunc(_UNIT * (np.stack([full, shown, _mean_at_this_time(shown)]) / full))
+        shares[np.isinf(shares)] = np.nan
+        shares[:, np.isnan(shown) | np.isnan(full)] = 0
+        yield _Meter(key, places, cells, known, shares)
+
+
+def _described(packs: pa.Table, weather: pa.Table) -> Iterator[tuple[_Meter, np.ndarray]]:
+    """Each series of a tile with its features: one row per feature, one column per slot."""
+    meters, sites = list(_meters(packs)), defaultdict(float)
+    for meter in meters:
+        sites[meter.key["site_id"]] += np.nan_to_num(meter.shares)
+    # Only a location of several tiles is sent its sums.
+    totals = _values(weather, "shares")
+    location = _on_grid(totals, _CELLS) if len(totals) else sum(sites.values())
+    sun = np.repeat(_on_grid(_values(weather, "sun"), _DAYS * 24), SLOTS_PER_HOUR)
+    sunshine = np.stack([sun, _mean_at_this_time(sun)])
+
+    def others(whole: np.ndarray, without: np.ndarray) -> np.ndarray:
+        return _quotient(whole[1:] - without[1:], whole[0] - without[0])
+
+    for meter in meters:
+        site = sites[meter.key["site_id"]]
+        usual = _mean_at_this_time(meter.known, MIN_USUAL_READINGS)[meter.cells]
+        features = [usual]
+        for signal in (others(site, meter.shares), others(location, site), sunshine):
+            now, mean = signal[:, meter.cells]
+            scaled = usual * (now + TWILIGHT) / (mean + TWILIGHT)
+            features += [now, np.where(np.isnan(scaled), np.nan, mean), scaled]
+        yield meter, np.stack(features)
+
+
+def _patterns(features: np.ndarray) -> np.ndarray:
+    """Per slot, one bit for each feature that it has."""
+    return (1 << np.arange(_N_FEATURES)) @ ~np.isnan(features)
+
+
+def _sum_up(packs: pa.Table, weather: pa.Table) -> pa.Table:
+    """Per series of a tile: each pattern's sums of products, and the sums per time of day."""
+    sums = []
+    for meter, features in _described(packs, weather):
+        known, of_slot = meter.known[meter.cells], _patterns(features)
+        terms, patterns = np.vstack([_or_zero(features), known]), np.unique(of_slot)
+        taught = [terms[:, (of_slot == pattern) & ~np.isnan(known)] for pattern in patterns]
+        days = meter.known.reshape(_DAYS, SLOTS_PER_DAY)
+        sums.append(
+            {
+                **meter.key,
+                "patterns": patterns,
+                "counts": [some.shape[1] for some in taught],
+                "products": np.concatenate([(some @ some.T)[_PRODUCTS] for some in taught]),
+                "slot_counts": (~np.isnan(days)).sum(axis=0),
+                "slot_sums": np.nansum(days, axis=0),
+            }
+        )
+    return pa.Table.from_pylist(sums, _SUMS)
 
 
 def _solve(sums: pa.Table) -> pa.Table:
-    """A pattern with too little to learn from falls back on the largest part of it with enough."""
-    patterns, counts = sums["pattern"].to_numpy(), sums["n"].to_numpy()
-    products = np.array(sums["products"].to_pylist())
-    size = len(_TERMS)
+    """From all months of a series, what each of them needs to estimate its slots.
+
+    A pattern with too little to learn from falls back on the largest part of it with enough. The
+    last resort is the series' mean for the time of day, in that season or else all year.
+    """
+    patterns, counts = (_values(sums, name).to_numpy() for name in ("patterns", "counts"))
+    products = _values(sums, "products").to_numpy().reshape(len(patterns), -1)
+    unlearned = np.full(_N_FEATURES, np.nan)
 
-    def weights_for(pattern: int) -> list[float] | None:
-        parts = {int(part): patterns & part == part for part in patterns & pattern if part}
+    @cache
+    def weights_for(pattern: int) -> np.ndarray:
+        parts = {int(part): patterns & part == part for part in set(patterns & pattern) if part}
         learnable = [part for part in sorted(parts) if counts @ parts[part] >= MIN_TRAINING_SLOTS]
         if not learnable:
-            return None
+            return unlearned
         part = max(learnable, key=int.bit_count)
-        moments = np.zeros((size, size))
-        moments[np.triu_indices(size)] = products[parts[part]].sum(axis=0)
+        moments = np.zeros((_N_FEATURES + 1, _N_FEATURES + 1))
+        moments[_PRODUCTS] = products[parts[part]].sum(axis=0)
         if not np.isfinite(moments).all():
-            return None
-        used = [at for at in range(size - 1) if part >> at & 1 and moments[at, at] > 0]
+            return unlearned
+        used = [at for at in range(_N_FEATURES) if part >> at & 1 and moments[at, at] > 0]
         upper = moments[np.ix_(used, used)]
-        weights = np.zeros(size - 1)
+        weights = np.zeros(_N_FEATURES)
         normal = upper + upper.T - (1 - RIDGE) * np.diag(upper.diagonal())
         weights[used] = np.linalg.solve(normal, moments[used, -1])
-        return weights.tolist()
+        return weights
 
-    solved = pa.array(map(weights_for, patterns), pa.list_(pa.float64()))
-    return sums.select([*SERIES, "pattern"]).append_column("weights", solved)
+    models = sums.select([*_KEYS, "patterns"]).to_pylist()
+    months = [model["month_start"].month for model in models]
+    totals, sizes = (
+        _values(sums, name).to_numpy().reshape(-1, SLOTS_PER_DAY)
+        for name in ("slot_sums", "slot_counts")
+    )
+    all_year = _quotient(totals.sum(axis=0), sizes.sum(axis=0))
+    for model, month in zip(models, months):
+        alike = np.isin(months, next(season for season in SEASONS.values() if month in season))
+        in_season = _quotient(totals[alike].sum(axis=0), sizes[alike].sum(axis=0))
+        model["last_resort"] = _first_finite(in_season, all_year)
+        model["weights"] = np.concatenate(list(map(weights_for, model["patterns"])))
+    return pa.Table.from_pylist(models, _MODELS)
+
+
+def _estimate(packs: pa.Table, context: pa.Table) -> pa.Table:
+    """A tile's packs with their estimates. ``context`` has its weather and its series' models."""
+    models = {(it["site_id"], it["kind"]): it for it in context.select(_MODELS.names).to_pylist()}
+    values = np.full(packs.num_rows * PACK_SLOTS, np.nan)
+    for meter, features in _described(packs, context):
+        model = models[meter.key["site_id"], meter.key["kind"]]
+        weights = np.reshape(model["weights"], (-1, _N_FEATURES))
+        of_slot = weights[np.searchsorted(model["patterns"], _patterns(features))]
+        fitted = (_or_zero(features) * of_slot.T).sum(axis=0)
+        last_resort = np.take(model["last_resort"], meter.cells % SLOTS_PER_DAY)
+        values[meter.places] = np.maximum(_first_finite(fitted, features[0], last_resort), 0.0)
+    offsets = pa.array(np.arange(packs.num_rows + 1) * PACK_SLOTS, pa.int32())
+    estimates = pa.ListArray.from_arrays(offsets, pa.array(values, mask=np.isnan(values)))
+    return packs.drop_columns([*_TILE, "cell"]).append_column("estimate", estimates)

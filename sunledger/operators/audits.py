@@ -1,14 +1,18 @@
 """Checks on data that passed parsing: conflicts, clock changes, odd values and the catalog."""
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.conventions import SERIES, SLOTS_PER_HOUR
-from sunledger.functions import clock, look_up
+from sunledger.functions import ColumnOrName, clock, column, look_up
 from sunledger.functions.numbers import ratio, whole_quotient
 from sunledger.operators.catalog import catalogued_series, named_series
 from sunledger.operators.ordering import order_statistic
-from sunledger.operators.packing import pack, unpack
+from sunledger.operators.packing import PACK_SLOTS, pack, unpack
+from sunledger.operators.sieve import sift
 from sunledger.sources.folders import materialize
 
 # Clocks change in this hour of the last Sunday of these months.
@@ -99,7 +103,7 @@ def implausible_readings(readings: DataFrame) -> DataFrame:
 def high_levels(readings: DataFrame) -> DataFrame:
     """Per series with a positive reading, ``full_kwh``: the ``SPIKE_PERCENTILE`` of these."""
     levels = order_statistic(
-        readings.where(F.col("kwh") > 0),
+        unpack(readings).where(F.col("kwh") > 0),
         SERIES,
         "kwh",
         lambda n: [whole_quotient(n * SPIKE_PERCENTILE + 99, 100)],
@@ -107,9 +111,9 @@ def high_levels(readings: DataFrame) -> DataFrame:
     return levels.select(*SERIES, F.col("statistic").alias("full_kwh"))
 
 
-def is_spike() -> Column:
+def is_spike(kwh: ColumnOrName = "kwh") -> Column:
     """Whether a reading lies far above its series' :func:`high_levels`."""
-    return F.coalesce(F.col("kwh") > SPIKE_FACTOR * F.col("full_kwh"), F.lit(False))
+    return F.coalesce(column(kwh) > SPIKE_FACTOR * F.col("full_kwh"), F.lit(False))
 
 
 def stuck_meter_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
@@ -159,6 +163,22 @@ def stuck_meter_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) ->
     )
 
 
+def possibly_stuck(packs: DataFrame) -> DataFrame:
+    """Whole days of the packs, among them all that :func:`stuck_meter_runs` can find a run on.
+
+    Wherever the packs cut a run, one holds half of ``STUCK_READINGS``. Only the ends of a run can
+    be shorter, and these reach no further than the neighbouring days.
+    """
+    kwh, half = F.col("kwh"), STUCK_READINGS // 2
+    repeats = (
+        reduce(and_, (kwh[at + step] == kwh[at] for step in range(1, half)), kwh[at] > 0)
+        for at in range(PACK_SLOTS - half + 1)
+    )
+    day = clock.day_of("ts")
+    around = F.explode(F.sequence(day - 1, day + 1)).alias("ts")
+    return sift(packs, packs.where(reduce(or_, repeats)).select(*SERIES, around), *SERIES, day)[0]
+
+
 def sunny_zero_days(site_days: DataFrame) -> DataFrame:
     """The sunny days on which a reporting plant produced nothing, valued at its usual yield."""
     is_alive = F.col("max_kwh") > 0

@@ -7,6 +7,8 @@ from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.models.imputation import METER_ZONE, estimate_slots
 from sunledger.operators import audits, completeness
+from sunledger.operators.packing import as_packs, in_series_order, pack, unpack
+from sunledger.operators.sieve import sift
 from sunledger.session import concurrently
 from sunledger.sources.folders import materialize, tidy
 from sunledger.sources.outputs import Outputs
@@ -29,29 +31,32 @@ def repair_curves(
     ``missing``, ``spike`` or ``stuck`` and an estimated ``kwh``. Measured slots of the test days
     also have ``test_kwh``, the estimate that they would have got. ``quarantine`` keeps each reading
     that is not in a curve, with the ``reason``: ``spike``, ``stuck`` or ``between_slots``.
+
+    The readings may be packed. They pass all shuffles and scratch tables in packs.
     """
     spark, reason = readings.sparkSession, F.col("reason")
     curves = readings_store(spark, f"{folder}/curves", "origin string, test_kwh double")
     with tidy():
-        judged = judge_readings(materialize(readings))
-        set_aside = judged.where(reason.isNotNull()).select(*SERIES, "ts", "kwh", "reason")
+        judged = judge_readings(materialize(in_series_order(as_packs(readings))))
+        set_aside = unpack(judged.where(reason.isNotNull())).select(*SERIES, "ts", "kwh", "reason")
         blocks, _ = concurrently(
             spark,
-            lambda: materialize(completeness.presence(judged)),
+            lambda: materialize(completeness.presence(unpack(judged))),
             lambda: Outputs(spark, folder).write("quarantine", set_aside),
         )
-        missing = completeness.missing_slots(completeness.gap_runs(blocks))
+        stamps = completeness.missing_slots(completeness.gap_runs(blocks))
+        missing = pack(stamps, SERIES, kwh="max(0d)").withColumn("reason", F.lit("missing"))
         slots = (
             judged.where(~reason.eqNullSafe("between_slots"))
-            .unionByName(missing.withColumn("reason", F.lit("missing")), allowMissingColumns=True)
-            .withColumn("kwh", F.when(reason.isNull(), F.col("kwh")))
+            .unionByName(materialize(missing), allowMissingColumns=True)
+            .withColumn("is_measured", reason.isNull())
             .withColumn("is_held_out", reason.isNull() & (F.dayofmonth("ts") % TEST_DAY_STEP == 0))
         )
         curves.overwrite(
             estimate_slots(slots, samples, sites, meter_zone).select(
                 *SERIES,
                 "ts",
-                F.coalesce("kwh", "estimate").alias("kwh"),
+                F.when(reason.isNull(), F.col("kwh")).otherwise(F.col("estimate")).alias("kwh"),
                 F.coalesce(reason, F.lit("measured")).alias("origin"),
                 F.when(F.col("is_held_out"), F.col("estimate")).alias("test_kwh"),
             )
@@ -59,29 +64,38 @@ def repair_curves(
     return curves
 
 
-def judge_readings(readings: DataFrame) -> DataFrame:
-    """Add the series' ``full_kwh``, and any ``reason`` why a reading cannot stand."""
-    spark = readings.sparkSession
+def judge_readings(packs: DataFrame) -> DataFrame:
+    """Add the series' ``full_kwh``, and any ``reason`` why a pack's readings cannot stand.
+
+    A pack whose readings differ in that is split into one pack per reason.
+    """
+    spark = packs.sparkSession
 
     def find_stuck() -> DataFrame:
-        runs = audits.stuck_meter_runs(readings)
+        runs = audits.stuck_meter_runs(unpack(audits.possibly_stuck(packs)))
         spans = runs.withColumnsRenamed({"run_start": "gap_start", "n_readings": "n_slots"})
-        return materialize(completeness.missing_slots(spans).withColumn("is_stuck", F.lit(True)))
+        return materialize(pack(completeness.missing_slots(spans), SERIES, is_stuck="max(true)"))
 
-    starts, levels, stuck = concurrently(
-        spark,
-        lambda: materialize(readings.groupBy(*SERIES).agg(F.min("ts").alias("first_ts"))),
-        lambda: materialize(audits.high_levels(readings)),
-        find_stuck,
-    )
+    def describe_series() -> DataFrame:
+        starts = unpack(packs).groupBy(*SERIES).agg(F.min("ts").alias("first_ts"))
+        return materialize(starts.join(audits.high_levels(packs), SERIES, "left"))
+
+    series, stuck = concurrently(spark, describe_series, find_stuck)
     reason = (
         F.when(clock.slot_phase("ts") != clock.slot_phase("first_ts"), "between_slots")
         .when(audits.is_spike(), "spike")
         .when(F.col("is_stuck"), "stuck")
     )
-    return materialize(
-        readings.join(starts, SERIES)
-        .join(levels, SERIES, "left")
-        .join(stuck, [*SERIES, "ts"], "left")
-        .select(*SERIES, "ts", "kwh", "full_kwh", reason.alias("reason"))
+    is_doubtful = (
+        (clock.slot_phase("ts") != clock.slot_phase("first_ts"))
+        | audits.is_spike(F.array_max("kwh"))
+        | F.col("is_stuck").isNotNull()
+    )
+    near_stuck, others = sift(packs.join(series, SERIES), stuck, *SERIES, "ts")
+    marked = near_stuck.join(stuck, [*SERIES, "ts"], "left").unionByName(
+        others, allowMissingColumns=True
     )
+    doubtful = unpack(marked.where(is_doubtful)).withColumn("reason", reason)
+    sound = marked.where(~is_doubtful).select(*SERIES, "ts", "kwh", "full_kwh")
+    split = pack(doubtful, [*SERIES, "full_kwh", "reason"], kwh="max(kwh)")
+    return materialize(sound.unionByName(split, allowMissingColumns=True))

@@ -90,7 +90,7 @@ def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 def curve_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every series as a gap-free curve, with faulty and missing slots estimated."""
     fleet, folder = Fleet(spark, data_dir), work_folder(spark, "repair")
-    curves = repair_curves(fleet.readings(), fleet.samples(), fleet.sites(), folder)
+    curves = repair_curves(fleet.packs(), fleet.samples(), fleet.sites(), folder)
     return curves.read().select(*SERIES, "ts", "origin", "kwh", "test_kwh")
 
 

@@ -5,12 +5,16 @@ import random
 
 import pytest
 
+from sunledger.models import imputation
+from sunledger.operators import audits
+from sunledger.operators.packing import as_packs, unpack
 from sunledger.plans.repair import repair_curves
 from sunledger.queries.models import curve_repair
 from sunledger.queries.statements import statement
 from sunledger.session import concurrently
 from tests.support.background import start_cases
 from tests.support.compare import assert_same, database
+from tests.support.costs import cost_of
 from tests.support.tables import READINGS, SLOT, at, frame, site, tuples
 
 ERRORS = """
@@ -78,3 +82,41 @@ def test_a_neighbour_fills_an_outage_and_test_readings_teach_their_series_nothin
     quarantine = spark.read.parquet(f"{tmp_path}/1/quarantine")
     reasons = ["spike", "between_slots", *["stuck"] * 8]
     assert tuples(quarantine, "ts", "kwh", "reason") == list(zip(faults, faults.values(), reasons))
+
+
+def repair_village(spark, folder):
+    """Repair 60 days of made-up readings of three sites at one location."""
+    readings = spark.range(3 * 5760, numPartitions=1).selectExpr(
+        "string(id div 5760) AS site_id",
+        "'production' AS kind",
+        "TIMESTAMP_NTZ '2023-06-01' + INTERVAL 15 MINUTES * (id % 5760) AS ts",
+        "double(id % 96 + id div 96 % 7) AS kwh",
+    )
+    sites = frame("sites", [site(name, location_id="lake") for name in "0123456789"])
+    no_sun = frame("location_id string, ts timestamp_ntz, irr_wm2 double", [])
+    return repair_curves(readings, no_sun, sites, str(folder))
+
+
+def test_only_the_curves_themselves_take_a_row_per_slot(spark, tmp_path):
+    cost = cost_of(spark, lambda: repair_village(spark, tmp_path))
+    assert cost.shuffled < 3 * 5760 < cost.written < 1.5 * 3 * 5760
+
+
+def test_cutting_a_location_into_tiles_changes_no_estimate(spark, tmp_path, monkeypatch):
+    def estimates(tile_sites: int) -> list[float]:
+        monkeypatch.setattr(imputation, "TILE_SITES", tile_sites)
+        tested = repair_village(spark, tmp_path / str(tile_sites)).read().dropna()
+        return [kwh for *_, kwh in tuples(tested, "site_id", "ts", "test_kwh")]
+
+    whole = estimates(10)
+    assert whole and estimates(1) == pytest.approx(whole, abs=1e-9)
+
+
+def test_no_stuck_run_is_lost_wherever_midnight_cuts_it(spark):
+    rows = [
+        (str(start), "production", at("2023-06-01") + (step - start) * SLOT, 0.3)
+        for start in range(13)
+        for step in range(8)
+    ]
+    suspects = audits.possibly_stuck(as_packs(frame(READINGS, rows)))
+    assert tuples(audits.stuck_meter_runs(unpack(suspects)), "n_readings") == [(8,)] * 13
