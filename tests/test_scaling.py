@@ -1,6 +1,10 @@
 """What keeps shuffles and tasks small once no table is small enough to be broadcast."""
 
+from pyspark.sql import functions as F
+
 from sunledger.operators import sieve
+from sunledger.plans.incremental import RevisedReadings
+from sunledger.sources import store
 from sunledger.sources.folders import materialize
 from sunledger.streaming.monitors import LoadMonitor
 from tests.support.costs import cost_of
@@ -40,3 +44,18 @@ def test_the_load_monitor_shuffles_no_single_readings(spark, tmp_path, setting):
     job, rows = LoadMonitor(spark, str(tmp_path), catalog()), deliveries(spark)
     assert cost_of(spark, lambda: job.update(rows)).shuffled < N_ROWS
     assert tuples(job.result().groupBy().sum("n_readings")) == [(4 * N_ROWS,)]
+
+
+def test_an_upsert_shuffles_packs_and_its_reader_only_revised_series(
+    spark, tmp_path, setting, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, rows = RevisedReadings(spark, str(tmp_path)), deliveries(spark)
+    assert cost_of(spark, lambda: table.update(rows)).shuffled < N_ROWS / 3
+
+    later = F.col("received_at") + F.expr("INTERVAL 1 DAY")
+    revised = {"reading_id": F.col("reading_id") + N_ROWS, "kwh": F.lit(-1.0), "received_at": later}
+    table.update(rows.where("reading_id < 100").withColumns(revised))
+    monkeypatch.setattr(store, "FEW_MARKS_BYTES", 0)
+    assert cost_of(spark, table.read().collect).shuffled < 2 * N_SLOTS
+    assert tuples(table.read(), "reading_id") == [(n,) for n in range(100, N_ROWS + 100)]
