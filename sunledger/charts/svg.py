@@ -99,12 +99,16 @@ def _y(value: Column) -> Column:
     return _pixels(F.col("top") + (1 - _share(value, "y_axis")) * F.col("height"))
 
 
-def _element(name: str, body: Column | None = None, **attributes: Value) -> Column:
-    """One line of markup. Attributes whose value is null are left out."""
-    pairs = [
+def _attributes(**attributes: Value) -> list[Column]:
+    return [
         F.concat(F.lit(f' {key.replace("_", "-")}="'), F.lit(value).cast("string"), F.lit('"'))
         for key, value in attributes.items()
     ]
+
+
+def _element(name: str, body: Column | None = None, **attributes: Value) -> Column:
+    """One line of markup. Attributes whose value is null are left out."""
+    pairs = _attributes(**attributes)
     with_body = F.concat(F.lit(">"), F.lit(body), F.lit(f"</{name}>\n"))
     return F.concat_ws("", F.lit(f"<{name}"), *pairs, F.coalesce(with_body, F.lit("/>\n")))
 
@@ -171,15 +175,25 @@ def _mark() -> Column:
 
 
 def _strip(box: dict[str, Column]) -> Column:
-    """A strip's cells. Those without a colour are left out."""
+    """A strip's cells. Those without a colour are left out.
+
+    Cells differ only in ``y`` and ``fill``, so the rest of their markup is written once per strip.
+    """
 
-    def cells(fills: Column) -> Column:
+    def common(fills: Column) -> Column:
         height = box["height"] / F.array_size(fills)
+        opening = F.concat_ws("", F.lit("<rect"), *_attributes(x=box["x"]))
+        size = F.concat_ws("", *_attributes(width=box["width"], height=_pixels(height)))
+        parts = {"fills": fills, "height": height, "opening": opening, "size": size}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-        def cell(fill: Column, index: Column) -> Column:
-            place = {"y": _pixels(F.col("y0") - (index + 1) * height), "height": _pixels(height)}
-            return F.when(fill != "", _element("rect", **box | place, fill=fill))
+    def cells(strip: Column) -> Column:
+        def cell(colour: Column, index: Column) -> Column:
+            top = _pixels(F.col("y0") - (index + 1) * strip["height"])
+            y, fill = _attributes(y=top, fill=colour)
+            markup = F.concat_ws("", strip["opening"], y, strip["size"], fill, F.lit("/>\n"))
+            return F.when(colour != "", markup)
 
-        return F.concat_ws("", F.transform(fills, cell))
+        return F.concat_ws("", F.transform(strip["fills"], cell))
 
-    return F.transform(F.array(F.split("colour", ";")), cells)[0]
+    return F.transform(F.transform(F.array(F.split("colour", ";")), common), cells)[0]

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from sunledger import session
 from sunledger.operators import sieve
 from sunledger.plans.incremental import RevisedReadings
 from sunledger.sources import store
+from sunledger.sources.files import write_files
 from sunledger.sources.folders import materialize
 from sunledger.streaming.monitors import LoadMonitor
 from tests.support.costs import cost_of
@@ -59,3 +61,12 @@ def test_an_upsert_shuffles_packs_and_its_reader_only_revised_series(
     monkeypatch.setattr(store, "FEW_MARKS_BYTES", 0)
     assert cost_of(spark, table.read().collect).shuffled < 2 * N_SLOTS
     assert tuples(table.read(), "reading_id") == [(n,) for n in range(100, N_ROWS + 100)]
+
+
+def test_files_are_written_by_as_many_tasks_as_their_source_calls_for(spark, tmp_path, monkeypatch):
+    rows = deliveries(spark)
+    monkeypatch.setattr(session, "TASK_BYTES", session.source_bytes(rows) // 16)
+    pieces = rows.selectExpr("string(reading_id % 96) AS file_name", "binary('x') AS content")
+    written = write_files(pieces, ["content"], str(tmp_path))
+    assert len(written.inputFiles()) > 12
+    assert tuples(written, "n_bytes") == [(N_ROWS // 96,)] * 96
