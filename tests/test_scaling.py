@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.operators import sieve
-from sunledger.plans.incremental import RevisedReadings
+from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
 from sunledger.sources import store
 from sunledger.sources.files import write_files
 from sunledger.sources.folders import materialize
@@ -70,3 +70,21 @@ def test_files_are_written_by_as_many_tasks_as_their_source_calls_for(spark, tmp
     written = write_files(pieces, ["content"], str(tmp_path))
     assert len(written.inputFiles()) > 12
     assert tuples(written, "n_bytes") == [(N_ROWS // 96,)] * 96
+
+
+def largest_file(table: store.Store) -> int:
+    """The most rows that one task has written to a partition."""
+    return max(tuples(table.read().groupBy(F.input_file_name()).count(), "count"))[0]
+
+
+def test_a_large_month_is_written_and_compacted_in_small_tasks(
+    spark, tmp_path, setting, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    totals, rows = MonthlyTotals(spark, str(tmp_path)), deliveries(spark)
+    monkeypatch.setattr(session, "TASK_BYTES", session.source_bytes(rows) // 8)
+    assert cost_of(spark, lambda: totals.update(rows)).shuffled < N_ROWS / 3
+    readings = totals.readings.store
+    assert largest_file(readings) < N_ROWS / 4
+    readings.fold([{"year": 2023}])
+    assert largest_file(readings) < N_ROWS / 4 and readings.read().count() == N_ROWS
