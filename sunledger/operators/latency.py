@@ -7,7 +7,9 @@ from sunledger.conventions import SERIES
 from sunledger.functions import clock
 from sunledger.operators.cleaning import keep_first
 from sunledger.operators.ordering import exact_quantiles
-from sunledger.operators.packing import unpack
+from sunledger.operators.packing import pack, unpack
+from sunledger.operators.sieve import sift
+from sunledger.session import task_count
 from sunledger.sources.folders import materialize
 
 LATE_AFTER_HOURS = 14 * 24
@@ -22,36 +24,31 @@ def delivery_latency(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
     A reading is revised if its stamp is received again later with another value.
     """
-    packs = keep_first(
-        rows,
-        first_received="min_by(received_at, reading_id)",
-        lowest="min(kwh)",
-        highest="max(kwh)",
-    )
-    readings = unpack(materialize(packs.drop("reading_id")))
-    # Few stamps come with several values, so their list normally spares the rows a second shuffle.
-    disputed = materialize(
-        readings.where("lowest <> highest").withColumnRenamed("kwh", "first_kwh")
-    )
-    is_revision = (F.col("received_at") > F.col("first_received")) & (
-        F.col("kwh") != F.col("first_kwh")
-    )
-    revised = rows.join(disputed, _STAMP).where(is_revision).select(*_STAMP).distinct()
+    is_resent = (F.min("received_at") < F.max("received_at")).alias("is_resent")
+    first_received = "min_by(received_at, reading_id)"
+    packs = materialize(pack(rows, SERIES, is_resent, first_received=first_received))
+    revised = _revised(sift(rows, packs.where("is_resent"), *SERIES, clock.day_of("ts"))[0])
 
     def grouped(stamps: DataFrame) -> DataFrame:
         located = stamps.join(sites.select("site_id", "location_id"), "site_id", "left")
         month = clock.month_of("ts")
         return located.fillna(NO_LOCATION, ["location_id"]).withColumn("month_start", month)
 
-    hours = F.expr("(first_received - ts) div INTERVAL 1 MICROSECOND") / 3.6e9
-    delays = materialize(grouped(readings).select(*_GROUP, hours.alias("hours")))
-    summary = delays.groupBy(*_GROUP).agg(
+    def delays(located: DataFrame) -> DataFrame:
+        hours = F.expr("(first_received - ts) div INTERVAL 1 MICROSECOND") / 3.6e9
+        return unpack(located).select(*_GROUP, hours.alias("hours"))
+
+    located = grouped(packs).select(*_GROUP, "ts", "first_received")
+    summary = delays(located).groupBy(*_GROUP).agg(
         F.count("*").alias("n_readings"),
         F.avg("hours").alias("mean_hours"),
         F.max("hours").alias("max_hours"),
         F.count_if(F.col("hours") > LATE_AFTER_HOURS).alias("n_late"),
     )
-    quantiles = exact_quantiles(delays, _GROUP, "hours", p50_hours=0.5, p95_hours=0.95)
+    if count := task_count(rows):
+        # In short ranges of a location, equal delays meet and are counted before their shuffle.
+        located = located.repartitionByRange(count, "location_id", "ts")
+    quantiles = exact_quantiles(delays(located), _GROUP, "hours", p50_hours=0.5, p95_hours=0.95)
     n_revised = F.coalesce("count", F.lit(0)).alias("n_revised")
     described = ["n_readings", "mean_hours", "p50_hours", "p95_hours", "max_hours", "n_late"]
     return (
@@ -59,3 +56,21 @@ def delivery_latency(rows: DataFrame, sites: DataFrame) -> DataFrame:
         .join(grouped(revised).groupBy(*_GROUP).count(), _GROUP, "left")
         .select(*_GROUP, *described, n_revised)
     )
+
+
+def _revised(rows: DataFrame) -> DataFrame:
+    """From all rows of some stamps, the stamps that came again later with another value."""
+    packs = keep_first(
+        rows,
+        first_received="min_by(received_at, reading_id)",
+        lowest="min(kwh)",
+        highest="max(kwh)",
+    )
+    differing = unpack(packs.drop("reading_id")).where("lowest <> highest")
+    first_kwh = F.col("kwh").alias("first_kwh")
+    disputed = materialize(differing.select(*_STAMP, first_kwh, "first_received"))
+    is_revision = (F.col("received_at") > F.col("first_received")) & (
+        F.col("kwh") != F.col("first_kwh")
+    )
+    suspects, _ = sift(rows, disputed, *_STAMP)
+    return suspects.join(disputed, _STAMP).where(is_revision).select(*_STAMP).distinct()

@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.operators import sieve
+from sunledger.operators.latency import delivery_latency
 from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
 from sunledger.sources import store
 from sunledger.sources.files import write_files
 from sunledger.sources.folders import materialize
 from sunledger.streaming.monitors import LoadMonitor
 from tests.support.costs import cost_of
-from tests.support.tables import frame, site, tuples
+from tests.support.tables import at, frame, site, tuples
 
 N_SITES, N_SLOTS = 8, 30 * 96
 N_ROWS = N_SITES * N_SLOTS
@@ -88,3 +89,12 @@ def test_a_large_month_is_written_and_compacted_in_small_tasks(
     assert largest_file(readings) < N_ROWS / 4
     readings.fold([{"year": 2023}])
     assert largest_file(readings) < N_ROWS / 4 and readings.read().count() == N_ROWS
+
+
+def test_one_revision_does_not_send_all_deliveries_through_a_shuffle(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    revision = [(N_ROWS, "0", "production", at("2023-06-01"), 9.0, at("2023-07-01"))]
+    rows, found = deliveries(spark).union(frame("meter_readings", revision)), []
+    cost = cost_of(spark, lambda: found.extend(delivery_latency(rows, catalog()).collect()))
+    assert cost.shuffled < N_ROWS / 2
+    assert [(row.n_readings, row.n_revised, row.max_hours) for row in found] == [(N_ROWS, 1, 24.0)]
