@@ -11,7 +11,7 @@ from sunledger.functions import ColumnOrName, clock, column, look_up
 from sunledger.functions.numbers import ratio, whole_quotient
 from sunledger.operators.catalog import catalogued_series, named_series
 from sunledger.operators.ordering import order_statistic
-from sunledger.operators.packing import PACK_SLOTS, pack, unpack
+from sunledger.operators.packing import PACK_SLOTS, as_packs, in_series_order, pack, unpack
 from sunledger.operators.sieve import sift
 from sunledger.sources.folders import materialize
 
@@ -23,6 +23,7 @@ NIGHT_HOURS = (23, 0, 1, 2, 3)
 # A spike is this many times the series' given percentile of positive readings.
 SPIKE_FACTOR = 4
 SPIKE_PERCENTILE = 98
+_LEVEL_BANDS_PER_DOUBLING = 8
 
 STUCK_READINGS = 2 * SLOTS_PER_HOUR
 SUNNY_KWH_M2 = 0.5
@@ -82,32 +83,47 @@ def clock_change_audit(rows: DataFrame) -> DataFrame:
 
 
 def implausible_readings(readings: DataFrame) -> DataFrame:
-    """The readings that are negative, positive at night, off the quarter hour or far too large."""
-    kwh = F.col("kwh")
-    flagged = readings.select(
-        *_STAMP,
-        "kwh",
-        (kwh < 0).alias("is_negative"),
-        ((kwh > 0) & F.hour("ts").isin(*NIGHT_HOURS)).alias("is_night"),
-        (clock.slot_phase("ts") != clock.slots(0)).alias("is_off_grid"),
-    )
-    is_odd = F.col("is_negative") | F.col("is_night") | F.col("is_off_grid")
-    candidates = materialize(flagged.where((kwh > 0) | is_odd))
+    """The readings that are negative, positive at night, off the quarter hour or far too large.
+
+    The readings may be packed.
+    """
+    kwh, is_off_grid = F.col("kwh"), clock.slot_phase("ts") != clock.slots(0)
+    may_be_odd = is_off_grid | (F.array_min(kwh) < 0) | (F.array_max(kwh) > 0)
+    candidates = materialize(in_series_order(as_packs(readings).where(may_be_odd)))
+    flags = {
+        "is_negative": kwh < 0,
+        "is_night": (kwh > 0) & F.hour("ts").isin(*NIGHT_HOURS),
+        "is_off_grid": is_off_grid,
+        "is_spike": is_spike(),
+    }
     return (
-        candidates.join(materialize(high_levels(candidates)), SERIES, "left")
-        .select(*flagged.columns, is_spike().alias("is_spike"))
-        .where(is_odd | F.col("is_spike"))
+        unpack(candidates.join(materialize(high_levels(candidates)), SERIES, "left"))
+        .select(*_STAMP, "kwh", *(flag.alias(name) for name, flag in flags.items()))
+        .where(reduce(or_, map(F.col, flags)))
     )
 
 
 def high_levels(readings: DataFrame) -> DataFrame:
-    """Per series with a positive reading, ``full_kwh``: the ``SPIKE_PERCENTILE`` of these."""
-    levels = order_statistic(
-        unpack(readings).where(F.col("kwh") > 0),
-        SERIES,
-        "kwh",
-        lambda n: [whole_quotient(n * SPIKE_PERCENTILE + 99, 100)],
+    """Per series with a positive reading, ``full_kwh``: the ``SPIKE_PERCENTILE`` of these.
+
+    The readings, which may be packed, are read twice. They are first counted in a few wide bands,
+    so that single values need to be told apart only in the band that holds the percentile.
+    """
+    band, size = F.floor(F.log2("kwh") * _LEVEL_BANDS_PER_DOUBLING), F.col("count")
+    series = Window.partitionBy(*SERIES)
+    position = whole_quotient(F.sum(size).over(series) * SPIKE_PERCENTILE + 99, 100)
+    below = F.sum(size).over(series.orderBy("wide_band")) - size
+    bands = materialize(
+        unpack(readings)
+        .where(F.col("kwh") > 0)
+        .groupBy(*SERIES, band.alias("wide_band"))
+        .count()
+        .withColumn("rank", position - below)
+        .where(F.col("rank").between(1, size))
+        .drop("count")
     )
+    in_band = unpack(readings.join(bands, SERIES)).where(band == F.col("wide_band"))
+    levels = order_statistic(in_band, [*SERIES, "rank"], "kwh", lambda _: [F.col("rank")])
     return levels.select(*SERIES, F.col("statistic").alias("full_kwh"))
 
 

@@ -22,7 +22,7 @@ def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are negative, at night, far too large or off the quarter hour."""
-    return audits.implausible_readings(Fleet(spark, data_dir).readings())
+    return audits.implausible_readings(Fleet(spark, data_dir).packs())
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:

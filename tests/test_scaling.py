@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sunledger import session
-from sunledger.operators import sieve
+from sunledger.operators import audits, sieve
 from sunledger.operators.latency import delivery_latency
 from sunledger.plans.incremental import MonthlyTotals, RevisedReadings
 from sunledger.sources import store
@@ -98,3 +98,10 @@ def test_one_revision_does_not_send_all_deliveries_through_a_shuffle(spark, sett
     cost = cost_of(spark, lambda: found.extend(delivery_latency(rows, catalog()).collect()))
     assert cost.shuffled < N_ROWS / 2
     assert [(row.n_readings, row.n_revised, row.max_hours) for row in found] == [(N_ROWS, 1, 24.0)]
+
+
+def test_the_spike_level_is_exact_without_shuffling_every_value(spark):
+    rows, found = deliveries(spark), []
+    cost = cost_of(spark, lambda: found.extend(tuples(audits.high_levels(rows), "full_kwh")))
+    assert cost.shuffled < N_ROWS / 2
+    assert found == [(2823.0,)] * N_SITES
