@@ -22,3 +22,10 @@ def test_packs_start_by_the_wall_clock_and_keep_rows_without_a_stamp(spark):
     unstamped = rows.selectExpr("NULL", "kwh")
     packs = packing.pack(rows.union(unstamped), [], kwh="max(kwh)").collect()
     assert len(packs) == 5 and {pack.ts for pack in packs} == {None, *map(at, STARTS.values())}
+
+
+def test_stamps_are_counted_out_once_per_pack(spark):
+    rows = readings(spark)
+    unpacked = packing.unpack(packing.pack(rows, [], kwh="max(kwh)"))
+    assert tuples(unpacked) == tuples(rows)
+    assert "posexplode(sequence(" in unpacked._jdf.queryExecution().optimizedPlan().toString()
