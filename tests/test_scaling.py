@@ -105,3 +105,12 @@ def test_the_spike_level_is_exact_without_shuffling_every_value(spark):
     cost = cost_of(spark, lambda: found.extend(tuples(audits.high_levels(rows), "full_kwh")))
     assert cost.shuffled < N_ROWS / 2
     assert found == [(2823.0,)] * N_SITES
+
+
+def test_replacing_a_series_shuffles_no_stored_readings(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, rows = store.readings_store(spark, str(tmp_path)), deliveries(spark)
+    table.overwrite(rows)
+    new = rows.where("reading_id = 0")
+    assert cost_of(spark, lambda: table.replace(new.select("site_id", "kind"), new)).shuffled < 100
+    assert table.read().count() == N_ROWS - N_SLOTS + 1
