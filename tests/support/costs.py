@@ -26,3 +26,21 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.outputRecords() for stage in stages),
     )
+
+
+def rows_by_task(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The rows read by each task that groups, joins or sorts in memory."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    action()
+    context.setJobGroup("other", "")
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs, counts = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)), []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for task in (tasks.apply(n).taskMetrics().get() for n in range(tasks.size())):
+            if task.peakExecutionMemory():
+                sources = task.inputMetrics(), task.shuffleReadMetrics()
+                counts.append(sum(source.recordsRead() for source in sources))
+    return counts
