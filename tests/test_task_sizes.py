@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.sources.folders import materialize
-from sunledger.streaming import readings, runner
+from sunledger.streaming import monitors, readings, runner
 from tests.support.costs import rows_by_task
 from tests.support.tables import frame, site, tuples
 
@@ -79,3 +79,9 @@ def test_overlapping_blocks_keep_finer_settings_and_give_all_back(spark):
         assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "50"
         raise ZeroDivisionError
     assert own.conf.getAll == before
+
+
+def test_the_meter_board_takes_a_batch_in_small_tasks(spark, tmp_path, deliveries, count_as_large):
+    job = monitors.SilentMeters(spark, str(tmp_path), catalog())
+    assert largest_stream_task(job, deliveries, count_as_large, tmp_path) < N_ROWS * 0.75
+    assert tuples(job.result().select(F.floor("last_kwh"))) == [(1,)] * N_SITES + [(4,)] * N_SITES
