@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger import session
+from sunledger.operators.cleaning import clean_packs
 from sunledger.sources.folders import materialize
+from sunledger.sources.store import readings_store
 from sunledger.streaming import monitors, readings, runner
 from tests.support.costs import rows_by_task
 from tests.support.tables import frame, site, tuples
@@ -85,3 +87,12 @@ def test_the_meter_board_takes_a_batch_in_small_tasks(spark, tmp_path, deliverie
     job = monitors.SilentMeters(spark, str(tmp_path), catalog())
     assert largest_stream_task(job, deliveries, count_as_large, tmp_path) < N_ROWS * 0.75
     assert tuples(job.result().select(F.floor("last_kwh"))) == [(1,)] * N_SITES + [(4,)] * N_SITES
+
+
+def test_a_store_has_its_readings_cleaned_in_small_tasks(
+    spark, tmp_path, deliveries, count_as_large
+):
+    count_as_large(deliveries)
+    store = readings_store(spark, str(tmp_path))
+    assert max(rows_by_task(spark, lambda: store.overwrite(clean_packs(deliveries)))) < N_ROWS / 2
+    assert store.read().count() == N_ROWS
