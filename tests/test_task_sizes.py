@@ -11,7 +11,7 @@ from sunledger.sources.folders import materialize
 from sunledger.sources.store import readings_store
 from sunledger.streaming import monitors, readings, runner
 from tests.support.costs import rows_by_task
-from tests.support.tables import frame, site, tuples
+from tests.support.tables import building, frame, site, tuples
 
 N_SITES, N_DAYS = 4, 30
 N_SLOTS = N_DAYS * 96
@@ -96,3 +96,16 @@ def test_a_store_has_its_readings_cleaned_in_small_tasks(
     store = readings_store(spark, str(tmp_path))
     assert max(rows_by_task(spark, lambda: store.overwrite(clean_packs(deliveries)))) < N_ROWS / 2
     assert store.read().count() == N_ROWS
+
+
+def test_meters_are_paired_from_one_pass_over_a_batch(spark, tmp_path, deliveries):
+    sheets = [(str(n), None, None, [building(str(n), str(n))]) for n in range(N_SITES)]
+    job = readings.DailySelfConsumption(spark, str(tmp_path), frame("installations", sheets))
+    first, rest = deliveries.where("day(ts) < 29"), deliveries.where("day(ts) >= 29")
+    assert sum(rows_by_task(spark, lambda: job.update(first))) < 2 * N_ROWS
+    # One meter completes a stored day, and brings a whole day whose partner is stored already.
+    late = "kind = 'production' AND ts >= TIMESTAMP_NTZ '2023-06-29 12:00:00'"
+    job.update(rest.where(f"NOT ({late})"))
+    job.update(rest.where(late))
+    days = tuples(job.result(), "n_stamps", "self_consumption_pct")
+    assert days == [(96, 75.0)] * (N_SITES * N_DAYS)
