@@ -1,5 +1,6 @@
 """Large jobs run in small tasks, even in a session that would give everything to a single one."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,10 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.operators.cleaning import clean_packs
+from sunledger.plans.aggregates import write_aggregates
 from sunledger.sources.folders import materialize
+from sunledger.sources.inputs import Inputs
+from sunledger.sources.outputs import Outputs
 from sunledger.sources.store import readings_store
 from sunledger.streaming import monitors, readings, runner
 from tests.support.costs import rows_by_task
@@ -109,3 +113,13 @@ def test_meters_are_paired_from_one_pass_over_a_batch(spark, tmp_path, deliverie
     job.update(rest.where(late))
     days = tuples(job.result(), "n_stamps", "self_consumption_pct")
     assert days == [(96, 75.0)] * (N_SITES * N_DAYS)
+
+
+def test_aggregates_are_made_in_small_tasks(spark, tmp_path, deliveries, count_as_large):
+    catalog().write.parquet(f"{tmp_path}/sites.parquet")
+    inputs, tables = Inputs(spark, str(tmp_path)), Outputs(spark, f"{tmp_path}/aggregates")
+    count_as_large(deliveries)
+    today = date(2024, 1, 1)
+    counts = rows_by_task(spark, lambda: write_aggregates(deliveries, inputs, tables, today))
+    assert max(counts) < N_ROWS / 2
+    assert tuples(tables.read("monthly_totals"), "n_readings") == [(N_SLOTS,)] * 2 * N_SITES
