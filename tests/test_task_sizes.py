@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.operators.cleaning import clean_packs
+from sunledger.operators.profiles import heatmap
 from sunledger.plans.aggregates import write_aggregates
+from sunledger.plans.chart_tables import write_chart_tables
 from sunledger.sources.folders import materialize
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
@@ -123,3 +125,15 @@ def test_aggregates_are_made_in_small_tasks(spark, tmp_path, deliveries, count_a
     counts = rows_by_task(spark, lambda: write_aggregates(deliveries, inputs, tables, today))
     assert max(counts) < N_ROWS / 2
     assert tuples(tables.read("monthly_totals"), "n_readings") == [(N_SLOTS,)] * 2 * N_SITES
+
+
+def test_chart_tables_are_made_in_small_tasks(spark, tmp_path, deliveries, count_as_large):
+    tables, charts = Outputs(spark, f"{tmp_path}/aggregates"), Outputs(spark, f"{tmp_path}/charts")
+    sites, today = catalog(), date(2024, 1, 1)
+    noisy = heatmap(deliveries, today).withColumn("mean_kwh", F.col("mean_kwh") + F.rand(1) / 10)
+    cells = tables.write("heatmap", noisy.repartition(16))
+    count_as_large(cells)
+    counts = rows_by_task(spark, lambda: write_chart_tables(tables, sites, charts, today))
+    assert max(counts) < cells.count() / 2
+    scales = charts.read("heatmap_scale").select(F.round("p98", 1))
+    assert tuples(scales) == [(1.1,)] * N_SITES + [(4.1,)] * N_SITES
