@@ -11,6 +11,7 @@ from sunledger.operators.cleaning import clean_packs
 from sunledger.operators.profiles import heatmap
 from sunledger.plans.aggregates import write_aggregates
 from sunledger.plans.chart_tables import write_chart_tables
+from sunledger.sources.archive import restore_exports
 from sunledger.sources.folders import materialize
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
@@ -137,3 +138,28 @@ def test_chart_tables_are_made_in_small_tasks(spark, tmp_path, deliveries, count
     assert max(counts) < cells.count() / 2
     scales = charts.read("heatmap_scale").select(F.round("p98", 1))
     assert tuples(scales) == [(1.1,)] * N_SITES + [(4.1,)] * N_SITES
+
+
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory, deliveries) -> Inputs:
+    """The deliveries as the archived lines of made-up exports."""
+    folder = tmp_path_factory.mktemp("archive")
+    lines = deliveries.selectExpr(
+        "concat(kind, site_id, '.csv') AS file_name",
+        "reading_id + 2 AS line_no",
+        """format_string(';;;%02d.06.2023;%02d:%02d:00;;;;;%d;',
+            day(ts), hour(ts), minute(ts), int(kwh)) AS line_text""",
+    )
+    files = lines.selectExpr("file_name", "'utf-8' AS file_encoding").distinct()
+    for name, rows in {"sites": catalog(), "export_files": files, "export_lines": lines}.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return Inputs(spark, str(folder))
+
+
+def test_archived_lines_meet_their_files_in_small_tasks(spark, tmp_path, archive, count_as_large):
+    files, lines = archive.table("export_files"), archive.table("export_lines")
+    count_as_large(lines)
+    counts = rows_by_task(spark, lambda: restore_exports(files, lines, str(tmp_path)))
+    assert max(counts) < N_ROWS * 0.75
+    lengths = [len(file.read_text().splitlines()) for file in tmp_path.glob("*.csv")]
+    assert lengths == [N_SLOTS + 1] * 2 * N_SITES
