@@ -11,7 +11,7 @@ from sunledger.operators.cleaning import of_kind
 from sunledger.operators.packing import unpack
 from sunledger.plans import ingest
 from sunledger.plans.stages import RunReport, run_stages
-from sunledger.session import concurrently
+from sunledger.session import concurrently, small_tasks, task_count
 from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
 
@@ -52,18 +52,21 @@ def comparison_tables(spark: SparkSession, output_folder: str) -> Outputs:
 
 
 def _write_sunshine(inputs: Inputs, tables: Outputs, strict: bool) -> None:
-    samples = ingest.load_irradiance(inputs.irradiance_lines(), tables, strict)
-    tables.write("monthly_irradiance", irradiance.monthly_irradiance(samples))
+    lines = inputs.irradiance_lines()
+    with small_tasks(inputs.spark, task_count(lines)):
+        samples = ingest.load_irradiance(lines, tables, strict)
+        tables.write("monthly_irradiance", irradiance.monthly_irradiance(samples))
 
 
 def _write_production(inputs: Inputs, tables: Outputs, years: tuple[int, int]) -> None:
     exports = inputs.exports()
     found = of_kind(ingest.find_sources(inputs.sites(), exports), PRODUCTION)
     load = ingest.parse_sources(found, exports)
-    written = tables.write_all(
-        production_sources=lambda: load.report,
-        monthly_production=lambda: comparison.monthly_production(unpack(load.packs), years),
-    )
+    with small_tasks(inputs.spark, task_count(load.packs)):
+        written = tables.write_all(
+            production_sources=lambda: load.report,
+            monthly_production=lambda: comparison.monthly_production(unpack(load.packs), years),
+        )
     ingest.warn_of_problems(written["production_sources"], "loaded", "production series")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.operators.cleaning import clean_packs
+from sunledger.operators.export_parsing import file_packs, file_totals
 from sunledger.operators.profiles import heatmap
 from sunledger.plans.aggregates import write_aggregates
 from sunledger.plans.chart_tables import write_chart_tables
@@ -163,3 +164,10 @@ def test_archived_lines_meet_their_files_in_small_tasks(spark, tmp_path, archive
     assert max(counts) < N_ROWS * 0.75
     lengths = [len(file.read_text().splitlines()) for file in tmp_path.glob("*.csv")]
     assert lengths == [N_SLOTS + 1] * 2 * N_SITES
+
+
+def test_the_totals_of_files_need_no_sort_of_their_packs(archive):
+    totals = file_totals(materialize(file_packs(archive.exports().lines)))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+    assert tuples(totals, "n_readings") == [(N_SLOTS,)] * 2 * N_SITES
