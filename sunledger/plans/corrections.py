@@ -6,6 +6,7 @@ from sunledger.operators import discovery, energy
 from sunledger.plans import ingest
 from sunledger.plans.aggregates import forget_basis
 from sunledger.plans.build import BuildFolder
+from sunledger.session import small_tasks, task_count
 from sunledger.sources.inputs import Inputs
 
 
@@ -16,14 +17,18 @@ def correct_swapped_files(inputs: Inputs, built: BuildFolder) -> DataFrame:
     corrected one is written as the report ``corrected_sites`` and returned. The annual totals are
     written anew.
     """
-    swapped = discovery.swapped_sites(built.store.read())
-    corrected = built.reports.write(
-        "corrected_sites", discovery.exchange_files(inputs.sites(), swapped)
-    )
+    readings = built.store.read()
+    swapped = discovery.swapped_sites(readings)
+    with small_tasks(inputs.spark, task_count(readings)):
+        corrected = built.reports.write(
+            "corrected_sites", discovery.exchange_files(inputs.sites(), swapped)
+        )
     changed = corrected.where("swapped")
     if not changed.isEmpty():
         forget_basis(built.aggregates)
         exports = inputs.exports()
         ingest.load_exports(ingest.find_sources(changed, exports), exports, built.store)
-    built.aggregates.write("annual_energy", energy.annual_energy(built.store.read()))
+    readings = built.store.read()
+    with small_tasks(inputs.spark, task_count(readings)):
+        built.aggregates.write("annual_energy", energy.annual_energy(readings))
     return corrected

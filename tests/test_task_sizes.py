@@ -11,7 +11,9 @@ from sunledger.operators.cleaning import clean_packs
 from sunledger.operators.export_parsing import file_packs, file_totals
 from sunledger.operators.profiles import heatmap
 from sunledger.plans.aggregates import write_aggregates
+from sunledger.plans.build import BuildFolder, ingest_exports
 from sunledger.plans.chart_tables import write_chart_tables
+from sunledger.plans.corrections import correct_swapped_files
 from sunledger.sources.archive import restore_exports
 from sunledger.sources.folders import materialize
 from sunledger.sources.inputs import Inputs
@@ -171,3 +173,13 @@ def test_the_totals_of_files_need_no_sort_of_their_packs(archive):
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan.rpartition("Exchange")[2]
     assert tuples(totals, "n_readings") == [(N_SLOTS,)] * 2 * N_SITES
+
+
+def test_swapped_files_are_sought_in_small_tasks(spark, tmp_path, archive, count_as_large):
+    built = BuildFolder(spark, str(tmp_path))
+    count_as_large(archive.table("export_lines"))
+    assert max(rows_by_task(spark, lambda: ingest_exports(archive, built))) < N_ROWS * 0.75
+    count_as_large(built.store.read())
+    built.store.fold([{"year": 2023}])
+    assert max(rows_by_task(spark, lambda: correct_swapped_files(archive, built))) < N_ROWS * 0.75
+    assert tuples(built.reports.read("corrected_sites"), "swapped") == [(False,)] * N_SITES
