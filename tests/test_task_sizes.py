@@ -1,5 +1,6 @@
 """Large jobs run in small tasks, even in a session that would give everything to a single one."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -20,8 +21,8 @@ from sunledger.sources.inputs import Inputs
 from sunledger.sources.outputs import Outputs
 from sunledger.sources.store import readings_store
 from sunledger.streaming import monitors, readings, runner
-from tests.support.costs import rows_by_task
-from tests.support.tables import building, frame, site, tuples
+from tests.support.costs import cost_of, rows_by_task
+from tests.support.tables import at, building, frame, site, tuples
 
 N_SITES, N_DAYS = 4, 30
 N_SLOTS = N_DAYS * 96
@@ -99,6 +100,37 @@ def test_the_meter_board_takes_a_batch_in_small_tasks(spark, tmp_path, deliverie
     assert tuples(job.result().select(F.floor("last_kwh"))) == [(1,)] * N_SITES + [(4,)] * N_SITES
 
 
+def take_back_last_readings(job, deliveries) -> None:
+    """Rows with lower ids turn each series' last reading into a zero."""
+    last, before = at("2023-06-30 23:45"), at("2023-06-30 23:30")
+    zeros = {"reading_id": -F.col("reading_id"), "kwh": F.lit(0.0)}
+    job.update(deliveries.where(f"ts = TIMESTAMP_NTZ '{last}'").withColumns(zeros))
+    board = tuples(job.result(), "last_ts", "last_kwh", "last_positive_ts")
+    assert board == [(last, 0.0, before)] * 2 * N_SITES
+
+
+def test_the_meter_board_broadcasts_no_days(spark, tmp_path, deliveries, monkeypatch):
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    job, plans = monitors.SilentMeters(spark, str(tmp_path), catalog()), []
+    job.update(deliveries)
+    monkeypatch.setattr(monitors, "materialize", watched)
+    take_back_last_readings(job, deliveries)
+    broadcast_keys = re.findall(r"HashedRelationBroadcastMode.*", "\n".join(plans))
+    assert broadcast_keys and not [keys for keys in broadcast_keys if "date" in keys]
+
+
+def test_the_meter_board_searches_histories_without_shuffling_them(
+    spark, tmp_path, deliveries, setting
+):
+    job = monitors.SilentMeters(spark, str(tmp_path), catalog())
+    job.update(deliveries)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert cost_of(spark, lambda: take_back_last_readings(job, deliveries)).shuffled < N_SLOTS
+
+
 def test_a_store_has_its_readings_cleaned_in_small_tasks(
     spark, tmp_path, deliveries, count_as_large
 ):
